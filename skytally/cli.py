@@ -12,7 +12,7 @@ from skytally.operators.changes import new_values
 from skytally.operators.cleaning import sql_over_views
 from skytally.operators.countries import busiest
 from skytally.operators.trend import ordered_trend
-from skytally.plans import analysis, collector, dashboard, forecasts, maintenance
+from skytally.plans import analysis, collector, dashboard, forecasts, maintenance, retention
 from skytally.queries import all_queries
 from skytally.session import open_session
 from skytally.sources.daily import DailyFolders
@@ -28,12 +28,11 @@ log = logging.getLogger("skytally")
 
 PREVIEW_ROWS = 20
 
-_LIVE_VIEWS = (live.CountryCounts, live.History, live.PositionFeed)
 _FEED_VIEWS = (feed.Replica, feed.RecentRecords)
 _VIEWS = {
     view.name: view
     for view in (
-        *_LIVE_VIEWS,
+        *live.LIVE_VIEWS,
         *_FEED_VIEWS,
         published.TopCountries,
         published.HourlyTrend,
@@ -75,8 +74,10 @@ def _collect(spark: SparkSession, options: Namespace) -> None:
 def _analyse(spark: SparkSession, options: Namespace) -> None:
     """Publish the ten busiest countries and the hourly trend as tables and CSV files."""
     store = _store(spark, options)
-    flights = spark.read.parquet(options.flights) if options.flights else store.flights.read()
-    analysis.refresh_analysis(store, flights, options.zone)
+    if options.flights:
+        analysis.refresh_analysis(store, spark.read.parquet(options.flights), options.zone)
+    else:
+        analysis.refresh_store_analysis(store, options.zone)
     _show(busiest(store.summary.read()))
     _show(ordered_trend(store.trend.read(), PREVIEW_ROWS))
 
@@ -146,7 +147,7 @@ def _update_trend(spark: SparkSession, options: Namespace) -> None:
 def _roll_up(spark: SparkSession, options: Namespace) -> None:
     """Fold old observations into totals per hour and country."""
     store = _store(spark, options)
-    maintenance.roll_up_expired(store, options.days)
+    retention.roll_up_expired(store, options.days)
     log.info("No longer needed: %s", ", ".join(store.flights.superseded()))
 
 
@@ -228,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = command("follow", _follow, "store", "--format")
     follow.add_argument("--changes", **shared["changes"])
-    follow.add_argument("--views", nargs="+", choices=_VIEWS, default=[v.name for v in _LIVE_VIEWS])
+    live_view = [view.name for view in live.LIVE_VIEWS]
+    follow.add_argument("--views", nargs="+", choices=_VIEWS, default=live_view)
     add_pace(follow, REFRESH_EVERY)
 
     run_live = command("run-live", _run_live, "store", "responses", "--format")
@@ -244,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "store", "target")
 
     roll_up = command("roll-up", _roll_up, "store")
-    roll_up.add_argument("--days", type=int, default=maintenance.DETAIL_DAYS, help="kept in detail")
+    roll_up.add_argument("--days", type=int, default=retention.DETAIL_DAYS, help="kept in detail")
 
     query = command("query", _query, "--output")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -29,10 +29,15 @@ def floor_to(number: ColumnOrName, step: int) -> Column:
     return as_column(number) - F.pmod(as_column(number), F.lit(step))
 
 
+def clamp(number: ColumnOrName, low: float, high: float) -> Column:
+    """The number, kept between two limits. Unlike `least` and `greatest`, it leaves null alone."""
+    number = as_column(number)
+    return F.when(number < low, low).when(number > high, high).otherwise(number)
+
+
 def clamp_round(prediction: ColumnOrName) -> Column:
     """A forecast raised to 0 if it is negative and rounded to two places, halves to even."""
-    prediction = as_column(prediction)
-    return F.bround(F.when(prediction < 0, 0.0).otherwise(prediction), 2)
+    return F.bround(clamp(prediction, 0.0, math.inf), 2)
 
 
 def round_whole(prediction: ColumnOrName) -> Column:

@@ -16,7 +16,6 @@ from skytally.functions.geo import (
     cube_of,
     cubes_near,
     distance_km,
-    here,
     on_globe,
     place_of,
     squared_chord,
@@ -116,7 +115,7 @@ def _bundle_routes(pieces: DataFrame, reach: float) -> DataFrame:
         cube_of(F.col("end"), edge).alias("end_area"),
         F.struct(
             "tracks",
-            F.concat_ws(">", *_ROUTE).alias("corridor"),
+            F.format_string("%016x", F.xxhash64(*_ROUTE)).alias("corridor"),
             F.col("start").alias("axis_start"),
             F.col("end").alias("axis_end"),
         ).alias("leader"),

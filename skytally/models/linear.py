@@ -52,7 +52,8 @@ class _Line:
 
 def fit_linear(indexed: DataFrame) -> DataFrame:
     """The `slope` and `intercept` of count on index, and the number of `points` behind them."""
-    return forecast_linear(indexed).select("slope", "intercept", F.col("hour_index").alias("points"))
+    points = F.col("hour_index").alias("points")
+    return forecast_linear(indexed).select("slope", "intercept", points)
 
 
 def forecast_linear(indexed: DataFrame, *by: str) -> DataFrame:

@@ -1,35 +1,41 @@
 """Estimates for the speeds that were not measured.
 
-An aircraft type has its cruising speed, so the estimate is the aircraft's own mean speed in the
-same ground state. Outliers are trimmed first, and an aircraft that was rarely seen is pulled
-towards the mean of all aircraft in that state.
+How far an aircraft moved between polls says much about its speed, but not all: it climbs, turns
+and taxis. So the model learns the median measured speed for each ground state and band of speed
+over the track. A row without a usable step gets the median of its ground state. Medians have the
+least absolute error, and absurd readings do not move them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import WEEK
-from skytally.functions.numbers import finite_or_null
-from skytally.sources.scratch import lookup_table
+from skytally.functions.geo import on_globe
+from skytally.functions.numbers import clamp, finite_or_null
+from skytally.operators.tracks import (
+    MAX_SPEED,
+    step_speed,
+    this_point,
+    track_points,
+    with_neighbours,
+)
+from skytally.sources.scratch import materialize
 
-# An aircraft's own speeds count half once it has this many.
-PRIOR_OBSERVATIONS = 3
+# The width of a band in metres per second. With three ground states that makes 123 medians at most.
+BAND_WIDTH = 10
 
-# Speeds are trimmed to this many standard deviations around their ground state's mean.
-TRIM_DEVIATIONS = 3.0
+# A band's median is used once it rests on this many speeds.
+MIN_EXAMPLES = 5
 
-# Keeps the sums finite whatever a faulty sensor reports, in metres per second.
-_SPEED_CEILING = 1e9
-
-# Deviations are summed as whole numbers of these steps, so the order of adding cannot matter.
-_STEPS_PER_DEVIATION = 10_000
+# Medians are read off histograms with this many bins of 0.1 metres per second on either side of 0.
+_HISTOGRAM_BINS = 20_000
 
 
 def estimate_speeds(flights: DataFrame, test_seconds: int = WEEK) -> DataFrame:
     """An `estimate` for each row whose `role` is 'missing', or 'test' for the latest known speeds.
 
-    The model learns from the remaining rows only. `baseline` is their mean speed in the row's
-    ground state. Without rows to learn from, nothing is estimated.
+    The model learns from the speeds of the remaining rows only. `baseline` is their mean in the
+    row's ground state. Without rows to learn from, nothing is estimated.
     """
     last_training_time = flights.agg(F.max("timestamp") - test_seconds).first()[0]
     role = (
@@ -37,54 +43,86 @@ def estimate_speeds(flights: DataFrame, test_seconds: int = WEEK) -> DataFrame:
         .when(F.col("timestamp") > F.lit(last_training_time), "test")
         .otherwise("training")
     )
+    is_training = F.col("role") == "training"
     rows = (
         flights.withColumn("actual", finite_or_null("velocity"))
         .withColumn("role", role)
-        .withColumn("aircraft_state", F.struct("icao24", "on_ground"))
+        .withColumn("example", F.when(is_training, F.col("actual")))
+        # The callsign tells apart the transponders that share a default address.
+        .withColumn("sender", F.xxhash64("icao24", F.trim("callsign")))
     )
-    training = rows.where(F.col("role") == "training")
-    mean, spread = _ground_state_statistics(training)
-
-    deviation = _clamp(F.try_divide(F.col("actual") - mean, spread), TRIM_DEVIATIONS)
-    steps = F.sum((deviation * _STEPS_PER_DEVIATION).cast("long"))
-    habits = (
-        training.where(F.col("icao24").isNotNull())
-        .groupBy("aircraft_state")
-        .agg((steps / _STEPS_PER_DEVIATION / (F.count("*") + PRIOR_OBSERVATIONS)).alias("habit"))
+
+    points = materialize(_points_with_band(rows), "speed-bands")
+    band_medians = (
+        _histogram(points, "on_ground", "band")
+        .groupBy(F.col("on_ground").alias("state"), F.col("band").alias("known_band"))
+        .agg(_median().alias("band_median"), F.sum("examples").alias("examples"))
+        .where(F.col("examples") >= MIN_EXAMPLES)
     )
+    same_state = F.col("on_ground").eqNullSafe(F.col("state"))
+    same_band = F.col("band") == F.col("known_band")
+    median, mean = _ground_state_averages(rows)
     return (
-        rows.where((F.col("role") != "training") & mean.isNotNull())
-        .join(lookup_table(habits, "speed-habits"), "aircraft_state", "left")
+        rows.where(~is_training & median.isNotNull())
+        .join(points.select("sender", "timestamp", "band"), ["sender", "timestamp"], "left")
+        .join(F.broadcast(band_medians), same_state & same_band, "left")
         .select(
             "id",
             "role",
             "actual",
-            (mean + spread * F.coalesce("habit", F.lit(0.0))).alias("estimate"),
+            F.coalesce("band_median", median).alias("estimate"),
             mean.alias("baseline"),
         )
     )
 
 
-def _ground_state_statistics(training: DataFrame) -> tuple[Column, Column]:
-    """The mean and spread of the speeds in a row's ground state, or of all if that is unseen."""
-    speed = _clamp(F.col("actual"), _SPEED_CEILING)
-    # Single precision hides the noise that the order of adding leaves in the last digits.
+def _points_with_band(rows: DataFrame) -> DataFrame:
+    """Each sender's points, with the band of the mean speed of the steps to and from them."""
+    by_sender = rows.where(on_globe()).withColumn("icao24", F.col("sender"))
+    points = track_points(by_sender, "latitude", "longitude", "on_ground", "example")
+    inbound, outbound = (F.when(F.col(step) <= MAX_SPEED, F.col(step)) for step in ("to", "from"))
+    speed = F.coalesce((inbound + outbound) / 2, inbound, outbound)
+    return (
+        with_neighbours(points)
+        .withColumn("to", step_speed(F.col("previous"), this_point()))
+        .withColumn("from", step_speed(this_point(), F.col("next")))
+        .withColumn("band", F.floor(speed / BAND_WIDTH))
+        .select(F.col("icao24").alias("sender"), "timestamp", "band", "on_ground", "example")
+    )
+
+
+def _ground_state_averages(rows: DataFrame) -> tuple[Column, Column]:
+    """The median and mean example in a row's ground state, or of all if that state is unseen."""
     at_most_four_rows = (
-        training.rollup("on_ground")
+        _histogram(rows, "on_ground")
+        .rollup("on_ground")
         .agg(
             F.grouping("on_ground").alias("is_overall"),
-            F.avg(speed).cast("float").alias("mean"),
-            F.stddev_pop(speed).cast("float").alias("spread"),
+            _median().alias("median"),
+            (F.sum("total") / F.sum("examples")).alias("mean"),
         )
         .collect()
     )
-    mean = spread = F.lit(None).cast("double")
+    median = mean = F.lit(None).cast("double")
     for state in sorted(at_most_four_rows, key=lambda state: -state.is_overall):
-        applies = F.lit(True) if state.is_overall else F.col("on_ground").eqNullSafe(state.on_ground)
+        applies = F.col("on_ground").eqNullSafe(state.on_ground) | bool(state.is_overall)
+        median = F.when(applies, state.median).otherwise(median)
         mean = F.when(applies, state.mean).otherwise(mean)
-        spread = F.when(applies, state.spread).otherwise(spread)
-    return mean, spread
+    return median, mean
+
+
+def _histogram(rows: DataFrame, *keys: str) -> DataFrame:
+    example = F.col("example")
+    return (
+        rows.where(example.isNotNull())
+        .groupBy(*keys, F.floor(clamp(example * 10, -_HISTOGRAM_BINS, _HISTOGRAM_BINS)))
+        .agg(
+            F.count("*").alias("examples"),
+            F.min(example).alias("speed"),
+            F.sum(example).alias("total"),
+        )
+    )
 
 
-def _clamp(value: Column, limit: float) -> Column:
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+def _median() -> Column:
+    return F.percentile("speed", 0.5, F.col("examples"))

@@ -32,6 +32,10 @@ _MAX_STEPS = 100
 _STARTS = 4
 _BLOCK_DEGREES = 10
 
+# Traffic that covers few cells is condensed into finer ones instead, again about 65,000 at most.
+_FEW_CELLS = 256
+_FINE_CELL_DEGREES = 1 / 16
+
 # Centres are kept to a centimetre, which hides the noise that the order of adding leaves.
 _DECIMALS = 7
 _SAME_PLACE_KM = 0.000_02
@@ -121,11 +125,11 @@ def _farthest_positions(assigned: DataFrame, count: int) -> np.ndarray:
 
 def _starting_centres(points: DataFrame, count: int, random: np.random.Generator) -> np.ndarray:
     """The best of several clusterings of the cells, one of them begun in the fullest blocks."""
-    table = (
-        points.groupBy(cell_index(F.col("longitude")), cell_index(F.col("latitude")))
-        .agg(F.count("*"), *map(F.sum, AXES))
-        .collect()
-    )
+    for size in (1, _FINE_CELL_DEGREES):
+        corner = (size * cell_index(F.col(axis), size) for axis in ("longitude", "latitude"))
+        table = points.groupBy(*corner).agg(F.count("*"), *map(F.sum, AXES)).collect()
+        if len(table) > _FEW_CELLS:
+            break
     corners, weights, sums = np.split(np.array(sorted(table)).reshape(-1, 6), [2, 3], axis=1)
     cells, weights = _normalized(sums).round(9), weights.ravel()
     if len(cells) <= count:

@@ -3,12 +3,21 @@
 A forecast is the product of four factors: all traffic's level at that time of day, the weekday's
 effect, the country's share, and how the country's own day departs from everyone's. The weekday
 and the country's own rhythm are pulled towards "no effect" where little has been seen.
+Hours of faster polling are scaled back to the usual pace, or they would pass for busy times.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import WEEK, hour_of_day, hour_slot, hour_start, weekday
+from skytally.functions.clock import (
+    HOUR,
+    POLL_INTERVAL,
+    WEEK,
+    hour_of_day,
+    hour_slot,
+    hour_start,
+    weekday,
+)
 from skytally.operators.cleaning import filter_timed
 from skytally.sources.scratch import materialize
 
@@ -25,17 +34,13 @@ def forecast_final_week(flights: DataFrame) -> DataFrame:
     Hours in which nothing at all was collected are neither learned from nor forecast. The baseline
     is the country's mean count at that time of day.
     """
-    counts = materialize(
-        filter_timed(flights)
-        .where(F.col("origin_country").isNotNull())
-        .groupBy("origin_country", hour_start().alias("hour"))
-        .agg(F.count("*").alias("actual")),
-        "country-hours",
-    )
+    named = filter_timed(flights).where(F.col("origin_country").isNotNull())
+    country_hours = named.groupBy("origin_country", hour_start().alias("hour"))
+    counts = materialize(country_hours.agg(F.count("*").alias("actual")), "country-hours")
     last_training_hour = counts.agg(F.max("hour") - WEEK).first()[0]
     is_training = F.col("hour") <= F.lit(last_training_hour)
 
-    test_hours = _test_hours(counts, is_training).agg(F.collect_list(F.struct("*")))
+    test_hours = _test_hours(named, is_training).agg(F.collect_list(F.struct("*")))
     grid = (
         _country_rhythms(counts.where(is_training))
         .withColumn("test_hours", test_hours.scalar())
@@ -44,14 +49,14 @@ def forecast_final_week(flights: DataFrame) -> DataFrame:
     )
 
     seen = F.coalesce(F.try_element_at("rhythm", hour_of_day("hour")), F.lit(0))
-    usual = F.col("level") * F.col("country_total") / F.col("total")
-    expected = usual * F.col("like_hours")
+    share = F.col("country_total") / F.col("total")
+    expected = share * F.col("like_traffic")
     own_rhythm = (seen + RHYTHM_PRIOR_OBSERVATIONS) / (expected + RHYTHM_PRIOR_OBSERVATIONS)
     return grid.select(
         "origin_country",
         hour_slot("hour").alias("hour_slot"),
         F.coalesce("actual", F.lit(0)).alias("actual"),
-        (usual * own_rhythm * F.col("weekday_effect")).alias("prediction"),
+        (F.col("level") * F.col("weekday_effect") * share * own_rhythm).alias("prediction"),
         F.coalesce(F.try_divide(seen, "like_hours"), F.lit(0.0)).alias("baseline"),
     )
 
@@ -69,27 +74,33 @@ def _country_rhythms(training: DataFrame) -> DataFrame:
     )
 
 
-def _test_hours(counts: DataFrame, is_training: Column) -> DataFrame:
-    """What the training hours of all countries together say about each of at most 168 hours."""
-    known = F.when(is_training, F.col("traffic"))
+def _test_hours(flights: DataFrame, is_training: Column) -> DataFrame:
+    """What the training hours of all countries together say about each of at most 168 hours.
+
+    `like_hours` and `like_traffic` describe the training hours at the same time of day.
+    """
+    traffic = F.when(is_training, F.col("traffic"))
+    at_usual_pace = traffic / F.greatest(F.col("polls") * POLL_INTERVAL / HOUR, F.lit(1))
     always = Window.partitionBy()
     same_time = Window.partitionBy(hour_of_day("hour"))
     same_weekday = Window.partitionBy(weekday("hour"))
 
     prior = WEEKDAY_PRIOR_HOURS * F.col("mean")
-    seen = F.sum(known).over(same_weekday)
+    seen = F.sum(at_usual_pace).over(same_weekday)
     expected = F.sum(F.when(is_training, F.col("level"))).over(same_weekday)
     return (
-        counts.groupBy("hour")
-        .agg(F.sum("actual").alias("traffic"))
-        .withColumns({"total": F.sum(known).over(always), "mean": F.avg(known).over(always)})
+        flights.groupBy(hour_start().alias("hour"))
+        .agg(F.count("*").alias("traffic"), F.count_distinct("timestamp").alias("polls"))
+        .withColumn("total", F.sum(traffic).over(always))
+        .withColumn("mean", F.avg(at_usual_pace).over(always))
         .withColumns(
             {
-                "like_hours": F.count(known).over(same_time),
-                "level": F.coalesce(F.avg(known).over(same_time), "mean"),
+                "like_hours": F.count(traffic).over(same_time),
+                "like_traffic": F.coalesce(F.sum(traffic).over(same_time), F.lit(0)),
+                "level": F.coalesce(F.avg(at_usual_pace).over(same_time), "mean"),
             }
         )
         .withColumn("weekday_effect", F.coalesce((seen + prior) / (expected + prior), F.lit(1.0)))
         .where(~is_training)
-        .select("hour", "total", "like_hours", "level", "weekday_effect")
+        .select("hour", "total", "like_hours", "like_traffic", "level", "weekday_effect")
     )

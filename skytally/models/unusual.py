@@ -26,12 +26,15 @@ AREA_DEGREES = 2
 COURSE_SECTORS = 12
 SPEED_BANDS = 10
 
+# A score is diluted by this many ordinary steps, so that one odd step does not top the list.
+PRIOR_STEPS = 2
+
 
 def unusual_flights(flights: DataFrame) -> DataFrame:
     """One row per airborne stretch, with the mean surprise of its course and of its speed.
 
-    `score` is their sum. It is null for a flight without a usable step. Impossible position
-    jumps are faults of the data, so they are counted as `jumps` and are not scored.
+    `score` is their sum, lowered for flights of few steps, and null without a usable step.
+    Impossible position jumps are faults of the data, so they are counted and not scored.
     """
     located = flights.where(on_globe() & F.col("on_ground").isNotNull())
     linked = with_neighbours(track_points(located, "on_ground", "latitude", "longitude"))
@@ -72,6 +75,7 @@ def unusual_flights(flights: DataFrame) -> DataFrame:
         steps.join(F.broadcast(usual), ["area_x", "area_y"], "left"),
         *(total.alias(name) for name, total in totals.items()),
     )
+    confidence = F.col("steps") / (F.col("steps") + PRIOR_STEPS)
     return (
         pieces.groupBy(*RUN)
         .agg(
@@ -81,7 +85,7 @@ def unusual_flights(flights: DataFrame) -> DataFrame:
             F.try_divide(F.sum("course_bits"), F.sum("steps")).alias("course_surprise"),
             F.try_divide(F.sum("speed_bits"), F.sum("steps")).alias("speed_surprise"),
         )
-        .withColumn("score", F.col("course_surprise") + F.col("speed_surprise"))
+        .withColumn("score", (F.col("course_surprise") + F.col("speed_surprise")) * confidence)
         .withColumnRenamed("run_start", "first_seen")
         .drop("lane")
     )

@@ -7,7 +7,7 @@ beyond its id: of a document's records, the one with the greatest `change_id` de
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.numbers import is_finite
+from skytally.operators.cleaning import filter_finite_velocity
 from skytally.operators.picking import greatest_per_key
 from skytally.schemas import FLIGHTS, OBSERVED_COLUMNS
 from skytally.sources.scratch import lookup_table
@@ -56,30 +56,26 @@ def summary_after_changes(flights: DataFrame, changes: DataFrame) -> DataFrame:
     absurd speed would wipe out the precision of the rest.
     """
     counted = ("origin_country", "velocity")
-
-    def counted_row(name: str) -> Column:
-        return F.when(is_finite("velocity"), F.struct(*counted)).alias(name)
-
-    deciding = deciding_records(changes, counted).select("id", "change_id", counted_row("new"))
-    documents = flights.select("id", counted_row("old")).join(deciding, "id", "full")
-    old = F.col("old")
-    current = F.when(F.col("change_id").isNull(), old).otherwise(F.col("new"))
-    is_current = F.col("moment") == 1
+    deciding = lookup_table(deciding_records(changes, counted), "deciding-records")
+    is_kept = F.col("successor").isNull()
+    # Every new row counts as an alteration. A stored row that it only repeats takes that back.
+    alterations = F.when(is_kept, 0).when(F.col("successor") == F.struct(*counted), -1).otherwise(1)
+    stored = flights.join(
+        deciding.select("id", F.struct(*counted).alias("successor")), "id", "left"
+    ).select(*counted, F.lit(True), is_kept, alterations)
+    new = deciding.select(*counted, F.lit(False), F.lit(True), F.lit(1))
+    rows = stored.union(new).toDF(*counted, "was_stored", "is_current", "alterations")
     return (
-        documents.select(
-            (~old.eqNullSafe(current)).alias("altered"),
-            F.posexplode(F.array(old, current)).alias("moment", "row"),
-        )
-        .where(F.col("row").isNotNull())
-        .groupBy(F.col("row.origin_country").alias("origin_country"))
+        filter_finite_velocity(rows)
+        .groupBy("origin_country")
         .agg(
-            F.count_if(~is_current).alias("total_before"),
-            F.count_if(is_current).alias("total_flights"),
-            F.avg(F.when(is_current, F.col("row.velocity"))).alias("avg_speed"),
-            F.bool_or("altered").alias("altered"),
+            F.count_if("was_stored").alias("total_before"),
+            F.count_if("is_current").alias("total_flights"),
+            F.avg(F.when(F.col("is_current"), F.col("velocity"))).alias("avg_speed"),
+            F.sum("alterations").alias("alterations"),
         )
-        .where("altered")
-        .drop("altered")
+        .where(F.col("alterations") > 0)
+        .drop("alterations")
     )
 
 
@@ -87,11 +83,11 @@ def live_count_drift(flights: DataFrame, changes: DataFrame) -> DataFrame:
     """Per country, how far the live count, which never takes a row back, exceeds the table's."""
     stored = flights.select("id", "origin_country")
     live = stored.unionByName(new_values(changes).select(*stored.columns))
-    table = apply_records(stored, deciding_records(changes, ("origin_country",)))
+    deciding = lookup_table(deciding_records(changes, ("origin_country",)), "deciding-records")
     is_live = F.col("is_live")
     return (
         live.withColumn("is_live", F.lit(True))
-        .unionByName(table.withColumn("is_live", F.lit(False)))
+        .unionByName(apply_records(stored, deciding).withColumn("is_live", F.lit(False)))
         .where(F.col("origin_country").isNotNull())
         .groupBy("origin_country")
         .agg(F.count_if(is_live).alias("live_count"), F.count_if(~is_live).alias("table_count"))

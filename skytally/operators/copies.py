@@ -24,7 +24,11 @@ def unseen_observations(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     Both sides then meet in one aggregate, which a large set of copies cannot skew.
     """
     polls = lookup_table(incoming.select(F.col("timestamp").alias("poll")).distinct(), "polls")
-    candidates = stored.join(polls, F.col("timestamp").eqNullSafe(F.col("poll")), "left_semi")
+    time, poll = F.col("timestamp"), F.col("poll")
+    first, last, has_untimed = polls.agg(F.min(poll), F.max(poll), F.bool_or(poll.isNull())).first()
+    # With literal limits, Parquet skips the files of other times without reading them.
+    in_span = time.between(F.lit(first), F.lit(last)) | (time.isNull() & bool(has_untimed))
+    candidates = stored.where(in_span).join(polls, time.eqNullSafe(poll), "left_semi")
     # Stored rows take part without an id. Null sorts first, so they beat all their copies.
     both = incoming.unionByName(candidates.select(*OBSERVED_COLUMNS), allowMissingColumns=True)
     return least_per_key(both, OBSERVED_COLUMNS, F.struct("id")).where(F.col("id").isNotNull())

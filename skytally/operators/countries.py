@@ -146,13 +146,8 @@ def speed_distribution(flights: DataFrame) -> DataFrame:
         F.min("velocity").alias("min_speed"),
         F.max("velocity").alias("max_speed"),
     )
-    return (
-        moments.select("*", group)
-        .join(middle, "group")
-        .select(
-            *keys, "observations", "avg_speed", "stddev_speed", "min_speed", *_QUARTILES, "max_speed"
-        )
-    )
+    measures = ["observations", "avg_speed", "stddev_speed", "min_speed", *_QUARTILES, "max_speed"]
+    return moments.select("*", group).join(middle, "group").select(*keys, *measures)
 
 
 def busiest_aircraft(flights: DataFrame, k: int = TOP_COUNT) -> DataFrame:

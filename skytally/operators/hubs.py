@@ -1,6 +1,15 @@
-"""The importance of map cells in the network of observed trips, by PageRank."""
+"""The importance of map cells in the network of observed trips, by PageRank.
 
-from pyspark.sql import DataFrame, Window
+In every iteration a cell sends most of its score along its departing trips. The rest, or all of
+it at a dead end, goes into a pool that belongs to all cells equally. The pool is treated as one
+more node, which passes its score on as the average cell does. An iteration is then just a join
+and a sum, with no total to be taken over all cells.
+
+The map has 361 * 181 one-degree cells, so a table with one row per cell can be broadcast. The
+links can be far more, and stay spread over the executors by their target.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.sources.scratch import materialize
@@ -8,24 +17,44 @@ from skytally.sources.scratch import materialize
 DAMPING = 0.85
 ITERATIONS = 20
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 10
+_MAP_ROWS = 181
+_POOL = -1
 
 
 def hub_rank(trips: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
-    """Each linked cell's departures, arrivals and score. The scores add up to 1.
-
-    The map has 361 * 181 one-degree cells, so any table with one row per cell can be broadcast
-    or summed in one task. The links can be far more, and stay spread over the executors.
-    """
-    routes = materialize(
-        trips.groupBy(
-            F.struct(F.col("from_x").alias("cell_x"), F.col("from_y").alias("cell_y")).alias("cell"),
-            F.struct(F.col("to_x").alias("cell_x"), F.col("to_y").alias("cell_y")).alias("target"),
-        ).agg(F.count("*").alias("trips")),
-        "routes",
+    """Each linked cell's departures, arrivals and score. The scores add up to 1."""
+    ends = [_cell_number("from").alias("cell"), _cell_number("to").alias("target")]
+    routes = materialize(trips.groupBy(*ends).agg(F.count("*").alias("trips")), "routes")
+    cells = materialize(_departures_and_arrivals(routes), "hubs")
+    cell_count = cells.count()
+    links = materialize(_links(routes, cells, cell_count, damping), "links").repartition("target")
+
+    scores = trips.sparkSession.range(1).select(F.lit(_POOL), F.lit(1.0)).toDF("cell", "score")
+    received = F.sum(F.col("share") * F.col("score"))
+    for remaining in reversed(range(iterations)):
+        sent = links.join(F.broadcast(scores), "cell")
+        scores = sent.groupBy("target").agg(received).toDF("cell", "score")
+        if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores, "hub-scores")
+
+    pooled = scores.where(F.col("cell") == _POOL).select("score").scalar()
+    return cells.join(F.broadcast(scores), "cell", "left").select(
+        (F.floor(F.col("cell") / _MAP_ROWS) - 180).cast("int").alias("cell_x"),
+        (F.col("cell") % _MAP_ROWS - 90).alias("cell_y"),
+        "departures",
+        "arrivals",
+        (F.coalesce("score", F.lit(0.0)) + F.try_divide(pooled, F.lit(cell_count))).alias("score"),
     )
+
+
+def _cell_number(end: str) -> Column:
+    return (F.col(f"{end}_x") + 180) * _MAP_ROWS + F.col(f"{end}_y") + 90
+
+
+def _departures_and_arrivals(routes: DataFrame) -> DataFrame:
     is_arrival = F.col("end") == 1
-    cells = (
+    return (
         routes.select("trips", F.posexplode(F.array("cell", "target")).alias("end", "cell"))
         .groupBy("cell")
         .agg(
@@ -33,30 +62,16 @@ def hub_rank(trips: DataFrame, iterations: int = ITERATIONS, damping: float = DA
             F.sum(F.when(is_arrival, F.col("trips")).otherwise(0)).alias("arrivals"),
         )
     )
-    shares = routes.join(F.broadcast(cells), "cell").select(
-        "cell", "target", (F.col("trips") / F.col("departures")).alias("share")
-    )
-    # A link to itself that carries nothing keeps a cell without arrivals in every iteration.
-    loops = cells.select("cell", F.col("cell").alias("target"), F.lit(0.0).alias("share"))
-    links = materialize(shares.unionByName(loops), "hub-links")
-
-    scores = cells.select("cell", (1 / F.count("*").over(Window.partitionBy())).alias("score"))
-    for done in range(1, iterations + 1):
-        scores = _pass_scores_on(scores, links, damping)
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "hub-scores")
-    return cells.join(F.broadcast(scores), "cell").select(
-        "cell.*", "departures", "arrivals", "score"
-    )
 
 
-def _pass_scores_on(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Whatever does not arrive along a link, dead ends included, is shared by all cells."""
-    received = (
-        links.join(F.broadcast(scores), "cell")
-        .groupBy("target")
-        .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("received"))
+def _links(routes: DataFrame, cells: DataFrame, cell_count: int, damping: float) -> DataFrame:
+    """The `share` of its score that each `cell` sends to each `target`, the pool included."""
+    along_trips = routes.join(F.broadcast(cells), "cell").select(
+        "cell", "target", (damping * F.col("trips") / F.col("departures")).alias("share")
+    )
+    unsent = F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)
+    from_cells = along_trips.union(cells.select("cell", F.lit(_POOL), unsent))
+    from_pool = from_cells.groupBy("target").agg(
+        F.lit(_POOL).alias("cell"), F.try_divide(F.sum("share"), F.lit(cell_count)).alias("share")
     )
-    all_cells = Window.partitionBy()
-    rest = (1 - F.sum("received").over(all_cells)) / F.count("*").over(all_cells)
-    return received.select(F.col("target").alias("cell"), (F.col("received") + rest).alias("score"))
+    return from_cells.unionByName(from_pool)

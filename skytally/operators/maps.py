@@ -67,7 +67,9 @@ def replay_frames(flights: DataFrame, interval: int = POLL_INTERVAL) -> DataFram
     )
 
 
-def sample_positions(flights: DataFrame, per_cell: int = DRAWS_PER_CELL, seed: int = 0) -> DataFrame:
+def sample_positions(
+    flights: DataFrame, per_cell: int = DRAWS_PER_CELL, seed: int = 0
+) -> DataFrame:
     """Draw up to `per_cell` rows from every one-degree cell, weighted to stand for all of it.
 
     The few draws of a crowded cell carry great weight, so a plain random sample could misstate
@@ -88,6 +90,7 @@ def sample_positions(flights: DataFrame, per_cell: int = DRAWS_PER_CELL, seed: i
     in_cell = Window.partitionBy(*cell)
     cell_rows = F.sum("count").over(in_cell)
     rows_so_far = F.sum("count").over(in_cell.orderBy("stratum"))
+    rows_before = rows_so_far - F.col("count")
     draws = F.least(cell_rows, F.lit(per_cell))
     start = F.pmod(F.xxhash64(F.lit(seed), *cell), cell_rows)
     quotas = (
@@ -95,7 +98,7 @@ def sample_positions(flights: DataFrame, per_cell: int = DRAWS_PER_CELL, seed: i
         .count()
         .withColumns(
             {
-                "draws_before": F.floor(((rows_so_far - F.col("count")) * draws + start) / cell_rows),
+                "draws_before": F.floor((rows_before * draws + start) / cell_rows),
                 "last_draw": F.floor((rows_so_far * draws + start) / cell_rows),
                 "weight": cell_rows / draws,
             }

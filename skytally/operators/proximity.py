@@ -6,31 +6,42 @@ neighbour of its residents. Distances are compared inside arrays of bounded leng
 ever made for a pair of aircraft.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import (
-    arc_km,
+    AXES,
+    EARTH_RADIUS_KM,
     chord_of,
     cube_of,
     cubes_near,
     here,
     on_globe,
-    squared_chord,
     unit_vector,
 )
 from skytally.operators.tracks import track_points
 from skytally.sources.scratch import lookup_table, materialize
 
+# Send this module's code along with its tasks, so that executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NEARBY_KM = 10.0
 
 # A cube with more points than this in one poll is split into blocks of about this size.
-BLOCK_SIZE = 512
+BLOCK_SIZE = 2_048
 
 # Larger cubes mean fewer visitors to shuffle, and more distances to compute.
 _CUBE_EDGE_IN_RADII = 6
 
-_CUBE = ("timestamp", "cube")
+_CUBE = ["timestamp", "cube"]
+_FINDINGS = "timestamp long, icao24 string, in_reach long, nearest_icao24 string, nearest_km double"
 
 
 def nearby_aircraft(
@@ -49,26 +60,29 @@ def nearby_aircraft(
     sizes = placed.groupBy(*_CUBE).count()
     crowded = lookup_table(sizes.where(F.col("count") > block_size).drop("count"), "crowded-cubes")
 
-    found = _search_whole(placed.join(crowded, list(_CUBE), "left_anti"), reach)
+    found = _search_whole(placed.join(crowded, _CUBE, "left_anti"), reach)
     if not crowded.isEmpty():
-        in_crowds = placed.join(crowded, list(_CUBE), "left_semi")
+        in_crowds = placed.join(crowded, _CUBE, "left_semi")
         found = found.unionByName(_search_in_blocks(in_crowds, reach, block_size))
+    neighbours = (F.col("in_reach") - 1).alias("neighbours")
     return found.where(F.col("in_reach") > 1).select(
-        "timestamp",
-        "icao24",
-        (F.col("in_reach") - 1).alias("neighbours"),
-        F.col("nearest.icao24").alias("nearest_icao24"),
-        F.col("nearest.km").alias("nearest_km"),
+        "timestamp", "icao24", neighbours, "nearest_icao24", "nearest_km"
     )
 
 
+def _members() -> Column:
+    """An aggregate that lists points by address. Each stands for `weight` aircraft."""
+    return F.sort_array(F.collect_list(F.struct("icao24", "spot.*", "resides", "weight")))
+
+
 def _search_whole(placed: DataFrame, reach: float) -> DataFrame:
-    members = F.collect_list(F.struct("icao24", "spot", "resides", F.lit(1).alias("weight")))
     return (
-        placed.groupBy(F.xxhash64(*_CUBE), *_CUBE)
-        .agg(members.alias("members"))
-        .where(F.size("members") > 1)
-        .select("timestamp", _look_around(F.col("members"), F.col("members"), reach))
+        placed.withColumn("weight", F.lit(1))
+        .groupBy(F.xxhash64(*_CUBE), *_CUBE)
+        .agg(_members().alias("hosts"))
+        .where(F.size("hosts") > 1)
+        .select("timestamp", "hosts")
+        .mapInArrow(partial(_look_around, among="hosts", reach=reach), _FINDINGS)
     )
 
 
@@ -90,46 +104,69 @@ def _search_in_blocks(placed: DataFrame, reach: float, block_size: int) -> DataF
 
     block_counts = delegates.groupBy(*_CUBE).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     meetings = (
-        delegates.join(lookup_table(block_counts, "block-counts"), list(_CUBE))
+        delegates.join(lookup_table(block_counts, "block-counts"), _CUBE)
         .groupBy(*_CUBE, "blocks", (F.pmod(F.xxhash64("icao24"), "blocks") + 1).alias("block"))
-        .agg(F.collect_list(F.struct("icao24", "spot", "resides", "weight")).alias("members"))
+        .agg(_members().alias("members"))
         .select(*_CUBE, "block", F.explode(F.sequence(F.lit(1), "blocks")), "members")
     )
     hosts = meetings.toDF(*_CUBE, "host_block", "guest_block", "hosts")
     guests = meetings.toDF(*_CUBE, "guest_block", "host_block", "guests")
     findings = (
         hosts.join(guests.hint("merge"), [*_CUBE, "host_block", "guest_block"])
-        .select("timestamp", _look_around(F.col("hosts"), F.col("guests"), reach))
+        .mapInArrow(partial(_look_around, among="guests", reach=reach), _FINDINGS)
         .groupBy("timestamp", "icao24")
-        .agg(F.sum("in_reach").alias("in_reach"), F.min("nearest").alias("nearest"))
+        .agg(
+            F.sum("in_reach").alias("in_reach"),
+            F.min(F.struct("nearest_km", "nearest_icao24")).alias("nearest"),
+        )
     )
 
     answers = delegates.where("resides").join(findings, ["timestamp", "icao24"]).drop("icao24")
     return members.join(lookup_table(answers, "crowd-answers"), [*spot, "leads"]).select(
-        "timestamp", "icao24", "in_reach", "nearest"
+        "timestamp", "icao24", "in_reach", "nearest.*"
     )
 
 
-def _look_around(hosts: Column, guests: Column, reach: float) -> Column:
-    """A row per resident host: the weight of the guests `in_reach`, and the `nearest` other one."""
-
-    def search(host: Column) -> Column:
-        def is_in_reach(guest: Column) -> Column:
-            return squared_chord(host["spot"], guest["spot"]) <= reach * reach
+def _look_around(
+    batches: Iterator[pa.RecordBatch], among: str, reach: float
+) -> Iterator[pa.RecordBatch]:
+    """For each resident of `hosts`, weigh the guests in reach and find the nearest other one.
 
-        def take_in(found: Column, guest: Column) -> Column:
+    The guests are in the column `among`. All hosts of a batch meet their first guest at once, then
+    their second, and so on. Guests come by address, so of equally near ones the smaller stays.
+    """
+    for batch in batches:
+        hosts, guests = batch["hosts"].flatten(), batch[among].flatten()
+        row = batch["hosts"].value_parent_indices().filter(hosts.field("resides")).to_numpy()
+        hosts = hosts.filter(hosts.field("resides"))
+        axes = [(hosts.field(axis).to_numpy(), guests.field(axis).to_numpy()) for axis in AXES]
+        addresses = pa.concat_arrays([hosts.field("icao24"), guests.field("icao24")])
+        host_ids, guest_ids = np.split(addresses.dictionary_encode().indices.to_numpy(), [len(row)])
+        weights = guests.field("weight").to_numpy()
+        sizes = batch[among].value_lengths().to_numpy()
+        first_guest, guest_count = (np.cumsum(sizes) - sizes)[row], sizes[row]
+
+        in_reach = np.zeros(len(row), dtype=np.int64)
+        nearest, nearest_km = first_guest.copy(), np.full(len(row), np.inf)
+        waiting = np.arange(len(row))
+        for turn in range(guest_count.max(initial=0)):
+            waiting = waiting[guest_count[waiting] > turn]
+            guest = first_guest[waiting] + turn
+            squared_chord = sum((own[waiting] - other[guest]) ** 2 for own, other in axes)
+            close = squared_chord <= reach * reach
+            host, guest = waiting[close], guest[close]
+            in_reach[host] += weights[guest]
             # Whole micrometres, so that rounding noise does not decide between equal distances.
-            km = F.rint(arc_km(F.sqrt(squared_chord(host["spot"], guest["spot"]))) * 1e9) / 1e9
-            candidate = F.struct(km.alias("km"), guest["icao24"].alias("icao24"))
-            nearest = F.least(found["nearest"], F.when(guest["icao24"] != host["icao24"], candidate))
-            return finding(found["in_reach"] + guest["weight"], nearest)
-
-        def finding(in_reach: Column, nearest: Column) -> Column:
-            return F.struct(
-                host["icao24"].alias("icao24"), in_reach.alias("in_reach"), nearest.alias("nearest")
-            )
-
-        nothing = finding(F.lit(0).cast("long"), F.lit(None).cast("struct<km double, icao24 string>"))
-        return F.aggregate(F.filter(guests, is_in_reach), nothing, take_in)
-
-    return F.inline(F.transform(F.filter(hosts, lambda host: host["resides"]), search))
+            km = (2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(squared_chord[close]) / 2)).round(9)
+            nearer = (km < nearest_km[host]) & (host_ids[host] != guest_ids[guest])
+            nearest[host[nearer]], nearest_km[host[nearer]] = guest[nearer], km[nearer]
+
+        yield pa.record_batch(
+            {
+                "timestamp": batch["timestamp"].take(row),
+                "icao24": hosts.field("icao24"),
+                "in_reach": in_reach,
+                "nearest_icao24": guests.field("icao24").take(nearest),
+                "nearest_km": nearest_km,
+            }
+        )

@@ -1,8 +1,9 @@
 """Exact order statistics of groups that are too large to sort or to hold in one task.
 
 Spark's own `percentile` keeps all distinct values of a group in one task's memory. Here a
-histogram tells which narrow range of values holds each wanted rank. A range that is still crowded
-is split again, and only the few values inside the final ranges are ever sorted.
+histogram tells which narrow range of values holds each wanted rank, and that range is split
+again until it is a single value. Measurements with a few decimals take two scans at any volume,
+and no input takes more than five.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +13,10 @@ from pyspark.sql import functions as F
 
 from skytally.sources.scratch import lookup_table
 
-# The most distinct values that one task is asked to sort for one rank.
-SORT_LIMIT = 1_000_000
+# Into how many bins a scan splits a range. No task sorts more rows than that for one rank.
+BINS_PER_SPLIT = 16_384
 
 _BINS_PER_DOUBLING = 16
-_BINS_PER_SPLIT = 4_096
 _SEARCH = ("group", "size", "name", "rank")
 
 
@@ -25,7 +25,7 @@ def values_at_ranks(
     keys: Sequence[str],
     value: str,
     ranks: Mapping[str, Column],
-    sort_limit: int = SORT_LIMIT,
+    bins: int = BINS_PER_SPLIT,
 ) -> DataFrame:
     """Find the values that would stand at given places if each group were sorted.
 
@@ -36,21 +36,20 @@ def values_at_ranks(
     ranges = lookup_table(_first_ranges(rows, keys, value, ranks), "rank-ranges")
     values = rows.select(F.struct(*keys).alias("group"), F.col(value).alias("value"))
 
-    crowded = (F.col("rows") > sort_limit) & (F.col("low") < F.col("high"))
-    while not ranges.where(crowded).isEmpty():
-        share = F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low"))
-        narrower = _narrow(values, ranges, F.floor(share * _BINS_PER_SPLIT))
-        ranges = lookup_table(narrower, "rank-ranges")
+    low, high = F.col("low"), F.col("high")
+    share = F.try_divide(F.col("value") - low, high - low)
+    bin_of_value = F.when(F.col("rows") <= bins, F.col("value")).otherwise(F.floor(share * bins))
+    while not ranges.where(low < high).isEmpty():
+        ranges = lookup_table(_narrow(values, ranges, bin_of_value), "rank-ranges")
 
-    found = _narrow(values, ranges, F.col("value"))
-    columns = [F.max(F.when(F.col("name") == name, F.col("low"))).alias(name) for name in ranks]
-    return found.groupBy("group", "size").agg(*columns).select("group.*", "size", *ranks)
+    columns = [F.max(F.when(F.col("name") == name, low)).alias(name) for name in ranks]
+    return ranges.groupBy("group", "size").agg(*columns).select("group.*", "size", *ranks)
 
 
 def _first_ranges(
     rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Column]
 ) -> DataFrame:
-    """Start from logarithmic bins, which cover all finite numbers in 33,000 steps."""
+    """Start from logarithmic bins, which cover all finite numbers in 67,000 steps."""
     bins = rows.groupBy(*keys, _coarse_bin(F.col(value))).agg(*_bin_statistics(value))
     wanted = [
         F.struct(F.lit(name).alias("name"), rank.cast("long").alias("rank"))
@@ -80,8 +79,9 @@ def _narrow(values: DataFrame, ranges: DataFrame, bin_of_value: Column) -> DataF
 
 
 def _coarse_bin(value: Column) -> Column:
-    magnitude = F.log2(F.abs(value.cast("double")) + 1)
-    return F.floor(F.signum(value) * magnitude * _BINS_PER_DOUBLING)
+    # The smallest double is 2**-1074, so only zero gets the bin 0.
+    doublings = F.coalesce(F.log2(F.abs(value.cast("double"))) + 1_075, F.lit(0.0))
+    return F.floor(F.signum(value) * doublings * _BINS_PER_DOUBLING)
 
 
 def _bin_statistics(value: str) -> list[Column]:

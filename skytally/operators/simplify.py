@@ -91,8 +91,8 @@ def _split_to_fit(points: DataFrame, tolerance: float, stretch_limit: int) -> Da
             "stretches",
         )
         settled.append(measured.where(is_settled))
-        halves = F.arrays_zip(F.array(start, "farthest"), F.array("farthest", end))
-        pending = measured.where(~is_settled).select(*_TRACK, F.inline(halves).alias("start", "end"))
+        halves = F.inline(F.arrays_zip(F.array(start, "farthest"), F.array("farthest", end)))
+        pending = measured.where(~is_settled).select(*_TRACK, halves.alias("start", "end"))
 
     # A stretch that is settled without fitting is straight, and only its ends are kept.
     return (
@@ -147,9 +147,11 @@ def _turning_points(
         owner = np.repeat(np.arange(len(sizes)), sizes)
         inner = np.arange(len(owner)) + (first + 1 - begins)[owner]
 
-        offset = np.sqrt(_squared_offset(at(inner), at(first[owner]), at(last[owner]), _clamped_ratio))
+        start, end = at(first[owner]), at(last[owner])
+        offset = np.sqrt(_squared_offset(at(inner), start, end, _clamped_ratio))
         greatest = np.maximum.reduceat(offset, begins)
-        farthest = np.minimum.reduceat(np.where(offset == greatest[owner], inner, len(keep)), begins)
+        tied_for_farthest = np.where(offset == greatest[owner], inner, len(keep))
+        farthest = np.minimum.reduceat(tied_for_farthest, begins)
 
         splits = greatest > tolerance
         keep[farthest[splits]] = True

@@ -53,9 +53,8 @@ def ground_sites(flights: DataFrame, tile_sides: Sequence[int] = TILE_SIDES) ->
         )
     )
     column, row = _column_and_row("site")
-    return traffic.select(
-        (column + _WEST).cast("int").alias("cell_x"), (row + _SOUTH).cast("int").alias("cell_y"), "*"
-    ).drop("site")
+    cell_x, cell_y = (column + _WEST).cast("int"), (row + _SOUTH).cast("int")
+    return traffic.select(cell_x.alias("cell_x"), cell_y.alias("cell_y"), "*").drop("site")
 
 
 def _column_and_row(cell: str) -> tuple[Column, Column]:

@@ -68,24 +68,16 @@ def frequent_callsigns(flights: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     That is kept below a quarter of `share`, and the line is drawn at three quarters of it.
     """
     tracked, listed = F.lit(round(16 / share)), F.lit(round(2 / share))
-
-    def merged(sketches: DataFrame, *by: str) -> DataFrame:
-        return sketches.groupBy(*by).agg(
-            F.sum("total_rows").alias("total_rows"),
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        )
-
-    partial = (
-        flights.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("total_rows"),
-            F.call_function("approx_top_k_accumulate", F.trim("callsign"), tracked).alias("sketch"),
-        )
-    )
+    accumulated = F.call_function("approx_top_k_accumulate", F.trim("callsign"), tracked)
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
-        merged(partial)
+        flights.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), accumulated.alias("sketch"))
+        # Without a key, empty partitions would combine no sketch at all, which Spark fails on.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), combined.alias("sketch"))
         .select(F.inline(estimates).alias("callsign", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )

@@ -9,11 +9,14 @@ from skytally import schemas
 from skytally.functions.clock import hour_slot
 from skytally.operators.changes import summary_after_changes
 from skytally.operators.cleaning import filter_timed, null_non_finite
-from skytally.operators.countries import busiest_first, country_summary, top_countries
+from skytally.operators.countries import busiest, busiest_first, country_summary, top_countries
 from skytally.operators.responses import judge_responses, load_counts
+from skytally.operators.retention import fold, summary_of_totals, trend_of_totals
 from skytally.operators.trend import hourly_trend, oldest_first
 from skytally.plans.loads import not_yet_in, run_load
+from skytally.plans.retention import expired_totals
 from skytally.sources.exports import write_csv
+from skytally.sources.scratch import materialize
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
 
@@ -32,6 +35,20 @@ def refresh_analysis(store: Store, flights: DataFrame, zone: str = "UTC") -> int
     return observations
 
 
+def refresh_store_analysis(store: Store, zone: str = "UTC") -> int:
+    """`refresh_analysis` of all that the store has observed, including rows it has folded."""
+    if not store.has_table("expired_totals"):
+        return refresh_analysis(store, store.flights.read(), zone)
+    if zone != "UTC":
+        raise ValueError("expired observations are kept by UTC hour, so the trend must use UTC")
+    totals = materialize(expired_totals(store).unionByName(fold(store.flights.read())), "totals")
+    observations = totals.agg(F.sum("observations")).first()[0] or 0
+    log.info("Analysing %d observations, expired ones included", observations)
+    publish_summary(store, busiest(summary_of_totals(totals)))
+    publish_trend(store, trend_of_totals(totals))
+    return observations
+
+
 def publish_summary(store: Store, summary: DataFrame) -> None:
     """Replace the summary table, and export it from there so that it is computed only once."""
     store.summary.replace(null_non_finite(summary))
@@ -77,7 +94,8 @@ def update_trend(store: Store, responses: DataFrame, zone: str = "UTC") -> DataF
         ledger.append(counts, label)
 
     run_load(store, ledger, stage, publish)
-    return store.trend.read().join(added_by(ledger.read()), "hour_slot", "left").fillna(0, ["added"])
+    trend = store.trend.read().join(added_by(ledger.read()), "hour_slot", "left")
+    return trend.fillna(0, ["added"])
 
 
 def update_summary(store: Store, flights: DataFrame, changes: DataFrame) -> Table:

@@ -38,7 +38,7 @@ def collect_responses(
     def stage() -> DataFrame:
         return itemize_responses(not_yet_in(responses, store.loads, store.rejects), cap)
 
-    def publish(items: DataFrame, label: str) -> None:
+    def publish(items: DataFrame, label: str) -> LoadReport:
         observations = items.where("is_observation").select(*FLIGHTS.names)
         if skip_copies:
             observations = unseen_observations(observations, store.flights.read())
@@ -47,17 +47,13 @@ def collect_responses(
         store.rejects.append(rejected(verdicts), label)
         store.loads.append(load_counts(verdicts), label)
 
-    report = _report(store, run_load(store, store.loads, stage, publish))
+        judged, lost, offered = items.agg(
+            F.count_if("is_verdict"), F.count("reason"), F.count_if("is_observation")
+        ).first()
+        inserted = store.flights.read(label).count() if skip_copies else offered
+        return LoadReport(judged - lost, lost, inserted, offered - inserted)
+
+    report = run_load(store, store.loads, stage, publish)
+    store.rejects.gather_small_files()
     log.info("Collected into %s: %s", store.flights.name, report)
     return report
-
-
-def _report(store: Store, label: str) -> LoadReport:
-    responses, offered = store.loads.read(label).agg(F.count("*"), F.sum("loaded")).first()
-    inserted = store.flights.read(label).count()
-    return LoadReport(
-        responses_loaded=responses,
-        responses_rejected=store.rejects.read(label).count(),
-        rows_inserted=inserted,
-        rows_skipped=(offered or 0) - inserted,
-    )

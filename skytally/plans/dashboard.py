@@ -43,7 +43,8 @@ def load_chart_data(spark: SparkSession, summary_csv: str, trend_csv: str) -> Da
 def publish_density_grid(flights: DataFrame, path: str) -> DataFrame:
     """Replace the map's cells at `path`, one folder per zoom level, and return them as written."""
     cells = density_grid(flights)
-    cells.write.mode("overwrite").partitionBy("zoom").parquet(path)
+    writer = cells.write.partitionBy("zoom").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
     return flights.sparkSession.read.schema(cells.schema).parquet(path).select(*cells.columns)
 
 

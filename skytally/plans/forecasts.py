@@ -15,7 +15,7 @@ from skytally.models.linear import forecast_linear, forecast_series
 from skytally.models.missing_speeds import estimate_speeds
 from skytally.models.seasonal import forecast_final_week
 from skytally.operators.trend import index_hours
-from skytally.plans.analysis import refresh_analysis
+from skytally.plans.analysis import refresh_store_analysis
 from skytally.plans.collector import collect_responses
 from skytally.sources.exports import read_csv
 from skytally.sources.scratch import materialize
@@ -44,16 +44,16 @@ def forecast_with_forest(spark: SparkSession, trend_csv: str) -> DataFrame:
 def collect_and_forecast(store: Store, responses: DataFrame, zone: str = "UTC") -> DataFrame:
     """The whole batch chain: collect, publish the analysis and return the forecast chart."""
     collect_responses(store, responses)
-    refresh_analysis(store, store.flights.read(), zone)
+    refresh_store_analysis(store, zone)
     return forecast_series(read_numbered_trend(store.spark, store.trend_csv))
 
 
 def train_and_keep_forest(trend: DataFrame, model_path: str) -> DataFrame:
-    """Train the forest, save it, and score the trend with the model as it is loaded again."""
+    """Train the forest, save it at a new path, and score the trend with the loaded model."""
     indexed = materialize(index_hours(trend), "numbered-trend")
     forest = fit_forest(indexed)
     if forest is not None:
-        forest.write().overwrite().save(model_path)
+        forest.save(model_path)
         forest = RandomForestRegressionModel.load(model_path)
     return fitted_series(forest, indexed)
 
@@ -72,7 +72,7 @@ def forecast_country_week(store: Store, flights: DataFrame) -> DataFrame:
 
 def estimate_missing_speeds(store: Store, flights: DataFrame) -> DataFrame:
     """Estimate the missing speeds and those of the last week, and record the errors on those."""
-    models = {"aircraft_mean": "estimate", "baseline": "baseline"}
+    models = {"track_median": "estimate", "baseline": "baseline"}
     return _publish_with_errors(store, "speed_estimates", estimate_speeds(flights), models)
 
 

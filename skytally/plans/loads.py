@@ -6,40 +6,41 @@ ledger was interrupted, and the next run finishes it before it looks at anything
 """
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
 
+Report = TypeVar("Report")
+
 
 def run_load(
     store: Store,
     ledger: Table,
     stage: Callable[[], DataFrame],
-    publish: Callable[[DataFrame, str], None],
-) -> str:
-    """Stage and publish one load, and return its label.
+    publish: Callable[[DataFrame, str], Report],
+) -> Report:
+    """Stage and publish one load, and return what `publish` reports.
 
-    `stage` gives the rows of the load. `publish` gets them with the label. It must be safe to
-    repeat, and must append to `ledger` under that label as its last step.
+    `stage` gives the rows of the load. `publish` gets them with the load's label. It must be safe
+    to repeat, and its last write must append to `ledger` under that label.
     """
     staging = store.root / "staging" / ledger.name.rpartition(".")[2]
+    label = _next_label(ledger)
+    if (staging / label).exists():
+        publish(store.spark.read.parquet((staging / label).path), label)
+        label = _next_label(ledger)
 
-    def next_label() -> str:
-        return f"load-{len(ledger.labels()):010d}"
-
-    interrupted = staging / next_label()
-    if interrupted.exists():
-        publish(store.spark.read.parquet(interrupted.path), next_label())
-
-    label, rows = next_label(), stage()
+    rows = stage()
     with staging.draft() as staged:
         rows.write.parquet(staged.path)
         staged.publish_as(staging / label)
-    publish(store.spark.read.schema(rows.schema).parquet(staged.path), label)
+    report = publish(store.spark.read.schema(rows.schema).parquet(staged.path), label)
     staged.discard()
-    return label
+    ledger.gather_small_files()
+    return report
 
 
 def not_yet_in(responses: DataFrame, *ledgers: Table) -> DataFrame:
@@ -48,3 +49,8 @@ def not_yet_in(responses: DataFrame, *ledgers: Table) -> DataFrame:
         if ledger.labels():
             responses = responses.join(ledger.read(), "snapshot_id", "left_anti")
     return responses
+
+
+def _next_label(ledger: Table) -> str:
+    last = max((int(label.removeprefix("load-")) for label in ledger.labels()), default=0)
+    return f"load-{last + 1:010d}"

@@ -7,23 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally import schemas
-from skytally.functions.clock import DAY, hour_slot, hour_start, utc_day
-from skytally.functions.numbers import floor_to
-from skytally.functions.speeds import added_speed_totals, speed_totals
+from skytally.functions.clock import DAY, utc_day
 from skytally.operators.changes import apply_records, deciding_records, document_versions
 from skytally.operators.copies import collapse_copies
 from skytally.operators.dumps import latest_documents, parse_lines
 from skytally.sources.daily import DailyFolders
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import lookup_table, materialize
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# How many UTC days, the latest included, stay in the observations table in full detail.
-DETAIL_DAYS = 7
-
 
 @dataclass(frozen=True)
 class ImportReport:
@@ -63,7 +57,7 @@ def import_dump(store: Store, lines: DataFrame) -> ImportReport:
 
 def apply_changes(table: Table, changes: DataFrame) -> MergeReport:
     """Merge a change log into a table of observations. Doing so twice gives the same table."""
-    deciding = materialize(deciding_records(changes), "deciding-records")
+    deciding = lookup_table(deciding_records(changes), "deciding-records")
     stored = table.read()
 
     deleted, was_stored = F.col("deleted"), F.col("was_stored").isNotNull()
@@ -126,33 +120,3 @@ def describe_archive(archive: DailyFolders) -> DataFrame:
             F.max("timestamp").alias("last_timestamp"),
         )
     )
-
-
-def roll_up_expired(store: Store, detail_days: int = DETAIL_DAYS) -> None:
-    """Fold the observations before the last `detail_days` into totals per hour and country.
-
-    Totals are marked with the generation of the table that they were taken from. They count only
-    once that generation has been replaced, and a repeated run overwrites them until then. So a
-    stop between the two writes neither loses a row nor folds one twice.
-    """
-    generation, flights = store.flights.generation, store.flights.read()
-    first_kept = flights.agg(floor_to(F.max("timestamp"), DAY) - (detail_days - 1) * DAY).first()[0]
-    time = F.col("timestamp")
-    folded = (
-        flights.where(time < F.lit(first_kept))
-        .groupBy(hour_start().alias("hour"), "origin_country")
-        .agg(*speed_totals())
-        .withColumns({"generation": F.lit(generation), "hour_slot": hour_slot("hour")})
-        .select(*schemas.EXPIRED_TOTALS.names)
-    )
-    store.expired_totals.replace(_completed_folds(store).unionByName(folded))
-    store.flights.replace(flights.where(time.isNull() | (time >= F.lit(first_kept))))
-
-
-def expired_totals(store: Store) -> DataFrame:
-    """Per hour and country, the counts and the sum of speeds of all folded observations."""
-    return _completed_folds(store).groupBy("hour_slot", "origin_country").agg(*added_speed_totals())
-
-
-def _completed_folds(store: Store) -> DataFrame:
-    return store.expired_totals.read().where(F.col("generation") < store.flights.generation)

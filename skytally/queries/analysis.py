@@ -8,7 +8,8 @@ from skytally.functions import clock
 from skytally.operators import cleaning, countries, quality, trend
 from skytally.plans import analysis
 from skytally.plans.dashboard import load_chart_data
-from skytally.queries._inputs import empty_store, flights, table_path
+from skytally.plans.retention import roll_up_expired
+from skytally.queries._inputs import empty_store, flights, store_with_flights, table_path
 from skytally.queries._sql import HAS_POSITION, SUMMARY, TREND, utc_slot
 from skytally.queries.storage import EXPORT_JSON_SAFE_SQL
 from skytally.sources.store import Store
@@ -37,16 +38,7 @@ FROM flights_time_clean GROUP BY origin_country
 
 def refresh_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten busiest countries and the hourly trend, each as a table and a CSV file."""
-    store = _store_with_analysis(spark, data_dir)
-    summary = countries.with_place(store.summary.read(), "total_flights").select(
-        F.lit("summary").alias("result"), "place", *schemas.SUMMARY.names
-    )
-    hours = trend.index_hours(store.trend.read()).select(
-        F.lit("trend").alias("result"),
-        (F.col("hour_index") + 1).cast("int").alias("place"),
-        *schemas.TREND.names,
-    )
-    return summary.unionByName(hours, allowMissingColumns=True)
+    return _published_results(_store_with_analysis(spark, data_dir))
 
 
 REFRESH_ANALYSIS_SQL = f"""
@@ -58,6 +50,17 @@ SELECT 'trend' AS result, (hour_index + 1)::INT AS place, hour_slot, flights_per
 """
 
 
+def analysis_after_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the old observations, and publish the same analysis from the totals and what is left."""
+    store = store_with_flights(spark, data_dir)
+    roll_up_expired(store)
+    analysis.refresh_store_analysis(store)
+    return _published_results(store)
+
+
+ANALYSIS_AFTER_ROLLUP_SQL = REFRESH_ANALYSIS_SQL
+
+
 def load_dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analysis, and load its CSV files as typed chart data."""
     store = _store_with_analysis(spark, data_dir)
@@ -237,3 +240,15 @@ def _store_with_analysis(spark: SparkSession, data_dir: str) -> Store:
     # A declared schema would show a missing column as nulls, so the files' own schema is used.
     analysis.refresh_analysis(store, spark.read.parquet(table_path(data_dir, "flights")))
     return store
+
+
+def _published_results(store: Store) -> DataFrame:
+    summary = countries.with_place(store.summary.read(), "total_flights").select(
+        F.lit("summary").alias("result"), "place", *schemas.SUMMARY.names
+    )
+    hours = trend.index_hours(store.trend.read()).select(
+        F.lit("trend").alias("result"),
+        (F.col("hour_index") + 1).cast("int").alias("place"),
+        *schemas.TREND.names,
+    )
+    return summary.unionByName(hours, allowMissingColumns=True)

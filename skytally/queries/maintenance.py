@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions.speeds import avg_speed
 from skytally.operators.trend import hourly_trend
-from skytally.plans import analysis, maintenance
+from skytally.plans import analysis, maintenance, retention
 from skytally.queries._inputs import (
     change_feed,
     dump_lines,
@@ -109,8 +109,8 @@ FROM flights GROUP BY day
 def rollup_expired_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep seven days in detail, and fold older rows into totals per hour and country."""
     store = store_with_flights(spark, data_dir)
-    maintenance.roll_up_expired(store)
-    return maintenance.expired_totals(store).select("*", avg_speed()).drop("speed_sum")
+    retention.roll_up_expired(store)
+    return retention.expired_totals(store).select("*", avg_speed()).drop("speed_sum")
 
 
 ROLLUP_EXPIRED_OBSERVATIONS_SQL = f"""

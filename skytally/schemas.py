@@ -76,10 +76,6 @@ LIVE_COUNTS = _schema(origin_country=StringType(), observations=LongType(), plac
 
 LIVE_FORECAST = _schema(hour_index=LongType(), observations=LongType(), prediction=DoubleType())
 
-MODEL_ERRORS = _schema(
-    model=StringType(), mean_absolute_error=DoubleType(), root_mean_squared_error=DoubleType()
-)
-
 POSITIONS = _schema(latitude=DoubleType(), longitude=DoubleType())
 
 RECENT_RECORDS = StructType([*_schema(place=IntegerType(), change_id=LongType()), *FLIGHTS])

@@ -3,6 +3,7 @@
 import logging
 import posixpath
 from collections.abc import Sequence
+from fnmatch import fnmatch
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -71,5 +72,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Replace a folder of strictly valid JSON lines. JSON has no NaN or infinity: they go null."""
+    """Export strictly valid JSON lines. JSON has no NaN or infinity, so they become null.
+
+    An earlier export at `path` is replaced. A folder that holds anything else is refused.
+    """
+    if any(not fnmatch(name, "part-*.json") for name in Folder(rows.sparkSession, path).names()):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
     null_non_finite(rows).write.mode("overwrite").option("ignoreNullFields", False).json(path)

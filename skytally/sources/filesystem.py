@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._hadoop_path).isFile()
+
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 

@@ -17,7 +17,8 @@ def read_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Everything that has landed at `path` so far."""
-    return spark.read.format(file_format).schema(schema).option("mode", "FAILFAST").load(path)
+    reader = spark.read.format(file_format).schema(schema).option("mode", "FAILFAST")
+    return reader.load(path).select(*schema.names)
 
 
 def stream_files(
@@ -26,21 +27,28 @@ def stream_files(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """The files that are at `path` already, and then each new one."""
-    if not Folder(spark, path).exists():
+    """The files that are at `path` already, and then each new one.
+
+    Subfolders are read as partitions, or with `recursive` whatever their names are.
+    """
+    source = Folder(spark, path)
+    if not source.exists():
         raise FileNotFoundError(f"there is nothing to follow at {path}")
     reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(mode="FAILFAST", recursiveFileLookup=True)
+    reader = reader.options(mode="FAILFAST", recursiveFileLookup=recursive)
     # By default Spark skips a file that is a week older than the newest, such as a restored one.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    # A stream refuses the path of a single file, but takes a pattern that matches it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.load(f"{parent}{slash}{{{name}}}")
+    if source.is_file():
+        # A stream refuses the path of a single file, but takes a pattern that matches it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.load(path).select(*schema.names)
 
 
 def read_snapshots(

@@ -39,6 +39,10 @@ class Store:
         """Where a stream keeps its progress, beside the tables that depend on it."""
         return self.path(f"checkpoints/{stream}")
 
+    def has_table(self, name: str) -> bool:
+        """Whether a table has been created, without creating it."""
+        return (self.root / name).exists()
+
     def table(self, name: str, schema: StructType) -> Table:
         """Open a table, creating it if it is absent."""
         return Table(f"{self.database}.{name}", self.root / name, schema)

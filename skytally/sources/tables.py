@@ -25,6 +25,8 @@ BASE_LABEL = "base"
 class Table:
     """A table in the session's catalog, created on first use and found again by its folder."""
 
+    GATHER_AFTER = 32
+
     def __init__(self, name: str, folder: Folder, schema: StructType):
         self.name = name
         self.schema = schema
@@ -59,7 +61,7 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The existing rows and then each appended one, until the contents are replaced."""
-        return stream_files(self._spark, self.location.path, self.schema)
+        return stream_files(self._spark, self.location.path, self.schema, recursive=True)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, without looking for copies. Repeating a label adds nothing."""
@@ -92,6 +94,12 @@ class Table:
         both = stored.unionByName(rows.select(*self.schema.names, F.lit(True).alias("is_new")))
         self.replace(greatest_per_key(both, keys, "is_new"), label)
 
+    def gather_small_files(self) -> None:
+        """Rewrite a table of modest size once it has many appends. Its last label is kept."""
+        labels = self.labels()
+        if len(labels) >= self.GATHER_AFTER:
+            self.replace(self.read().hint("rebalance"), labels[-1])
+
     def superseded(self) -> list[str]:
         """The folders of earlier generations, which their owner may remove to free the space."""
         return [f"{self._folder.path}/{name}" for name in self._folder.names()[:-1]]
@@ -141,6 +149,10 @@ class KeyedTable:
         """
         return self._newest(where).where(~F.col("deleted")).select(*self.schema.names)
 
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether the stream's latest batch was written already, before a restart."""
+        return self.log.holds(_batch_label(batch_id))
+
     def upsert(
         self,
         rows: DataFrame,
@@ -152,8 +164,7 @@ class KeyedTable:
 
         Of a key's entries the one with the greatest `sequence` counts, by default the batch's.
         """
-        label = f"batch-{batch_id:010d}"
-        if self.log.holds(label):
+        if self.holds_batch(batch_id):
             return
         entries = rows.select(
             *self.schema.names,
@@ -162,7 +173,7 @@ class KeyedTable:
         )
         if self._is_due_for_compaction():
             self.log.replace(self._newest())
-        self.log.append(entries, label)
+        self.log.append(entries, _batch_label(batch_id))
 
     def _newest(self, where: Column | None = None) -> DataFrame:
         entries = self.log.read()
@@ -179,3 +190,7 @@ class KeyedTable:
             return False
         base_size = (location / BASE_LABEL).size_in_bytes() if BASE_LABEL in labels else 0
         return location.size_in_bytes() >= 2 * base_size
+
+
+def _batch_label(batch_id: int) -> str:
+    return f"batch-{batch_id:010d}"

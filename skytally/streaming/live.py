@@ -73,17 +73,22 @@ class CountryCounts(StreamingView):
         return self.table.read()
 
 
+LIVE_VIEWS = (CountryCounts, History, PositionFeed)
+
+
 def start_live_view(
     store: Store, observations: DataFrame, every: str | None = REFRESH_EVERY
 ) -> list[StreamingQuery]:
-    """Start the history, the position feed and the country counts on one stream."""
-    return [view(store).start(observations, every) for view in (CountryCounts, History, PositionFeed)]
+    """Start the country counts, the history and the position feed on one stream."""
+    return [view(store).start(observations, every) for view in LIVE_VIEWS]
 
 
 def run_live_chain(store: Store, responses: DataFrame, until_caught_up: bool = False) -> None:
     """Run the collector and, beside it, the live view of the table that it appends to."""
     pace = {"every": UNTIL_CAUGHT_UP} if until_caught_up else {}
     observations = store.flights.stream()
-    wait_for(*start_live_view(store, observations, **pace), start_collector(store, responses, **pace))
-    # The live view has ended with the rows that existed at its start. Add the collector's.
-    wait_for(*start_live_view(store, observations, UNTIL_CAUGHT_UP))
+    live_view = start_live_view(store, observations, **pace)
+    wait_for(start_collector(store, responses, **pace), *live_view)
+    if until_caught_up:
+        # The live view has ended with the rows that existed at its start. Add the collector's.
+        wait_for(*start_live_view(store, observations, **pace))

@@ -40,11 +40,18 @@ class Markers(StreamingView):
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_EVERY) -> StreamingQuery:
         markers = latest_positions(stream)
-        return for_each_batch(markers, self.table.upsert, self.checkpoint, every, "update")
+        return for_each_batch(markers, self._add_batch, self.checkpoint, every, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _add_batch(self, markers: DataFrame, batch_id: int) -> None:
+        if self.table.holds_batch(batch_id):
+            # Spark saves its state only while a batch is computed, so a repeated one must run too.
+            markers.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(markers, batch_id)
+
 
 class SlidingCountryCounts(StreamingView):
     """Each country's count and mean speed in one-hour windows that start every ten minutes."""
@@ -112,5 +119,5 @@ class FirstSightings(StreamingView):
         return self.table.read().drop("day")
 
     def _add_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        days = batch.agg(F.collect_set(utc_day())).first()[0]
-        self.table.append(unseen_observations(batch, self.table.read([*days, None])))
+        days = [day for (day,) in batch.select(utc_day()).distinct().collect()]
+        self.table.append(unseen_observations(batch, self.table.read(days)))
