@@ -61,3 +61,13 @@ def _is_same(got: object, wanted: object) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-8)
     return got == wanted
+
+
+def great_circle_km(first: dict, second: dict) -> float:
+    """The distance between two rows, by Vincenty's formula for a sphere."""
+    a, b = math.radians(first["latitude"]), math.radians(second["latitude"])
+    turn = math.radians(second["longitude"] - first["longitude"])
+    east = math.cos(b) * math.sin(turn)
+    north = math.cos(a) * math.sin(b) - math.sin(a) * math.cos(b) * math.cos(turn)
+    ahead = math.sin(a) * math.sin(b) + math.cos(a) * math.cos(b) * math.cos(turn)
+    return 6_371 * math.atan2(math.hypot(east, north), ahead)
