@@ -8,7 +8,7 @@ start is chosen on those. The steps over all rows then usually settle at once.
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import (
@@ -96,12 +96,12 @@ def _points(flights: DataFrame) -> DataFrame:
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre as `region`, ties to the lower, and the `squared_chord` to it."""
-
-    def squared_chord(centre: list[float]) -> Column:
-        x, y, z = (F.col(axis) - value for axis, value in zip(AXES, centre))
-        return x * x + y * y + z * z
-
-    chords = F.array(*map(squared_chord, _vectors(centres).tolist())).cast("array<double>")
+    # One SQL text costs one call into the JVM, where column operators would cost hundreds.
+    terms = [
+        " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(AXES, centre))
+        for centre in _vectors(centres).tolist()
+    ]
+    chords = F.expr(f"array({', '.join(terms)})").cast("array<double>")
     return (
         points.withColumn("chords", chords)
         .withColumn("squared_chord", F.array_min("chords"))

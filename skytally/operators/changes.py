@@ -119,8 +119,7 @@ def document_versions(changes: DataFrame, long_history: int = LONG_HISTORY) -> D
         .drop("records"),
         "long-histories",
     )
-    ordinary = records.join(long_histories, "id", "left_anti")
-    chained = _chain(ordinary.repartition("id"), "id")
+    chained = _chain(records.join(long_histories, "id", "left_anti"), "id")
     if not long_histories.isEmpty():
         chained = chained.unionByName(_chain_in_slices(records.join(long_histories, "id")))
 

@@ -14,7 +14,9 @@ from skytally.functions.clock import (
     utc_day,
 )
 from skytally.functions.numbers import floor_to, is_finite
-from skytally.operators.cleaning import has_position
+from skytally.functions.text import UNKNOWN_CALLSIGN
+from skytally.operators.cleaning import filter_timed, has_position
+from skytally.operators.countries import busiest_first, country_counts
 from skytally.operators.quantiles import values_at_ranks
 from skytally.operators.responses import HTTP_STATUS, judge_responses
 from skytally.operators.trend import poll_counts
@@ -73,6 +75,44 @@ def coverage_by_country(flights: DataFrame) -> DataFrame:
     )
 
 
+def country_name_variants(flights: DataFrame) -> DataFrame:
+    """Spellings that differ from a commoner one only in case, outer spaces or Unicode form.
+
+    Rankings match names exactly, so each such spelling takes `observations` away from its
+    `usual_name`.
+    """
+    same_country = Window.partitionBy(F.collate(F.trim("origin_country"), "UNICODE_CI"))
+    commonest_first = same_country.orderBy(*busiest_first("observations"))
+    usual_name = F.first("origin_country").over(commonest_first)
+    return (
+        country_counts(flights)
+        .select("origin_country", usual_name.alias("usual_name"), "observations")
+        .where(F.col("origin_country") != F.col("usual_name"))
+    )
+
+
+def shared_addresses(flights: DataFrame) -> DataFrame:
+    """Addresses that several transponders send at once, judged by different callsigns in one poll.
+
+    The tracks of such an address jump about, and it counts as a single aircraft.
+    """
+    callsign = F.upper(F.trim("callsign"))
+    named = F.col("icao24").isNotNull() & ~callsign.isin("", UNKNOWN_CALLSIGN)
+    return (
+        filter_timed(flights)
+        .where(named)
+        .groupBy("icao24", "timestamp")
+        .agg(F.count_distinct(callsign).alias("senders"))
+        .groupBy("icao24")
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(F.col("senders") > 1).alias("shared_polls"),
+            F.max("senders").alias("peak_senders"),
+        )
+        .where(F.col("shared_polls") > 0)
+    )
+
+
 def collector_health(responses: DataFrame) -> DataFrame:
     """Per UTC day, the requests that failed, were unusable, loaded or only repeated a body.
 

@@ -145,12 +145,11 @@ def project_states(entries: DataFrame, *also: ColumnOrName) -> DataFrame:
 
     The id is made of the response and the position in it, so a retried task gives the same ids.
     """
-    values = {
-        name: read_as(element(F.col("state"), slot), schemas.FLIGHTS[name].dataType)
-        for name, slot in SLOTS.items()
-    }
+    slots = {name: element(F.col("state"), slot) for name, slot in SLOTS.items()}
+    values = {name: read_as(F.col(name), schemas.FLIGHTS[name].dataType) for name in SLOTS}
     return (
-        entries.withColumns(values)
+        entries.withColumns(slots)
+        .withColumns(values)
         .withColumn("id", F.concat_ws(":", "snapshot_id", "position"))
         .withColumn("callsign", default_callsign("callsign"))
         .select(*schemas.FLIGHTS.names, *also)

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import (
     HOUR,
+    WEEK,
     hour_of_day,
     hour_slot,
     hour_start,
     parse_hour_slot,
     weekday,
 )
+from skytally.functions.numbers import floor_to
 from skytally.operators.cleaning import filter_timed
 
 # An hour is unusual if it is more than this many median deviations from its peers' median.
@@ -25,6 +27,8 @@ ANOMALY_THRESHOLD = 5
 
 MOVING_MEAN_HOURS = 24
 
+_FILL_BLOCK = 4 * WEEK
+
 
 def hourly_counts(flights: DataFrame) -> DataFrame:
     """Observations per UTC hour, with `hour` as the epoch second at which it starts."""
@@ -81,7 +85,11 @@ def next_hour_index(indexed: DataFrame) -> DataFrame:
 
 
 def filled_trend(flights: DataFrame) -> DataFrame:
-    """The trend on an unbroken time axis, with gaps bridged by lines and a moving mean."""
+    """The trend on an unbroken time axis, with gaps bridged by lines and a moving mean.
+
+    One stray timestamp can stretch the axis over ages, so it is filled in blocks, each with the
+    hours before it that its moving mean needs.
+    """
     in_order = Window.orderBy("hour")
     count = F.col("flights_per_hour")
     spans = hourly_counts(flights).select(
@@ -90,16 +98,28 @@ def filled_trend(flights: DataFrame) -> DataFrame:
         count,
         F.coalesce(F.lead(count).over(in_order) - count, F.lit(0)).alias("rise"),
     )
-    start, end = F.col("start"), F.col("end")
-    is_gap = F.col("hour") > start
-    filled = count + F.col("rise") * ((F.col("hour") - start) / (end - start))
-    last_hours = in_order.rowsBetween(1 - MOVING_MEAN_HOURS, Window.currentRow)
-    return spans.withColumn("hour", F.explode(F.sequence(start, end - HOUR, F.lit(HOUR)))).select(
-        hour_slot("hour").alias("hour_slot"),
-        F.when(is_gap, 0).otherwise(count).alias("flights_per_hour"),
-        is_gap.alias("is_gap"),
-        filled.alias("filled"),
-        F.avg(filled).over(last_hours).alias("moving_mean"),
+    start, end, block, hour = map(F.col, ("start", "end", "block", "hour"))
+    lead_in = (MOVING_MEAN_HOURS - 1) * HOUR
+    blocks = F.sequence(floor_to(start, _FILL_BLOCK), end - HOUR + lead_in, F.lit(_FILL_BLOCK))
+    hours = F.sequence(
+        F.greatest(start, block - lead_in), F.least(end, block + _FILL_BLOCK) - HOUR, F.lit(HOUR)
+    )
+    axis = spans.withColumn("block", F.explode(blocks)).repartition("block")
+
+    is_gap = hour > start
+    filled = count + F.col("rise") * ((hour - start) / (end - start))
+    last_hours = Window.partitionBy(block).orderBy(hour).rangeBetween(-lead_in, Window.currentRow)
+    return (
+        axis.withColumn("hour", F.explode(hours))
+        .withColumn("moving_mean", F.avg(filled).over(last_hours))
+        .where(hour >= block)
+        .select(
+            hour_slot(hour).alias("hour_slot"),
+            F.when(is_gap, 0).otherwise(count).alias("flights_per_hour"),
+            is_gap.alias("is_gap"),
+            filled.alias("filled"),
+            "moving_mean",
+        )
     )
 
 

@@ -1,13 +1,13 @@
 """Jobs that import, correct, deduplicate, archive and bound the observations table."""
 
-import datetime
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import DAY, utc_day
+from skytally.functions.clock import DAY
+from skytally.functions.numbers import floor_to
 from skytally.operators.changes import apply_records, deciding_records, document_versions
 from skytally.operators.copies import collapse_copies
 from skytally.operators.dumps import latest_documents, parse_lines
@@ -60,18 +60,12 @@ def apply_changes(table: Table, changes: DataFrame) -> MergeReport:
     deciding = lookup_table(deciding_records(changes), "deciding-records")
     stored = table.read()
 
-    deleted, was_stored = F.col("deleted"), F.col("was_stored").isNotNull()
-    counts = (
-        deciding.join(stored.select("id", F.lit(True).alias("was_stored")), "id", "left")
-        .agg(
-            F.count_if(~deleted & ~was_stored).alias("inserted"),
-            F.count_if(~deleted & was_stored).alias("replaced"),
-            F.count_if(deleted & was_stored).alias("deleted"),
-        )
-        .first()
-    )
+    deleted = F.col("deleted")
+    hits = stored.select("id").join(deciding, "id")
+    replaced, removed = hits.agg(F.count_if(~deleted), F.count_if(deleted)).first()
+    report = MergeReport(deciding.where(~deleted).count() - replaced, replaced, removed)
+
     table.replace(apply_records(stored, deciding))
-    report = MergeReport(**counts.asDict())
     log.info("Merged into %s: %s", table.name, report)
     return report
 
@@ -89,23 +83,19 @@ def write_distinct_flights(store: Store, flights: DataFrame) -> DataFrame:
     return distinct
 
 
-def archive_flights(archive: DailyFolders, flights: DataFrame) -> list[datetime.date | None]:
-    """Replace the archive's days that occur in `flights`, check their row count and list them."""
+def archive_flights(archive: DailyFolders, flights: DataFrame) -> None:
+    """Replace the archive's days that occur in `flights`, and check that no row is missing."""
     archive.replace_days(flights)
-    expected = dict(flights.groupBy(utc_day()).count().collect())
-    archived = archive.read(expected).count()
-    if archived != sum(expected.values()):
-        raise ArchiveMismatchError(
-            f"{archive.path} holds {archived} of the {sum(expected.values())} rows written to it"
-        )
-    log.info("Archived %d rows in %d days", archived, len(expected))
-    return list(expected)
+    archived, expected = archive.read_days_of(flights).count(), flights.count()
+    if archived != expected:
+        raise ArchiveMismatchError(f"{archive.path} holds {archived} of the {expected} rows")
+    log.info("Archived %d rows in %s", archived, archive.path)
 
 
-def reload_day(archive: DailyFolders, flights: DataFrame, day: datetime.date) -> None:
-    """Archive one UTC day of `flights` again. The filter on the timestamp reaches the scan."""
-    start = (day - datetime.date(1970, 1, 1)).days * DAY
-    archive_flights(archive, flights.where(F.col("timestamp").between(start, start + DAY - 1)))
+def reload_latest_day(archive: DailyFolders, flights: DataFrame) -> None:
+    """Archive the latest UTC day again, as it fills up. Files of earlier days are skipped."""
+    start = flights.agg(floor_to(F.max("timestamp"), DAY)).first()[0]
+    archive_flights(archive, flights.where(F.col("timestamp") >= F.lit(start)))
 
 
 def describe_archive(archive: DailyFolders) -> DataFrame:

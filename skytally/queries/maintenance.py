@@ -93,9 +93,8 @@ def archive_flights_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the observations by day, load the latest day once more and describe the archive."""
     archive = DailyFolders(spark, scratch_folder(spark, "archive"))
     observations = flights(spark, data_dir)
-    dated_days = [day for day in maintenance.archive_flights(archive, observations) if day]
-    if dated_days:
-        maintenance.reload_day(archive, observations, max(dated_days))
+    maintenance.archive_flights(archive, observations)
+    maintenance.reload_latest_day(archive, observations)
     return maintenance.describe_archive(archive)
 
 

@@ -75,6 +75,36 @@ FROM flights GROUP BY origin_country
 """
 
 
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spellings that split one country's traffic over several rows of a ranking."""
+    return quality.country_name_variants(flights(spark, data_dir))
+
+
+COUNTRY_NAME_VARIANTS_SQL = """
+SELECT origin_country,
+       first(origin_country) OVER (PARTITION BY lower(nfc_normalize(trim(origin_country, ' ')))
+                                   ORDER BY count(*) DESC, origin_country) AS usual_name,
+       count(*) AS observations
+FROM flights GROUP BY origin_country QUALIFY origin_country <> usual_name
+"""
+
+
+def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the transponder addresses that several aircraft send in the same poll."""
+    return quality.shared_addresses(flights(spark, data_dir))
+
+
+SHARED_ADDRESSES_SQL = """
+SELECT icao24, count(*) AS polls, count(*) FILTER (senders > 1) AS shared_polls,
+       max(senders) AS peak_senders
+FROM (SELECT icao24, timestamp, count(DISTINCT name) AS senders
+      FROM (SELECT *, upper(trim(callsign, ' ')) AS name FROM flights)
+      WHERE icao24 IS NOT NULL AND timestamp IS NOT NULL AND name NOT IN ('', 'UNKNOWN')
+      GROUP BY ALL)
+GROUP BY icao24 HAVING shared_polls > 0
+"""
+
+
 def collector_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per day how many requests failed, were unusable, loaded or only repeated a body."""
     return quality.collector_health(snapshots(spark, data_dir))

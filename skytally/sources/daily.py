@@ -1,9 +1,6 @@
 """Observations laid out with one folder per UTC day."""
 
-import datetime
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -22,10 +19,15 @@ class DailyFolders:
         self.path = path
         Folder(spark, path).create()
 
-    def read(self, days: Collection[datetime.date | None] | None = None) -> DataFrame:
-        """All rows with their `day`, or those of some days without opening the other folders."""
-        rows = self._spark.read.schema(_SCHEMA).parquet(self.path)
-        return rows if days is None else rows.where(is_any_day(F.col("day"), days))
+    def read(self) -> DataFrame:
+        """All rows with their `day`. A filter on it leaves the other days' folders unopened."""
+        return self._spark.read.schema(_SCHEMA).parquet(self.path)
+
+    def read_days_of(self, flights: DataFrame) -> DataFrame:
+        """The stored rows of the days that occur in `flights`."""
+        days = {day for (day,) in flights.select(F.unix_date(utc_day())).distinct().collect()}
+        is_wanted = F.unix_date("day").isin(days - {None})
+        return self.read().where(is_wanted | F.isnull("day") if None in days else is_wanted)
 
     def append(self, flights: DataFrame) -> None:
         """Add rows to the folders of their days."""
@@ -41,9 +43,3 @@ class DailyFolders:
         # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
         by_day = flights.select(*FLIGHTS.names, utc_day().alias("day")).hint("rebalance", "day")
         return by_day.sortWithinPartitions("day", "timestamp").write.partitionBy("day")
-
-
-def is_any_day(day: Column, days: Collection[datetime.date | None]) -> Column:
-    """Whether `day` is one of `days`, in which None stands for the null day."""
-    dated = day.isin([wanted for wanted in days if wanted is not None])
-    return dated | day.isNull() if None in days else dated

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally import schemas
-from skytally.functions.clock import HOUR, MAX_SILENCE, utc_day
+from skytally.functions.clock import HOUR, MAX_SILENCE
 from skytally.functions.speeds import added_speed_totals, avg_speed
 from skytally.operators.copies import unseen_observations
 from skytally.operators.countries import sliding_totals
@@ -119,5 +119,4 @@ class FirstSightings(StreamingView):
         return self.table.read().drop("day")
 
     def _add_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        days = [day for (day,) in batch.select(utc_day()).distinct().collect()]
-        self.table.append(unseen_observations(batch, self.table.read(days)))
+        self.table.append(unseen_observations(batch, self.table.read_days_of(batch)))

@@ -1,4 +1,3 @@
-import datetime
 import math
 from unittest import mock
 
@@ -65,12 +64,20 @@ def test_reloading_a_day_leaves_the_files_of_the_others_untouched(spark, tmp_pat
     files = set(tmp_path.glob("*/*.parquet"))
 
     late = flight(timestamp=MIDNIGHT + 5)
-    maintenance.reload_day(archive, frame(spark, [*rows, late]), datetime.date(2024, 1, 1))
+    maintenance.reload_latest_day(archive, frame(spark, [*rows, late]))
 
     untouched = {file.parent.name for file in files if file.exists()}
     assert untouched == {"day=2023-12-31", "day=__HIVE_DEFAULT_PARTITION__"}
     assert_same_rows(archive.read().drop("day"), as_tuples([*rows, late]))
-    assert archive.read([None]).count() == 1
+
+
+def test_single_days_are_read_without_opening_the_others(spark, tmp_path):
+    archive = DailyFolders(spark, str(tmp_path))
+    # One time is in milliseconds by mistake, which puts it beyond the dates that Python knows.
+    wanted = [flight(timestamp=time) for time in (None, -1, MIDNIGHT * 1_000)]
+    maintenance.archive_flights(archive, frame(spark, [*wanted, flight()]))
+    next(tmp_path.glob("day=2024-01-01/*.parquet")).write_text("spoiled for the test")
+    assert_same_rows(archive.read_days_of(frame(spark, wanted)).drop("day"), as_tuples(wanted))
 
 
 def test_an_archive_that_lost_rows_is_an_error(spark, tmp_path):

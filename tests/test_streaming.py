@@ -1,7 +1,6 @@
 """Streams give the result of the batch SQL, however their input is cut up and interrupted."""
 
 import time
-from unittest import mock
 
 import pytest
 
@@ -9,7 +8,6 @@ from skytally import schemas
 from skytally.operators.changes import new_values
 from skytally.operators.copies import collapse_copies
 from skytally.queries import streams
-from skytally.sources.daily import DailyFolders
 from skytally.sources.landed import read_snapshots, stream_files
 from skytally.sources.tables import KeyedTable
 from skytally.streaming import feed, live, published, running, traffic
@@ -75,11 +73,13 @@ def test_each_observation_is_passed_on_once_under_one_of_its_ids(spark, deliver_
 
 
 def test_first_sightings_look_only_at_the_days_of_a_batch(spark, store, tmp_path):
-    folder = land(tmp_path / "landed", [flight(), flight(timestamp=MIDNIGHT + 5)], schemas.FLIGHTS)
-    view = traffic.FirstSightings(store)
-    with mock.patch.object(DailyFolders, "read", wraps=view.table.read) as read:
-        view.catch_up(stream_files(spark, folder, schemas.FLIGHTS))
-    assert [str(day) for day in read.call_args_list[0].args[0]] == ["2024-01-01"]
+    def sightings_after(row):
+        folder = land(tmp_path / "landed", [row], schemas.FLIGHTS)
+        return traffic.FirstSightings(store).catch_up(stream_files(spark, folder, schemas.FLIGHTS))
+
+    sightings_after(flight(timestamp=0))
+    next(tmp_path.glob("store/*/day=1970-01-01/*.parquet")).write_text("spoiled for the test")
+    assert sightings_after(flight(timestamp=MIDNIGHT)).where("day = '2024-01-01'").count() == 1
 
 
 def test_late_rows_extend_and_join_sessions(spark, store, tmp_path):
