@@ -5,7 +5,7 @@ cubes for their two ends, and each route joins the busiest route nearby. The gri
 routes can be near one, however much traffic uses them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import (
@@ -22,10 +22,10 @@ from skytally.functions.geo import (
     unit_vector,
     vector,
 )
+from skytally.functions.numbers import clamp
 from skytally.operators.tracks import (
     MAX_SPEED,
-    RUN,
-    run_pieces,
+    run_paths,
     step_speed,
     this_point,
     track_points,
@@ -49,7 +49,7 @@ def air_corridors(flights: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
     corridor, if need be alone. Tracks that end nearer than that have no course to speak of.
     """
     reach = chord_of(reach_km)
-    pieces = materialize(_track_pieces(flights, reach), "corridor-tracks")
+    pieces = _track_pieces(flights, reach)
     members = pieces.join(lookup_table(_bundle_routes(pieces, reach), "corridors"), _ROUTE)
     traffic = (
         members.where("is_first")
@@ -81,21 +81,10 @@ def _track_pieces(flights: DataFrame, reach: float) -> DataFrame:
 
     located = flights.where(on_globe() & F.col("on_ground").isNotNull())
     linked = with_neighbours(track_points(located, "on_ground", "latitude", "longitude"))
-    pieces = run_pieces(
-        linked.where(~F.col("on_ground")),
-        ~flew_in.eqNullSafe(True),
-        ~flies_on.eqNullSafe(True),
-        F.collect_list(this_point()).alias("path"),
-    )
-    whole_track = Window.partitionBy(*RUN)
+    airborne = linked.where(~F.col("on_ground"))
     return (
-        pieces.select(
-            "icao24",
-            "path",
-            (F.col("first_seen") == F.col("run_start")).alias("is_first"),
-            F.min(F.array_min("path")).over(whole_track).alias("start"),
-            F.max(F.array_max("path")).over(whole_track).alias("end"),
-        )
+        run_paths(airborne, ~flew_in.eqNullSafe(True), ~flies_on.eqNullSafe(True))
+        .withColumn("is_first", F.col("first_seen") == F.col("run_start"))
         .withColumns({end: unit_vector(F.col(end)) for end in ("start", "end")})
         .where(squared_chord(F.col("start"), F.col("end")) > reach * reach)
         .withColumns({f"{end}_cube": cube_of(F.col(end), reach / 2) for end in ("start", "end")})
@@ -104,11 +93,9 @@ def _track_pieces(flights: DataFrame, reach: float) -> DataFrame:
 
 def _bundle_routes(pieces: DataFrame, reach: float) -> DataFrame:
     """For each route, the name and the axis of the busiest route within reach at both ends."""
-    routes = (
-        pieces.where("is_first")
-        .groupBy(*_ROUTE)
-        .agg(F.count("*").alias("tracks"), _mean("start").alias("start"), _mean("end").alias("end"))
-    )
+    ends = [_mean(end).alias(end) for end in ("start", "end")]
+    by_route = pieces.where("is_first").groupBy(*_ROUTE)
+    routes = materialize(by_route.agg(F.count("*").alias("tracks"), *ends), "corridor-routes")
     edge = 3 * reach
     leaders = routes.select(
         cube_of(F.col("start"), edge).alias("start_area"),
@@ -138,7 +125,7 @@ def _centre_lines(members: DataFrame) -> DataFrame:
     progress = 0.5 + (squared_chord(spot, start) - squared_chord(spot, end)) / (
         2 * squared_chord(start, end)
     )
-    station = F.rint(F.least(F.greatest(progress, F.lit(0.0)), F.lit(1.0)) * (STATIONS - 1))
+    station = F.rint(clamp(progress, 0, 1) * (STATIONS - 1))
     normal = [start[a] * end[b] - start[b] * end[a] for a, b in ("yz", "zx", "xy")]
     sideways = sum(spot[axis] * part for axis, part in zip(AXES, normal)) / F.sqrt(
         sum(part * part for part in normal)

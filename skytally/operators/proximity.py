@@ -24,7 +24,9 @@ from skytally.functions.geo import (
     cubes_near,
     here,
     on_globe,
+    squared_chord,
     unit_vector,
+    vector,
 )
 from skytally.operators.tracks import track_points
 from skytally.sources.scratch import lookup_table, materialize
@@ -35,12 +37,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NEARBY_KM = 10.0
 
 # A cube with more points than this in one poll is split into blocks of about this size.
-BLOCK_SIZE = 2_048
+BLOCK_SIZE = 256
 
 # Larger cubes mean fewer visitors to shuffle, and more distances to compute.
 _CUBE_EDGE_IN_RADII = 6
 
+# Crowds are ordered by nested cubes of this many sizes, each twice as wide as the one before.
+_CUBE_SIZES = 14
+_SMALLEST_CUBE = chord_of(0.01)
+
+# Distances count to the micrometre, so that rounding noise does not decide between equal ones.
+_KM_DECIMALS = 9
+_SAME_DISTANCE = chord_of(10**-_KM_DECIMALS)
+_SAFETY_MARGIN = 10 * _SAME_DISTANCE
+_LONGEST_CHORD = 2.0
+
+# Few enough to stay in the processor's cache.
+_DISTANCES_AT_ONCE = 32_768
+
 _CUBE = ["timestamp", "cube"]
+_BLOCK = [*_CUBE, "block"]
+_COORDINATES = [f"spot.{axis}" for axis in AXES]
 _FINDINGS = "timestamp long, icao24 string, in_reach long, nearest_icao24 string, nearest_km double"
 
 
@@ -63,7 +80,7 @@ def nearby_aircraft(
     found = _search_whole(placed.join(crowded, _CUBE, "left_anti"), reach)
     if not crowded.isEmpty():
         in_crowds = placed.join(crowded, _CUBE, "left_semi")
-        found = found.unionByName(_search_in_blocks(in_crowds, reach, block_size))
+        found = found.unionByName(_search_crowds(in_crowds, reach, block_size))
     neighbours = (F.col("in_reach") - 1).alias("neighbours")
     return found.where(F.col("in_reach") > 1).select(
         "timestamp", "icao24", neighbours, "nearest_icao24", "nearest_km"
@@ -86,44 +103,87 @@ def _search_whole(placed: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def _search_in_blocks(placed: DataFrame, reach: float, block_size: int) -> DataFrame:
-    """Search crowded cubes exactly, with every pair of blocks free to run in a task of its own.
+def _search_crowds(placed: DataFrame, reach: float, block_size: int) -> DataFrame:
+    """Search crowded cubes exactly, spread over many tasks.
 
     Crowds mostly come from a default position, so aircraft on one spot send two delegates: the
-    one with the smallest address, and the next smallest on behalf of all the others.
+    one with the smallest address, and the next smallest on behalf of all the others. Ordering the
+    delegates by ever smaller cubes then cuts them into blocks that are compact in space.
     """
     spot = [*_CUBE, "spot", "resides"]
     leaders = lookup_table(placed.groupBy(*spot).agg(F.min("icao24").alias("leader")), "leaders")
     members = placed.join(leaders, spot).withColumn("leads", F.col("icao24") == F.col("leader"))
+    edges = (_SMALLEST_CUBE * 2**size for size in reversed(range(_CUBE_SIZES)))
     delegates = materialize(
-        members.groupBy(*spot, "leads").agg(
-            F.min("icao24").alias("icao24"), F.count("*").alias("weight")
-        ),
+        members.groupBy(*spot, "leads")
+        .agg(F.min("icao24").alias("icao24"), F.count("*").alias("weight"))
+        .orderBy(*_CUBE, F.array(*(cube_of(F.col("spot"), e) for e in edges)), "spot", "leads")
+        .withColumn("block", F.floor(F.monotonically_increasing_id() / block_size)),
         "delegates",
     )
-
-    block_counts = delegates.groupBy(*_CUBE).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    meetings = (
-        delegates.join(lookup_table(block_counts, "block-counts"), _CUBE)
-        .groupBy(*_CUBE, "blocks", (F.pmod(F.xxhash64("icao24"), "blocks") + 1).alias("block"))
-        .agg(_members().alias("members"))
-        .select(*_CUBE, "block", F.explode(F.sequence(F.lit(1), "blocks")), "members")
+    answers = lookup_table(_search_blocks(delegates, reach).drop("icao24"), "crowd-answers")
+    return members.join(answers, [*spot, "leads"]).select(
+        "timestamp", "icao24", "in_reach", "nearest.*"
     )
-    hosts = meetings.toDF(*_CUBE, "host_block", "guest_block", "hosts")
-    guests = meetings.toDF(*_CUBE, "guest_block", "host_block", "guests")
-    findings = (
-        hosts.join(guests.hint("merge"), [*_CUBE, "host_block", "guest_block"])
+
+
+def _search_blocks(delegates: DataFrame, reach: float) -> DataFrame:
+    """The resident delegates with the weight `in_reach` and their `nearest` neighbour."""
+    blocks = delegates.groupBy(*_BLOCK).agg(_members())
+    meetings = _blocks_within_reach(delegates, reach)
+    one_by_one = (
+        meetings.where(~F.col("counts_whole"))
+        .join(blocks.toDF(*_BLOCK, "hosts"), _BLOCK)
+        # A shuffle of the loaded rows spreads the comparing, where a broadcast join would not.
+        .join(blocks.toDF(*_CUBE, "guest_block", "guests").hint("merge"), [*_CUBE, "guest_block"])
         .mapInArrow(partial(_look_around, among="guests", reach=reach), _FINDINGS)
         .groupBy("timestamp", "icao24")
         .agg(
-            F.sum("in_reach").alias("in_reach"),
+            F.sum("in_reach").alias("counted_singly"),
             F.min(F.struct("nearest_km", "nearest_icao24")).alias("nearest"),
         )
     )
+    whole_weight = F.when(F.col("counts_whole"), F.col("weight")).otherwise(0)
+    wholesale = meetings.groupBy(*_BLOCK).agg(F.sum(whole_weight).alias("counted_whole"))
+    return (
+        delegates.where("resides")
+        .join(one_by_one, ["timestamp", "icao24"])
+        .join(wholesale, _BLOCK)
+        .withColumn("in_reach", F.col("counted_singly") + F.col("counted_whole"))
+    )
 
-    answers = delegates.where("resides").join(findings, ["timestamp", "icao24"]).drop("icao24")
-    return members.join(lookup_table(answers, "crowd-answers"), [*spot, "leads"]).select(
-        "timestamp", "icao24", "in_reach", "nearest.*"
+
+def _blocks_within_reach(delegates: DataFrame, reach: float) -> DataFrame:
+    """For each block, the `guest_block`s whose bounding boxes come within reach of its own.
+
+    A guest block `counts_whole` if all of it is in reach of every host, and every host has someone
+    nearer at home. Only adjacent blocks and those on the edge of the reach remain to be searched.
+    """
+    box = F.struct(
+        vector(*map(F.min, _COORDINATES)).alias("low"),
+        vector(*map(F.max, _COORDINATES)).alias("high"),
+        F.count("*").alias("delegates"),
+        F.sum("weight").alias("weight"),
+        F.bool_or("resides").alias("has_residents"),
+    )
+    boxes = delegates.groupBy(*_BLOCK).agg(box)
+    host, guest = F.col("host"), F.col("guest")
+
+    def distance(ahead: str, behind: str) -> Column:
+        ways = [(guest[ahead], host[behind]), (host[ahead], guest[behind])]
+        extents = (F.greatest(*(a[axis] - b[axis] for a, b in ways), F.lit(0.0)) for axis in AXES)
+        return F.sqrt(sum(extent * extent for extent in extents))
+
+    gap, span = distance("low", "high") - _SAFETY_MARGIN, distance("high", "low") + _SAFETY_MARGIN
+    diameter = F.sqrt(squared_chord(host["low"], host["high"]))
+    counts_whole = (span <= reach) & (gap > diameter) & (host["delegates"] > 1)
+    return (
+        boxes.toDF(*_BLOCK, "host")
+        .where(host["has_residents"])
+        .repartition(delegates.sparkSession.sparkContext.defaultParallelism, *_BLOCK)
+        .join(lookup_table(boxes.toDF(*_CUBE, "guest_block", "guest"), "boxes"), _CUBE)
+        .where(gap <= reach)
+        .select(*_BLOCK, "guest_block", "guest.weight", counts_whole.alias("counts_whole"))
     )
 
 
@@ -132,8 +192,8 @@ def _look_around(
 ) -> Iterator[pa.RecordBatch]:
     """For each resident of `hosts`, weigh the guests in reach and find the nearest other one.
 
-    The guests are in the column `among`. All hosts of a batch meet their first guest at once, then
-    their second, and so on. Guests come by address, so of equally near ones the smaller stays.
+    The guests are in the column `among`. They come by address, so of equally near ones the first
+    is taken. Rows with equally many hosts and guests are worked on together.
     """
     for batch in batches:
         hosts, guests = batch["hosts"].flatten(), batch[among].flatten()
@@ -143,23 +203,17 @@ def _look_around(
         addresses = pa.concat_arrays([hosts.field("icao24"), guests.field("icao24")])
         host_ids, guest_ids = np.split(addresses.dictionary_encode().indices.to_numpy(), [len(row)])
         weights = guests.field("weight").to_numpy()
-        sizes = batch[among].value_lengths().to_numpy()
-        first_guest, guest_count = (np.cumsum(sizes) - sizes)[row], sizes[row]
-
-        in_reach = np.zeros(len(row), dtype=np.int64)
-        nearest, nearest_km = first_guest.copy(), np.full(len(row), np.inf)
-        waiting = np.arange(len(row))
-        for turn in range(guest_count.max(initial=0)):
-            waiting = waiting[guest_count[waiting] > turn]
-            guest = first_guest[waiting] + turn
-            squared_chord = sum((own[waiting] - other[guest]) ** 2 for own, other in axes)
-            close = squared_chord <= reach * reach
-            host, guest = waiting[close], guest[close]
-            in_reach[host] += weights[guest]
-            # Whole micrometres, so that rounding noise does not decide between equal distances.
-            km = (2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(squared_chord[close]) / 2)).round(9)
-            nearer = (km < nearest_km[host]) & (host_ids[host] != guest_ids[guest])
-            nearest[host[nearer]], nearest_km[host[nearer]] = guest[nearer], km[nearer]
+        sizes = np.c_[np.bincount(row, minlength=len(batch)), batch[among].value_lengths()]
+
+        in_reach, nearest, least = np.zeros_like(row), np.zeros_like(row), np.zeros(len(row))
+        for host, guest in _equal_shapes(sizes):
+            down, across = host[:, :, None], guest[:, None, :]
+            chords = np.sqrt(sum((own[down] - other[across]) ** 2 for own, other in axes))
+            in_reach[host] = np.einsum("rhg,rg->rh", chords <= reach, weights[guest])
+            chords[host_ids[down] == guest_ids[across]] = _LONGEST_CHORD
+            least[host] = chords.min(axis=2)
+            choice = (chords <= least[down] + _SAME_DISTANCE).argmax(axis=2)
+            nearest[host] = np.take_along_axis(guest, choice, axis=1)
 
         yield pa.record_batch(
             {
@@ -167,6 +221,19 @@ def _look_around(
                 "icao24": hosts.field("icao24"),
                 "in_reach": in_reach,
                 "nearest_icao24": guests.field("icao24").take(nearest),
-                "nearest_km": nearest_km,
+                "nearest_km": (2 * EARTH_RADIUS_KM * np.arcsin(least / 2)).round(_KM_DECIMALS),
             }
         )
+
+
+def _equal_shapes(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The indexes of the hosts and of the guests of rows with equal `sizes`, a few at a time."""
+    starts = sizes.cumsum(axis=0) - sizes
+    by_shape = np.lexsort(sizes.T)
+    shape_changes = np.diff(sizes[by_shape], axis=0).any(axis=1)
+    for rows in np.split(by_shape, np.flatnonzero(shape_changes) + 1):
+        host_count, guest_count = sizes[rows[0]]
+        step = _DISTANCES_AT_ONCE // max(host_count * guest_count, 1) + 1
+        for offset in range(0, len(rows), step):
+            first_host, first_guest = np.hsplit(starts[rows[offset : offset + step]], 2)
+            yield first_host + np.arange(host_count), first_guest + np.arange(guest_count)

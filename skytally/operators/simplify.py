@@ -12,12 +12,12 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import on_globe
-from skytally.operators.tracks import RUN, run_pieces, this_point, track_points, with_neighbours
-from skytally.sources.scratch import lookup_table, materialize
+from skytally.operators.tracks import run_paths, track_points, with_neighbours
+from skytally.sources.scratch import lookup_table
 
 # Send this module's code along with its tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,24 +44,17 @@ def simplify_tracks(
         return F.coalesce(swing > 180, F.lit(True))
 
     linked = with_neighbours(track_points(flights.where(on_globe()), "latitude", "longitude"))
-    pieces = run_pieces(
-        linked,
-        is_cut_off("previous"),
-        is_cut_off("next"),
-        F.collect_list(this_point()).alias("path"),
-    )
-    # An ordinary track becomes one row. A long one stays in pieces of at most a day.
-    is_long = F.sum("points").over(Window.partitionBy(*RUN)) > stretch_limit
-    paths = materialize(
-        pieces.withColumn("piece", F.when(is_long, F.col("first_seen")))
-        .groupBy(*RUN, "piece")
+    pieces = run_paths(linked, is_cut_off("previous"), is_cut_off("next"))
+    pieces = pieces.withColumnRenamed("run_start", "track_start")
+    fits, is_whole = F.col("run_points") <= stretch_limit, F.col("run_points") == F.size("path")
+    overnight = (
+        pieces.where(fits & ~is_whole)
+        .groupBy(*_TRACK)
         .agg(F.sort_array(F.flatten(F.collect_list("path"))).alias("path"))
-        .select("icao24", F.col("run_start").alias("track_start"), "piece", "path"),
-        "tracks",
     )
+    stretches = pieces.where(fits & is_whole).select(*_TRACK, "path").unionByName(overnight)
 
-    stretches = paths.where(F.col("piece").isNull()).drop("piece")
-    long_tracks = paths.where(F.col("piece").isNotNull())
+    long_tracks = pieces.where(~fits)
     if not long_tracks.isEmpty():
         points = long_tracks.select(*_TRACK, F.explode("path").alias("point"))
         stretches = stretches.unionByName(_split_to_fit(points, tolerance, stretch_limit))

@@ -13,6 +13,7 @@ from skytally.functions.clock import DAY, MAX_SILENCE
 from skytally.functions.geo import distance_km
 from skytally.functions.numbers import floor_to
 from skytally.operators.picking import least_per_key
+from skytally.sources.scratch import materialize
 
 # A step between two positions that is faster than this, in metres per second, is a jump.
 MAX_SPEED = 400
@@ -73,11 +74,47 @@ def run_pieces(linked: DataFrame, opens: Column, closes: Column, *aggregates: Co
     `opens` must hold for exactly the first point of every run and `closes` for its last. Each
     piece has the `RUN` columns, `first_seen`, `last_seen`, `points` and the `aggregates`.
     """
+    return _with_run_start(_day_pieces(linked, opens, closes, *aggregates))
+
+
+def run_paths(linked: DataFrame, opens: Column, closes: Column) -> DataFrame:
+    """Like `run_pieces`, but each piece lists its points in order as its `path`.
+
+    It also has `run_start`, `run_points` and the `start` and `end` point of its whole run. These
+    are worked out without the paths, so a long run's points never pass through one task.
+    """
+    path = F.sort_array(F.collect_list(this_point()))
+    ends = [path[0].alias("start"), F.element_at(path, -1).alias("end")]
+    pieces = materialize(_day_pieces(linked, opens, closes, path.alias("path"), *ends), "paths")
+    whole, partial = pieces.where(F.isnotnull("lane")), pieces.where(F.isnull("lane"))
+
+    piece, run = ["icao24", "first_seen"], Window.partitionBy(*RUN)
+    outlines = _with_run_start(partial).select(
+        *piece,
+        "run_start",
+        F.sum("points").over(run).alias("run_points"),
+        F.min("start").over(run).alias("start"),
+        F.max("end").over(run).alias("end"),
+    )
+    connected = partial.select(*piece, "path").join(outlines, piece)
+    return connected.union(whole.select(*piece, "path", "first_seen", "points", "start", "end"))
+
+
+def airborne_pieces(linked: DataFrame, *aggregates: Column) -> DataFrame:
+    """The `run_pieces` of the stretches that neither a ground point nor a silence interrupts."""
+    return run_pieces(
+        linked.where(~F.col("on_ground")),
+        F.coalesce("previous.on_ground", F.lit(True)),
+        F.coalesce("next.on_ground", F.lit(True)),
+        *aggregates,
+    )
+
+
+def _day_pieces(linked: DataFrame, opens: Column, closes: Column, *aggregates: Column) -> DataFrame:
+    """`opened_at` is null for a piece whose run began on an earlier day."""
     time = F.col("timestamp")
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    opened_at = F.max(F.when(opens, time)).over(within_day().rowsBetween(*so_far))
-    pieces = (
-        linked.withColumn("opened_at", opened_at)
+    return (
+        linked.withColumn("opened_at", F.max(F.when(opens, time)).over(within_day()))
         .groupBy("icao24", "day", "opened_at")
         .agg(
             F.min(time).alias("first_seen"),
@@ -88,16 +125,9 @@ def run_pieces(linked: DataFrame, opens: Column, closes: Column, *aggregates: Co
             *aggregates,
         )
     )
-    along_lane = Window.partitionBy("icao24", "lane").orderBy("first_seen").rowsBetween(*so_far)
-    run_start = F.max("opened_at").over(along_lane)
-    return pieces.withColumn("run_start", run_start).drop("day", "opened_at")
 
 
-def airborne_pieces(linked: DataFrame, *aggregates: Column) -> DataFrame:
-    """The `run_pieces` of the stretches that neither a ground point nor a silence interrupts."""
-    return run_pieces(
-        linked.where(~F.col("on_ground")),
-        F.coalesce("previous.on_ground", F.lit(True)),
-        F.coalesce("next.on_ground", F.lit(True)),
-        *aggregates,
-    )
+def _with_run_start(pieces: DataFrame) -> DataFrame:
+    along_lane = Window.partitionBy("icao24", "lane").orderBy("first_seen")
+    run_start = F.max("opened_at").over(along_lane)
+    return pieces.withColumn("run_start", run_start).drop("day", "opened_at")

@@ -52,5 +52,5 @@ def not_yet_in(responses: DataFrame, *ledgers: Table) -> DataFrame:
 
 
 def _next_label(ledger: Table) -> str:
-    last = max((int(label.removeprefix("load-")) for label in ledger.labels()), default=0)
-    return f"load-{last + 1:010d}"
+    last = max(ledger.labels(), default="load-0")
+    return f"load-{int(last.removeprefix('load-')) + 1:010d}"

@@ -1,7 +1,5 @@
 """The tables of a data folder, and scratch stores to run jobs in."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
@@ -12,6 +10,9 @@ from skytally.sources.scratch import scratch_folder
 from skytally.sources.store import Store
 from skytally.sources.tables import BASE_LABEL
 
+# All scratch stores share one database, so that they do not pile up in a lasting metastore.
+_SCRATCH_DATABASE = "skytally_scratch"
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -36,7 +37,7 @@ def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_store(spark: SparkSession) -> Store:
-    return Store(spark, scratch_folder(spark, "store"), f"skytally_{uuid.uuid4().hex}")
+    return Store(spark, scratch_folder(spark, "store"), _SCRATCH_DATABASE)
 
 
 def store_with_flights(spark: SparkSession, data_dir: str) -> Store:

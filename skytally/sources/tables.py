@@ -76,12 +76,14 @@ class Table:
     def replace(self, rows: DataFrame, label: str = BASE_LABEL) -> None:
         """Replace all rows. The new ones may be computed from the table itself.
 
+        The greatest label is carried over, so a numbered write is still known to be done.
         The generation before stays for readers that are still at work. Older ones are removed
         if this object wrote them, and are otherwise listed by `superseded`.
         """
         target = self._generation_folder(self.generation + 1)
         with self._folder.draft() as draft:
             self._write(rows, draft / label)
+            (draft / max(self.labels(), default=label)).create()
             draft.publish_as(target)
         self._point_catalog_at(target)
         self._own_generations.append(draft)
@@ -95,10 +97,9 @@ class Table:
         self.replace(greatest_per_key(both, keys, "is_new"), label)
 
     def gather_small_files(self) -> None:
-        """Rewrite a table of modest size once it has many appends. Its last label is kept."""
-        labels = self.labels()
-        if len(labels) >= self.GATHER_AFTER:
-            self.replace(self.read().hint("rebalance"), labels[-1])
+        """Rewrite a table of modest size once it has many appends."""
+        if len(self.labels()) >= self.GATHER_AFTER:
+            self.replace(self.read().hint("rebalance"))
 
     def superseded(self) -> list[str]:
         """The folders of earlier generations, which their owner may remove to free the space."""
@@ -117,8 +118,10 @@ class Table:
         if self._spark.catalog.tableExists(self.name):
             self._point_catalog_at(location)
         else:
-            self._spark.catalog.createTable(
-                self.name, location.path, "parquet", self.schema, recursiveFileLookup="true"
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toNullable().toDDL()}) "
+                "USING parquet OPTIONS (recursiveFileLookup true) LOCATION {path}",
+                path=location.path,
             )
 
     def _point_catalog_at(self, location: Folder) -> None:

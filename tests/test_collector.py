@@ -55,7 +55,17 @@ def test_responses_are_remembered_after_the_ledgers_are_rewritten(spark, store,
         collect_responses(store, frame(spark, landed, SNAPSHOTS))
 
     assert addresses_in(store) == ["a", "b", "c"]
-    assert (len(store.loads.labels()), store.rejects.read().count()) == (1, 3)
+    assert (len(store.loads.read().inputFiles()), store.rejects.read().count()) == (1, 3)
+
+
+def test_rewriting_the_table_does_not_make_an_interrupted_load_repeat(spark, store):
+    landed = frame(spark, [poll("a")], SNAPSHOTS)
+    with crash_at("append", "loads"):
+        collect_responses(store, landed)
+    for _ in range(2):
+        store.flights.replace(store.flights.read())
+    collect_responses(store, landed)
+    assert addresses_in(store) == ["a"]
 
 
 def test_skipping_copies_inserts_each_unseen_observation_once(spark, store):

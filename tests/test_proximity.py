@@ -34,7 +34,7 @@ def compare_all_pairs(rows, radius_km):
             yield row["timestamp"], row["icao24"], len(close), nearest, km
 
 
-@pytest.mark.parametrize(("radius_km", "block_size"), [(10, 2_048), (10, 8), (500, 30)])
+@pytest.mark.parametrize(("radius_km", "block_size"), [(10, 512), (10, 8), (10, 2), (500, 30)])
 def test_neighbours_equal_those_of_comparing_all_pairs(spark, radius_km, block_size):
     rows = crowded_skies()
     ignored = [
