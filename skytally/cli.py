@@ -69,6 +69,7 @@ def _collect(spark: SparkSession, options: Namespace) -> None:
         wait_for(start_collector(store, responses, options.every, options.skip_copies))
     else:
         collector.collect_responses(store, responses, options.skip_copies)
+    _show(store.loads.read().orderBy("snapshot_id", ascending=False))
 
 
 def _analyse(spark: SparkSession, options: Namespace) -> None:

@@ -65,8 +65,12 @@ def read_as(value: Column, data_type: DataType) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
     # Strings keep their quotes in JSON notation, so they fail every conversion below.
     notation = F.to_json(value)
-    if isinstance(data_type, (DoubleType, LongType)):
-        return notation.try_cast(data_type)
+    if isinstance(data_type, DoubleType):
+        return notation.try_cast("double")
+    if isinstance(data_type, LongType):
+        number = notation.try_cast("double")
+        with_exponent = F.when(number == F.rint(number), number.try_cast("long"))
+        return F.coalesce(notation.try_cast("long"), with_exponent)
     if isinstance(data_type, BooleanType):
         return F.when(notation == "true", True).when(notation == "false", False)
     raise TypeError(f"cannot read JSON values as {data_type.simpleString()}")

@@ -30,9 +30,10 @@ def hub_rank(trips: DataFrame, iterations: int = ITERATIONS, damping: float = DA
     cell_count = cells.count()
     links = materialize(_links(routes, cells, cell_count, damping), "links").repartition("target")
 
-    scores = trips.sparkSession.range(1).select(F.lit(_POOL), F.lit(1.0)).toDF("cell", "score")
+    # All cells start alike, so the pool holds everything and its shares are the first result.
+    scores = links.where(F.col("cell") == _POOL).select("target", "share").toDF("cell", "score")
     received = F.sum(F.col("share") * F.col("score"))
-    for remaining in reversed(range(iterations)):
+    for remaining in reversed(range(iterations - 1)):
         sent = links.join(F.broadcast(scores), "cell")
         scores = sent.groupBy("target").agg(received).toDF("cell", "score")
         if remaining % _ITERATIONS_PER_CHECKPOINT == 0:

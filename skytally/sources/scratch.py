@@ -14,8 +14,9 @@ from skytally.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The largest table, in bytes of Parquet, that is sent to every executor.
-BROADCAST_LIMIT = 16 * 2**20
+# The largest table that is sent to every executor, in bytes of Parquet and in rows.
+BROADCAST_BYTES = 16 * 2**20
+BROADCAST_ROWS = 1_000_000
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,14 +60,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def lookup_table(rows: DataFrame, purpose: str, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Materialize the smaller side of a join, and broadcast it if it measures at most `limit`.
+def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize the smaller side of a join, and broadcast it if it measures small enough.
 
     A larger table is joined through a shuffle, where adaptive execution splits hot keys.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    table = _write(rows, path)
-    fits = Folder(rows.sparkSession, path).size_in_bytes() <= limit
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, purpose))
+    table = _write(rows, folder.path)
+    fits = folder.size_in_bytes() <= BROADCAST_BYTES and table.coalesce(1).count() <= BROADCAST_ROWS
     return F.broadcast(table) if fits else table
 
 

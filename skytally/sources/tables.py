@@ -25,6 +25,7 @@ BASE_LABEL = "base"
 class Table:
     """A table in the session's catalog, created on first use and found again by its folder."""
 
+    # How many appends `gather_small_files` tolerates.
     GATHER_AFTER = 32
 
     def __init__(self, name: str, folder: Folder, schema: StructType):
@@ -133,9 +134,10 @@ class KeyedTable:
 
     Every upsert is appended to a log, and reading keeps each key's newest entry. Deletions are
     entries too and are never forgotten, so an older entry that arrives late cannot undo them.
+    SQL clients find the current rows as a view in the catalog.
     """
 
-    # The log is not compacted before it holds this many writes.
+    # Compacting the log is considered each time that this many batches have passed.
     COMPACT_AFTER = 16
 
     def __init__(self, name: str, folder: Folder, schema: StructType, keys: Sequence[str]):
@@ -143,6 +145,13 @@ class KeyedTable:
         self.keys = keys
         bookkeeping = [StructField("sequence", LongType()), StructField("deleted", BooleanType())]
         self.log = Table(f"{name}_log", folder, StructType([*schema, *bookkeeping]))
+        folder.spark.sql(
+            f"""CREATE OR REPLACE VIEW {name} AS
+            SELECT {", ".join(f"newest.{column}" for column in schema.names)}
+            FROM (SELECT max_by(struct(*), sequence) AS newest
+                  FROM {self.log.name} GROUP BY {", ".join(keys)})
+            WHERE NOT newest.deleted"""
+        )
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows.
@@ -174,7 +183,7 @@ class KeyedTable:
             (F.lit(batch_id) if sequence is None else sequence).alias("sequence"),
             (F.lit(False) if deleted is None else deleted).alias("deleted"),
         )
-        if self._is_due_for_compaction():
+        if batch_id and batch_id % self.COMPACT_AFTER == 0 and self._has_doubled():
             self.log.replace(self._newest())
         self.log.append(entries, _batch_label(batch_id))
 
@@ -182,17 +191,14 @@ class KeyedTable:
         entries = self.log.read()
         if where is not None:
             entries = entries.where(where)
-        writes = {path.rpartition("/")[0] for path in entries.inputFiles()}
-        return entries if len(writes) <= 1 else greatest_per_key(entries, self.keys, "sequence")
+        is_one_write = len(self.log.labels()) <= 1
+        return entries if is_one_write else greatest_per_key(entries, self.keys, "sequence")
 
-    def _is_due_for_compaction(self) -> bool:
-        """Wait until the log has doubled, which keeps the cost of rewriting it linear."""
+    def _has_doubled(self) -> bool:
+        """Compacting only a log that has doubled keeps the cost of all rewrites linear."""
         location = self.log.location
-        labels = location.names()
-        if len(labels) < self.COMPACT_AFTER:
-            return False
-        base_size = (location / BASE_LABEL).size_in_bytes() if BASE_LABEL in labels else 0
-        return location.size_in_bytes() >= 2 * base_size
+        base = location / BASE_LABEL
+        return not base.exists() or location.size_in_bytes() >= 2 * base.size_in_bytes()
 
 
 def _batch_label(batch_id: int) -> str:

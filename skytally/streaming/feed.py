@@ -1,54 +1,40 @@
 """Tables that follow the change feed, whose records may come twice or out of order."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally import schemas
 from skytally.operators.changes import deciding_records, newest_records
-from skytally.sources.tables import KeyedTable, Table
 from skytally.streaming.running import REFRESH_EVERY, for_each_batch
-from skytally.streaming.views import StreamingView
+from skytally.streaming.views import KeyedView, TableView
 
 
-class Replica(StreamingView):
+class Replica(KeyedView):
     """The observations as the feed alone describes them, each with its deciding `change_id`."""
 
     name = "replica"
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return self.store.keyed_table(self.name, schemas.REPLICA, ["id"])
+    schema = schemas.REPLICA
+    keys = ("id",)
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_EVERY) -> StreamingQuery:
         return for_each_batch(stream, self._add_batch, self.checkpoint, every)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(
             deciding_records(batch), batch_id, sequence=F.col("change_id"), deleted=F.col("deleted")
         )
 
 
-class RecentRecords(StreamingView):
+class RecentRecords(TableView):
     """The newest inserts and updates. The published list is all the state that this needs."""
 
     name = "recent_records"
-
-    @cached_property
-    def table(self) -> Table:
-        return self.store.table(self.name, schemas.RECENT_RECORDS)
+    schema = schemas.RECENT_RECORDS
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_EVERY) -> StreamingQuery:
         records = stream.where(F.col("new_val").isNotNull()).select("change_id", "new_val.*")
         return for_each_batch(records, self._add_batch, self.checkpoint, every)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _add_batch(self, batch: DataFrame, _batch_id: int) -> None:
         self.table.replace(newest_records(batch.unionByName(self.table.read().drop("place"))))

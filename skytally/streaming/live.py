@@ -3,8 +3,6 @@
 Every received observation adds to it, and nothing is ever taken back.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +11,6 @@ from skytally.operators.cleaning import positions
 from skytally.operators.countries import country_counts, ranked_counts
 from skytally.sources.landed import read_files
 from skytally.sources.store import Store
-from skytally.sources.tables import Table
 from skytally.streaming.collector import start_collector
 from skytally.streaming.running import (
     REFRESH_EVERY,
@@ -23,7 +20,7 @@ from skytally.streaming.running import (
     for_each_batch,
     wait_for,
 )
-from skytally.streaming.views import StreamingView
+from skytally.streaming.views import StreamingView, TableView
 
 
 class History(StreamingView):
@@ -51,14 +48,11 @@ class PositionFeed(StreamingView):
         return read_files(self.store.spark, self.store.path(self.name), schemas.POSITIONS)
 
 
-class CountryCounts(StreamingView):
+class CountryCounts(TableView):
     """All named countries, ranked by their received observations."""
 
     name = "live_counts"
-
-    @cached_property
-    def table(self) -> Table:
-        return self.store.table(self.name, schemas.LIVE_COUNTS)
+    schema = schemas.LIVE_COUNTS
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_EVERY) -> StreamingQuery:
         def publish(counts: DataFrame, _batch_id: int) -> None:
@@ -69,9 +63,6 @@ class CountryCounts(StreamingView):
             counts, publish, self.checkpoint, every, "complete", SMALL_STATE_PARTITIONS
         )
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 LIVE_VIEWS = (CountryCounts, History, PositionFeed)
 

@@ -3,8 +3,6 @@
 Spark's state holds one row per country or per hour, so no stored observation is counted again.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,9 +11,8 @@ from skytally.models.linear import forecast_linear
 from skytally.operators.countries import busiest, country_summary, with_place
 from skytally.operators.trend import hourly_trend, index_hours
 from skytally.plans.analysis import export_trend, publish_summary
-from skytally.sources.tables import Table
 from skytally.streaming.running import REFRESH_EVERY, SMALL_STATE_PARTITIONS, for_each_batch
-from skytally.streaming.views import StreamingView
+from skytally.streaming.views import StreamingView, TableView
 
 
 class HourlyTrend(StreamingView):
@@ -55,14 +52,11 @@ class TopCountries(StreamingView):
         return ranked.select("place", *schemas.SUMMARY.names)
 
 
-class NextHourForecast(StreamingView):
+class NextHourForecast(TableView):
     """The linear forecast. It is refitted on all hours, since a late row can shift the indexes."""
 
     name = "next_hour_forecast"
-
-    @cached_property
-    def table(self) -> Table:
-        return self.store.table(self.name, schemas.LIVE_FORECAST)
+    schema = schemas.LIVE_FORECAST
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_EVERY) -> StreamingQuery:
         def publish(all_hours: DataFrame, _batch_id: int) -> None:
@@ -72,6 +66,3 @@ class NextHourForecast(StreamingView):
         return for_each_batch(
             trend, publish, self.checkpoint, every, "complete", SMALL_STATE_PARTITIONS
         )
-
-    def read(self) -> DataFrame:
-        return self.table.read()

@@ -19,9 +19,8 @@ from skytally.operators.countries import sliding_totals
 from skytally.operators.maps import latest_positions
 from skytally.operators.sessions import session_changes, session_fragments
 from skytally.sources.daily import DailyFolders
-from skytally.sources.tables import KeyedTable
 from skytally.streaming.running import REFRESH_EVERY, for_each_batch
-from skytally.streaming.views import StreamingView
+from skytally.streaming.views import KeyedView, StreamingView
 
 
 def _earliest_time(batch: DataFrame) -> Column:
@@ -29,22 +28,17 @@ def _earliest_time(batch: DataFrame) -> Column:
     return F.lit(batch.agg(F.min("timestamp")).first()[0]).cast("long")
 
 
-class Markers(StreamingView):
+class Markers(KeyedView):
     """One map marker per aircraft, which never moves back in time. State grows with the fleet."""
 
     name = "markers"
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return self.store.keyed_table(self.name, schemas.FLIGHTS, ["icao24"])
+    schema = schemas.FLIGHTS
+    keys = ("icao24",)
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_EVERY) -> StreamingQuery:
         markers = latest_positions(stream)
         return for_each_batch(markers, self._add_batch, self.checkpoint, every, "update")
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _add_batch(self, markers: DataFrame, batch_id: int) -> None:
         if self.table.holds_batch(batch_id):
             # Spark saves its state only while a batch is computed, so a repeated one must run too.
@@ -53,15 +47,12 @@ class Markers(StreamingView):
             self.table.upsert(markers, batch_id)
 
 
-class SlidingCountryCounts(StreamingView):
+class SlidingCountryCounts(KeyedView):
     """Each country's count and mean speed in one-hour windows that start every ten minutes."""
 
     name = "sliding_counts"
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        keys = ["window_start", "origin_country"]
-        return self.store.keyed_table(self.name, schemas.WINDOW_TOTALS, keys)
+    schema = schemas.WINDOW_TOTALS
+    keys = ("window_start", "origin_country")
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_EVERY) -> StreamingQuery:
         return for_each_batch(stream, self._add_batch, self.checkpoint, every)
@@ -82,21 +73,16 @@ class SlidingCountryCounts(StreamingView):
         self.table.upsert(changed, batch_id)
 
 
-class AircraftSessions(StreamingView):
+class AircraftSessions(KeyedView):
     """When each aircraft came into view and dropped out. A late row may join two sessions."""
 
     name = "sessions"
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return self.store.keyed_table(self.name, schemas.SESSIONS, ["icao24", "first_seen"])
+    schema = schemas.SESSIONS
+    keys = ("icao24", "first_seen")
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_EVERY) -> StreamingQuery:
         return for_each_batch(stream, self._add_batch, self.checkpoint, every)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.table.read(F.col("last_seen") >= _earliest_time(batch) - MAX_SILENCE)
         changes = session_changes(session_fragments(batch), stored)

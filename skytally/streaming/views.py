@@ -5,6 +5,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skytally.sources.store import Store
 from skytally.streaming.running import REFRESH_EVERY, UNTIL_CAUGHT_UP, wait_for
@@ -36,3 +37,30 @@ class StreamingView(ABC):
         """Take in everything that has arrived so far, stop, and return the result."""
         wait_for(self.start(stream, UNTIL_CAUGHT_UP))
         return self.read()
+
+
+class TableView(StreamingView):
+    """A small result in a table of its own, which every batch replaces."""
+
+    schema: ClassVar[StructType]
+
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.table = store.table(self.name, self.schema)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class KeyedView(StreamingView):
+    """A large result in a table of its own, into which every batch upserts what it changes."""
+
+    schema: ClassVar[StructType]
+    keys: ClassVar[tuple[str, ...]]
+
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.table = store.keyed_table(self.name, self.schema, self.keys)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows
 
 def test_csv_keeps_awkward_names(spark, tmp_path):
     names = ['A, "B"', " spaced ", "back\\slash\\", "two\nlines", "#hash", "Đảo 𐐀"]
-    names += ["null", " ", None]
+    names += ["null", " ", None, "a\r\nb\rc", '"', '""', "\tx\t", "nul\0"]
     rows = [dict(zip(SUMMARY.names, (name, n, 1e7 / 3))) for n, name in enumerate(names)]
     path = str(tmp_path / "summary.csv")
     write_csv(frame(spark, rows, SUMMARY), path, ["total_flights"])

@@ -7,7 +7,7 @@ import pytest
 from skytally.operators.responses import itemize_responses
 from skytally.queries import all_queries
 from skytally.session import session_settings
-from skytally.sources.scratch import lookup_table
+from skytally.sources import scratch
 
 QUERIES = all_queries()
 
@@ -67,8 +67,10 @@ def test_the_sample_is_thinned_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, 20, Partial", plan_of("sample_map_positions"))
 
 
-def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, explain):
+@pytest.mark.parametrize("limit", ["BROADCAST_BYTES", "BROADCAST_ROWS"])
+def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, explain, monkeypatch, limit):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for limit, join in ((10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")):
-            lookup = lookup_table(spark.range(100), "numbers", limit)
+        for value, join in ((10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")):
+            monkeypatch.setattr(scratch, limit, value)
+            lookup = scratch.lookup_table(spark.range(100), "numbers")
             assert join in explain(spark.range(1_000).join(lookup, "id"))

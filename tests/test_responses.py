@@ -24,6 +24,7 @@ CASES = {
     "text as time": (200, '{"time":"n/a","states":[V]}', (None, 1, 0, 0)),
     "fraction as time": (200, '{"time":100.5,"states":[V]}', (None, 1, 0, 0)),
     "whole time with a point": (200, '{"time":100.0,"states":[V]}', (100, 1, 0, 0)),
+    "whole time with an exponent": (200, '{"time":1.7e9,"states":[V]}', (1_700_000_000, 1, 0, 0)),
     "huge time": (200, '{"time":99999999999999999999,"states":[V]}', (None, 1, 0, 0)),
     "repeated key": (200, '{"time":1,"time":2,"states":[V]}', (2, 1, 0, 0)),
     "empties use the cap": (200, '{"time":100,"states":[null,[ ],V,V]}', (100, 1, 2, 1)),

@@ -70,7 +70,8 @@ def test_keyed_table_keeps_the_newest_entry_through_compactions(spark, store):
         for _ in range(2):
             table.upsert(hours(spark, **counts), batch_id, sequence=F.abs(count), deleted=count < 0)
     assert table.log.generation >= 2
-    assert_same_rows(table.read(), [("a", 5), ("c", 2), ("d", 1)])
+    for rows in (table.read(), spark.table(f"{store.database}.counts")):
+        assert_same_rows(rows, [("a", 5), ("c", 2), ("d", 1)])
 
 
 def test_a_database_name_cannot_carry_sql(spark, tmp_path):
