@@ -5,6 +5,8 @@ explicit `null` (a variant null). A value of the wrong JSON type reads as null:
 speed and `[]` is no callsign.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType
@@ -24,20 +26,32 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_strictly(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one JSON value of `data_type`. Anything else gives null.
+def parse_object(text: Column, fields: str) -> Column:
+    """The given top-level `fields` as a struct, or null unless the text is just one JSON object."""
+    return _parse_sealed(text, f"struct<{fields}, seal: variant>", lambda value: value["seal"])
+
+
+def parse_all_keys(text: Column) -> Column:
+    """All top-level keys as a map to variants, or null unless the text is just one JSON object."""
+    parsed = _parse_sealed(text, "variant", lambda v: F.try_variant_get(v, "$.seal", "variant"))
+    return parsed.try_cast("map<string, variant>")
+
+
+def _parse_sealed(text: Column, data_type: str, seal_of: Callable[[Column], Column]) -> Column:
+    """`from_json` stops after the first complete value, and would accept any text behind it.
 
-    `from_json` stops reading after the first complete value. Inside an envelope, whatever
-    follows that value breaks the envelope and is noticed.
+    So the text is parsed as the first of two values in an array. The second is a seal made of the
+    text's own hash, and is found in its place only if nothing else lies between them.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"sealed":true}'))
-    schema = f"values array<{data_type}>, sealed boolean, broken string"
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    parsed = F.from_json(envelope, f"values array<{data_type}>, broken string", _STRICT_JSON)
 
-    def content(parsed: Column) -> Column:
-        intact = parsed["broken"].isNull() & parsed["sealed"] & (F.size(parsed["values"]) == 1)
-        return F.when(intact, F.get(parsed["values"], 0))
+    def content(result: Column) -> Column:
+        is_sealed = F.to_json(seal_of(F.get(result["values"], 1))) == seal
+        return F.when(result["broken"].isNull() & is_sealed, F.get(result["values"], 0))
 
-    return F.get(F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), content), 0)
+    return F.get(F.transform(F.array(parsed), content), 0)
 
 
 def json_type(value: Column) -> Column:

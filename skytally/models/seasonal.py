@@ -81,9 +81,11 @@ def _test_hours(flights: DataFrame, is_training: Column) -> DataFrame:
     """
     traffic = F.when(is_training, F.col("traffic"))
     at_usual_pace = traffic / F.greatest(F.col("polls") * POLL_INTERVAL / HOUR, F.lit(1))
-    always = Window.partitionBy()
-    same_time = Window.partitionBy(hour_of_day("hour"))
-    same_weekday = Window.partitionBy(weekday("hour"))
+    # Adding in a fixed order makes the forecast repeatable to the last digit.
+    in_order = Window.orderBy("hour")
+    always = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_time = always.partitionBy(hour_of_day("hour"))
+    same_weekday = always.partitionBy(weekday("hour"))
 
     prior = WEEKDAY_PRIOR_HOURS * F.col("mean")
     seen = F.sum(at_usual_pace).over(same_weekday)

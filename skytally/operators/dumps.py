@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import evaluated_once
-from skytally.functions.json_values import accept_repeated_keys, json_type, parse_strictly, read_as
+from skytally.functions.json_values import (
+    accept_repeated_keys,
+    json_type,
+    parse_all_keys,
+    parse_object,
+    read_as,
+)
 from skytally.operators.picking import greatest_per_key
 from skytally.schemas import FLIGHTS
 from skytally.sources.scratch import materialize
@@ -30,7 +36,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("doc").rlike(r"\S"), NO_JSON_OBJECT)
         .otherwise(BLANK_LINE)
     )
-    parsed = parse_strictly(F.col("doc"), f"struct<{keys}>")
+    parsed = parse_object(F.col("doc"), keys)
     values = {field.name: read_as(document[field.name], field.dataType) for field in FLIGHTS}
     return (
         lines.withColumn("document", evaluated_once(parsed))
@@ -53,9 +59,8 @@ def latest_documents(parsed: DataFrame) -> DataFrame:
 def schema_audit(lines: DataFrame) -> DataFrame:
     """Which top-level keys occur with which JSON types, and in what share of the documents."""
     accept_repeated_keys(lines.sparkSession)
-    fields = parse_strictly(F.col("doc"), "variant").try_cast("map<string, variant>")
     entries = (
-        lines.withColumn("fields", evaluated_once(fields))
+        lines.withColumn("fields", evaluated_once(parse_all_keys(F.col("doc"))))
         .where(F.col("fields").isNotNull())
         .select("line_id", F.posexplode_outer("fields").alias("position", "field", "value"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.functions.columns import ColumnOrName, evaluated_once
-from skytally.functions.json_values import accept_repeated_keys, element, parse_strictly, read_as
+from skytally.functions.json_values import accept_repeated_keys, element, parse_object, read_as
 from skytally.functions.text import body_preview, default_callsign
 
 # Only this many entries of a response are looked at. Empty entries use up the allowance too.
@@ -60,7 +60,7 @@ def parse_snapshots(responses: DataFrame) -> DataFrame:
     """
     accept_repeated_keys(responses.sparkSession)
     body = F.when(_is_ok(), F.col("body"))
-    payload = parse_strictly(body, "struct<time: variant, states: array<variant>>")
+    payload = parse_object(body, "time: variant, states: array<variant>")
     return responses.withColumn("payload", evaluated_once(payload))
 
 

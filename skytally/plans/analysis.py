@@ -13,10 +13,10 @@ from skytally.operators.countries import busiest, busiest_first, country_summary
 from skytally.operators.responses import judge_responses, load_counts
 from skytally.operators.retention import fold, summary_of_totals, trend_of_totals
 from skytally.operators.trend import hourly_trend, oldest_first
-from skytally.plans.loads import not_yet_in, run_load
+from skytally.plans.loads import pending_responses, run_load
 from skytally.plans.retention import expired_totals
 from skytally.sources.exports import write_csv
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import materialize, scratch_scope
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
 
@@ -41,11 +41,13 @@ def refresh_store_analysis(store: Store, zone: str = "UTC") -> int:
         return refresh_analysis(store, store.flights.read(), zone)
     if zone != "UTC":
         raise ValueError("expired observations are kept by UTC hour, so the trend must use UTC")
-    totals = materialize(expired_totals(store).unionByName(fold(store.flights.read())), "totals")
-    observations = totals.agg(F.sum("observations")).first()[0] or 0
-    log.info("Analysing %d observations, expired ones included", observations)
-    publish_summary(store, busiest(summary_of_totals(totals)))
-    publish_trend(store, trend_of_totals(totals))
+    with scratch_scope(store.spark):
+        recent = fold(store.flights.read())
+        totals = materialize(expired_totals(store).unionByName(recent), "totals")
+        observations = totals.agg(F.sum("observations")).first()[0] or 0
+        log.info("Analysing %d observations, expired ones included", observations)
+        publish_summary(store, busiest(summary_of_totals(totals)))
+        publish_trend(store, trend_of_totals(totals))
     return observations
 
 
@@ -83,7 +85,7 @@ def update_trend(store: Store, responses: DataFrame, zone: str = "UTC") -> DataF
         )
 
     def stage() -> DataFrame:
-        return load_counts(judge_responses(not_yet_in(responses, ledger)))
+        return load_counts(judge_responses(pending_responses(responses, ledger)))
 
     def publish(counts: DataFrame, label: str) -> None:
         if not store.trend.holds(label):
@@ -108,5 +110,6 @@ def update_summary(store: Store, flights: DataFrame, changes: DataFrame) -> Tabl
     if not table.labels():
         starting = country_summary(flights).withColumn("total_before", F.col("total_flights"))
         table.replace(null_non_finite(starting))
-    table.upsert(null_non_finite(summary_after_changes(flights, changes)), ["origin_country"])
+    with scratch_scope(store.spark):
+        table.upsert(null_non_finite(summary_after_changes(flights, changes)), ["origin_country"])
     return table

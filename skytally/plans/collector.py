@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from skytally.operators.copies import unseen_observations
 from skytally.operators.responses import ENTRY_CAP, itemize_responses, load_counts, rejected
-from skytally.plans.loads import not_yet_in, run_load
+from skytally.plans.loads import pending_responses, run_load
 from skytally.schemas import FLIGHTS
+from skytally.sources.scratch import scratch_scope
 from skytally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def collect_responses(
     """
 
     def stage() -> DataFrame:
-        return itemize_responses(not_yet_in(responses, store.loads, store.rejects), cap)
+        return itemize_responses(pending_responses(responses, store.loads, store.rejects), cap)
 
     def publish(items: DataFrame, label: str) -> LoadReport:
         observations = items.where("is_observation").select(*FLIGHTS.names)
@@ -53,7 +54,8 @@ def collect_responses(
         inserted = store.flights.read(label).count() if skip_copies else offered
         return LoadReport(judged - lost, lost, inserted, offered - inserted)
 
-    report = run_load(store, store.loads, stage, publish)
+    with scratch_scope(store.spark):
+        report = run_load(store, store.loads, stage, publish)
     store.rejects.gather_small_files()
     log.info("Collected into %s: %s", store.flights.name, report)
     return report

@@ -1,7 +1,7 @@
 """Forecast from the published trend, keep trained models and record their errors."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from skytally.operators.trend import index_hours
 from skytally.plans.analysis import refresh_store_analysis
 from skytally.plans.collector import collect_responses
 from skytally.sources.exports import read_csv
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import materialize, scratch_scope
 from skytally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -60,26 +60,32 @@ def train_and_keep_forest(trend: DataFrame, model_path: str) -> DataFrame:
 
 def compare_models(store: Store, trend: DataFrame) -> DataFrame:
     """Predict the trend's latest fifth with the line and the forest, and record their errors."""
-    predictions = holdout_predictions(index_hours(trend))
-    return _publish_with_errors(store, "model_comparison", predictions, COMPARED_MODELS)
+    indexed = index_hours(trend)
+    return _evaluate(store, "model_comparison", holdout_predictions, indexed, COMPARED_MODELS)
 
 
 def forecast_country_week(store: Store, flights: DataFrame) -> DataFrame:
     """Forecast each country's final week from the weeks before, and record the errors."""
     models = {"seasonal": "prediction", "baseline": "baseline"}
-    return _publish_with_errors(store, "country_week", forecast_final_week(flights), models)
+    return _evaluate(store, "country_week", forecast_final_week, flights, models)
 
 
 def estimate_missing_speeds(store: Store, flights: DataFrame) -> DataFrame:
     """Estimate the missing speeds and those of the last week, and record the errors on those."""
     models = {"track_median": "estimate", "baseline": "baseline"}
-    return _publish_with_errors(store, "speed_estimates", estimate_speeds(flights), models)
+    return _evaluate(store, "speed_estimates", estimate_speeds, flights, models)
 
 
-def _publish_with_errors(
-    store: Store, name: str, predictions: DataFrame, models: Mapping[str, str]
+def _evaluate(
+    store: Store,
+    name: str,
+    predict: Callable[[DataFrame], DataFrame],
+    rows: DataFrame,
+    models: Mapping[str, str],
 ) -> DataFrame:
-    published = store.save(name, predictions)
-    for errors in store.save(f"{name}_errors", model_errors(published, models)).take(len(models)):
+    """Save the predictions as the table `name`, and each model's errors as `name_errors`."""
+    with scratch_scope(store.spark):
+        predictions = store.save(name, predict(rows))
+    for errors in store.save(f"{name}_errors", model_errors(predictions, models)).take(len(models)):
         log.info("Errors of %s: %s", name, errors.asDict())
-    return published
+    return predictions

@@ -43,8 +43,15 @@ def run_load(
     return report
 
 
-def not_yet_in(responses: DataFrame, *ledgers: Table) -> DataFrame:
-    """The responses whose `snapshot_id` is in none of the ledgers."""
+def pending_responses(responses: DataFrame, *ledgers: Table) -> DataFrame:
+    """The responses whose `snapshot_id` is in none of the ledgers, ready to be parsed.
+
+    Parsing costs far more than moving a body. So an input that would leave most cores idle is
+    spread over them, while a large one stays where it is read.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if 2 * responses.rdd.getNumPartitions() < cores:
+        responses = responses.repartition(cores, "snapshot_id")
     for ledger in ledgers:
         if ledger.labels():
             responses = responses.join(ledger.read(), "snapshot_id", "left_anti")

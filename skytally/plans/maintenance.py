@@ -12,7 +12,7 @@ from skytally.operators.changes import apply_records, deciding_records, document
 from skytally.operators.copies import collapse_copies
 from skytally.operators.dumps import latest_documents, parse_lines
 from skytally.sources.daily import DailyFolders
-from skytally.sources.scratch import lookup_table, materialize
+from skytally.sources.scratch import lookup_table, materialize, scratch_scope
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
 
@@ -44,11 +44,12 @@ class ArchiveMismatchError(RuntimeError):
 
 def import_dump(store: Store, lines: DataFrame) -> ImportReport:
     """Replace `imported_flights` with a dump's documents and `quarantine` with its broken lines."""
-    parsed = materialize(parse_lines(lines), "dump-lines")
-    store.quarantine.replace(parsed.where(F.col("reason").isNotNull()))
-    store.imported_flights.replace(latest_documents(parsed))
+    with scratch_scope(store.spark):
+        parsed = materialize(parse_lines(lines), "dump-lines")
+        store.quarantine.replace(parsed.where(F.col("reason").isNotNull()))
+        store.imported_flights.replace(latest_documents(parsed))
+        lines_read, quarantined = parsed.agg(F.count("*"), F.count("reason")).first()
 
-    lines_read, quarantined = parsed.agg(F.count("*"), F.count("reason")).first()
     imported = store.imported_flights.read().count()
     report = ImportReport(lines_read, imported, lines_read - quarantined - imported, quarantined)
     log.info("Imported into %s: %s", store.imported_flights.name, report)
@@ -57,22 +58,21 @@ def import_dump(store: Store, lines: DataFrame) -> ImportReport:
 
 def apply_changes(table: Table, changes: DataFrame) -> MergeReport:
     """Merge a change log into a table of observations. Doing so twice gives the same table."""
-    deciding = lookup_table(deciding_records(changes), "deciding-records")
-    stored = table.read()
-
-    deleted = F.col("deleted")
-    hits = stored.select("id").join(deciding, "id")
-    replaced, removed = hits.agg(F.count_if(~deleted), F.count_if(deleted)).first()
-    report = MergeReport(deciding.where(~deleted).count() - replaced, replaced, removed)
-
-    table.replace(apply_records(stored, deciding))
+    stored, deleted = table.read(), F.col("deleted")
+    with scratch_scope(changes.sparkSession):
+        deciding = lookup_table(deciding_records(changes), "deciding-records")
+        hits = stored.select("id").join(deciding, "id")
+        replaced, removed = hits.agg(F.count_if(~deleted), F.count_if(deleted)).first()
+        report = MergeReport(deciding.where(~deleted).count() - replaced, replaced, removed)
+        table.replace(apply_records(stored, deciding))
     log.info("Merged into %s: %s", table.name, report)
     return report
 
 
 def write_document_versions(store: Store, changes: DataFrame) -> DataFrame:
     """Replace the audit history in `document_versions`, and return it."""
-    return store.save("document_versions", document_versions(changes))
+    with scratch_scope(store.spark):
+        return store.save("document_versions", document_versions(changes))
 
 
 def write_distinct_flights(store: Store, flights: DataFrame) -> DataFrame:

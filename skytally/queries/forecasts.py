@@ -117,12 +117,40 @@ def forecast_country_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return week.drop("baseline")
 
 
+# The rows to forecast, with the baseline in place of the model's prediction.
+COUNTRY_WEEK_BASELINE_SQL = """
+WITH counts AS (
+    SELECT origin_country, timestamp // 3600 AS hour, count(*) AS n FROM flights
+    WHERE timestamp IS NOT NULL AND origin_country IS NOT NULL GROUP BY ALL),
+grid AS (
+    SELECT *, hour > max(hour) OVER () - 168 AS is_test
+    FROM (SELECT hour, unnest((SELECT list(DISTINCT origin_country) FROM counts))
+          FROM counts GROUP BY hour) t(hour, origin_country)
+    LEFT JOIN counts USING (origin_country, hour))
+SELECT origin_country, make_timestamp(hour * 3600000000)::VARCHAR AS hour_slot,
+       coalesce(n, 0) AS actual,
+       coalesce(avg(actual) FILTER (NOT is_test)
+                OVER (PARTITION BY origin_country, hour % 24), 0) AS baseline
+FROM grid
+QUALIFY is_test AND count(n) FILTER (NOT is_test) OVER (PARTITION BY origin_country) > 0
+"""
+
+
 def estimate_missing_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the speeds that the summary has to drop, and test on the last week's known ones."""
     estimates = forecasts.estimate_missing_speeds(empty_store(spark), flights(spark, data_dir))
     return estimates.drop("baseline")
 
 
+# The rows to estimate, without the estimates.
+SPEED_ROLES_SQL = """
+SELECT id, if(isfinite(velocity), 'test', 'missing') AS role,
+       if(isfinite(velocity), velocity, NULL) AS actual
+FROM flights
+WHERE role = 'missing' OR timestamp > (SELECT max(timestamp) - 604800 FROM flights)
+"""
+
+
 def index_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly trend, numbered from 0."""
     return trend.index_hours(trend.hourly_trend(flights(spark, data_dir)))

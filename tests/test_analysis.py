@@ -57,6 +57,18 @@ def test_a_local_trend_has_its_own_hour_boundaries(flights):
     )
 
 
+def test_a_gap_of_years_is_bridged_by_one_straight_line(spark):
+    hours = 20_000
+    rows = [flight(timestamp=-3_600), *(flight(timestamp=3_600 * (hours - 1)) for _ in range(3))]
+    filled = trend.filled_trend(frame(spark, rows)).orderBy("hour_slot").collect()
+
+    assert [row.flights_per_hour for row in filled] == [1, *[0] * (hours - 1), 3]
+    line = [1 + 2 * hour / hours for hour in range(hours + 1)]
+    assert [row.filled for row in filled] == pytest.approx(line, rel=1e-12)
+    means = [(line[max(hour - 23, 0)] + line[hour]) / 2 for hour in range(hours + 1)]
+    assert [row.moving_mean for row in filled] == pytest.approx(means, rel=1e-12)
+
+
 def test_a_second_refresh_leaves_the_same_tables_and_files(store, flights, tmp_path):
     for _ in range(2):
         assert refresh_analysis(store, flights) == len(ROWS)

@@ -129,23 +129,7 @@ def test_a_single_hour_is_too_little_to_compare(spark, store):
 
 def test_the_seasonal_model_beats_its_baseline_on_the_final_week(store, sample_flights, medium_dir):
     week = forecasts.forecast_country_week(store, sample_flights)
-    grid_with_baseline = """
-        WITH counts AS (
-            SELECT origin_country, timestamp // 3600 AS hour, count(*) AS n FROM flights
-            WHERE timestamp IS NOT NULL AND origin_country IS NOT NULL GROUP BY ALL),
-        grid AS (
-            SELECT *, hour > max(hour) OVER () - 168 AS is_test
-            FROM (SELECT hour, unnest((SELECT list(DISTINCT origin_country) FROM counts))
-                  FROM counts GROUP BY hour) t(hour, origin_country)
-            LEFT JOIN counts USING (origin_country, hour))
-        SELECT origin_country, make_timestamp(hour * 3600000000)::VARCHAR AS hour_slot,
-               coalesce(n, 0) AS actual,
-               coalesce(avg(actual) FILTER (NOT is_test)
-                        OVER (PARTITION BY origin_country, hour % 24), 0) AS baseline
-        FROM grid
-        QUALIFY is_test AND count(n) FILTER (NOT is_test) OVER (PARTITION BY origin_country) > 0
-    """
-    assert_matches_sql(week.drop("prediction"), grid_with_baseline, medium_dir)
+    assert_matches_sql(week.drop("prediction"), queries.COUNTRY_WEEK_BASELINE_SQL, medium_dir)
     assert all(0 <= row.prediction < math.inf for row in week.collect())
     errors = recorded_errors(store, "country_week")
     assert errors["seasonal"].root_mean_squared_error < errors["baseline"].root_mean_squared_error
@@ -165,13 +149,7 @@ def test_speed_estimates_beat_their_baseline_on_the_last_week(spark, store, requ
     data_dir = request.getfixturevalue(folder)
     flights = spark.read.parquet(f"{data_dir}/flights.parquet")
     estimates = forecasts.estimate_missing_speeds(store, flights)
-    roles = """
-        SELECT id, if(isfinite(velocity), 'test', 'missing') AS role,
-               if(isfinite(velocity), velocity, NULL) AS actual
-        FROM flights
-        WHERE role = 'missing' OR timestamp > (SELECT max(timestamp) - 604800 FROM flights)
-    """
-    assert_matches_sql(estimates.select("id", "role", "actual"), roles, data_dir)
+    assert_matches_sql(estimates.select("id", "role", "actual"), queries.SPEED_ROLES_SQL, data_dir)
     errors = recorded_errors(store, "speed_estimates")
     assert errors["track_median"].mean_absolute_error < errors["baseline"].mean_absolute_error
 

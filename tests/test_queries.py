@@ -1,6 +1,7 @@
 """Every named query against its SQL, and all of them on empty tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -43,3 +44,8 @@ def test_empty_tables_are_no_error(spark, empty_dir, name):
         assert_matches_sql(result, sql_of(QUERIES[name]), empty_dir)
     else:
         assert result.collect() == []
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == QUERIES.keys()

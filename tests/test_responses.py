@@ -1,6 +1,7 @@
 """Parsing API responses. The bodies are made up, and many are broken on purpose."""
 
 import json
+import random
 
 import pytest
 
@@ -99,6 +100,33 @@ def test_one_pass_gives_the_same_rows_and_verdicts_as_the_separate_steps(landed)
         assert_same_rows(report(items.where("is_verdict")), report(judged))
 
 
+def reason_by_the_standard_parser(body):
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return "bad_json"
+    states = document.get("states", []) if isinstance(document, dict) else "no object"
+    if not isinstance(states, list):
+        return "null_states" if states is None else "bad_json"
+    sound = (e in (None, []) or isinstance(e, list) and len(e) >= 10 for e in states[:CAP])
+    return None if all(sound) else "short_vector"
+
+
+def test_randomly_damaged_bodies_are_judged_as_the_standard_parser_would(spark):
+    chance = random.Random(9)
+    sound = json.dumps({"relay": {"a": [1]}, "time": 100, "states": [vector(), None, [], [1]]})
+
+    def damage(body):
+        at = chance.randrange(len(body) + 1)
+        insert = chance.choice([*'{}[],:"\\ \n\t0-.e/é', "", "", "null", '],"x":[', "},{"])
+        return body[:at] + insert + body[at + chance.choice([0, 1, 1, 5, 999]) :]
+
+    bodies = [damage(sound) for _ in range(3_000)] + [damage(damage(sound)) for _ in range(3_000)]
+    judged = responses.judge_responses(frame(spark, map(response, bodies), SNAPSHOTS), CAP)
+    verdicts = judged.select("body", "reason").collect()
+    assert [row for row in verdicts if row.reason != reason_by_the_standard_parser(row.body)] == []
+
+
 def test_slots_are_named_and_a_value_of_the_wrong_type_becomes_null(spark):
     states = [
         ["a1", " AA1 ", 'Đảo, "X"', 3, 4, 5.5, -6, 7, True, 9e1, 10, [1, [2]]],
