@@ -155,7 +155,7 @@ def _roll_up(spark: SparkSession, options: Namespace) -> None:
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Write the observations to an archive with one folder per day."""
     flights = _store(spark, options).flights.read()
-    maintenance.archive_flights(DailyFolders(spark, options.target), flights)
+    maintenance.archive_flights(DailyFolders(spark, options.target), flights, options.allow_fewer)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -243,9 +243,11 @@ def _parser() -> argparse.ArgumentParser:
     command("import-dump", _import_dump, "store", "dump", "--format")
     command("apply-changes", _apply_changes, "store", "changes", "--format")
     command("update-trend", _update_trend, "store", "responses", "--format", "--zone")
-    command("archive", _archive, "store", "target")
     command("export", _export, "store", "target")
 
+    archive = command("archive", _archive, "store", "target")
+    archive.add_argument("--allow-fewer", action="store_true", help="let archived days lose rows")
+
     roll_up = command("roll-up", _roll_up, "store")
     roll_up.add_argument("--days", type=int, default=retention.DETAIL_DAYS, help="kept in detail")
 

@@ -107,12 +107,16 @@ def _bundle_routes(pieces: DataFrame, reach: float) -> DataFrame:
             F.col("end").alias("axis_end"),
         ).alias("leader"),
     )
+    start, end, leader = F.col("start"), F.col("end"), F.col("leader")
+    way, leaders_way = _difference(end, start), _difference(leader.axis_end, leader.axis_start)
     return (
-        routes.withColumn("start_area", F.explode(cubes_near(F.col("start"), reach, edge)))
-        .withColumn("end_area", F.explode(cubes_near(F.col("end"), reach, edge)))
+        routes.withColumn("start_area", F.explode(cubes_near(start, reach, edge)))
+        .withColumn("end_area", F.explode(cubes_near(end, reach, edge)))
         .join(leaders, ["start_area", "end_area"])
-        .where(squared_chord(F.col("start"), F.col("leader.axis_start")) <= reach * reach)
-        .where(squared_chord(F.col("end"), F.col("leader.axis_end")) <= reach * reach)
+        .where(squared_chord(start, leader.axis_start) <= reach * reach)
+        .where(squared_chord(end, leader.axis_end) <= reach * reach)
+        # Short routes can have close ends and still cross. This allows 30 degrees at most.
+        .where(squared_chord(way, leaders_way) <= squared_chord(start, end) / 4)
         .groupBy(*_ROUTE)
         .agg(F.max("leader").alias("leader"))
         .select(*_ROUTE, "leader.corridor", "leader.axis_start", "leader.axis_end")
@@ -150,3 +154,7 @@ def _centre_lines(members: DataFrame) -> DataFrame:
 
 def _mean(direction: str) -> Column:
     return vector(*(F.avg(F.col(direction)[axis]) for axis in AXES))
+
+
+def _difference(first: Column, second: Column) -> Column:
+    return vector(*(first[axis] - second[axis] for axis in AXES))

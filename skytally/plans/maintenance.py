@@ -11,7 +11,7 @@ from skytally.functions.numbers import floor_to
 from skytally.operators.changes import apply_records, deciding_records, document_versions
 from skytally.operators.copies import collapse_copies
 from skytally.operators.dumps import latest_documents, parse_lines
-from skytally.sources.daily import DailyFolders
+from skytally.sources.daily import DailyFolders, rows_per_day
 from skytally.sources.scratch import lookup_table, materialize, scratch_scope
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
@@ -39,7 +39,7 @@ class MergeReport:
 
 
 class ArchiveMismatchError(RuntimeError):
-    """The archive does not hold as many rows as were written to it."""
+    """The archive has lost rows, or is about to."""
 
 
 def import_dump(store: Store, lines: DataFrame) -> ImportReport:
@@ -83,13 +83,23 @@ def write_distinct_flights(store: Store, flights: DataFrame) -> DataFrame:
     return distinct
 
 
-def archive_flights(archive: DailyFolders, flights: DataFrame) -> None:
-    """Replace the archive's days that occur in `flights`, and check that no row is missing."""
+def archive_flights(archive: DailyFolders, flights: DataFrame, allow_fewer: bool = False) -> None:
+    """Replace the archive's days that occur in `flights`, and check that no row is missing.
+
+    Once a day has expired from the table, one late row would replace all of its archived rows.
+    So a day may lose rows only with `allow_fewer`, as is right after deletions.
+    """
+    offered = rows_per_day(flights)
+    if not allow_fewer:
+        for day, rows in rows_per_day(archive.read(offered)).items():
+            if offered[day] < rows:
+                raise ArchiveMismatchError(f"{day} would shrink from {rows} to {offered[day]} rows")
+
     archive.replace_days(flights)
-    archived, expected = archive.read_days_of(flights).count(), flights.count()
+    archived, expected = archive.read(offered).count(), sum(offered.values())
     if archived != expected:
         raise ArchiveMismatchError(f"{archive.path} holds {archived} of the {expected} rows")
-    log.info("Archived %d rows in %s", archived, archive.path)
+    log.info("Archived %d rows of %d days in %s", archived, len(offered), archive.path)
 
 
 def reload_latest_day(archive: DailyFolders, flights: DataFrame) -> None:

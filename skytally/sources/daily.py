@@ -1,5 +1,7 @@
 """Observations laid out with one folder per UTC day."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -8,6 +10,9 @@ from skytally.functions.clock import utc_day
 from skytally.schemas import FLIGHTS
 from skytally.sources.filesystem import Folder
 
+# A UTC date such as '2024-10-14', or None for the rows without a timestamp.
+Day = str | None
+
 _SCHEMA = StructType([*FLIGHTS, StructField("day", DateType())])
 
 
@@ -19,15 +24,13 @@ class DailyFolders:
         self.path = path
         Folder(spark, path).create()
 
-    def read(self) -> DataFrame:
-        """All rows with their `day`. A filter on it leaves the other days' folders unopened."""
-        return self._spark.read.schema(_SCHEMA).parquet(self.path)
-
-    def read_days_of(self, flights: DataFrame) -> DataFrame:
-        """The stored rows of the days that occur in `flights`."""
-        days = {day for (day,) in flights.select(F.unix_date(utc_day())).distinct().collect()}
-        is_wanted = F.unix_date("day").isin(days - {None})
-        return self.read().where(is_wanted | F.isnull("day") if None in days else is_wanted)
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        """All rows with their `day`, or those of some days without opening the other folders."""
+        rows = self._spark.read.schema(_SCHEMA).parquet(self.path)
+        if days is None:
+            return rows
+        is_wanted = F.col("day").cast("string").isin(set(days) - {None})
+        return rows.where(is_wanted | F.isnull("day") if None in days else is_wanted)
 
     def append(self, flights: DataFrame) -> None:
         """Add rows to the folders of their days."""
@@ -43,3 +46,9 @@ class DailyFolders:
         # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
         by_day = flights.select(*FLIGHTS.names, utc_day().alias("day")).hint("rebalance", "day")
         return by_day.sortWithinPartitions("day", "timestamp").write.partitionBy("day")
+
+
+def rows_per_day(flights: DataFrame) -> dict[Day, int]:
+    """The days that occur among observations, and how often."""
+    counts = flights.groupBy(utc_day().alias("day")).count()
+    return dict(counts.select(F.col("day").cast("string"), "count").collect())

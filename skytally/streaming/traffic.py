@@ -18,7 +18,7 @@ from skytally.operators.copies import unseen_observations
 from skytally.operators.countries import sliding_totals
 from skytally.operators.maps import latest_positions
 from skytally.operators.sessions import session_changes, session_fragments
-from skytally.sources.daily import DailyFolders
+from skytally.sources.daily import DailyFolders, rows_per_day
 from skytally.streaming.running import REFRESH_EVERY, for_each_batch
 from skytally.streaming.views import KeyedView, StreamingView
 
@@ -105,4 +105,4 @@ class FirstSightings(StreamingView):
         return self.table.read().drop("day")
 
     def _add_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        self.table.append(unseen_observations(batch, self.table.read_days_of(batch)))
+        self.table.append(unseen_observations(batch, self.table.read(rows_per_day(batch))))

@@ -7,7 +7,7 @@ from skytally.operators.changes import document_versions
 from skytally.plans import maintenance, retention
 from skytally.queries.maintenance import DOCUMENT_VERSIONS_SQL
 from skytally.schemas import CHANGES
-from skytally.sources.daily import DailyFolders
+from skytally.sources.daily import DailyFolders, rows_per_day
 from tests.building import MIDNIGHT, as_tuples, change, crash_at, flight, frame
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.messy_data import messy_changes
@@ -77,7 +77,20 @@ def test_single_days_are_read_without_opening_the_others(spark, tmp_path):
     wanted = [flight(timestamp=time) for time in (None, -1, MIDNIGHT * 1_000)]
     maintenance.archive_flights(archive, frame(spark, [*wanted, flight()]))
     next(tmp_path.glob("day=2024-01-01/*.parquet")).write_text("spoiled for the test")
-    assert_same_rows(archive.read_days_of(frame(spark, wanted)).drop("day"), as_tuples(wanted))
+    days = rows_per_day(frame(spark, wanted))
+    assert_same_rows(archive.read(days).drop("day"), as_tuples(wanted))
+    assert archive.read(["1969-12-31"]).count() == 1
+
+
+def test_one_late_row_does_not_replace_an_archived_day(spark, tmp_path):
+    archive, late = DailyFolders(spark, str(tmp_path)), frame(spark, [flight()])
+    maintenance.archive_flights(archive, frame(spark, [flight(), flight()]))
+    with pytest.raises(maintenance.ArchiveMismatchError, match="2024-01-01 would shrink from 2"):
+        maintenance.archive_flights(archive, late)
+    assert archive.read().count() == 2
+
+    maintenance.archive_flights(archive, late, allow_fewer=True)
+    assert archive.read().count() == 1
 
 
 def test_an_archive_that_lost_rows_is_an_error(spark, tmp_path):

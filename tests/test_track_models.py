@@ -56,6 +56,11 @@ def test_corridors_recover_the_airways(spark):
         assert great_circle_km(vertex, vertex | {"latitude": 0}) < 5
 
 
+def test_short_tracks_that_cross_are_not_bundled(spark):
+    rows = [*airway("east", 3, (-0.5, 0), (0.5, 0)), *airway("north", 2, (0, -0.5), (0, 0.5))]
+    assert sorted(row.tracks for row in air_corridors(frame(spark, rows)).collect()) == [2, 3]
+
+
 def test_the_flights_that_break_the_pattern_score_highest(spark):
     rows = [
         *airway("east", 30, (0.5, 1), (10.5, 1)),
