@@ -4,6 +4,8 @@ The summary needs a finite speed, the trend a timestamp and the map two coordina
 different rows, so their totals need not agree.
 """
 
+import threading
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from skytally.functions.numbers import finite_or_null, is_finite, is_number
 SPEED_VIEW = "flights_clean"
 TIME_VIEW = "flights_time_clean"
 
+_views_lock = threading.Lock()
+
 
 def filter_finite_velocity(flights: DataFrame) -> DataFrame:
     """Drop null, NaN and infinite speeds. Zero, negative and absurd speeds stay."""
@@ -42,6 +46,8 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
 
 def sql_over_views(flights: DataFrame, statement: str) -> DataFrame:
     """Run a SQL statement that can read `flights_clean` and `flights_time_clean`."""
-    filter_finite_velocity(flights).createOrReplaceTempView(SPEED_VIEW)
-    filter_timed(flights).createOrReplaceTempView(TIME_VIEW)
-    return flights.sparkSession.sql(statement)
+    # A statement binds its views at once, so they need only be held until it has been analysed.
+    with _views_lock:
+        filter_finite_velocity(flights).createOrReplaceTempView(SPEED_VIEW)
+        filter_timed(flights).createOrReplaceTempView(TIME_VIEW)
+        return flights.sparkSession.sql(statement)

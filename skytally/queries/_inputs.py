@@ -1,5 +1,8 @@
 """The tables of a data folder, and scratch stores to run jobs in."""
 
+import re
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
@@ -10,9 +13,6 @@ from skytally.sources.scratch import scratch_folder
 from skytally.sources.store import Store
 from skytally.sources.tables import BASE_LABEL
 
-# All scratch stores share one database, so that they do not pile up in a lasting metastore.
-_SCRATCH_DATABASE = "skytally_scratch"
-
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -37,7 +37,9 @@ def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_store(spark: SparkSession) -> Store:
-    return Store(spark, scratch_folder(spark, "store"), _SCRATCH_DATABASE)
+    """A thread's scratch stores share a database, so they do not pile up in a lasting metastore."""
+    thread = re.sub("[^a-z0-9]", "_", threading.current_thread().name.lower())
+    return Store(spark, scratch_folder(spark, "store"), f"skytally_scratch_{thread}")
 
 
 def store_with_flights(spark: SparkSession, data_dir: str) -> Store:

@@ -1,4 +1,4 @@
-"""Every named query against its SQL, and all of them on empty tables."""
+"""Every named query on sample, messy and empty tables."""
 
 import re
 from pathlib import Path
@@ -6,44 +6,42 @@ from pathlib import Path
 import pytest
 
 from skytally import schemas
-from skytally.queries import all_queries
 from tests.building import land
-from tests.comparing import assert_matches_sql, sql_of
+from tests.comparing import sql_of
+from tests.comparing_queries import QUERIES, checks_under_way
 
-QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-READING_JSON = [
-    name for name in WITH_SQL if re.search("FROM (snapshots|flight_docs)", sql_of(QUERIES[name]))
+SQL = {name: sql_of(query) for name, query in QUERIES.items() if sql_of(query)}
+
+# The messy tables are observations and change records. Broken JSON has tests of its own.
+CASES = [
+    *((name, "sample") for name in SQL),
+    *((name, "messy") for name in SQL if not re.search("FROM (snapshots|flight_docs)", SQL[name])),
+    *((name, "empty") for name in QUERIES),
 ]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    land(folder / "flights.parquet", [], schemas.FLIGHTS)
-    land(folder / "snapshots.parquet", [], schemas.SNAPSHOTS)
-    land(folder / "flight_changes.parquet", [], schemas.CHANGES)
-    land(folder / "flight_docs.parquet", [], schemas.DUMP_LINES)
-    return str(folder)
-
+def folders(small_dir, messy_dir, tmp_path_factory):
+    empty = tmp_path_factory.mktemp("empty")
+    land(empty / "flights.parquet", [], schemas.FLIGHTS)
+    land(empty / "snapshots.parquet", [], schemas.SNAPSHOTS)
+    land(empty / "flight_changes.parquet", [], schemas.CHANGES)
+    land(empty / "flight_docs.parquet", [], schemas.DUMP_LINES)
+    return {"sample": small_dir, "messy": messy_dir, "empty": str(empty)}
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), sql_of(QUERIES[name]), small_dir)
 
-
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in READING_JSON])
-def test_matches_sql_on_messy_rows(spark, messy_dir, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), sql_of(QUERIES[name]), messy_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    chosen = [item.callspec.params for item in request.session.items if item.function is test_query]
+    cases = [(case["name"], folders[case["tables"]]) for case in chosen]
+    with checks_under_way(spark, cases) as started:
+        yield started
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, sql_of(QUERIES[name]), empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(checks, folders, name, tables):
+    rows_without_sql = checks[name, folders[tables]].result()
+    assert name in SQL or rows_without_sql == []
 
 
 def test_every_query_is_documented():
