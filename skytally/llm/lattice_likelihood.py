@@ -10,6 +10,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,10 +165,16 @@ def _tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def _all_tokens(texts: pa.Array) -> pa.Array:
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string()))).flatten()
+    words = words.filter(pc.not_equal(words, "")).view(pa.binary())
+    return pa.concat_arrays([words, pa.repeat(END, len(texts))])
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """Each token's `frequency` in all texts, and as `trained` that in the training texts."""
-    training = count_distinct_words(texts.where(~F.col("held_out")), _tokens, "binary")
-    others = count_distinct_words(texts.where("held_out"), _tokens, "binary")
+    training = count_distinct_words(texts.where(~F.col("held_out")), _all_tokens)
+    others = count_distinct_words(texts.where("held_out"), _all_tokens)
     return (
         training.withColumn("trained", F.col("frequency"))
         .union(others.withColumn("trained", F.lit(0)))

@@ -1,41 +1,24 @@
-"""SentencePiece encoding as a relational lattice, and decoding.
+"""SentencePiece encoding and decoding of documents.
 
-Each distinct word is encoded once: its substrings are joined to the table of pieces, the edges are
-grouped by word, and a Viterbi fold picks the cheapest path. In a unigram model a path costs its
-negative log probability. A byte-pair encoding has no such scores, but it always takes the best
-merge that is left. Its result is thus the path whose merges, sorted by rank and place, come first
-in dictionary order. That order survives adding the same edge to two paths, so the fold finds it.
+Texts are cut into words wherever no piece could cross. Each distinct word of the corpus goes
+through the relational lattice once, and the texts are then put together from their words' ids.
 """
 
-import re
 from collections.abc import Iterator
-from itertools import chain, filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.corpus import KEY_TYPE, keyed, with_doc_id
-from skytally.llm.execution import (
-    Batches,
-    Columns,
-    chunks,
-    map_batches,
-    most_frequent,
-    stage,
-)
+from skytally.llm.execution import Batches, Columns, chunks, map_batches, most_frequent, stage
+from skytally.llm.piece_lattice import encode_words
 from skytally.llm.vocabulary import SPACE_MARK, Vocabulary
-from skytally.llm.word_counts import count_distinct_words
-
-# A word has dozens of edges, so the lattice gets far more tasks than the words' size suggests.
-_WORDS_PER_TASK = 25_000
-
-# What a unigram model charges for an unknown character, beyond its least likely piece.
-_UNKNOWN_PENALTY = 10.0
+from skytally.llm.word_counts import HASHED_BYTES, count_distinct_words
 
 
 def encode(
@@ -49,44 +32,25 @@ def encode(
     A null text has null ids and an empty one has none. Repeated rows each get their ids. Unknown
     characters become bytes. Tied merges go to the left, and tied unigram paths to the smaller ids.
     Texts are encoded whole. An unbroken run of letters, signs or spaces gets a boundary between
-    pieces every `longest_run` characters, because the fold's work grows with its square.
+    pieces every `longest_run` bytes, because the fold's work grows with its square.
     """
-    pattern = vocabulary.word_pattern(longest_run)
-    texts = keyed(documents, F.col("text").cast("binary"))
-    words = count_distinct_words(texts, lambda text: _words(text, pattern), "string")
-    lexicon = stage(encode_words(stage(words, "piece-words"), vocabulary), "piece-lexicon")
+    splitter = _Splitter(vocabulary, longest_run)
+    texts = keyed(documents, F.make_valid_utf8("text").cast("binary").alias("text"))
+    words = count_distinct_words(texts, lambda chunk: splitter.split(chunk).values)
+    words = stage(words.withColumn("word", F.col("word").cast("string")), "piece-words")
+    lexicon = encode_words(words, vocabulary).withColumn("word", F.col("word").cast("binary"))
 
     is_common = most_frequent(lexicon, common_words)
     common = lexicon.where(is_common).select("word", "ids").toArrow().combine_chunks()
     common = documents.sparkSession.sparkContext.broadcast(common)
     rare = (
-        _rare_words(texts, pattern, common)
+        _rare_words(texts, splitter, common)
         .join(lexicon.where(~is_common), "word")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare"))
     )
     joined = _compressed(texts).join(stage(rare, "piece-rare"), "key", "left")
-    return with_doc_id(_assemble(joined, pattern, common))
-
-
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `ids` to rows with distinct, non-empty `word`s."""
-    spark = words.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, words.count() // _WORDS_PER_TASK)
-    longest = max(map(len, vocabulary.pieces), default=1)
-    end, length = F.col("end"), F.col("length")
-    lattice = (
-        words.repartition(tasks, "word")
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
-        .withColumn("piece", F.col("word").substr(end - length + 1, length))
-        .join(F.broadcast(_piece_table(spark, vocabulary)), "piece", "left")
-        .where(F.col("id").isNotNull() | (length == 1))
-        .groupBy(*words.columns)
-        .agg(F.collect_list(F.struct("end", "length", "id", "cost")).alias("edges"))
-    )
-    ids = _viterbi(F.col("word"), F.sort_array("edges"), vocabulary)
-    return lattice.select(*words.columns, ids.alias("ids"))
+    return with_doc_id(_assemble(joined, splitter, common))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -114,69 +78,47 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.substr(text, F.when(text.startswith(" "), 2).otherwise(1))
 
 
-def _words(text: bytes | None, pattern: re.Pattern) -> list[str]:
-    if not text:
-        return []
-    return pattern.findall(" " + text.decode(errors="replace").replace(SPACE_MARK, " "))
-
-
-def _piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    if vocabulary.merges:
-        costs, cost_type = vocabulary.derivations(), pa.list_(pa.int64())
-    else:
-        costs = {piece: -score for piece, (_, score) in vocabulary.pieces.items()}
-        cost_type = pa.float64()
-    columns = {
-        "piece": pa.array(list(costs), pa.string()),
-        "id": pa.array([vocabulary.pieces[piece][0] for piece in costs], pa.int32()),
-        "cost": pa.array(list(costs.values()), cost_type),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
-def _viterbi(word: Column, edges: Column, vocabulary: Vocabulary) -> Column:
-    """Fold edges, ordered by their end, into the best path to every place in the word."""
-    unknown = _UNKNOWN_PENALTY - min((score for _, score in vocabulary.pieces.values()), default=0)
-    # The greatest number closes a list of merges, so that one more merge always comes first.
-    free = F.lit([2**63 - 1]) if vocabulary.merges else F.lit(0.0)
-
-    def add_cost(cost: Column, edge: Column, start: Column) -> Column:
-        if not vocabulary.merges:
-            return cost + F.coalesce(edge["cost"], F.lit(unknown))
-        placed = F.transform(edge["cost"], lambda merge: merge + start)
-        return F.when(edge["length"] > 1, F.sort_array(F.concat(cost, placed))).otherwise(cost)
-
-    def ids_of(edge: Column) -> Column:
-        digits = F.regexp_extract_all(F.hex(word.substr(edge["end"], F.lit(1))), F.lit(".."), 0)
-        as_bytes = F.transform(
-            digits, lambda byte: F.conv(byte, 16, 10).cast("int") + vocabulary.first_byte_id
-        )
-        return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(as_bytes)
-
-    def relax(best: Column, edge: Column) -> Column:
-        start = edge["end"] - edge["length"]
-        path = F.struct(
-            add_cost(best[start]["cost"], edge, start).alias("cost"),
-            F.concat(best[start]["ids"], ids_of(edge)).alias("ids"),
-        )
-        better = F.least(path, F.get(best, edge["end"]))
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(better))
-
-    origin = F.array(F.struct(free.alias("cost"), F.array().cast("array<int>").alias("ids")))
-    return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1)["ids"])
-
-
-def _rare_words(texts: DataFrame, pattern: re.Pattern, common: Broadcast) -> DataFrame:
+class _Splitter:
+    """Cuts texts, as the model reads them, into the words that can be encoded alone."""
+
+    def __init__(self, vocabulary: Vocabulary, longest_run: int):
+        self._is_boundary = vocabulary.boundaries().ravel()
+        self._longest_run = longest_run
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        mark = SPACE_MARK.encode()
+        spaced = [b" " + text.replace(mark, b" ") if text else b"" for text in texts.to_pylist()]
+        text_starts = np.cumsum([0, *map(len, spaced)])
+        joined = np.frombuffer(b"".join(spaced), np.uint8)
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[1:-1] = self._is_boundary[joined[:-1].astype(np.uint16) << 8 | joined[1:]]
+        is_cut[text_starts] = True
+
+        cuts = np.flatnonzero(is_cut)
+        for run in np.flatnonzero(np.diff(cuts) > self._longest_run):
+            for at in range(cuts[run], cuts[run + 1], self._longest_run):
+                while joined[at] & 0xC0 == 0x80:
+                    at -= 1
+                is_cut[at] = True
+
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts.astype(np.int32)), words)
+
+
+def _rare_words(texts: DataFrame, splitter: _Splitter, common: Broadcast) -> DataFrame:
     """Each `word` that is not common, with its `place` among such words of its text."""
 
     def pick(batches: Batches) -> Iterator[Columns]:
-        is_common = set(common.value["word"].to_pylist()).__contains__
-        for chunk in chunks(batches):
-            split = (_words(text, pattern) for text in chunk["text"].to_pylist())
-            rare = [list(filterfalse(is_common, words)) for words in split]
-            yield {"key": chunk["key"], "words": rare}
-
-    picked = map_batches(texts, pick, f"key {KEY_TYPE}, words array<string>")
+        for chunk in chunks(batches, size=HASHED_BYTES):
+            words = splitter.split(chunk["text"])
+            rare = pc.indices_nonzero(pc.invert(pc.is_in(words.values, common.value["word"])))
+            offsets = np.searchsorted(rare.to_numpy(), words.offsets.to_numpy())
+            picked = pa.ListArray.from_arrays(offsets, words.values.take(rare))
+            yield {"key": chunk["key"], "words": picked}
+
+    picked = map_batches(texts, pick, f"key {KEY_TYPE}, words array<binary>")
     return picked.select("key", F.posexplode("words").alias("place", "word"))
 
 
@@ -192,22 +134,22 @@ def _compressed(texts: DataFrame) -> DataFrame:
     return map_batches(texts, compress, f"key {KEY_TYPE}, text binary")
 
 
-def _assemble(joined: DataFrame, pattern: re.Pattern, common: Broadcast) -> DataFrame:
+def _assemble(joined: DataFrame, splitter: _Splitter, common: Broadcast) -> DataFrame:
     """String together the ids of each text's words, taking the rare ones in their order."""
 
     def assemble(batches: Batches) -> Iterator[Columns]:
-        row_of = {word: row for row, word in enumerate(common.value["word"].to_pylist())}
         common_ids = common.value["ids"].combine_chunks()
         expand = zstandard.ZstdDecompressor().decompress
-        for chunk in chunks(batches, size=2**19):
+        for chunk in chunks(batches, size=HASHED_BYTES // 2):
             texts = [packed and expand(packed) for packed in chunk["text"].to_pylist()]
-            split = [_words(text, pattern) for text in texts]
-            rows = np.fromiter(map(row_of.get, chain.from_iterable(split), repeat(-1)), np.int64)
+            texts = pa.array(texts, pa.binary())
+            words = splitter.split(texts)
+            rows = pc.index_in(words.values, common.value["word"]).fill_null(-1).to_numpy().copy()
             rare_ids = chunk["rare"].flatten().cast(common_ids.type)
             rows[rows < 0] = len(common_ids) + np.arange(len(rare_ids))
             per_word = pa.concat_arrays([common_ids, rare_ids]).take(rows)
-            offsets = per_word.offsets.take(np.cumsum([0, *map(len, split)]))
-            ids = pa.ListArray.from_arrays(offsets, per_word.values, mask=chunk["text"].is_null())
+            offsets = per_word.offsets.take(words.offsets)
+            ids = pa.ListArray.from_arrays(offsets, per_word.values, mask=texts.is_null())
             yield {"key": chunk["key"], "text": texts, "ids": ids}
 
     assembled = map_batches(joined, assemble, f"key {KEY_TYPE}, text binary, ids array<int>")

@@ -1,12 +1,11 @@
 """The pieces of an existing SentencePiece model."""
 
 import os
-import re
-from collections import defaultdict
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -14,9 +13,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # The character that stands for a space in a model file.
 SPACE_MARK = "▁"
 
-# A merge is one number: its rank, and below that the place in the word where it happens.
-PLACE_BITS = 20
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -36,32 +32,21 @@ class Vocabulary:
         known |= {self.first_byte_id + byte: bytes([byte]) for byte in range(256)}
         return [known.get(piece_id, b"") for piece_id in range(max(known) + 1)]
 
-    def word_pattern(self, longest: int) -> re.Pattern:
-        """Matches leading spaces and a run of characters that pieces can hold together.
+    def boundaries(self) -> np.ndarray:
+        """For each byte and the byte after it, whether no piece and no character holds the two.
 
-        Characters fall into classes, such as Latin letters and punctuation, that no piece mixes.
-        Each match can therefore be encoded alone, unless it is cut off after `longest` characters.
+        The text on either side of such a place can be encoded alone.
         """
-        leader: dict[str, str] = {}
-
-        def find(character: str) -> str:
-            while leader.setdefault(character, character) != character:
-                leader[character] = character = leader[leader[character]]
-            return character
-
-        for left, right in {pair for piece in self.pieces for pair in pairwise(piece.lstrip(" "))}:
-            leader[find(left)] = find(right)
-        classes = defaultdict(str)
-        for character in sorted(leader):
-            classes[find(character)] += re.escape(character)
-        runs = [f"[{members}]{{1,{longest}}}" for members in classes.values()]
-        spaces = f" {{1,{longest}}}"
-        return re.compile(f" {{0,{longest}}}(?:{'|'.join([*runs, '[^ ]'])})|{spaces}")
-
-    def derivations(self) -> dict[str, list[int]]:
-        """The merges that form each piece from its characters, for the pieces that can be formed."""
+        is_boundary = np.ones((256, 256), bool)
+        is_boundary[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self.pieces for pair in pairwise(piece.encode())}:
+            is_boundary[pair] = False
+        return is_boundary
+
+    def derivations(self) -> dict[str, list[tuple[int, int]]]:
+        """The rank and place of each merge that forms a piece, for the pieces that can be formed."""
         scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
-        rank_of = {score: rank << PLACE_BITS for rank, score in enumerate(scores)}
+        rank_of = {score: rank for rank, score in enumerate(scores)}
         ranks = {piece: rank_of[score] for piece, (_, score) in self.pieces.items()}
         derived = {piece: _derive(piece, ranks) for piece in self.pieces}
         return {piece: steps for piece, steps in derived.items() if len(steps) == len(piece) - 1}
@@ -92,14 +77,14 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     return Vocabulary(pieces, first_byte_id, all(s.is_integer() for _, s in pieces.values()))
 
 
-def _derive(piece: str, ranks: dict[str, int]) -> list[int]:
+def _derive(piece: str, ranks: dict[str, int]) -> list[tuple[int, int]]:
     bounds, steps = list(range(len(piece) + 1)), []
     while options := [
-        (ranks[piece[start:end]] + start, middle)
+        (ranks[piece[start:end]], start, middle)
         for start, middle, end in zip(bounds, bounds[1:], bounds[2:])
         if piece[start:end] in ranks
     ]:
-        step, middle = min(options)
-        steps.append(step)
+        rank, start, middle = min(options)
+        steps.append((rank, start))
         bounds.remove(middle)
     return steps

@@ -1,34 +1,27 @@
 """The distinct words of a corpus and how often each occurs."""
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.execution import Batches, Columns, chunks, map_batches
 
-# A task hands on its counts whenever it holds this many words.
-_WORDS_HELD = 400_000
+# Arrow builds a hash table for every call, so it gets this many bytes of text at a time.
+HASHED_BYTES = 8 * 2**20
 
 
-def count_distinct_words(
-    texts: DataFrame, split: Callable[[bytes], Iterable], word_type: str
-) -> DataFrame:
-    """Each `word` that `split` finds in any `text`, with its `frequency`.
+def count_distinct_words(texts: DataFrame, split: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Each `word` that `split` finds in the bytes of any `text`, with its `frequency`.
 
-    Tasks count before the shuffle, so a frequent word leaves each of them in a few rows.
+    Tasks count before the shuffle, so a frequent word leaves each of them in one row.
     """
 
     def count(batches: Batches) -> Iterator[Columns]:
-        counts = Counter()
-        for chunk in chunks(batches):
-            if len(counts) >= _WORDS_HELD:
-                yield {"word": list(counts), "frequency": list(counts.values())}
-                counts.clear()
-            for text in chunk["text"].to_pylist():
-                counts.update(split(text))
-        yield {"word": list(counts), "frequency": list(counts.values())}
-
-    counted = map_batches(texts.select("text"), count, f"word {word_type}, frequency long")
+        for chunk in chunks(batches, size=HASHED_BYTES):
+            words, frequencies = split(chunk["text"]).value_counts().flatten()
+            yield {"word": words, "frequency": frequencies}
+
+    counted = map_batches(texts.select("text"), count, "word binary, frequency long")
     return counted.groupBy("word").agg(F.sum("frequency").alias("frequency"))
