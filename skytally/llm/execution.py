@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skytally.session import session_settings
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import materialize, scratch_folder, scratch_scope
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -37,6 +37,16 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`stage` what `build` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_folder(spark, purpose)
+    with scratch_scope(spark):
+        rows = build()
+        with session_settings(spark, _STAGE_SETTINGS):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def map_batches(
     rows: DataFrame, kernel: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -65,14 +75,16 @@ def owners(counts: Iterable[int]) -> np.ndarray:
     return np.repeat(np.arange(len(counts)), counts)
 
 
-def most_frequent(table: DataFrame, limit: int) -> Column:
-    """A condition that at most `limit` rows meet, those of highest `frequency` above 1.
+def most_frequent(table: DataFrame, key: str, limit: int) -> Column:
+    """A condition that up to about `limit` rows meet, those of highest `frequency` above 1.
 
-    It is read off a histogram of at most 512 bins, so the table is not sorted.
+    It is read off a histogram of at most 512 bins, so the table is not sorted. Of the bin that does
+    not fit, a share is taken by the hash of the unique `key`.
     """
     level = F.floor(8 * F.log2(F.greatest("frequency", F.lit(1))))
-    for bin_level, rows in sorted(table.groupBy(level).count().collect(), reverse=True):
+    bins = table.where(level > 0).groupBy(level).count().collect()
+    for last, rows in sorted(bins, reverse=True):
+        if rows > limit:
+            return (level > last) | ((level == last) & (F.pmod(F.xxhash64(key), F.lit(rows)) < limit))
         limit -= rows
-        if limit < 0:
-            return level > bin_level
     return level > 0

@@ -26,7 +26,7 @@ def encode(
 ) -> DataFrame:
     """One row per input row: its `doc_id`, its `text` and the `ids` of its pieces.
 
-    The ids of at most `common_words` frequent words go to every task. The other words are joined
+    The ids of about `common_words` frequent words go to every task. The other words are joined
     through a shuffle, where none of them is hot; the result is the same either way.
 
     A null text has null ids and an empty one has none. Repeated rows each get their ids. Unknown
@@ -40,7 +40,7 @@ def encode(
     words = stage(words.withColumn("word", F.col("word").cast("string")), "piece-words")
     lexicon = encode_words(words, vocabulary).withColumn("word", F.col("word").cast("binary"))
 
-    is_common = most_frequent(lexicon, common_words)
+    is_common = most_frequent(lexicon, "word", common_words)
     common = lexicon.where(is_common).select("word", "ids").toArrow().combine_chunks()
     common = documents.sparkSession.sparkContext.broadcast(common)
     rare = (

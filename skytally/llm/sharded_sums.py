@@ -36,7 +36,7 @@ def sum_weights(
     which would each flood one shard, are copied to every task instead. A Bloom filter of fixed size
     spares the shuffle most features that the table lacks. Neither changes the sums.
     """
-    is_hot = most_frequent(table, hot_features)
+    is_hot = most_frequent(table, "feature", hot_features)
     hot = table.where(is_hot).select("feature", *weights).toArrow()
     shards = table.where(~is_hot).select("feature", *weights)
     copied = texts.sparkSession.sparkContext.broadcast(
