@@ -42,10 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("least").alias("parent"),
             is_other.alias("moved"),
         )
-        # A table of its own gives this join a plain shuffle on each side, which Spark can split.
-        above = stage(least.toDF("parent", "above"), "component-parents")
+        # Under a new key both sides get a plain shuffle, so Spark can split a large star's rows.
+        above = least.select(F.bitwise_not("node").alias("key"), F.col("least").alias("above"))
         links = stage(
-            hooked.join(above, "parent", "left")
+            hooked.join(above, F.bitwise_not("parent") == F.col("key"), "left")
             .groupBy("node", F.coalesce("above", "parent").alias("parent"))
             .agg(F.max(F.col("moved") | F.col("above").isNotNull()).alias("moved")),
             "component-links",
