@@ -11,8 +11,9 @@ from skytally import schemas
 from skytally.operators.changes import new_values
 from skytally.operators.cleaning import sql_over_views
 from skytally.operators.countries import busiest
+from skytally.operators.responses import ENTRY_CAP, NO_CAP
 from skytally.operators.trend import ordered_trend
-from skytally.plans import analysis, collector, dashboard, forecasts, maintenance, retention
+from skytally.plans import analysis, collector, dashboard, forecasts, maintenance, retention, upkeep
 from skytally.queries import all_queries
 from skytally.session import open_session
 from skytally.sources.daily import DailyFolders
@@ -66,9 +67,9 @@ def _collect(spark: SparkSession, options: Namespace) -> None:
     store = _store(spark, options)
     responses = read_snapshots(spark, options.responses, options.format, streaming=options.follow)
     if options.follow:
-        wait_for(start_collector(store, responses, options.every, options.skip_copies))
+        wait_for(start_collector(store, responses, options.every, options.skip_copies, options.cap))
     else:
-        collector.collect_responses(store, responses, options.skip_copies)
+        collector.collect_responses(store, responses, options.skip_copies, options.cap)
     _show(store.loads.read().orderBy("snapshot_id", ascending=False))
 
 
@@ -98,14 +99,15 @@ def _charts(spark: SparkSession, options: Namespace) -> None:
 def _run_batch(spark: SparkSession, options: Namespace) -> None:
     """Collect, analyse and forecast in one go."""
     responses = read_snapshots(spark, options.responses, options.format)
-    series = forecasts.collect_and_forecast(_store(spark, options), responses, options.zone)
+    store = _store(spark, options)
+    series = forecasts.collect_and_forecast(store, responses, options.zone, options.cap)
     _deliver(series.orderBy("hour_index", ascending=False), options)
 
 
 def _run_live(spark: SparkSession, options: Namespace) -> None:
     """Run the collector and the live view side by side."""
     responses = read_snapshots(spark, options.responses, options.format, streaming=True)
-    live.run_live_chain(_store(spark, options), responses, options.once)
+    live.run_live_chain(_store(spark, options), responses, options.once, options.cap)
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
@@ -136,13 +138,20 @@ def _import_dump(spark: SparkSession, options: Namespace) -> None:
 def _apply_changes(spark: SparkSession, options: Namespace) -> None:
     """Merge a landed change log into the observations table."""
     changes = read_files(spark, options.changes, schemas.CHANGES, options.format)
-    maintenance.apply_changes(_store(spark, options).flights, changes)
+    maintenance.apply_changes(_store(spark, options), changes)
 
 
 def _update_trend(spark: SparkSession, options: Namespace) -> None:
     """Add new responses to the published trend without recounting the observations."""
     responses = read_snapshots(spark, options.responses, options.format)
-    analysis.update_trend(_store(spark, options), responses, options.zone)
+    analysis.update_trend(_store(spark, options), responses, options.zone, options.cap)
+
+
+def _maintain(spark: SparkSession, options: Namespace) -> None:
+    """Load responses, merge a change log, update the published analysis and roll up."""
+    responses = read_snapshots(spark, options.responses, options.format)
+    changes = read_files(spark, options.changes, schemas.CHANGES, options.format)
+    upkeep.maintain_store(_store(spark, options), responses, changes, options.days, options.cap)
 
 
 def _roll_up(spark: SparkSession, options: Namespace) -> None:
@@ -168,6 +177,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _deliver(all_queries()[options.name](spark, options.data), options)
 
 
+def _cap(text: str) -> int:
+    return NO_CAP if text == "none" else int(text)
+
+
 def _store(spark: SparkSession, options: Namespace) -> Store:
     return Store(spark, options.store, options.database)
 
@@ -195,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         "target": {"help": "the folder to write to"},
         "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "of the input"},
         "--zone": {"default": "UTC", "help": "the time zone of the trend's hours"},
+        "--days": {"type": int, "default": retention.DETAIL_DAYS, "help": "kept in detail"},
         "--output": {"help": "a new Parquet folder for the whole result, in place of a preview"},
     }
 
@@ -205,6 +219,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **shared[argument])
         if "store" in arguments:
             subparser.add_argument("--database", default=DEFAULT_DATABASE, help="in the catalog")
+        if "responses" in arguments:
+            meaning = "the entries read per response, or none for all"
+            subparser.add_argument("--cap", type=_cap, default=ENTRY_CAP, help=meaning)
         return subparser
 
     def add_pace(subparser: argparse.ArgumentParser, every: str) -> None:
@@ -243,14 +260,13 @@ def _parser() -> argparse.ArgumentParser:
     command("import-dump", _import_dump, "store", "dump", "--format")
     command("apply-changes", _apply_changes, "store", "changes", "--format")
     command("update-trend", _update_trend, "store", "responses", "--format", "--zone")
+    command("maintain", _maintain, "store", "responses", "changes", "--format", "--days")
+    command("roll-up", _roll_up, "store", "--days")
     command("export", _export, "store", "target")
 
     archive = command("archive", _archive, "store", "target")
     archive.add_argument("--allow-fewer", action="store_true", help="let archived days lose rows")
 
-    roll_up = command("roll-up", _roll_up, "store")
-    roll_up.add_argument("--days", type=int, default=retention.DETAIL_DAYS, help="kept in detail")
-
     query = command("query", _query, "--output")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data", help="the folder with flights.parquet and the other tables")

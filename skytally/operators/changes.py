@@ -7,7 +7,6 @@ beyond its id: of a document's records, the one with the greatest `change_id` de
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.cleaning import filter_finite_velocity
 from skytally.operators.picking import greatest_per_key
 from skytally.schemas import FLIGHTS, OBSERVED_COLUMNS
 from skytally.sources.scratch import lookup_table
@@ -18,6 +17,9 @@ RECENT_COUNT = 200
 # A document with more records than this has its history put in order by several tasks.
 LONG_HISTORY = 100_000
 
+# Means that differ by no more than this share differ only by the order of adding.
+_SAME_MEAN = 1e-11
+
 
 def new_values(changes: DataFrame) -> DataFrame:
     """What the live view receives: one observation per insert or update, and no deletes."""
@@ -48,34 +50,22 @@ def apply_records(flights: DataFrame, deciding: DataFrame) -> DataFrame:
     return untouched.unionByName(deciding.where(~F.col("deleted")).select(*flights.columns))
 
 
-def summary_after_changes(flights: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new summary rows of the countries whose counted rows the changes alter.
+def summary_corrections(published: DataFrame, recount: DataFrame) -> DataFrame:
+    """The countries whose published figures differ from a recount, with their `total_before`."""
 
-    Finding the rows that are replaced takes a scan of `flights` in any case, so the countries are
-    recounted in that scan. Subtracting from stored sums would cost as much, and removing one
-    absurd speed would wipe out the precision of the rest.
-    """
-    counted = ("origin_country", "velocity")
-    deciding = lookup_table(deciding_records(changes, counted), "deciding-records")
-    is_kept = F.col("successor").isNull()
-    # Every new row counts as an alteration. A stored row that it only repeats takes that back.
-    alterations = F.when(is_kept, 0).when(F.col("successor") == F.struct(*counted), -1).otherwise(1)
-    stored = flights.join(
-        deciding.select("id", F.struct(*counted).alias("successor")), "id", "left"
-    ).select(*counted, F.lit(True), is_kept, alterations)
-    new = deciding.select(*counted, F.lit(False), F.lit(True), F.lit(1))
-    rows = stored.union(new).toDF(*counted, "was_stored", "is_current", "alterations")
+    def side(summary: DataFrame, name: str) -> DataFrame:
+        figures = F.struct("total_flights", "avg_speed").alias(name)
+        return summary.select(F.struct("origin_country").alias("country"), figures)
+
+    before, after = (F.coalesce(f"{name}.total_flights", F.lit(0)) for name in ("old", "new"))
+    old_speed, new_speed = F.col("old.avg_speed"), F.col("new.avg_speed")
+    is_close = F.abs(new_speed - old_speed) <= _SAME_MEAN * F.abs(old_speed)
+    is_same = (before == after) & F.coalesce(is_close, old_speed.eqNullSafe(new_speed))
     return (
-        filter_finite_velocity(rows)
-        .groupBy("origin_country")
-        .agg(
-            F.count_if("was_stored").alias("total_before"),
-            F.count_if("is_current").alias("total_flights"),
-            F.avg(F.when(F.col("is_current"), F.col("velocity"))).alias("avg_speed"),
-            F.sum("alterations").alias("alterations"),
-        )
-        .where(F.col("alterations") > 0)
-        .drop("alterations")
+        side(published, "old")
+        .join(side(recount, "new"), "country", "full")
+        .where(~is_same)
+        .select("country.*", before.alias("total_before"), after.alias("total_flights"), new_speed)
     )
 
 

@@ -20,15 +20,20 @@ def collapse_copies(flights: DataFrame) -> DataFrame:
 def unseen_observations(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Each incoming observation that has no copy in `stored`, once.
 
-    A copy belongs to the same poll, so only the stored rows of the incoming polls are shuffled.
-    Both sides then meet in one aggregate, which a large set of copies cannot skew.
+    Only stored rows that share the hash of an incoming one are shuffled. Both sides then meet in
+    one exact aggregate, which a large set of copies cannot skew.
     """
-    polls = lookup_table(incoming.select(F.col("timestamp").alias("poll")).distinct(), "polls")
-    time, poll = F.col("timestamp"), F.col("poll")
-    first, last, has_untimed = polls.agg(F.min(poll), F.max(poll), F.bool_or(poll.isNull())).first()
-    # With literal limits, Parquet skips the files of other times without reading them.
-    in_span = time.between(F.lit(first), F.lit(last)) | (time.isNull() & bool(has_untimed))
-    candidates = stored.where(in_span).join(polls, time.eqNullSafe(poll), "left_semi")
+    candidates = possible_copies(incoming, stored)
     # Stored rows take part without an id. Null sorts first, so they beat all their copies.
     both = incoming.unionByName(candidates.select(*OBSERVED_COLUMNS), allowMissingColumns=True)
     return least_per_key(both, OBSERVED_COLUMNS, F.struct("id")).where(F.col("id").isNotNull())
+
+
+def possible_copies(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows whose values hash like those of an incoming row."""
+    time, digest = F.col("timestamp"), F.xxhash64(*OBSERVED_COLUMNS)
+    wanted = lookup_table(incoming.select(time, digest.alias("digest")).distinct(), "digests")
+    first, last, untimed = wanted.agg(F.min(time), F.max(time), F.bool_or(time.isNull())).first()
+    # With literal limits, Parquet skips the files of other times without reading them.
+    in_span = time.between(F.lit(first), F.lit(last)) | (time.isNull() & bool(untimed))
+    return stored.where(in_span).join(wanted.select("digest"), digest == F.col("digest"), "semi")

@@ -16,6 +16,9 @@ from skytally.functions.text import body_preview, default_callsign
 # Only this many entries of a response are looked at. Empty entries use up the allowance too.
 ENTRY_CAP = 80_000
 
+# No array in Spark is longer than this, so as a cap it leaves nothing out.
+NO_CAP = 2**31 - 1
+
 # The slots of a state vector that are read, counted from 0.
 SLOTS = {
     "icao24": 0,

@@ -8,13 +8,15 @@ from skytally.functions.speeds import added_speed_totals, avg_speed, speed_total
 from skytally.schemas import SPEED_TOTALS
 
 
-def fold(flights: DataFrame) -> DataFrame:
-    """Speed totals per UTC hour and country. They are all that the summary and the trend need."""
-    return (
-        flights.groupBy(hour_start().alias("hour"), "origin_country")
-        .agg(*speed_totals())
-        .select(hour_slot("hour").alias("hour_slot"), "origin_country", *SPEED_TOTALS.names)
-    )
+def fold(flights: DataFrame, *within: str, zone: str = "UTC") -> DataFrame:
+    """Speed totals per clock hour and country. They are all that the summary and the trend need."""
+    # Labels are made after counting. Another zone's hours may start at any poll of a UTC hour.
+    time = hour_start() if zone == "UTC" else F.col("timestamp")
+    totals = flights.groupBy(*within, time.alias("time"), "origin_country").agg(*speed_totals())
+    keys = [*within, hour_slot("time", zone).alias("hour_slot"), "origin_country"]
+    if zone == "UTC":
+        return totals.select(*keys, *SPEED_TOTALS.names)
+    return totals.groupBy(*keys).agg(*added_speed_totals())
 
 
 def summary_of_totals(totals: DataFrame) -> DataFrame:
@@ -28,6 +30,6 @@ def summary_of_totals(totals: DataFrame) -> DataFrame:
 
 
 def trend_of_totals(totals: DataFrame) -> DataFrame:
-    """The hourly UTC trend that the folded observations would give."""
+    """The hourly trend that the folded observations would give."""
     timed = totals.where(F.col("hour_slot").isNotNull())
     return timed.groupBy("hour_slot").agg(F.sum("observations").alias("flights_per_hour"))

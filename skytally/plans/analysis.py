@@ -1,54 +1,84 @@
-"""Publish the country summary and the hourly trend, and keep them up to date."""
+"""Publish the country summary and the hourly trend, and keep them up to date.
+
+Full refreshes and incremental updates may follow each other in any order. The trend is written
+together with a note of the loads and responses that it covers, so none of them is added twice.
+"""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.functions.clock import hour_slot
-from skytally.operators.changes import summary_after_changes
+from skytally.functions.speeds import speed_totals
+from skytally.operators.changes import apply_records, document_records, summary_corrections
 from skytally.operators.cleaning import filter_timed, null_non_finite
-from skytally.operators.countries import busiest, busiest_first, country_summary, top_countries
-from skytally.operators.responses import judge_responses, load_counts
+from skytally.operators.countries import busiest, busiest_first
+from skytally.operators.picking import greatest_per_key
+from skytally.operators.responses import ENTRY_CAP, judge_responses, load_counts
 from skytally.operators.retention import fold, summary_of_totals, trend_of_totals
-from skytally.operators.trend import hourly_trend, oldest_first
-from skytally.plans.loads import pending_responses, run_load
+from skytally.operators.trend import oldest_first
+from skytally.plans.loads import last_load, load_label, loaded_ids, pending_responses
+from skytally.plans.maintenance import unmerged_records
 from skytally.plans.retention import expired_totals
 from skytally.sources.exports import write_csv
-from skytally.sources.scratch import materialize, scratch_scope
+from skytally.sources.scratch import lookup_table, materialize, scratch_scope
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
+class _Coverage(NamedTuple):
+    """The last load that the trend's recount saw, and the last batch of responses added since."""
+
+    load: int = 0
+    batch: int = 0
+
+    @classmethod
+    def of(cls, trend: Table) -> "_Coverage":
+        newest = max(trend.labels(), default="")
+        return cls(*map(int, newest.split("-")[2:])) if newest.startswith("covers-") else cls()
+
+    def label(self, trend: Table) -> str:
+        return f"covers-{trend.generation:010d}-{self.load}-{self.batch}"
+
+
 def refresh_analysis(store: Store, flights: DataFrame, zone: str = "UTC") -> int:
-    """Recompute and publish the summary and the trend, and return the number of observations."""
+    """Publish the summary and the trend from one scan, and return the number of observations.
+
+    `flights` is taken to include whatever the store has loaded.
+    """
     schemas.require_columns(
         flights, "timestamp", "origin_country", "velocity", source="the observations table"
     )
-    observations = flights.count()
-    log.info("Analysing %d observations", observations)
-    publish_summary(store, top_countries(flights))
-    publish_trend(store, hourly_trend(flights, zone))
-    return observations
+    return _refresh(store, fold(flights, zone=zone), _last_stored_load(store))
 
 
 def refresh_store_analysis(store: Store, zone: str = "UTC") -> int:
     """`refresh_analysis` of all that the store has observed, including rows it has folded."""
-    if not store.has_table("expired_totals"):
-        return refresh_analysis(store, store.flights.read(), zone)
-    if zone != "UTC":
+    if zone != "UTC" and store.has_table("expired_totals"):
         raise ValueError("expired observations are kept by UTC hour, so the trend must use UTC")
-    with scratch_scope(store.spark):
-        recent = fold(store.flights.read())
-        totals = materialize(expired_totals(store).unionByName(recent), "totals")
-        observations = totals.agg(F.sum("observations")).first()[0] or 0
-        log.info("Analysing %d observations, expired ones included", observations)
-        publish_summary(store, busiest(summary_of_totals(totals)))
-        publish_trend(store, trend_of_totals(totals))
-    return observations
+    load = _last_stored_load(store)
+    return _refresh(store, _with_expired(store, fold(store.flights.read(), zone=zone)), load)
+
+
+def update_store_analysis(store: Store) -> None:
+    """Give the result of `refresh_store_analysis` in UTC, reading only the writes not yet counted.
+
+    The totals of each write and day are kept. They never change, and they stop counting when their
+    day is superseded, so nothing is ever subtracted. The summary of all countries is updated too.
+    """
+    counted = store.table("write_totals", schemas.WRITE_TOTALS)
+    load, newest = _last_stored_load(store), max(store.flights.writes(), default="")
+    if newest > (done := max(counted.labels(), default="")):
+        is_new = (F.col("write") > done) & (F.col("write") <= newest)
+        counted.append(fold(store.flights.read_partitioned().where(is_new), "write", "day"), newest)
+    totals = _with_expired(store, counted.read().where(store.flights.is_current()))
+    _publish_totals(store, totals, load)
+    _correct_summary(store, summary_of_totals(totals))
 
 
 def publish_summary(store: Store, summary: DataFrame) -> None:
@@ -57,59 +87,92 @@ def publish_summary(store: Store, summary: DataFrame) -> None:
     write_csv(store.summary.read(), store.summary_csv, busiest_first())
 
 
-def publish_trend(store: Store, trend: DataFrame) -> None:
-    """Replace the trend table and its CSV file."""
-    store.trend.replace(trend)
-    export_trend(store)
-
-
 def export_trend(store: Store) -> None:
     """Bring the trend's CSV file in line with its table."""
     write_csv(store.trend.read(), store.trend_csv, oldest_first())
 
 
-def update_trend(store: Store, responses: DataFrame, zone: str = "UTC") -> DataFrame:
+def update_trend(
+    store: Store, responses: DataFrame, zone: str = "UTC", cap: int = ENTRY_CAP
+) -> DataFrame:
     """Add responses that the last full refresh has not seen to the published trend.
 
-    No stored observation is read, and no response is added twice. Returns the trend with what all
-    responses so far have `added` to each hour.
+    No stored observation is read, and no response is parsed or added twice. Returns the trend with
+    what responses have `added` to each hour since that refresh.
     """
-    ledger = store.table("trend_responses", schemas.LOAD_COUNTS)
-
-    def added_by(counts: DataFrame) -> DataFrame:
-        return (
-            filter_timed(counts)
-            .where(F.col("loaded") > 0)
-            .groupBy(hour_slot("timestamp", zone).alias("hour_slot"))
-            .agg(F.sum("loaded").alias("added"))
-        )
+    ledger, covered = store.table("trend_responses", schemas.LOADS), _Coverage.of(store.trend)
 
-    def stage() -> DataFrame:
-        return load_counts(judge_responses(pending_responses(responses, ledger)))
+    def added_after(batch: int) -> DataFrame:
+        counts = ledger.read().where((F.col("load") > batch) & (F.col("loaded") > 0))
+        if covered.load:
+            counts = counts.join(loaded_ids(store, covered.load), "snapshot_id", "left_anti")
+        hours = filter_timed(counts).groupBy(hour_slot("timestamp", zone).alias("hour_slot"))
+        return hours.agg(F.sum("loaded").alias("added"))
 
-    def publish(counts: DataFrame, label: str) -> None:
-        if not store.trend.holds(label):
-            total = F.coalesce("flights_per_hour", F.lit(0)) + F.col("added")
-            touched = added_by(counts).join(store.trend.read(), "hour_slot", "left")
-            store.trend.upsert(touched.withColumn("flights_per_hour", total), ["hour_slot"], label)
-        export_trend(store)
-        ledger.append(counts, label)
-
-    run_load(store, ledger, stage, publish)
-    trend = store.trend.read().join(added_by(ledger.read()), "hour_slot", "left")
-    return trend.fillna(0, ["added"])
+    batch = last_load(ledger.labels()) + 1
+    with scratch_scope(store.spark):
+        counts = load_counts(judge_responses(pending_responses(responses, ledger), cap))
+        ledger.append(counts.withColumn("load", F.lit(batch)), load_label(batch))
+    total = F.coalesce("flights_per_hour", F.lit(0)) + F.col("added")
+    touched = added_after(covered.batch).join(store.trend.read(), "hour_slot", "left")
+    label = covered._replace(batch=batch).label(store.trend)
+    store.trend.upsert(touched.withColumn("flights_per_hour", total), ["hour_slot"], label)
+    export_trend(store)
+    ledger.gather_small_files()
+    return store.trend.read().join(added_after(0), "hour_slot", "left").fillna(0, ["added"])
 
 
 def update_summary(store: Store, flights: DataFrame, changes: DataFrame) -> Table:
     """Correct the summary of all countries for a change log, and return its table.
 
-    The summary is published from `flights` first if it never was. Applying a log again changes
-    nothing, whether or not `flights` has taken it in meanwhile.
+    The summary is published from `flights` first if it never was. Records are remembered until
+    the store merges them, so it does not matter whether that happens before, after or never.
+    Finding the replaced rows takes a scan in any case, so the countries are recounted in that scan:
+    subtracting one absurd speed from a stored sum would wipe out the precision of the rest.
     """
-    table = store.table("country_summary", schemas.RUNNING_SUMMARY)
-    if not table.labels():
-        starting = country_summary(flights).withColumn("total_before", F.col("total_flights"))
-        table.replace(null_non_finite(starting))
+    counted = ("origin_country", "velocity")
+
+    def recount(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("origin_country").agg(*speed_totals())
+        return summary_of_totals(_with_expired(store, totals))
+
+    if not store.country_summary.labels():
+        starting = recount(flights).withColumn("total_before", F.col("total_flights"))
+        store.country_summary.replace(null_non_finite(starting))
+    waiting = store.table("summary_changes", schemas.SUMMARY_CHANGES)
     with scratch_scope(store.spark):
-        table.upsert(null_non_finite(summary_after_changes(flights, changes)), ["origin_country"])
-    return table
+        records = document_records(changes, counted).drop("received_at").unionByName(waiting.read())
+        waiting.replace(unmerged_records(store, greatest_per_key(records, ["id"], "change_id")))
+        deciding = lookup_table(waiting.read(), "deciding-records")
+        _correct_summary(store, recount(apply_records(flights.select("id", *counted), deciding)))
+    return store.country_summary
+
+
+def _refresh(store: Store, totals: DataFrame, load: int) -> int:
+    with scratch_scope(store.spark):
+        totals = materialize(totals, "totals")
+        observations = totals.coalesce(1).agg(F.sum("observations")).first()[0] or 0
+        log.info("Analysing %d observations", observations)
+        _publish_totals(store, totals, load)
+    return observations
+
+
+def _publish_totals(store: Store, totals: DataFrame, load: int) -> None:
+    publish_summary(store, busiest(summary_of_totals(totals)))
+    store.trend.replace(trend_of_totals(totals), _Coverage(load).label(store.trend))
+    export_trend(store)
+
+
+def _correct_summary(store: Store, recount: DataFrame) -> None:
+    table = store.country_summary
+    table.upsert(summary_corrections(table.read(), null_non_finite(recount)), ["origin_country"])
+
+
+def _with_expired(store: Store, totals: DataFrame) -> DataFrame:
+    if not store.has_table("expired_totals"):
+        return totals
+    return totals.unionByName(expired_totals(store), allowMissingColumns=True)
+
+
+def _last_stored_load(store: Store) -> int:
+    return last_load(store.flights.labels()) if store.has_table("flights") else 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators.copies import unseen_observations
 from skytally.operators.responses import ENTRY_CAP, itemize_responses, load_counts, rejected
-from skytally.plans.loads import pending_responses, run_load
+from skytally.plans.loads import load_label, pending_responses, run_load
 from skytally.schemas import FLIGHTS
 from skytally.sources.scratch import scratch_scope
 from skytally.sources.store import Store
@@ -33,20 +33,22 @@ def collect_responses(
 
     An unusable response goes to the `rejects` table with its reason and stops nothing. With
     `skip_copies`, an observation is inserted only if the table holds no copy of it, so that
-    a body replayed under a new `snapshot_id` is harmless too.
+    a body replayed under a new `snapshot_id` is harmless too. Only the first `cap` entries of a
+    response are looked at; `NO_CAP` lifts that limit.
     """
 
     def stage() -> DataFrame:
         return itemize_responses(pending_responses(responses, store.loads, store.rejects), cap)
 
-    def publish(items: DataFrame, label: str) -> LoadReport:
+    def publish(items: DataFrame, number: int) -> LoadReport:
+        label = load_label(number)
         observations = items.where("is_observation").select(*FLIGHTS.names)
         if skip_copies:
             observations = unseen_observations(observations, store.flights.read())
         verdicts = items.where("is_verdict")
         store.flights.append(observations, label)
         store.rejects.append(rejected(verdicts), label)
-        store.loads.append(load_counts(verdicts), label)
+        store.loads.append(load_counts(verdicts).withColumn("load", F.lit(number)), label)
 
         judged, lost, offered = items.agg(
             F.count_if("is_verdict"), F.count("reason"), F.count_if("is_observation")
@@ -55,7 +57,7 @@ def collect_responses(
         return LoadReport(judged - lost, lost, inserted, offered - inserted)
 
     with scratch_scope(store.spark):
-        report = run_load(store, store.loads, stage, publish)
+        report = run_load(store, stage, publish)
     store.rejects.gather_small_files()
     log.info("Collected into %s: %s", store.flights.name, report)
     return report

@@ -1,6 +1,10 @@
 """The data behind the dashboard's charts and maps."""
 
 import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,35 +13,93 @@ from skytally import schemas
 from skytally.functions.clock import parse_hour_slot
 from skytally.operators.maps import density_grid
 from skytally.operators.sketches import daily_aircraft_sketches
+from skytally.plans.forecasts import forecast_with_line
 from skytally.sources.exports import read_csv
 from skytally.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def load_chart_data(spark: SparkSession, summary_csv: str, trend_csv: str) -> DataFrame:
-    """The published CSV files as typed rows of the charts 'countries' and 'hours'.
+@dataclass(frozen=True)
+class Panel:
+    """A part of the dashboard: its `rows`, or the `problem` that names what it lacks."""
+
+    status: Literal["ok", "missing_file", "missing_column"]
+    rows: DataFrame | None = None
+    problem: Exception | None = None
 
-    A trend without `hour_slot` has no time axis, so its chart is left out.
-    """
+
+def load_countries_chart(spark: SparkSession, summary_csv: str) -> DataFrame:
+    """The published summary as typed rows."""
     summary = read_csv(spark, summary_csv, schemas.SUMMARY)
-    countries = schemas.require_columns(summary, *schemas.SUMMARY.names, source=summary_csv).select(
+    schemas.require_columns(summary, *schemas.SUMMARY.names, source=summary_csv)
+    return summary.select(
         F.lit("countries").alias("chart"),
         "origin_country",
         F.lit(None).cast("timestamp_ntz").alias("hour_start"),
         F.col("total_flights").alias("observations"),
         "avg_speed",
     )
+
+
+def load_hours_chart(spark: SparkSession, trend_csv: str) -> DataFrame:
+    """The published trend as typed rows on a time axis, with the columns of the other chart."""
     trend = read_csv(spark, trend_csv, schemas.TREND)
-    if "hour_slot" not in trend.columns:
-        log.warning("%s has no column hour_slot, so the hours chart is left out", trend_csv)
-        return countries
-    hours = schemas.require_columns(trend, "flights_per_hour", source=trend_csv).select(
+    schemas.require_columns(trend, *schemas.TREND.names, source=trend_csv)
+    return trend.select(
         F.lit("hours").alias("chart"),
+        F.lit(None).cast("string").alias("origin_country"),
         parse_hour_slot().alias("hour_start"),
         F.col("flights_per_hour").alias("observations"),
+        F.lit(None).cast("double").alias("avg_speed"),
     )
-    return countries.unionByName(hours, allowMissingColumns=True)
+
+
+def load_panels(spark: SparkSession, summary_csv: str, trend_csv: str) -> dict[str, Panel]:
+    """The two charts and the forecast. A missing file or column costs only those that need it."""
+    return {
+        "countries": _panel(load_countries_chart, spark, summary_csv),
+        "hours": _panel(load_hours_chart, spark, trend_csv),
+        "forecast": _panel(forecast_with_line, spark, trend_csv),
+    }
+
+
+def describe_panels(spark: SparkSession, panels: Mapping[str, Panel]) -> DataFrame:
+    """Each panel's status, the `points` behind it, and its total or its prediction as `value`."""
+
+    def describe(name: str, panel: Panel) -> DataFrame:
+        if panel.rows is None:
+            figures = spark.range(1, numPartitions=1).select(F.lit(None), F.lit(None))
+        elif name == "forecast":
+            figures = panel.rows.agg(F.coalesce(F.max("hour_index"), F.lit(0)), F.max("prediction"))
+        else:
+            figures = panel.rows.agg(F.count("*"), F.sum("observations"))
+        return figures.toDF("points", "value").select(
+            F.lit(name).alias("panel"),
+            F.lit(panel.status).alias("status"),
+            F.col("points").cast("long"),
+            F.col("value").cast("double"),
+        )
+
+    return reduce(DataFrame.union, (describe(name, panel) for name, panel in panels.items()))
+
+
+def load_chart_data(spark: SparkSession, summary_csv: str, trend_csv: str) -> DataFrame:
+    """The rows of the charts that can be drawn. It is an error only if neither can."""
+    countries = _panel(load_countries_chart, spark, summary_csv)
+    hours = _panel(load_hours_chart, spark, trend_csv)
+    if countries.problem and hours.problem:
+        raise countries.problem from hours.problem
+    return reduce(DataFrame.union, (chart.rows for chart in (countries, hours) if not chart.problem))
+
+
+def _panel(load: Callable[[SparkSession, str], DataFrame], spark: SparkSession, path: str) -> Panel:
+    try:
+        return Panel("ok", load(spark, path))
+    except (FileNotFoundError, schemas.MissingColumnError) as problem:
+        log.warning("A panel is left out: %s", problem)
+        is_file = isinstance(problem, FileNotFoundError)
+        return Panel("missing_file" if is_file else "missing_column", problem=problem)
 
 
 def publish_density_grid(flights: DataFrame, path: str) -> DataFrame:

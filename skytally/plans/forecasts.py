@@ -5,15 +5,18 @@ from collections.abc import Callable, Mapping
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.functions.numbers import round_whole
 from skytally.models.comparison import COMPARED_MODELS, holdout_predictions
 from skytally.models.errors import model_errors
 from skytally.models.forest import fit_forest, fitted_series, forecast_forest
+from skytally.models.landing import predict_time_to_landing
 from skytally.models.linear import forecast_linear, forecast_series
 from skytally.models.missing_speeds import estimate_speeds
 from skytally.models.seasonal import forecast_final_week
+from skytally.operators.responses import ENTRY_CAP
 from skytally.operators.trend import index_hours
 from skytally.plans.analysis import refresh_store_analysis
 from skytally.plans.collector import collect_responses
@@ -25,9 +28,17 @@ log = logging.getLogger(__name__)
 
 
 def read_numbered_trend(spark: SparkSession, trend_csv: str) -> DataFrame:
-    """A published trend with its `hour_index`. A missing file or column is an error."""
+    """A published trend with its `hour_index`. Without `hour_slot`, the file's order counts.
+
+    A missing file or a missing `flights_per_hour` is an error that names it.
+    """
     trend = read_csv(spark, trend_csv, schemas.TREND)
-    return index_hours(schemas.require_columns(trend, *schemas.TREND.names, source=trend_csv))
+    schemas.require_columns(trend, "flights_per_hour", source=trend_csv)
+    if "hour_slot" in trend.columns:
+        return index_hours(trend)
+    # One task reads the whole file, so its rows are numbered from 0 without holes.
+    numbered = trend.coalesce(1).withColumn("hour_index", F.monotonically_increasing_id())
+    return numbered.withColumn("hour_slot", F.lit(None).cast("string"))
 
 
 def forecast_with_line(spark: SparkSession, trend_csv: str) -> DataFrame:
@@ -41,9 +52,11 @@ def forecast_with_forest(spark: SparkSession, trend_csv: str) -> DataFrame:
     return forecast_forest(read_numbered_trend(spark, trend_csv))
 
 
-def collect_and_forecast(store: Store, responses: DataFrame, zone: str = "UTC") -> DataFrame:
+def collect_and_forecast(
+    store: Store, responses: DataFrame, zone: str = "UTC", cap: int = ENTRY_CAP
+) -> DataFrame:
     """The whole batch chain: collect, publish the analysis and return the forecast chart."""
-    collect_responses(store, responses)
+    collect_responses(store, responses, cap=cap)
     refresh_store_analysis(store, zone)
     return forecast_series(read_numbered_trend(store.spark, store.trend_csv))
 
@@ -76,6 +89,12 @@ def estimate_missing_speeds(store: Store, flights: DataFrame) -> DataFrame:
     return _evaluate(store, "speed_estimates", estimate_speeds, flights, models)
 
 
+def predict_landings(store: Store, flights: DataFrame) -> DataFrame:
+    """Predict the time to landing for the last week's airborne points, and record the errors."""
+    models = {"likely_destination": "prediction", "baseline": "baseline"}
+    return _evaluate(store, "landing_times", predict_time_to_landing, flights, models)
+
+
 def _evaluate(
     store: Store,
     name: str,

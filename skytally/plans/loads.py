@@ -5,11 +5,15 @@ table by table under one label, and entered in a ledger last. A staged load that
 ledger was interrupted, and the next run finishes it before it looks at anything new.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skytally.sources.filesystem import Folder
+from skytally.sources.scratch import lookup_table
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
 
@@ -17,47 +21,66 @@ Report = TypeVar("Report")
 
 
 def run_load(
-    store: Store,
-    ledger: Table,
-    stage: Callable[[], DataFrame],
-    publish: Callable[[DataFrame, str], Report],
+    store: Store, stage: Callable[[], DataFrame], publish: Callable[[DataFrame, int], Report]
 ) -> Report:
     """Stage and publish one load, and return what `publish` reports.
 
-    `stage` gives the rows of the load. `publish` gets them with the load's label. It must be safe
-    to repeat, and its last write must append to `ledger` under that label.
+    `stage` gives the rows of the load. `publish` gets them with the load's number. It must be safe
+    to repeat, and its last write must append to the store's `loads` under the `load_label`.
     """
-    staging = store.root / "staging" / ledger.name.rpartition(".")[2]
-    label = _next_label(ledger)
-    if (staging / label).exists():
-        publish(store.spark.read.parquet((staging / label).path), label)
-        label = _next_label(ledger)
+    number = last_load(store.loads.labels()) + 1
+    if _staged(store, number).exists():
+        publish(store.spark.read.parquet(_staged(store, number).path), number)
+        number += 1
 
     rows = stage()
-    with staging.draft() as staged:
+    with (store.root / "staging").draft() as staged:
         rows.write.parquet(staged.path)
-        staged.publish_as(staging / label)
-    report = publish(store.spark.read.schema(rows.schema).parquet(staged.path), label)
+        staged.publish_as(_staged(store, number))
+    report = publish(store.spark.read.schema(rows.schema).parquet(staged.path), number)
     staged.discard()
-    ledger.gather_small_files()
+    store.loads.gather_small_files()
     return report
 
 
 def pending_responses(responses: DataFrame, *ledgers: Table) -> DataFrame:
     """The responses whose `snapshot_id` is in none of the ledgers, ready to be parsed.
 
-    Parsing costs far more than moving a body. So an input that would leave most cores idle is
-    spread over them, while a large one stays where it is read.
+    Repeats are found on the ids alone, in the part of the ledgers that the ids span. Parsing costs
+    far more than moving a body. So an input that would leave most cores idle is spread over them,
+    while a large one stays where it is read.
     """
+    ids, snapshot_id = responses.select("snapshot_id"), F.col("snapshot_id")
     cores = responses.sparkSession.sparkContext.defaultParallelism
     if 2 * responses.rdd.getNumPartitions() < cores:
         responses = responses.repartition(cores, "snapshot_id")
-    for ledger in ledgers:
-        if ledger.labels():
-            responses = responses.join(ledger.read(), "snapshot_id", "left_anti")
-    return responses
+    entered = [ledger.read().select("snapshot_id") for ledger in ledgers if ledger.labels()]
+    if not entered:
+        return responses
+    first, last = ids.agg(F.min(snapshot_id), F.max(snapshot_id)).first()
+    in_span = reduce(DataFrame.union, entered).where(snapshot_id.between(F.lit(first), F.lit(last)))
+    repeats = lookup_table(in_span.join(ids, "snapshot_id", "left_semi"), "repeated-responses")
+    return responses.join(repeats, "snapshot_id", "left_anti")
 
 
-def _next_label(ledger: Table) -> str:
-    last = max(ledger.labels(), default="load-0")
-    return f"load-{int(last.removeprefix('load-')) + 1:010d}"
+def loaded_ids(store: Store, last: int) -> DataFrame:
+    """The `snapshot_id`s of the loads up to number `last`, even if that one was interrupted."""
+    ids = store.loads.read().where(F.col("load") <= last).select("snapshot_id")
+    if last <= last_load(store.loads.labels()):
+        return ids
+    staged = store.spark.read.parquet(_staged(store, last).path)
+    return ids.union(staged.where("is_verdict").select("snapshot_id"))
+
+
+def load_label(number: int) -> str:
+    return f"load-{number:010d}"
+
+
+def last_load(labels: Iterable[str]) -> int:
+    """The number of the last load among a table's writes, or 0."""
+    numbers = (label.removeprefix("load-") for label in labels if label.startswith("load-"))
+    return max(map(int, numbers), default=0)
+
+
+def _staged(store: Store, number: int) -> Folder:
+    return store.root / "staging" / load_label(number)

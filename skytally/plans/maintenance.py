@@ -1,6 +1,7 @@
 """Jobs that import, correct, deduplicate, archive and bound the observations table."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY
 from skytally.functions.numbers import floor_to
-from skytally.operators.changes import apply_records, deciding_records, document_versions
+from skytally.operators.changes import deciding_records, document_versions
 from skytally.operators.copies import collapse_copies
 from skytally.operators.dumps import latest_documents, parse_lines
+from skytally.schemas import OBSERVED_COLUMNS
 from skytally.sources.daily import DailyFolders, rows_per_day
 from skytally.sources.scratch import lookup_table, materialize, scratch_scope
 from skytally.sources.store import Store
-from skytally.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -56,19 +57,50 @@ def import_dump(store: Store, lines: DataFrame) -> ImportReport:
     return report
 
 
-def apply_changes(table: Table, changes: DataFrame) -> MergeReport:
-    """Merge a change log into a table of observations. Doing so twice gives the same table."""
-    stored, deleted = table.read(), F.col("deleted")
-    with scratch_scope(changes.sparkSession):
-        deciding = lookup_table(deciding_records(changes), "deciding-records")
-        hits = stored.select("id").join(deciding, "id")
-        replaced, removed = hits.agg(F.count_if(~deleted), F.count_if(deleted)).first()
-        report = MergeReport(deciding.where(~deleted).count() - replaced, replaced, removed)
-        table.replace(apply_records(stored, deciding))
-    log.info("Merged into %s: %s", table.name, report)
+def apply_changes(store: Store, changes: DataFrame) -> MergeReport:
+    """Merge a change log into the observations, rewriting only the days that lose a row.
+
+    A record that leaves its row as it is does nothing. Neither does one that was merged before or
+    has been overtaken, so a log can be applied again even after its rows were rolled up.
+    Subscribers of the table receive every inserted and every replacing row once.
+    """
+    stored, label = store.flights.read_partitioned(), f"merge-{uuid.uuid4().hex}"
+    is_stored, deleted = F.col("day").isNotNull(), F.col("deleted")
+    with scratch_scope(store.spark):
+        deciding = lookup_table(unmerged_records(store, deciding_records(changes)), "deciding")
+        if deciding.isEmpty():
+            return MergeReport(0, 0, 0)
+        hits = stored.join(deciding, "id", "left_semi")
+        hits = hits.select("id", "day", F.struct(*OBSERVED_COLUMNS).alias("stored"))
+        is_altered = ~F.col("stored").eqNullSafe(F.struct(*OBSERVED_COLUMNS))
+        effective = deciding.join(hits, "id", "left").where(
+            F.when(deleted, is_stored).otherwise(is_altered)
+        )
+        effective = lookup_table(effective.drop("stored"), "effective-records")
+        *counts, days = effective.agg(
+            F.count_if(~is_stored),
+            F.count_if(is_stored & ~deleted),
+            F.count_if(deleted),
+            F.collect_set("day"),
+        ).first()
+        kept = stored.where(F.col("day").isin(days)).join(effective.select("id"), "id", "left_anti")
+        store.merged_records.append(deciding, label)
+        store.flights.rewrite(label, days, new=effective.where(~deleted), kept=kept)
+    report = MergeReport(*counts)
+    log.info("Merged into %s: %s", store.flights.name, report)
     return report
 
 
+def unmerged_records(store: Store, records: DataFrame) -> DataFrame:
+    """The records that are later than all that the store has merged for their document."""
+    if not store.has_table("merged_records"):
+        return records
+    earliest = records.agg(F.min("change_id")).first()[0]
+    merged = store.flights.committed(store.merged_records).toDF("merged_id", "merged_change")
+    merged = merged.where(F.col("merged_change") >= F.lit(earliest))
+    return records.join(merged, F.expr("id = merged_id AND change_id <= merged_change"), "left_anti")
+
+
 def write_document_versions(store: Store, changes: DataFrame) -> DataFrame:
     """Replace the audit history in `document_versions`, and return it."""
     with scratch_scope(store.spark):

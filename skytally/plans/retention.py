@@ -1,15 +1,15 @@
-"""Bound the observations table by folding its old rows into totals.
+"""Bound the observations table by folding its old days into totals.
 
-Totals are marked with the generation of the table that they were taken from. They count only once
-that generation has been replaced, and a repeated run overwrites them until then. So a stop between
-writing the totals and trimming the table neither loses a row nor folds one twice.
+Each fold has a label of its own. Its totals are written first, and they count only once the table
+has dropped the days under that same label. So a stop between the two steps, followed by any other
+job, neither loses a row nor folds one twice. No file of a kept day is read or written.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import DAY
-from skytally.functions.numbers import floor_to
 from skytally.functions.speeds import added_speed_totals
 from skytally.operators.retention import fold
 from skytally.sources.store import Store
@@ -20,19 +20,16 @@ DETAIL_DAYS = 7
 
 def roll_up_expired(store: Store, detail_days: int = DETAIL_DAYS) -> None:
     """Fold the observations before the last `detail_days`. Rows without timestamp never expire."""
-    generation, flights = store.flights.generation, store.flights.read()
-    time = F.col("timestamp")
-    first_kept = flights.agg(floor_to(F.max(time), DAY) - (detail_days - 1) * DAY).first()[0]
-    folded = fold(flights.where(time < F.lit(first_kept)))
-    marked = folded.withColumn("generation", F.lit(generation))
-    store.expired_totals.replace(_completed_folds(store).unionByName(marked))
-    store.flights.replace(flights.where(time.isNull() | (time >= F.lit(first_kept))))
+    flights, date = store.flights.read_partitioned(), F.col("day").try_cast("date")
+    days = flights.select("day", F.unix_date(date)).distinct().dropna().collect()
+    first_kept = max((number for _, number in days), default=0) - (detail_days - 1)
+    if expired := [day for day, number in days if number < first_kept]:
+        label = f"fold-{uuid.uuid4().hex}"
+        store.expired_totals.append(fold(flights.where(F.unix_date(date) < first_kept)), label)
+        store.flights.rewrite(label, expired)
 
 
 def expired_totals(store: Store) -> DataFrame:
     """Per hour and country, the counts and the sum of speeds of all folded observations."""
-    return _completed_folds(store).groupBy("hour_slot", "origin_country").agg(*added_speed_totals())
-
-
-def _completed_folds(store: Store) -> DataFrame:
-    return store.expired_totals.read().where(F.col("generation") < store.flights.generation)
+    folds = store.flights.committed(store.expired_totals)
+    return folds.groupBy("hour_slot", "origin_country").agg(*added_speed_totals())

@@ -228,3 +228,11 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's forecast straight from the observations, without publishing a trend."""
     return forest.forecast_forest(materialize(index_hours(spark, data_dir), "numbered-trend"))
+
+
+def predict_time_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict how long the last week's airborne aircraft still needed to land."""
+    predictions = forecasts.predict_landings(empty_store(spark), flights(spark, data_dir))
+    return predictions.selectExpr(
+        "icao24", "timestamp", "actual AS actual_seconds", "prediction AS predicted_seconds"
+    )

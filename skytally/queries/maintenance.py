@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions.speeds import avg_speed
 from skytally.operators.trend import hourly_trend
-from skytally.plans import analysis, maintenance, retention
+from skytally.plans import analysis, maintenance, retention, upkeep
 from skytally.queries._inputs import (
     change_feed,
     dump_lines,
@@ -41,9 +41,9 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log's inserts, updates and deletes into the stored observations."""
-    table = store_with_flights(spark, data_dir).flights
-    maintenance.apply_changes(table, change_feed(spark, data_dir))
-    return table.read()
+    store = store_with_flights(spark, data_dir)
+    maintenance.apply_changes(store, change_feed(spark, data_dir))
+    return store.flights.read()
 
 
 APPLY_CHANGES_SQL = f"WITH {CHANGES} SELECT * FROM merged"
@@ -135,3 +135,25 @@ SELECT change_id, version::INT AS version, unnest(new_val), received_at AS valid
        state
 FROM chained WHERE new_val IS NOT NULL
 """
+
+
+def maintain_shared_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, merge and roll up one store, and give the summary and the trend that it publishes."""
+    store = store_with_flights(spark, data_dir)
+    upkeep.maintain_store(store, snapshots(spark, data_dir), change_feed(spark, data_dir))
+    summary = store.country_summary.read().where("total_flights > 0")
+    summary = summary.selectExpr("'summary'", "origin_country", "NULL", "total_flights", "avg_speed")
+    trend = store.trend.read().selectExpr("'trend'", "NULL", "hour_slot", "flights_per_hour", "NULL")
+    columns = ["result", "origin_country", "hour_slot", "observations", "avg_speed"]
+    return summary.union(trend).toDF(*columns)
+
+
+MAINTAIN_SHARED_STORE_SQL = f"""
+WITH {RESPONSES}, {CHANGES}, observed AS (SELECT * FROM merged UNION ALL SELECT * FROM incoming)
+SELECT 'summary' AS result, origin_country, NULL::VARCHAR AS hour_slot, count(*) AS observations,
+       avg(velocity) AS avg_speed
+FROM observed WHERE isfinite(velocity) GROUP BY origin_country
+UNION ALL
+SELECT 'trend', NULL, {utc_slot()} AS slot, count(*), NULL
+FROM observed WHERE timestamp IS NOT NULL GROUP BY slot
+"""

@@ -1,9 +1,13 @@
 """The streaming jobs. Each is run until it has caught up, and its result is read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.operators.changes import new_values
 from skytally.operators.responses import normalize_snapshots
+from skytally.plans.collector import collect_responses
+from skytally.plans.maintenance import apply_changes
+from skytally.plans.retention import roll_up_expired
 from skytally.queries._inputs import (
     change_feed,
     empty_store,
@@ -21,6 +25,7 @@ from skytally.queries._sql import (
     TREND,
     points_where,
 )
+from skytally.sources.scratch import materialize
 from skytally.streaming.collector import start_collector
 from skytally.streaming.feed import RecentRecords, Replica
 from skytally.streaming.live import (
@@ -248,3 +253,44 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_POSITIONS_SQL = f"SELECT latitude, longitude FROM flights WHERE {HAS_POSITION}"
+
+
+def live_view_across_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what the live view receives while its table is corrected, rolled up and appended to."""
+    store = store_with_flights(spark, data_dir)
+
+    def received(name: str) -> DataFrame:
+        wait_for(*start_live_view(store, store.flights.stream(), UNTIL_CAUGHT_UP))
+        counts = CountryCounts(store).read().select("origin_country", "observations")
+        return materialize(counts.toDF("origin_country", name), "live-counts")
+
+    at_first = received("initial_rows")
+    apply_changes(store, change_feed(spark, data_dir))
+    roll_up_expired(store)
+    after_rewrites = received("rewritten")
+    collect_responses(store, snapshots(spark, data_dir))
+    return (
+        received("observations")
+        .join(after_rewrites, "origin_country", "left")
+        .join(at_first, "origin_country", "left")
+        .fillna(0)
+        .select(
+            "origin_country",
+            "initial_rows",
+            (F.col("rewritten") - F.col("initial_rows")).alias("changed_rows"),
+            (F.col("observations") - F.col("rewritten")).alias("collected_rows"),
+            "observations",
+        )
+    )
+
+
+LIVE_VIEW_ACROSS_REWRITES_SQL = f"""
+WITH {RESPONSES}, {CHANGES}
+SELECT origin_country, count(*) FILTER (step = 1) AS initial_rows,
+       count(*) FILTER (step = 2) AS changed_rows, count(*) FILTER (step = 3) AS collected_rows,
+       count(*) AS observations
+FROM (SELECT origin_country, 1 AS step FROM flights
+      UNION ALL SELECT origin_country, 2 FROM (SELECT * FROM merged EXCEPT SELECT * FROM flights)
+      UNION ALL SELECT origin_country, 3 FROM incoming)
+WHERE origin_country IS NOT NULL GROUP BY origin_country
+"""

@@ -58,6 +58,19 @@ LOAD_COUNTS = _schema(
     beyond_cap=LongType(),
 )
 
+# A ledger of responses, with the number of the load that took each one in.
+LOADS = StructType([*LOAD_COUNTS, *_schema(load=LongType())])
+
+MERGED_RECORDS = _schema(id=StringType(), change_id=LongType())
+
+# What the summary needs of a document's last change.
+SUMMARY_CHANGES = StructType(
+    [
+        *MERGED_RECORDS,
+        *_schema(deleted=BooleanType(), origin_country=StringType(), velocity=DoubleType()),
+    ]
+)
+
 QUARANTINE = _schema(line_id=LongType(), reason=StringType(), doc=StringType())
 
 SUMMARY = _schema(origin_country=StringType(), total_flights=LongType(), avg_speed=DoubleType())
@@ -97,14 +110,13 @@ WINDOW_TOTALS = StructType(
     [*_schema(window_start=LongType(), origin_country=StringType()), *SPEED_TOTALS]
 )
 
-# The generation of the observations table tells which fold a row of totals came from.
 EXPIRED_TOTALS = StructType(
-    [
-        *_schema(generation=LongType(), hour_slot=StringType(), origin_country=StringType()),
-        *SPEED_TOTALS,
-    ]
+    [*_schema(hour_slot=StringType(), origin_country=StringType()), *SPEED_TOTALS]
 )
 
+# The same totals for each folder of the observations table.
+WRITE_TOTALS = StructType([*_schema(write=StringType(), day=StringType()), *EXPIRED_TOTALS])
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job cannot do without."""

@@ -29,15 +29,17 @@ class UnreadableFileError(ValueError):
     """A file exists but does not hold what its schema declares."""
 
 
-def write_csv(report: DataFrame, path: str, order_by: Sequence[Column | str]) -> None:
-    """Replace the single CSV file at `path` with the ordered rows of a report.
+def write_csv(
+    report: DataFrame, path: str, order_by: Sequence[Column | str], columns: Sequence[str] = ("*",)
+) -> None:
+    """Replace the single CSV file at `path` with the `columns` of a report's ordered rows.
 
     One task writes the file, so this is for aggregated results and not for observations.
     The old file stays in place until the new one is complete.
     """
     parent = Folder(report.sparkSession, posixpath.dirname(path) or ".")
     with parent.draft() as draft:
-        ordered = report.repartition(1).sortWithinPartitions(*order_by)
+        ordered = report.repartition(1).sortWithinPartitions(*order_by).select(*columns)
         ordered.write.options(**_CSV_DIALECT).csv(draft.path)
         (part,) = draft.names()
         draft.publish_file(part, path)

@@ -35,6 +35,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def find(self, pattern: str) -> list[list[str]]:
+        """The sorted paths below this folder that match a glob pattern, each as its names."""
+        found = self._files.globStatus(_hadoop_path(self.spark, f"{self.path}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted(entry.getPath().toString().split("/")[-depth:] for entry in found)
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._hadoop_path).getLength()
 

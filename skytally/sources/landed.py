@@ -27,24 +27,26 @@ def stream_files(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
-    recursive: bool = False,
+    subfolders: str | None = None,
 ) -> DataFrame:
     """The files that are at `path` already, and then each new one.
 
-    Subfolders are read as partitions, or with `recursive` whatever their names are.
+    Subfolders are read as partitions. With a pattern of `subfolders`, all files in those are read.
     """
     source = Folder(spark, path)
     if not source.exists():
         raise FileNotFoundError(f"there is nothing to follow at {path}")
     reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(mode="FAILFAST", recursiveFileLookup=recursive)
+    reader = reader.options(mode="FAILFAST", recursiveFileLookup=bool(subfolders))
     # By default Spark skips a file that is a week older than the newest, such as a restored one.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    if source.is_file():
+    if subfolders:
+        path = f"{path}/{subfolders}"
+    elif source.is_file():
         # A stream refuses the path of a single file, but takes a pattern that matches it.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"

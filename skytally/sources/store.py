@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from skytally import schemas
 from skytally.sources.filesystem import Folder
+from skytally.sources.observations import ObservationTable
 from skytally.sources.tables import KeyedTable, Table
 
 DEFAULT_DATABASE = "skytally"
@@ -58,14 +59,19 @@ class Store:
         return table.read()
 
     @cached_property
-    def flights(self) -> Table:
+    def flights(self) -> ObservationTable:
         """The observations."""
-        return self.table("flights", schemas.FLIGHTS)
+        return ObservationTable(f"{self.database}.flights", self.root / "flights")
+
+    @cached_property
+    def merged_records(self) -> Table:
+        """The change records that each merge has decided by."""
+        return self.table("merged_records", schemas.MERGED_RECORDS)
 
     @cached_property
     def loads(self) -> Table:
         """Every response that was loaded, with the number of rows that it gave."""
-        return self.table("loads", schemas.LOAD_COUNTS)
+        return self.table("loads", schemas.LOADS)
 
     @cached_property
     def rejects(self) -> Table:
@@ -92,6 +98,11 @@ class Store:
         """The ten busiest countries with their mean speeds."""
         return self.table("summary", schemas.SUMMARY)
 
+    @cached_property
+    def country_summary(self) -> Table:
+        """The summary of all countries, as the incremental updates keep it."""
+        return self.table("country_summary", schemas.RUNNING_SUMMARY)
+
     @cached_property
     def trend(self) -> Table:
         """The number of observations per hour."""

@@ -8,7 +8,7 @@ Each table has one writer at a time, on a file system that renames folders atomi
 
 import uuid
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from skytally.operators.picking import greatest_per_key
 from skytally.sources.filesystem import Draft, Folder
-from skytally.sources.landed import stream_files
 
 # The label of the rows that a generation starts with, unless the writer names another.
 BASE_LABEL = "base"
@@ -54,15 +53,12 @@ class Table:
         """Whether the write with this label is part of the current contents."""
         return (self.location / label).exists()
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The rows as they are now, or those of one write."""
-        folder = self.location / label if label else self.location
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now, or those of some writes."""
+        location = self.location.path
+        paths = [location] if labels is None else [f"{location}/{label}" for label in labels]
         reader = self._spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(folder.path)
-
-    def stream(self) -> DataFrame:
-        """The existing rows and then each appended one, until the contents are replaced."""
-        return stream_files(self._spark, self.location.path, self.schema, recursive=True)
+        return reader.parquet(*paths)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, without looking for copies. Repeating a label adds nothing."""
@@ -99,9 +95,15 @@ class Table:
 
     def gather_small_files(self) -> None:
         """Rewrite a table of modest size once it has many appends."""
-        if len(self.labels()) >= self.GATHER_AFTER:
+        if len(self.labels()) >= self.GATHER_AFTER and self.has_doubled():
             self.replace(self.read().hint("rebalance"))
 
+    def has_doubled(self) -> bool:
+        """Rewriting only a table that has doubled keeps the cost of all rewrites linear."""
+        location = self.location
+        base = location / BASE_LABEL
+        return not base.exists() or location.size_in_bytes() >= 2 * base.size_in_bytes()
+
     def superseded(self) -> list[str]:
         """The folders of earlier generations, which their owner may remove to free the space."""
         return [f"{self._folder.path}/{name}" for name in self._folder.names()[:-1]]
@@ -153,13 +155,13 @@ class KeyedTable:
             WHERE NOT newest.deleted"""
         )
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
 
-        `where` is applied to the log, so that Parquet can skip files. If it holds for an entry,
-        it must hold for all later entries of the same key.
+        `narrow` filters the log before it is shuffled. If it keeps an entry, it must keep all
+        later entries of the same key.
         """
-        return self._newest(where).where(~F.col("deleted")).select(*self.schema.names)
+        return self._newest(narrow).where(~F.col("deleted")).select(*self.schema.names)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether the stream's latest batch was written already, before a restart."""
@@ -183,23 +185,15 @@ class KeyedTable:
             (F.lit(batch_id) if sequence is None else sequence).alias("sequence"),
             (F.lit(False) if deleted is None else deleted).alias("deleted"),
         )
-        if batch_id and batch_id % self.COMPACT_AFTER == 0 and self._has_doubled():
+        if batch_id and batch_id % self.COMPACT_AFTER == 0 and self.log.has_doubled():
             self.log.replace(self._newest())
         self.log.append(entries, _batch_label(batch_id))
 
-    def _newest(self, where: Column | None = None) -> DataFrame:
-        entries = self.log.read()
-        if where is not None:
-            entries = entries.where(where)
+    def _newest(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        entries = narrow(self.log.read()) if narrow else self.log.read()
         is_one_write = len(self.log.labels()) <= 1
         return entries if is_one_write else greatest_per_key(entries, self.keys, "sequence")
 
-    def _has_doubled(self) -> bool:
-        """Compacting only a log that has doubled keeps the cost of all rewrites linear."""
-        location = self.log.location
-        base = location / BASE_LABEL
-        return not base.exists() or location.size_in_bytes() >= 2 * base.size_in_bytes()
-
 
 def _batch_label(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"

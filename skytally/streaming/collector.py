@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skytally.operators.responses import ENTRY_CAP
 from skytally.plans.collector import collect_responses
 from skytally.sources.store import Store
 from skytally.streaming.running import COLLECT_EVERY, for_each_batch
 
 
 def start_collector(
-    store: Store, responses: DataFrame, every: str | None = COLLECT_EVERY, skip_copies: bool = False
+    store: Store,
+    responses: DataFrame,
+    every: str | None = COLLECT_EVERY,
+    skip_copies: bool = False,
+    cap: int = ENTRY_CAP,
 ) -> StreamingQuery:
     """Load responses as they land.
 
@@ -18,6 +23,6 @@ def start_collector(
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        collect_responses(store, batch, skip_copies)
+        collect_responses(store, batch, skip_copies, cap)
 
     return for_each_batch(responses, load, store.checkpoint("collector"), every)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally import schemas
 from skytally.operators.cleaning import positions
 from skytally.operators.countries import country_counts, ranked_counts
+from skytally.operators.responses import ENTRY_CAP
 from skytally.sources.landed import read_files
 from skytally.sources.store import Store
 from skytally.streaming.collector import start_collector
@@ -74,12 +75,14 @@ def start_live_view(
     return [view(store).start(observations, every) for view in LIVE_VIEWS]
 
 
-def run_live_chain(store: Store, responses: DataFrame, until_caught_up: bool = False) -> None:
+def run_live_chain(
+    store: Store, responses: DataFrame, until_caught_up: bool = False, cap: int = ENTRY_CAP
+) -> None:
     """Run the collector and, beside it, the live view of the table that it appends to."""
     pace = {"every": UNTIL_CAUGHT_UP} if until_caught_up else {}
     observations = store.flights.stream()
     live_view = start_live_view(store, observations, **pace)
-    wait_for(start_collector(store, responses, **pace), *live_view)
+    wait_for(start_collector(store, responses, cap=cap, **pace), *live_view)
     if until_caught_up:
         # The live view has ended with the rows that existed at its start. Add the collector's.
         wait_for(*start_live_view(store, observations, **pace))

@@ -1,7 +1,7 @@
 """Large tables that follow the stream of observations.
 
 Without a watermark, windows, sessions and seen observations would pile up in Spark's state for
-ever. So the result table is their state: a batch reads back the stretch of time that it touches,
+ever. So the result table is their state: a batch reads back the rows that it may touch,
 and writes only the rows that it changes.
 """
 
@@ -19,6 +19,7 @@ from skytally.operators.countries import sliding_totals
 from skytally.operators.maps import latest_positions
 from skytally.operators.sessions import session_changes, session_fragments
 from skytally.sources.daily import DailyFolders, rows_per_day
+from skytally.sources.scratch import lookup_table
 from skytally.streaming.running import REFRESH_EVERY, for_each_batch
 from skytally.streaming.views import KeyedView, StreamingView
 
@@ -61,10 +62,13 @@ class SlidingCountryCounts(KeyedView):
         return self.table.read().select(*self.table.keys, "observations", avg_speed())
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read(F.col("window_start") > _earliest_time(batch) - HOUR)
+        added = lookup_table(sliding_totals(batch, length=HOUR), "added-totals")
+        touched = added.select(F.struct(*self.keys).alias("touched"))
+        is_recent = F.col("window_start") > _earliest_time(batch) - HOUR
+        is_touched = F.struct(*self.keys) == F.col("touched")
+        stored = self.table.read(lambda log: log.where(is_recent).join(touched, is_touched, "semi"))
         changed = (
-            sliding_totals(batch, length=HOUR)
-            .withColumn("changed", F.lit(True))
+            added.withColumn("changed", F.lit(True))
             .unionByName(stored, allowMissingColumns=True)
             .groupBy(*self.table.keys)
             .agg(*added_speed_totals(), F.bool_or("changed").alias("changed"))
@@ -83,9 +87,16 @@ class AircraftSessions(KeyedView):
     def start(self, stream: DataFrame, every: str | None = REFRESH_EVERY) -> StreamingQuery:
         return for_each_batch(stream, self._add_batch, self.checkpoint, every)
 
+    def within_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored sessions of the batch's aircraft that end near or after their own first row."""
+        reach = (F.min("timestamp") - MAX_SILENCE).alias("reach")
+        seen = lookup_table(batch.groupBy(F.col("icao24").alias("seen")).agg(reach), "aircraft")
+        is_recent = F.col("last_seen") >= _earliest_time(batch) - MAX_SILENCE
+        is_reached = F.expr("icao24 = seen AND last_seen >= reach")
+        return self.table.read(lambda log: log.where(is_recent).join(seen, is_reached, "semi"))
+
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read(F.col("last_seen") >= _earliest_time(batch) - MAX_SILENCE)
-        changes = session_changes(session_fragments(batch), stored)
+        changes = session_changes(session_fragments(batch), self.within_reach(batch))
         self.table.upsert(changes, batch_id, deleted=F.col("deleted"))
 
 

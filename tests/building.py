@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skytally import schemas
+from skytally.sources.observations import ObservationTable
 from skytally.sources.tables import Table
 
 # Monday, 2024-01-01 00:00:00 UTC.
@@ -87,14 +88,15 @@ def as_tuples(rows: Iterable[dict]) -> list[tuple]:
 @contextmanager
 def crash_at(method: str, table: str) -> Iterator[None]:
     """Expect the block to fail at the moment when it would call a method of the named table."""
-    original = getattr(Table, method)
+    kind = ObservationTable if table == "flights" else Table
+    original = getattr(kind, method)
 
-    def crash_or_go_on(self: Table, *arguments):
+    def crash_or_go_on(self, *arguments, **named):
         if self.name.endswith(f".{table}"):
             raise RuntimeError("simulated crash")
-        return original(self, *arguments)
+        return original(self, *arguments, **named)
 
-    with mock.patch.object(Table, method, crash_or_go_on):
+    with mock.patch.object(kind, method, crash_or_go_on):
         with pytest.raises(Exception, match="simulated crash"):
             yield
 

@@ -3,7 +3,6 @@ import math
 import pytest
 
 from skytally.operators import cleaning, countries, trend
-from skytally.operators.changes import summary_after_changes
 from skytally.plans.analysis import refresh_analysis, update_summary, update_trend
 from skytally.schemas import CHANGES, SNAPSHOTS, MissingColumnError
 from tests.building import MIDNIGHT, change, crash_at, flight, frame, response, vector
@@ -125,7 +124,6 @@ def test_the_summary_follows_changes_exactly_and_only_once(spark, store):
     before, changes = frame(spark, [absurd, moved, announced, kept]), frame(spark, log, CHANGES)
     altered = [("A", 2, 1, 0.25), ("B", 1, 0, None), (None, 0, 1, 200.0)]
 
-    assert_same_rows(summary_after_changes(before, changes), altered)
     for flights in (before, before, frame(spark, [arrived, announced, kept])):
         table = update_summary(store, flights, changes)
         assert_same_rows(table.read(), [*altered, ("C", 1, 1, 200.0)])

@@ -50,20 +50,20 @@ def test_an_interrupted_load_is_finished_before_the_next(spark, store, table):
 def test_responses_are_remembered_after_the_ledgers_are_rewritten(spark, store, monkeypatch):
     monkeypatch.setattr(Table, "GATHER_AFTER", 2)
     landed = []
-    for address in "abc":
+    for address in "abcd":
         landed += [poll(address), response("<html>")]
         collect_responses(store, frame(spark, landed, SNAPSHOTS))
 
-    assert addresses_in(store) == ["a", "b", "c"]
-    assert (len(store.loads.read().inputFiles()), store.rejects.read().count()) == (1, 3)
+    assert addresses_in(store) == ["a", "b", "c", "d"]
+    assert (len(store.loads.read().inputFiles()), store.rejects.read().count()) == (1, 4)
 
 
 def test_rewriting_the_table_does_not_make_an_interrupted_load_repeat(spark, store):
     landed = frame(spark, [poll("a")], SNAPSHOTS)
     with crash_at("append", "loads"):
         collect_responses(store, landed)
-    for _ in range(2):
-        store.flights.replace(store.flights.read())
+    for label in ("once", "twice"):
+        store.flights.rewrite(label, ["2024-01-01"], kept=store.flights.read())
     collect_responses(store, landed)
     assert addresses_in(store) == ["a"]
 

@@ -31,10 +31,10 @@ def test_a_change_log_can_be_applied_again_and_after_a_crash(spark, store):
     ]
     changes = frame(spark, log, CHANGES)
 
-    with crash_at("replace", "flights"):
-        maintenance.apply_changes(store.flights, changes)
-    for report in (maintenance.MergeReport(1, 1, 1), maintenance.MergeReport(0, 2, 0)):
-        assert maintenance.apply_changes(store.flights, changes) == report
+    with crash_at("rewrite", "flights"):
+        maintenance.apply_changes(store, changes)
+    for report in (maintenance.MergeReport(1, 1, 1), maintenance.MergeReport(0, 0, 0)):
+        assert maintenance.apply_changes(store, changes) == report
         assert_same_rows(store.flights.read(), as_tuples([kept, correction, new]))
 
 
@@ -107,7 +107,7 @@ def test_no_row_is_lost_or_folded_twice_when_a_rollup_is_interrupted(spark, stor
     old, edge = flight(timestamp=MIDNIGHT - 1), flight(timestamp=MIDNIGHT)
     untimed, latest = flight(timestamp=None), flight(timestamp=MIDNIGHT + 7 * DAY - 1)
     store.flights.append(frame(spark, [old, edge, untimed, latest]))
-    with crash_at("replace", "flights"):
+    with crash_at("rewrite", "flights"):
         retention.roll_up_expired(store)
     assert totals().count() == 0
 
