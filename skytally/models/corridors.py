@@ -1,8 +1,10 @@
-"""Air corridors: bundles of tracks that start and end near each other, with a centre line.
+"""Air corridors: bundles of tracks that fly the same course through the same places.
 
-Tracks are never compared with each other. They are counted per route, which is a pair of grid
-cubes for their two ends, and each route joins the busiest route nearby. The grid bounds how many
-routes can be near one, however much traffic uses them.
+A track is the set of its *cells*, each a cube of the grid and a sector of the compass, and its
+*halo* is the set of cells close to those. Every cell elects a leader: of the tracks whose halo holds
+it, the one that meets the most traffic. A track then follows the strongest of its cells' leaders
+whose halo covers most of it. So a fragment joins the whole tracks of its airway, and a track is
+compared with at most one other per cell, however busy that is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import (
     AXES,
-    EARTH_RADIUS_KM,
+    arc_km,
     chord_of,
     course_degrees,
     cube_of,
@@ -33,48 +35,67 @@ from skytally.operators.tracks import (
 )
 from skytally.sources.scratch import lookup_table, materialize
 
-# Routes belong together if both their starts and their ends are at most this far apart.
-REACH_KM = 100.0
+# A halo reaches at least this far to either side of its track, and half a sector in course.
+REACH_KM = 50.0
+COURSE_SECTORS = 16
+
+# The share of a track's cells that must lie in its leader's halo.
+MIN_OVERLAP = 0.75
 
 # A centre line has at most this many vertices.
 STATIONS = 9
 
-_ROUTE = ["start_cube", "end_cube"]
-
 
 def air_corridors(flights: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
-    """One row per corridor: its traffic, course, length, width and `centre_line` as WKT.
+    """One row per corridor: its traffic, course, length, fit and `centre_line` as WKT.
 
-    Direction matters. Every track that gets farther than `reach_km` belongs to exactly one
-    corridor, if need be alone. Tracks that end nearer than that have no course to speak of.
+    Direction matters, and every airborne track is in exactly one row. Its `kind` is 'shared' for
+    two tracks or more, 'lone' for a track that fits no other, and 'stationary' for the tracks of
+    one cube that never move, such as single points. `near_share` is the share of its points within
+    `reach_km` of the centre line, and `width_km` spans about 95% of them.
     """
-    reach = chord_of(reach_km)
-    pieces = _track_pieces(flights, reach)
-    members = pieces.join(lookup_table(_bundle_routes(pieces, reach), "corridors"), _ROUTE)
+    pieces = materialize(track_pieces(flights), "track-pieces")
+    spot = F.xxhash64(cube_of(unit_vector(F.col("start")), _edge(reach_km)))
+    members = materialize(
+        pieces.join(_leaders(pieces, reach_km), "track", "left").withColumns(
+            {"corridor": F.coalesce("leader", spot), "moves": F.col("leader").isNotNull()}
+        ),
+        "corridor-members",
+    )
+    kind = F.when(~F.bool_or("moves"), "stationary").when(F.count("*") > 1, "shared")
     traffic = (
-        members.where("is_first")
+        members.where(F.col("first_seen") == F.col("run_start"))
         .groupBy("corridor")
-        .agg(F.count("*").alias("tracks"), F.count_distinct("icao24").alias("aircraft"))
+        .agg(
+            kind.otherwise("lone").alias("kind"),
+            F.count("*").alias("tracks"),
+            F.count_distinct("icao24").alias("aircraft"),
+        )
     )
 
-    line = F.col("line")
+    line = F.transform("line", place_of)
     legs = F.zip_with(line, F.slice(line, 2, STATIONS), distance_km)
     vertices = F.transform(
         line, lambda place: F.format_string("%.4f %.4f", place["longitude"], place["latitude"])
     )
-    return traffic.join(_centre_lines(members), "corridor").select(
-        "corridor",
+    is_line = F.size("line") > 1
+    shape = F.when(is_line, "LINESTRING").otherwise("POINT")
+    return traffic.join(_centre_lines(members, pieces, reach_km), "corridor").select(
+        F.format_string("%016x", "corridor").alias("corridor"),
+        "kind",
         "tracks",
         "aircraft",
-        course_degrees(line[0], F.element_at(line, -1)).alias("course_degrees"),
+        "points",
+        F.when(is_line, course_degrees(line[0], F.element_at(line, -1))).alias("course_degrees"),
         F.aggregate(F.array_compact(legs), F.lit(0.0), lambda km, leg: km + leg).alias("length_km"),
         "width_km",
-        F.format_string("LINESTRING (%s)", F.array_join(vertices, ", ")).alias("centre_line"),
+        "near_share",
+        F.format_string("%s (%s)", shape, F.array_join(vertices, ", ")).alias("centre_line"),
     )
 
 
-def _track_pieces(flights: DataFrame, reach: float) -> DataFrame:
-    """Airborne tracks, cut at jumps, in pieces of at most a day that know their track's ends."""
+def track_pieces(flights: DataFrame) -> DataFrame:
+    """Airborne tracks, cut at jumps, in pieces of at most a day with the number of their `track`."""
     previous, following = F.col("previous"), F.col("next")
     flew_in = ~previous["on_ground"] & (step_speed(previous, this_point()) <= MAX_SPEED)
     flies_on = ~following["on_ground"] & (step_speed(this_point(), following) <= MAX_SPEED)
@@ -82,79 +103,126 @@ def _track_pieces(flights: DataFrame, reach: float) -> DataFrame:
     located = flights.where(on_globe() & F.col("on_ground").isNotNull())
     linked = with_neighbours(track_points(located, "on_ground", "latitude", "longitude"))
     airborne = linked.where(~F.col("on_ground"))
+    came_from = F.when(flew_in, previous).alias("came_from")
+    pieces = run_paths(airborne, ~flew_in.eqNullSafe(True), ~flies_on.eqNullSafe(True), came_from)
+    return pieces.withColumn("track", F.xxhash64("icao24", "run_start"))
+
+
+def _edge(reach_km: float) -> float:
+    return 2.01 * chord_of(reach_km)
+
+
+def _footprints(pieces: DataFrame, reach_km: float) -> DataFrame:
+    """The `cells` and the `halo` of each track that moves. The grid bounds their sizes."""
+    point, origin = F.col("point"), F.col("point.came_from")
+    samples = F.ceil(distance_km(origin, point) / reach_km)
+    between = _towards(F.col("from"), F.col("to"), (F.col("sample") - 0.5) / F.col("samples"))
+    spot, sector, edge = F.col("spot"), F.col("sector"), _edge(reach_km)
+
+    def cell(cube: Column, of_sector: Column) -> Column:
+        return cube * COURSE_SECTORS + of_sector.cast("long") % COURSE_SECTORS
+
+    around = F.transform(
+        cubes_near(spot, chord_of(reach_km), edge),
+        lambda cube: F.array(cell(cube, F.floor(sector)), cell(cube, F.floor(sector) + 1)),
+    )
     return (
-        run_paths(airborne, ~flew_in.eqNullSafe(True), ~flies_on.eqNullSafe(True))
-        .withColumn("is_first", F.col("first_seen") == F.col("run_start"))
-        .withColumns({end: unit_vector(F.col(end)) for end in ("start", "end")})
-        .where(squared_chord(F.col("start"), F.col("end")) > reach * reach)
-        .withColumns({f"{end}_cube": cube_of(F.col(end), reach / 2) for end in ("start", "end")})
+        pieces.select("track", F.explode("path").alias("point"))
+        .where(samples > 0)
+        .select(
+            "track",
+            samples.alias("samples"),
+            unit_vector(origin).alias("from"),
+            unit_vector(point).alias("to"),
+            (course_degrees(origin, point) * COURSE_SECTORS / 360).alias("sector"),
+        )
+        .repartition(pieces.sparkSession.sparkContext.defaultParallelism, "track")
+        .withColumn("sample", F.explode(F.sequence(F.lit(1), "samples")))
+        .withColumn("spot", between)
+        .groupBy("track")
+        .agg(
+            F.collect_set(cell(cube_of(spot, edge), F.rint(sector))).alias("cells"),
+            F.array_distinct(F.flatten(F.collect_set(F.flatten(around)))).alias("halo"),
+        )
     )
 
 
-def _bundle_routes(pieces: DataFrame, reach: float) -> DataFrame:
-    """For each route, the name and the axis of the busiest route within reach at both ends."""
-    ends = [_mean(end).alias(end) for end in ("start", "end")]
-    by_route = pieces.where("is_first").groupBy(*_ROUTE)
-    routes = materialize(by_route.agg(F.count("*").alias("tracks"), *ends), "corridor-routes")
-    edge = 3 * reach
-    leaders = routes.select(
-        cube_of(F.col("start"), edge).alias("start_area"),
-        cube_of(F.col("end"), edge).alias("end_area"),
-        F.struct(
-            "tracks",
-            F.format_string("%016x", F.xxhash64(*_ROUTE)).alias("corridor"),
-            F.col("start").alias("axis_start"),
-            F.col("end").alias("axis_end"),
-        ).alias("leader"),
-    )
-    start, end, leader = F.col("start"), F.col("end"), F.col("leader")
-    way, leaders_way = _difference(end, start), _difference(leader.axis_end, leader.axis_start)
+def _leaders(pieces: DataFrame, reach_km: float) -> DataFrame:
+    """The `leader` of each track that moves, which may be the track itself."""
+    prints = materialize(_footprints(pieces, reach_km), "track-footprints")
+    visits = prints.select("track", F.explode("cells").alias("cell"))
+    traffic = lookup_table(visits.groupBy("cell").count(), "cell-traffic")
+    strengths = visits.join(traffic, "cell").groupBy("track").agg(F.sum("count").alias("strength"))
+    ranked = prints.join(strengths, "track").withColumn("rank", F.struct("strength", "track"))
+    votes = ranked.select(F.explode("halo").alias("cell"), "rank").groupBy("cell")
+    elected = lookup_table(votes.agg(F.max("rank").alias("rank")), "cell-leaders")
+    candidates = visits.join(elected, "cell").select("track", "rank").distinct()
+    overlap = F.size(F.array_intersect("cells", "halo")) / F.size("cells")
+    best = F.max(F.when(overlap >= MIN_OVERLAP, F.col("rank")))["track"]
     return (
-        routes.withColumn("start_area", F.explode(cubes_near(start, reach, edge)))
-        .withColumn("end_area", F.explode(cubes_near(end, reach, edge)))
-        .join(leaders, ["start_area", "end_area"])
-        .where(squared_chord(start, leader.axis_start) <= reach * reach)
-        .where(squared_chord(end, leader.axis_end) <= reach * reach)
-        # Short routes can have close ends and still cross. This allows 30 degrees at most.
-        .where(squared_chord(way, leaders_way) <= squared_chord(start, end) / 4)
-        .groupBy(*_ROUTE)
-        .agg(F.max("leader").alias("leader"))
-        .select(*_ROUTE, "leader.corridor", "leader.axis_start", "leader.axis_end")
+        candidates.join(prints.select("track", "cells"), "track")
+        .join(prints.select(F.col("track").alias("leader"), "halo"), F.expr("leader = rank.track"))
+        .groupBy("track")
+        .agg(F.coalesce(best, "track").alias("leader"))
     )
 
 
-def _centre_lines(members: DataFrame) -> DataFrame:
-    """Average a corridor's points at stations along its axis, and measure their sideways spread."""
-    spot, start, end = F.col("spot"), F.col("axis_start"), F.col("axis_end")
-    progress = 0.5 + (squared_chord(spot, start) - squared_chord(spot, end)) / (
-        2 * squared_chord(start, end)
+def _centre_lines(members: DataFrame, pieces: DataFrame, reach_km: float) -> DataFrame:
+    """Space stations along the leader's flight, and move each to the mean of the points near it."""
+    elapsed = F.try_divide(
+        F.col("point.timestamp") - F.col("start.timestamp"),
+        F.col("end.timestamp") - F.col("start.timestamp"),
     )
-    station = F.rint(clamp(progress, 0, 1) * (STATIONS - 1))
-    normal = [start[a] * end[b] - start[b] * end[a] for a, b in ("yz", "zx", "xy")]
-    sideways = sum(spot[axis] * part for axis, part in zip(AXES, normal)) / F.sqrt(
-        sum(part * part for part in normal)
+    by_time = F.rint(elapsed * (STATIONS - 1))
+    guides = _line_through(_points(pieces.withColumn("corridor", F.col("track"))), by_time)
+    points, spot = _points(members), F.col("spot")
+    gaps = F.zip_with(
+        "line", "stations", lambda at, name: F.struct(squared_chord(spot, at), name.alias("name"))
     )
-    stations = (
-        members.select("corridor", start, end, F.explode("path").alias("point"))
-        .withColumn("spot", unit_vector(F.col("point")))
-        .groupBy("corridor", station.alias("station"))
+    station = F.when(F.expr("track = corridor"), by_time).otherwise(F.array_min(gaps)["name"])
+    lines = _line_through(points.join(guides, "corridor", "left"), station)
+    lines = materialize(lines, "centre-lines")
+
+    def foot_on_leg(start: Column, end: Column) -> Column:
+        end = F.coalesce(end, start)
+        lead = squared_chord(spot, start) - squared_chord(spot, end)
+        progress = 0.5 + F.coalesce(F.try_divide(lead, 2 * squared_chord(start, end)), F.lit(0.0))
+        return _towards(start, end, clamp(progress, 0, 1))
+
+    feet = F.zip_with("line", F.slice("line", 2, STATIONS), foot_on_leg)
+    chords = F.transform(F.transform(feet, _on_surface), lambda foot: squared_chord(spot, foot))
+    fit = (
+        points.join(lines, "corridor")
+        .select("corridor", arc_km(F.sqrt(F.array_min(chords))).alias("km"))
+        .groupBy("corridor")
         .agg(
-            place_of(_mean("spot")).alias("place"),
             F.count("*").alias("points"),
-            F.var_pop(sideways).alias("variance"),
+            # Two standard deviations to either side hold about 95% of the points.
+            (4 * F.sqrt(F.avg(F.col("km") ** 2))).alias("width_km"),
+            F.avg((F.col("km") <= reach_km).cast("int")).alias("near_share"),
         )
     )
-    deviation = F.sqrt(F.sum(F.col("variance") * F.col("points")) / F.sum("points"))
+    return lines.join(fit, "corridor")
+
+
+def _points(pieces: DataFrame) -> DataFrame:
+    points = pieces.select("corridor", "track", "start", "end", F.explode("path").alias("point"))
+    return points.withColumn("spot", unit_vector(F.col("point")))
+
+
+def _line_through(points: DataFrame, station: Column) -> DataFrame:
+    mean = vector(*(F.avg(F.col("spot")[axis]) for axis in AXES)).alias("mean")
+    stations = points.groupBy("corridor", station.alias("station")).agg(mean)
+    in_order = F.sort_array(F.collect_list(F.struct("station", "mean")))
     return stations.groupBy("corridor").agg(
-        F.sort_array(F.collect_list(F.struct("station", "place")))["place"].alias("line"),
-        # Two standard deviations to either side hold about 95% of the points.
-        (4 * EARTH_RADIUS_KM * deviation).alias("width_km"),
+        in_order["mean"].alias("line"), in_order["station"].alias("stations")
     )
 
 
-def _mean(direction: str) -> Column:
-    return vector(*(F.avg(F.col(direction)[axis]) for axis in AXES))
+def _towards(start: Column, end: Column, progress: Column) -> Column:
+    return vector(*(start[axis] + progress * (end[axis] - start[axis]) for axis in AXES))
 
 
-def _difference(first: Column, second: Column) -> Column:
-    return vector(*(first[axis] - second[axis] for axis in AXES))
+def _on_surface(direction: Column) -> Column:
+    length = F.sqrt(sum(direction[axis] * direction[axis] for axis in AXES))
+    return vector(*(F.try_divide(direction[axis], length) for axis in AXES))

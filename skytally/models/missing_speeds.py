@@ -62,8 +62,11 @@ def estimate_speeds(flights: DataFrame, test_seconds: int = WEEK) -> DataFrame:
     same_state = F.col("on_ground").eqNullSafe(F.col("state"))
     same_band = F.col("band") == F.col("known_band")
     median, mean = _ground_state_averages(rows)
+    # An untimed row matches no point. Under its own id it does not crowd its sender's partition.
+    sender = F.when(F.col("timestamp").isNotNull(), F.col("sender")).otherwise(F.xxhash64("id"))
     return (
         rows.where(~is_training & median.isNotNull())
+        .withColumn("sender", sender)
         .join(points.select("sender", "timestamp", "band"), ["sender", "timestamp"], "left")
         .join(F.broadcast(band_medians), same_state & same_band, "left")
         .select(

@@ -5,8 +5,6 @@ Spark first condenses all positions into one-degree cells, of which the map has
 start is chosen on those. The steps over all rows then usually settle at once.
 """
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +19,14 @@ from skytally.functions.geo import (
     unit_vector,
 )
 
-log = logging.getLogger(__name__)
-
 REGION_COUNT = 20
 
 # The centres are final once moving them would lower the squared distances by less than this share.
 SETTLED_GAIN = 0.005
 
-_MAX_STEPS = 100
 _STARTS = 4
 _BLOCK_DEGREES = 10
 
-# Traffic that covers few cells is condensed into finer ones instead, again about 65,000 at most.
-_FEW_CELLS = 256
-_FINE_CELL_DEGREES = 1 / 16
-
 # Centres are kept to a centimetre, which hides the noise that the order of adding leaves.
 _DECIMALS = 7
 _SAME_PLACE_KM = 0.000_02
@@ -51,7 +42,8 @@ def fit_regions(flights: DataFrame, count: int = REGION_COUNT, seed: int = 0) ->
     if not len(centres):
         return centres
 
-    for _ in range(_MAX_STEPS):
+    # Every further step lowers the distances by a fixed share or adds a centre, so this ends.
+    while True:
         assigned = _assign(points, centres)
         totals = assigned.groupBy("region").agg(*map(F.sum, AXES), F.sum("squared_chord")).collect()
         region, sums, cost = np.split(np.array(sorted(totals)), [1, 4], axis=1)
@@ -67,9 +59,6 @@ def fit_regions(flights: DataFrame, count: int = REGION_COUNT, seed: int = 0) ->
             return occupied
         centres = np.unique(np.vstack([moved, outliers]), axis=0)
 
-    log.warning("The regions had not settled after %d steps", _MAX_STEPS)
-    return occupied
-
 
 def describe_regions(flights: DataFrame, centres: np.ndarray) -> DataFrame:
     """Each centre with the number of positions nearest to it, and their typical distance."""
@@ -125,11 +114,8 @@ def _farthest_positions(assigned: DataFrame, count: int) -> np.ndarray:
 
 def _starting_centres(points: DataFrame, count: int, random: np.random.Generator) -> np.ndarray:
     """The best of several clusterings of the cells, one of them begun in the fullest blocks."""
-    for size in (1, _FINE_CELL_DEGREES):
-        corner = (size * cell_index(F.col(axis), size) for axis in ("longitude", "latitude"))
-        table = points.groupBy(*corner).agg(F.count("*"), *map(F.sum, AXES)).collect()
-        if len(table) > _FEW_CELLS:
-            break
+    corner = (cell_index(F.col(axis)) for axis in ("longitude", "latitude"))
+    table = points.groupBy(*corner).agg(F.count("*"), *map(F.sum, AXES)).collect()
     corners, weights, sums = np.split(np.array(sorted(table)).reshape(-1, 6), [2, 3], axis=1)
     cells, weights = _normalized(sums).round(9), weights.ravel()
     if len(cells) <= count:
@@ -150,15 +136,13 @@ def _cluster_cells(
     count: int,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """Fill up the centres as k-means++ does, and move them until no cell changes sides."""
+    """Fill up the centres as k-means++ does, and move them until that no longer helps."""
     while len(centres) < count:
         odds = weights * _squared_chords(cells, centres) + np.finfo(float).tiny
         centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-    nearest = None
-    for _ in range(_MAX_STEPS):
-        earlier, nearest = nearest, (cells @ centres.T).argmax(axis=1)
-        if np.array_equal(earlier, nearest):
-            break
+    cost = np.inf
+    while (lower := weights @ _squared_chords(cells, centres)) < cost:
+        cost, nearest = lower, (cells @ centres.T).argmax(axis=1)
         sums = np.stack([np.bincount(nearest, weights * axis, count) for axis in cells.T], axis=1)
         centres = np.where(sums.any(axis=1, keepdims=True), _normalized(sums), centres)
     return centres

@@ -1,99 +1,152 @@
 """How far each flight departs from what is usual where it flies.
 
-Every area of the map learns how often each course and each speed occurs in it. Counts are used
-instead of a mean, because traffic on an airway runs both ways and mixes slow and fast aircraft.
-A step's surprise is how many times rarer it is than the area's commonest kind, in bits: 0 for the
-commonest, 3 for one that is eight times rarer. An area with little traffic surprises little.
+Each step has a course, a turn, a flown and a reported speed, and a place. Each of these traits is
+compared with the steps of all *other* flights in the same area, so a flight is never its own norm.
+Where those are few, the wider region and then the whole map stand in. Counts are used instead of a
+mean, because traffic on an airway runs both ways and mixes slow and fast aircraft. A step's surprise
+is how many times rarer than ordinary its kind is, in bits: 3 for one that is eight times rarer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import cell_index, course_degrees, on_globe
+from skytally.functions.numbers import clamp
 from skytally.operators.tracks import (
     MAX_SPEED,
-    RUN,
     airborne_pieces,
     step_speed,
     this_point,
     track_points,
     with_neighbours,
 )
+from skytally.sources.scratch import lookup_table, materialize
 
-# The map has 181 * 91 areas of this size, few enough to broadcast what is usual in each.
 AREA_DEGREES = 2
+AREAS_ACROSS_REGION = 8
 
 COURSE_SECTORS = 12
 SPEED_BANDS = 10
 
+# The share from which a kind of step is ordinary, and the greatest surprise that a step can cause.
+ORDINARY_SHARE = 0.2
+MAX_BITS = 6
+
+# The next wider part of the map counts as this many steps of a part's own.
+WIDER_STEPS = 4
+
 # A score is diluted by this many ordinary steps, so that one odd step does not top the list.
 PRIOR_STEPS = 2
 
+_FLIGHT = ["icao24", "run_start"]
+
 
 def unusual_flights(flights: DataFrame) -> DataFrame:
-    """One row per airborne stretch, with the mean surprise of its course and of its speed.
+    """One row per airborne stretch, with the mean surprise of its course, speed, turns and places.
 
-    `score` is their sum, lowered for flights of few steps, and null without a usable step.
-    Impossible position jumps are faults of the data, so they are counted and not scored.
+    `score` is the root of their squares' sum, so one clear departure outweighs several slight ones.
+    It is lowered for flights of few steps, and null without a usable step. Of the flown and the
+    reported speed the odder one counts. Impossible position jumps are faults of the data, so they
+    are counted and not scored.
     """
-    located = flights.where(on_globe() & F.col("on_ground").isNotNull())
-    linked = with_neighbours(track_points(located, "on_ground", "latitude", "longitude"))
-    speed, course = F.col("speed"), course_degrees(F.col("previous"), this_point())
-    is_usable = speed <= MAX_SPEED
-    # Sectors are centred on north and its multiples, so that "due east" is not split in two.
-    sector = F.rint(course * COURSE_SECTORS / 360).cast("int") % COURSE_SECTORS
-    band = F.least(F.floor(speed * SPEED_BANDS / MAX_SPEED), F.lit(SPEED_BANDS - 1)).cast("int")
-    steps = (
-        linked.where(~F.col("on_ground"))
-        .withColumn("speed", step_speed(F.col("previous"), this_point()))
-        .withColumns(
-            {
-                "area_x": cell_index(F.col("longitude"), AREA_DEGREES),
-                "area_y": cell_index(F.col("latitude"), AREA_DEGREES),
-                "sector": F.when(is_usable, sector),
-                "band": F.when(is_usable, band),
-            }
-        )
-    )
-    usual = (
-        steps.groupBy("area_x", "area_y", "sector", "band")
-        .count()
-        .groupBy("area_x", "area_y")
-        .agg(
-            _surprises("sector", COURSE_SECTORS).alias("course_surprises"),
-            _surprises("band", SPEED_BANDS).alias("speed_surprises"),
-        )
-    )
+    steps = materialize(_steps(flights), "flight-steps")
+
+    def mean_bits(trait: str) -> Column:
+        own = F.when(F.col("trait") == trait, F.col("steps"))
+        return F.coalesce(F.try_divide(F.sum(own * F.col("bits")), F.sum(own)), F.lit(0.0))
 
-    totals = {
-        "steps": F.count("sector"),
-        "jumps": F.count_if(~is_usable),
-        "course_bits": F.sum(F.get("course_surprises", "sector")),
-        "speed_bits": F.sum(F.get("speed_surprises", "band")),
+    means = {
+        "course_surprise": mean_bits("course"),
+        "speed_surprise": F.greatest(mean_bits("flown"), mean_bits("reported")),
+        "turn_surprise": mean_bits("turn"),
+        "place_surprise": mean_bits("place"),
     }
-    pieces = airborne_pieces(
-        steps.join(F.broadcast(usual), ["area_x", "area_y"], "left"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
+    surprises = _surprises(steps).groupBy(*_FLIGHT).agg(*(m.alias(n) for n, m in means.items()))
     confidence = F.col("steps") / (F.col("steps") + PRIOR_STEPS)
     return (
-        pieces.groupBy(*RUN)
+        steps.groupBy(*_FLIGHT)
         .agg(
-            F.max("last_seen").alias("last_seen"),
-            F.sum("steps").alias("steps"),
-            F.sum("jumps").alias("jumps"),
-            F.try_divide(F.sum("course_bits"), F.sum("steps")).alias("course_surprise"),
-            F.try_divide(F.sum("speed_bits"), F.sum("steps")).alias("speed_surprise"),
+            F.max("timestamp").alias("last_seen"),
+            F.count_if("is_usable").alias("steps"),
+            F.count_if(~F.col("is_usable")).alias("jumps"),
         )
-        .withColumn("score", (F.col("course_surprise") + F.col("speed_surprise")) * confidence)
+        .join(surprises, _FLIGHT, "left")
+        .withColumn("score", F.sqrt(sum(F.col(name) ** 2 for name in means)) * confidence)
         .withColumnRenamed("run_start", "first_seen")
-        .drop("lane")
     )
 
 
-def _surprises(kind: str, kinds: int) -> Column:
-    """An aggregate over an area's counts: an array with the surprise of every kind of step."""
-    counts = F.array(
-        *(F.sum(F.when(F.col(kind) == k, F.col("count")).otherwise(0)) + 1 for k in range(kinds))
+def _steps(flights: DataFrame) -> DataFrame:
+    """Each airborne point with its flight, its area and region, and the `traits` of its step."""
+    located = flights.where(on_globe() & F.col("on_ground").isNotNull())
+    points = track_points(located, "on_ground", "latitude", "longitude", "velocity")
+    linked = materialize(with_neighbours(points), "linked-points")
+    previous, following = F.col("previous"), F.col("next")
+    speed, course = step_speed(previous, this_point()), course_degrees(previous, this_point())
+    behind, ahead = (course_degrees(this_point(), other) for other in (previous, following))
+    turn = F.abs(F.abs(ahead - behind) - 180)
+    flies_on = ~following["on_ground"] & (step_speed(this_point(), following) <= MAX_SPEED)
+
+    def band(value: Column) -> Column:
+        return F.when(value.between(0, MAX_SPEED), F.floor(value * SPEED_BANDS / MAX_SPEED))
+
+    def cell(degrees: int) -> Column:
+        x, y = (cell_index(F.col(axis), degrees) for axis in ("longitude", "latitude"))
+        return 1_000 * x + y
+
+    traits = {
+        # Sectors are centred on north and its multiples, so that "due east" is not split in two.
+        "course": F.rint(course * COURSE_SECTORS / 360) % COURSE_SECTORS,
+        "flown": band(speed),
+        "reported": band(F.col("velocity")),
+        "turn": F.when(flies_on, F.floor(F.log2(1 + turn / 15))),
+        "place": cell(AREA_DEGREES),
+    }
+    entries = [part for name, kind in traits.items() for part in (F.lit(name), kind.cast("int"))]
+    starts = airborne_pieces(linked).selectExpr("icao24", "first_seen AS timestamp", "run_start")
+    same_day = Window.partitionBy("icao24", "day").orderBy("timestamp")
+    return (
+        linked.where(~F.col("on_ground"))
+        .join(starts, ["icao24", "timestamp"], "left")
+        .select(
+            "icao24",
+            F.max("run_start").over(same_day).alias("run_start"),
+            "timestamp",
+            (speed <= MAX_SPEED).alias("is_usable"),
+            cell(AREA_DEGREES).alias("area"),
+            cell(AREA_DEGREES * AREAS_ACROSS_REGION).alias("region"),
+            F.create_map(*entries).alias("traits"),
+        )
+    )
+
+
+def _surprises(steps: DataFrame) -> DataFrame:
+    """For each flight, area, `trait` and `kind`, the number of `steps` and the `bits` of each."""
+    rows = materialize(
+        steps.where("is_usable")
+        .select(*_FLIGHT, "region", "area", F.explode("traits").alias("trait", "kind"))
+        .dropna(subset="kind")
+        .groupBy(*_FLIGHT, "region", "area", "trait", "kind")
+        .agg(F.count("*").alias("steps")),
+        "step-kinds",
     )
-    return F.transform(counts, lambda count: F.log2(F.array_max(counts) / count))
+    counts = rows.groupBy("region", "area", "trait", "kind").agg(F.sum("steps").alias("steps"))
+    counts = materialize(counts, "area-kinds")
+    is_place = F.col("trait") == "place"
+    # A place is judged within its region alone, where an even spread is ordinary.
+    ordinary = F.when(is_place, AREAS_ACROSS_REGION**-2).otherwise(ORDINARY_SHARE)
+    rows = rows.withColumn("share", ordinary)
+    for part in ([], ["region"], ["area"]):
+        usual = counts.groupBy(*part, "trait", "kind").agg(F.sum("steps").alias("alike"))
+        usual = usual.withColumn("all", F.sum("alike").over(Window.partitionBy(*part, "trait")))
+        own = [*_FLIGHT, *part, "trait"]
+        alike = F.col("alike") - F.sum("steps").over(Window.partitionBy(*own, "kind"))
+        others = F.col("all") - F.sum("steps").over(Window.partitionBy(*own))
+        refined = (alike + WIDER_STEPS * F.col("share")) / (others + WIDER_STEPS)
+        applies = ~is_place | F.lit(part == ["region"])
+        rows = (
+            rows.join(lookup_table(usual, "usual-steps"), [*part, "trait", "kind"])
+            .withColumn("share", F.when(applies, refined).otherwise(F.col("share")))
+            .drop("alike", "all")
+        )
+    return rows.withColumn("bits", clamp(F.log2(ordinary / F.col("share")), 0, MAX_BITS))

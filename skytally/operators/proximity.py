@@ -8,12 +8,12 @@ ever made for a pair of aircraft.
 
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import (
@@ -46,6 +46,9 @@ _CUBE_EDGE_IN_RADII = 6
 _CUBE_SIZES = 14
 _SMALLEST_CUBE = chord_of(0.01)
 
+# Each box of a crowd holds 2 ** _NESTING_BITS smaller ones.
+_NESTING_BITS = 3
+
 # Distances count to the micrometre, so that rounding noise does not decide between equal ones.
 _KM_DECIMALS = 9
 _SAME_DISTANCE = chord_of(10**-_KM_DECIMALS)
@@ -156,8 +159,9 @@ def _search_blocks(delegates: DataFrame, reach: float) -> DataFrame:
 def _blocks_within_reach(delegates: DataFrame, reach: float) -> DataFrame:
     """For each block, the `guest_block`s whose bounding boxes come within reach of its own.
 
-    A guest block `counts_whole` if all of it is in reach of every host, and every host has someone
-    nearer at home. Only adjacent blocks and those on the edge of the reach remain to be searched.
+    Guests count whole, as a mere `weight`, if all of them are in reach of every host and every host
+    has someone nearer at home. Neighbouring blocks are nested in ever larger boxes. A block starts
+    with its cube's largest box and opens only those that are adjacent or on the edge of its reach.
     """
     box = F.struct(
         vector(*map(F.min, _COORDINATES)).alias("low"),
@@ -166,8 +170,16 @@ def _blocks_within_reach(delegates: DataFrame, reach: float) -> DataFrame:
         F.sum("weight").alias("weight"),
         F.bool_or("resides").alias("has_residents"),
     )
-    boxes = delegates.groupBy(*_BLOCK).agg(box)
+    place = F.row_number().over(Window.partitionBy(*_CUBE).orderBy("block")) - 1
+    boxes = delegates.groupBy(*_BLOCK).agg(box.alias("host")).withColumn("place", place)
+    boxes = materialize(boxes, "boxes")
     host, guest = F.col("host"), F.col("guest")
+    enclosing = F.struct(
+        vector(*(F.min(host["low"][axis]) for axis in AXES)).alias("low"),
+        vector(*(F.max(host["high"][axis]) for axis in AXES)).alias("high"),
+        F.sum(host["weight"]).alias("weight"),
+        F.min("block").alias("guest_block"),
+    ).alias("guest")
 
     def distance(ahead: str, behind: str) -> Column:
         ways = [(guest[ahead], host[behind]), (host[ahead], guest[behind])]
@@ -177,14 +189,20 @@ def _blocks_within_reach(delegates: DataFrame, reach: float) -> DataFrame:
     gap, span = distance("low", "high") - _SAFETY_MARGIN, distance("high", "low") + _SAFETY_MARGIN
     diameter = F.sqrt(squared_chord(host["low"], host["high"]))
     counts_whole = (span <= reach) & (gap > diameter) & (host["delegates"] > 1)
-    return (
-        boxes.toDF(*_BLOCK, "host")
-        .where(host["has_residents"])
-        .repartition(delegates.sparkSession.sparkContext.defaultParallelism, *_BLOCK)
-        .join(lookup_table(boxes.toDF(*_CUBE, "guest_block", "guest"), "boxes"), _CUBE)
-        .where(gap <= reach)
-        .select(*_BLOCK, "guest_block", "guest.weight", counts_whole.alias("counts_whole"))
-    )
+    result = [*_BLOCK, "guest.guest_block", "guest.weight", counts_whole.alias("counts_whole")]
+
+    opened = boxes.where(host["has_residents"]).select(*_BLOCK, host, F.lit(0).alias("outer"))
+    opened = opened.repartition(delegates.sparkSession.sparkContext.defaultParallelism, *_BLOCK)
+    met = []
+    last_place = boxes.agg(F.max("place")).first()[0] or 1
+    for shift in reversed(range(0, last_place.bit_length(), _NESTING_BITS)):
+        inner = F.shiftright("place", shift).alias("inner")
+        outer = F.shiftright("place", shift + _NESTING_BITS).alias("outer")
+        level = lookup_table(boxes.groupBy(*_CUBE, outer, inner).agg(enclosing), "nested-boxes")
+        near = opened.join(level, [*_CUBE, "outer"]).where(gap <= reach)
+        met.append((near.where(counts_whole) if shift else near).select(*result))
+        opened = near.where(~counts_whole).select(*_BLOCK, host, F.col("inner").alias("outer"))
+    return reduce(DataFrame.union, met)
 
 
 def _look_around(

@@ -77,13 +77,13 @@ def run_pieces(linked: DataFrame, opens: Column, closes: Column, *aggregates: Co
     return _with_run_start(_day_pieces(linked, opens, closes, *aggregates))
 
 
-def run_paths(linked: DataFrame, opens: Column, closes: Column) -> DataFrame:
-    """Like `run_pieces`, but each piece lists its points in order as its `path`.
+def run_paths(linked: DataFrame, opens: Column, closes: Column, *fields: Column) -> DataFrame:
+    """Like `run_pieces`, but each piece lists its points, with further `fields`, as its `path`.
 
     It also has `run_start`, `run_points` and the `start` and `end` point of its whole run. These
     are worked out without the paths, so a long run's points never pass through one task.
     """
-    path = F.sort_array(F.collect_list(this_point()))
+    path = F.sort_array(F.collect_list(F.struct("timestamp", "latitude", "longitude", *fields)))
     ends = [path[0].alias("start"), F.element_at(path, -1).alias("end")]
     pieces = materialize(_day_pieces(linked, opens, closes, path.alias("path"), *ends), "paths")
     whole, partial = pieces.where(F.isnotnull("lane")), pieces.where(F.isnull("lane"))

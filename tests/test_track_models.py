@@ -3,9 +3,10 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from skytally.models.corridors import air_corridors
+from skytally.models.corridors import air_corridors, track_pieces
 from skytally.models.unusual import unusual_flights
 from skytally.operators.journeys import flight_legs
 from tests.building import MIDNIGHT, flight, frame
@@ -41,9 +42,12 @@ def test_corridors_recover_the_airways(spark):
         flight(icao24="east-0", timestamp=MIDNIGHT + 3_600, latitude=70.0),
         flight(icao24=None),
     ]
-    corridors = air_corridors(frame(spark, rows)).orderBy("tracks", ascending=False).collect()
+    corridors = air_corridors(frame(spark, rows)).orderBy("points", ascending=False).collect()
 
-    assert [(row.tracks, row.aircraft) for row in corridors] == [(n, n) for n in (30, 20, 10, 1)]
+    kinds = [("shared", 30), ("shared", 20), ("shared", 10), ("shared", 5), ("lone", 1)]
+    assert [(row.kind, row.tracks) for row in corridors] == [*kinds, ("stationary", 1)]
+    assert all(row.aircraft == row.tracks and row.near_share == 1 for row in corridors)
+    del corridors[3]
     for row, course in zip(corridors, (90, 270, 0, 180)):
         assert (row.course_degrees - course + 180) % 360 == pytest.approx(180, abs=1)
         assert row.length_km == pytest.approx(1_112, rel=0.05)
@@ -61,6 +65,44 @@ def test_short_tracks_that_cross_are_not_bundled(spark):
     assert sorted(row.tracks for row in air_corridors(frame(spark, rows)).collect()) == [2, 3]
 
 
+def test_the_halves_of_a_cut_track_join_the_whole_tracks(spark):
+    cut = airway("cut", 1, (0, 0), (10, 0))
+    there, back = airway("trip", 1, (0, 30), (10, 30)), airway("trip", 1, (10, 30), (0, 30))
+    round_trip = there + [row | {"timestamp": row["timestamp"] + 6_600} for row in back]
+    rows = [*airway("east", 5, (0, 0), (10, 0)), *cut[:4], *cut[7:], *round_trip]
+    lone, shared = air_corridors(frame(spark, rows)).orderBy("tracks").collect()
+    assert (shared.kind, shared.tracks, shared.aircraft) == ("shared", 7, 6)
+    assert lone.kind == "lone" and lone.length_km > 1_500
+
+
+def test_sample_tracks_are_all_placed_near_their_centre_lines(spark, medium_dir):
+    flights = spark.read.parquet(f"{medium_dir}/flights.parquet")
+    corridors, pieces = air_corridors(flights).collect(), track_pieces(flights).collect()
+    assert sum(row.tracks for row in corridors) == len({piece.track for piece in pieces})
+    assert sum(row.points for row in corridors) == sum(len(piece.path) for piece in pieces)
+    shared = [row for row in corridors if row.kind == "shared"]
+    assert sum(row.tracks for row in shared) > sum(row.kind == "lone" for row in corridors)
+    assert sum(row.near_share * row.points for row in shared) > 0.85 * sum(r.points for r in shared)
+
+
+def test_oddities_planted_in_the_sample_rank_in_its_top_twentieth(spark, medium_dir):
+    start, end = (-140.5, -41), (-128.5, -41)
+    detour = [
+        row | {"latitude": row["latitude"] - 1.5 * off}
+        for row, off in zip(airway("detour", 1, start, end), (0, 1, 2, 3, 2, 3, 2, 3, 2, 1, 0))
+    ]
+    planted = [
+        *detour,
+        *airway("wrong way", 1, end, start),
+        *airway("fast", 1, start, end, seconds_per_step=290),
+        *(row | {"velocity": 20.0} for row in airway("misreporting", 1, start, end)),
+    ]
+    rows = pq.read_table(f"{medium_dir}/flights.parquet").to_pylist()
+    scored = unusual_flights(frame(spark, rows + airway("lane", 60, start, end) + planted))
+    ranked = scored.where("score IS NOT NULL").orderBy("score", ascending=False).collect()
+    assert {row["icao24"] for row in planted} <= {row.icao24 for row in ranked[: len(ranked) // 20]}
+
+
 def test_the_flights_that_break_the_pattern_score_highest(spark):
     rows = [
         *airway("east", 30, (0.5, 1), (10.5, 1)),
