@@ -1,10 +1,10 @@
 """Air corridors: bundles of tracks that fly the same course through the same places.
 
 A track is the set of its *cells*, each a cube of the grid and a sector of the compass, and its
-*halo* is the set of cells close to those. Every cell elects a leader: of the tracks whose halo holds
-it, the one that meets the most traffic. A track then follows the strongest of its cells' leaders
-whose halo covers most of it. So a fragment joins the whole tracks of its airway, and a track is
-compared with at most one other per cell, however busy that is.
+*halo* is the set of cells close to those. Every cell elects a leader: of the tracks whose halo
+holds it, the one that meets the most traffic. A track then follows the strongest of its cells'
+leaders whose halo covers most of it. So a fragment joins the whole tracks of its airway, and a
+track is compared with at most one other per cell, however busy that is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -95,7 +95,7 @@ def air_corridors(flights: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
 
 
 def track_pieces(flights: DataFrame) -> DataFrame:
-    """Airborne tracks, cut at jumps, in pieces of at most a day with the number of their `track`."""
+    """Airborne tracks, cut at jumps, in pieces of at most a day that name their `track`."""
     previous, following = F.col("previous"), F.col("next")
     flew_in = ~previous["on_ground"] & (step_speed(previous, this_point()) <= MAX_SPEED)
     flies_on = ~following["on_ground"] & (step_speed(this_point(), following) <= MAX_SPEED)

@@ -3,8 +3,8 @@
 Each step has a course, a turn, a flown and a reported speed, and a place. Each of these traits is
 compared with the steps of all *other* flights in the same area, so a flight is never its own norm.
 Where those are few, the wider region and then the whole map stand in. Counts are used instead of a
-mean, because traffic on an airway runs both ways and mixes slow and fast aircraft. A step's surprise
-is how many times rarer than ordinary its kind is, in bits: 3 for one that is eight times rarer.
+mean, because traffic on an airway runs both ways and mixes slow and fast aircraft. A step's
+surprise is how many times rarer than ordinary its kind is, in bits: 3 for eight times rarer.
 """
 
 from pyspark.sql import Column, DataFrame, Window

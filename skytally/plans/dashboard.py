@@ -90,7 +90,8 @@ def load_chart_data(spark: SparkSession, summary_csv: str, trend_csv: str) -> Da
     hours = _panel(load_hours_chart, spark, trend_csv)
     if countries.problem and hours.problem:
         raise countries.problem from hours.problem
-    return reduce(DataFrame.union, (chart.rows for chart in (countries, hours) if not chart.problem))
+    drawn = [chart.rows for chart in (countries, hours) if not chart.problem]
+    return reduce(DataFrame.union, drawn)
 
 
 def _panel(load: Callable[[SparkSession, str], DataFrame], spark: SparkSession, path: str) -> Panel:

@@ -98,7 +98,8 @@ def unmerged_records(store: Store, records: DataFrame) -> DataFrame:
     earliest = records.agg(F.min("change_id")).first()[0]
     merged = store.flights.committed(store.merged_records).toDF("merged_id", "merged_change")
     merged = merged.where(F.col("merged_change") >= F.lit(earliest))
-    return records.join(merged, F.expr("id = merged_id AND change_id <= merged_change"), "left_anti")
+    is_overtaken = F.expr("id = merged_id AND change_id <= merged_change")
+    return records.join(merged, is_overtaken, "left_anti")
 
 
 def write_document_versions(store: Store, changes: DataFrame) -> DataFrame:

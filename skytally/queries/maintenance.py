@@ -141,11 +141,17 @@ def maintain_shared_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, merge and roll up one store, and give the summary and the trend that it publishes."""
     store = store_with_flights(spark, data_dir)
     upkeep.maintain_store(store, snapshots(spark, data_dir), change_feed(spark, data_dir))
-    summary = store.country_summary.read().where("total_flights > 0")
-    summary = summary.selectExpr("'summary'", "origin_country", "NULL", "total_flights", "avg_speed")
-    trend = store.trend.read().selectExpr("'trend'", "NULL", "hour_slot", "flights_per_hour", "NULL")
-    columns = ["result", "origin_country", "hour_slot", "observations", "avg_speed"]
-    return summary.union(trend).toDF(*columns)
+    summary = store.country_summary.read().where("total_flights > 0").selectExpr(
+        "'summary' AS result",
+        "origin_country",
+        "string(NULL) AS hour_slot",
+        "total_flights AS observations",
+        "avg_speed",
+    )
+    trend = store.trend.read().selectExpr(
+        "'trend' AS result", "hour_slot", "flights_per_hour AS observations"
+    )
+    return summary.unionByName(trend, allowMissingColumns=True)
 
 
 MAINTAIN_SHARED_STORE_SQL = f"""

@@ -1,9 +1,9 @@
 """The observations table: Parquet partitioned by write and UTC day, to which files are only added.
 
-Files lie in `write=<number>-<label>/kind=<kind>/day=<day>/`, and one rename publishes a whole write.
+Files lie in `write=<number>-<label>/kind=<kind>/day=<day>/`, and one rename publishes a write.
 A write adds rows, and it may supersede days: what earlier writes hold of those no longer counts.
 Rows that it brings for the first time are of kind `new`, and those that it carries over from the
-superseded days are of kind `kept`. A subscriber follows the `new` folders, whose paths never change.
+superseded days are of kind `kept`. A subscriber follows the `new` folders, which never move.
 There is one writer at a time, on a file system that renames folders atomically.
 """
 
@@ -81,7 +81,7 @@ class ObservationTable:
         self.rewrite(label or f"append-{uuid.uuid4().hex}", new=rows)
 
     def rewrite(self, label: str, days: Collection[str] = (), **kinds: DataFrame) -> None:
-        """Supersede `days` and add the rows given as `new` and `kept`, all at once or not at all."""
+        """Supersede `days` and add the rows given as `new` and `kept`, all or nothing."""
         labels = self.labels()
         if label in labels:
             return
@@ -104,7 +104,7 @@ class ObservationTable:
         return notes.read(set(notes.labels()) & set(self.labels()))
 
     def superseded(self) -> list[str]:
-        """The folders that no longer count. Their owner may remove them once subscribers are past."""
+        """The folders that no longer count. They may be removed once all subscribers are past."""
         since = self._current_since()
         return [
             f"{self._folder.path}/{write}/{kind}/{day}"

@@ -88,7 +88,7 @@ class AircraftSessions(KeyedView):
         return for_each_batch(stream, self._add_batch, self.checkpoint, every)
 
     def within_reach(self, batch: DataFrame) -> DataFrame:
-        """The stored sessions of the batch's aircraft that end near or after their own first row."""
+        """The stored sessions that end near or after their aircraft's first row in the batch."""
         reach = (F.min("timestamp") - MAX_SILENCE).alias("reach")
         seen = lookup_table(batch.groupBy(F.col("icao24").alias("seen")).agg(reach), "aircraft")
         is_recent = F.col("last_seen") >= _earliest_time(batch) - MAX_SILENCE

@@ -1,12 +1,12 @@
 """Checking many named queries at once. On small tables Spark mostly waits, so threads pay off."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from skytally.queries import all_queries
+from skytally.queries import Query, all_queries
 from tests.comparing import assert_matches_sql, sql_of
 
 QUERIES = all_queries()
@@ -16,11 +16,13 @@ Case = tuple[str, str]
 
 
 @contextmanager
-def checks_under_way(spark: SparkSession, cases: Iterable[Case]) -> Iterator[dict[Case, Future]]:
+def checks_under_way(
+    spark: SparkSession, cases: Iterable[Case], queries: Mapping[str, Query] = QUERIES
+) -> Iterator[dict[Case, Future]]:
     """A check fails if the query departs from its SQL. Without SQL it gives the query's rows."""
 
     def check(name: str, data_dir: str) -> list | None:
-        result, statement = QUERIES[name](spark, data_dir), sql_of(QUERIES[name])
+        result, statement = queries[name](spark, data_dir), sql_of(queries[name])
         return assert_matches_sql(result, statement, data_dir) if statement else result.collect()
 
     pool = ThreadPoolExecutor(6)

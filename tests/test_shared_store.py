@@ -138,7 +138,7 @@ def test_successive_logs_give_the_summary_of_a_recount(spark, store, merges):
 
 def test_a_late_row_reads_back_only_what_it_can_affect(spark, store):
     times = [None, *(MIDNIGHT + hour * 3_600 for hour in range(24))]
-    rows = [flight(icao24=f"{number:06x}", timestamp=time) for number in range(50) for time in times]
+    rows = [flight(icao24=f"{n:06x}", timestamp=time) for n in range(50) for time in times]
     store.flights.append(frame(spark, rows))
     sessions = AircraftSessions(store)
     assert sessions.catch_up(store.flights.stream()).count() == 50 * 24

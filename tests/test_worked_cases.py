@@ -47,7 +47,8 @@ def test_daily_places_break_ties_and_need_the_very_day_before(report):
 
 
 def test_the_cube_tells_a_null_group_from_a_total(report):
-    rows = at(0, origin_country=None, velocity=100.0) + at(0) + at(0, icao24=None, velocity=math.nan)
+    rows = at(0, origin_country=None, velocity=100.0) + at(0)
+    rows += at(0, icao24=None, velocity=math.nan)
     groups = [(False, None, 3, 1, 150.0), (True, None, 1, 1, 100.0), (True, "Aland", 2, 1, 200.0)]
     assert_same_rows(
         report("traffic_cube", rows),
@@ -117,7 +118,8 @@ def test_each_bad_value_is_profiled_in_one_count(report):
 
 def test_coverage_tells_the_null_country_from_the_empty_one(report):
     rows = at(0, origin_country=None) + at(0, origin_country="", latitude=math.inf)
-    rows += at(None, origin_country="", velocity=None) + at(None, origin_country="", latitude=math.nan)
+    rows += at(None, origin_country="", velocity=None)
+    rows += at(None, origin_country="", latitude=math.nan)
     expected = [(None, 1, 1, 1, 0, 1, 0), ("", 3, 2, 1, 3, 2, 1)]
     assert_same_rows(report("count_coverage_by_country", rows), expected)
 
@@ -165,7 +167,8 @@ def test_a_step_crosses_the_date_line_and_belongs_to_its_later_day(report):
 
 
 def test_each_countrys_line_closes_its_own_gaps(report):
-    rows = at(0, 5) + at(9 * HOUR, 1) + at(HOUR, 2, origin_country=None) + at(None, origin_country="C")
+    rows = at(0, 5) + at(9 * HOUR, 1) + at(HOUR, 2, origin_country=None)
+    rows += at(None, origin_country="C")
     expected = [("Aland", 2, -4.0, 5.0, -3.0), (None, 1, 0.0, 2.0, 2.0)]
     assert_same_rows(report("forecast_linear_by_country", rows), expected)
 
