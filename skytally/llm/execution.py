@@ -56,6 +56,7 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in kernel(batches):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

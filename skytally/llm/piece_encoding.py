@@ -24,7 +24,7 @@ from skytally.llm.word_counts import HASHED_BYTES, count_distinct_words
 def encode(
     documents: DataFrame, vocabulary: Vocabulary, common_words: int = 2**19, longest_run: int = 256
 ) -> DataFrame:
-    """One row per input row: its `doc_id`, its `text` and the `ids` of its pieces.
+    """One row per input row: the `ids` of its pieces, and whether they make the `round_trip`.
 
     The ids of about `common_words` frequent words go to every task. The other words are joined
     through a shuffle, where none of them is hot; the result is the same either way.
@@ -50,7 +50,7 @@ def encode(
         .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare"))
     )
     joined = _compressed(texts).join(stage(rare, "piece-rare"), "key", "left")
-    return with_doc_id(_assemble(joined, splitter, common))
+    return with_doc_id(_assemble(joined, splitter, common, vocabulary.spellings()))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -59,23 +59,23 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     It equals the encoded text, except that the model reads "▁" as a space. Null, control and
     unknown ids spell nothing, and bytes that form no character become U+FFFD.
     """
-    spellings = pa.array([*vocabulary.spellings(), b""])
-    nothing = len(spellings) - 1
+    spellings = vocabulary.spellings()
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
-        texts = []
-        for start in range(0, len(lists), 256):
-            part = lists.slice(start, 256)
-            flat = part.flatten().fill_null(nothing).to_numpy()
-            pieces = spellings.take(np.where((flat < 0) | (flat > nothing), nothing, flat))
-            offsets = pc.subtract(part.offsets, part.offsets[0])
-            spelled = pa.ListArray.from_arrays(offsets, pieces, mask=part.is_null())
-            texts.append(pc.binary_join(spelled, b""))
-        return pa.chunked_array(texts, pa.binary()).combine_chunks()
+        return _spell(lists, spellings)
 
-    text = F.make_valid_utf8(spell(ids.cast("array<int>")).cast("string"))
-    return F.substr(text, F.when(text.startswith(" "), 2).otherwise(1))
+    return F.make_valid_utf8(spell(ids.cast("array<int>")).cast("string"))
+
+
+def _spell(lists: pa.ListArray, spellings: list[bytes]) -> pa.Array:
+    """Join each list's pieces, and take off the space that the model puts before a text."""
+    nothing = len(spellings)
+    ids = lists.flatten().fill_null(nothing).to_numpy()
+    pieces = pa.array([*spellings, b""]).take(np.where((ids < 0) | (ids > nothing), nothing, ids))
+    offsets = pc.subtract(lists.offsets, lists.offsets[0])
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
 class _Splitter:
@@ -134,7 +134,9 @@ def _compressed(texts: DataFrame) -> DataFrame:
     return map_batches(texts, compress, f"key {KEY_TYPE}, text binary")
 
 
-def _assemble(joined: DataFrame, splitter: _Splitter, common: Broadcast) -> DataFrame:
+def _assemble(
+    joined: DataFrame, splitter: _Splitter, common: Broadcast, spellings: list[bytes]
+) -> DataFrame:
     """String together the ids of each text's words, taking the rare ones in their order."""
 
     def assemble(batches: Batches) -> Iterator[Columns]:
@@ -150,7 +152,8 @@ def _assemble(joined: DataFrame, splitter: _Splitter, common: Broadcast) -> Data
             per_word = pa.concat_arrays([common_ids, rare_ids]).take(rows)
             offsets = per_word.offsets.take(words.offsets)
             ids = pa.ListArray.from_arrays(offsets, per_word.values, mask=texts.is_null())
-            yield {"key": chunk["key"], "text": texts, "ids": ids}
+            comes_back = pc.equal(_spell(ids, spellings), texts).fill_null(True)
+            yield {"key": chunk["key"], "ids": ids, "round_trip": comes_back}
 
-    assembled = map_batches(joined, assemble, f"key {KEY_TYPE}, text binary, ids array<int>")
-    return assembled.withColumn("text", F.col("text").cast("string"))
+    assembled = map_batches(joined, assemble, f"key {KEY_TYPE}, ids array<int>, round_trip boolean")
+    return assembled.withColumn("n_tokens", F.array_size("ids"))

@@ -38,21 +38,36 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .groupBy(*words.columns)
         .agg(F.collect_list(F.struct("end", "start", "step")).alias("edges"))
     )
+    ids = _viterbi(word, F.sort_array("edges"), paths, vocabulary.first_byte_id)
+    with session_settings(spark, _GROUP_IN_ORDER):
+        return stage(lattice.select(*words.columns, ids.alias("ids")), "piece-lexicon")
+
+
+def _viterbi(
+    word: Column, edges: Column, paths: "_LikelyPaths | _MergePaths", first_byte_id: int
+) -> Column:
+    """The fold keeps the `best` path to each finished place, and the `leading` one to the next.
+
+    Edges come by end and then by start, so that of a single character finishes its place.
+    """
+    no_path = F.when(F.lit(False), paths.empty())
+
+    def progress(best: Column, leading: Column) -> Column:
+        return F.struct(best.alias("best"), leading.alias("leading"))
 
     def as_bytes(edge: Column) -> Column:
         digits = F.regexp_extract_all(F.hex(word.substr(edge["end"], F.lit(1))), F.lit(".."), 0)
-        first = vocabulary.first_byte_id
-        return F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + first)
+        return F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id)
 
-    def relax(best: Column, edge: Column) -> Column:
+    def relax(so_far: Column, edge: Column) -> Column:
+        best, start = so_far["best"], edge["start"]
         step = F.coalesce(edge["step"], paths.unknown_step(as_bytes(edge)))
-        path = paths.extend(best[edge["start"]], step, edge["start"])
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(F.least(path, F.get(best, edge["end"]))))
+        leading = F.least(paths.extend(best[start], step, start), so_far["leading"])
+        finished = progress(F.array_append(best, leading), no_path)
+        return F.when(edge["end"] == start + 1, finished).otherwise(progress(best, leading))
 
-    origin = F.array(paths.empty())
-    ids = F.aggregate(F.sort_array("edges"), origin, relax, lambda to: paths.ids(F.element_at(to, -1)))
-    with session_settings(spark, _GROUP_IN_ORDER):
-        return stage(lattice.select(*words.columns, ids.alias("ids")), "piece-lexicon")
+    origin = progress(F.array(paths.empty()), no_path)
+    return F.aggregate(edges, origin, relax, lambda done: paths.ids(F.element_at(done["best"], -1)))
 
 
 class _LikelyPaths:
@@ -118,8 +133,9 @@ class _MergePaths:
         return F.array().cast("array<long>")
 
     def extend(self, path: Column, step: Column, start: Column) -> Column:
-        placed = F.transform(step, lambda entry: entry + start.cast("long") * self._PLACE)
-        return F.sort_array(F.concat(path, placed))
+        shift = start.cast("long") * self._PLACE
+        merged = F.sort_array(F.concat(path, F.transform(step, lambda entry: entry + shift)))
+        return F.when(F.size(step) == 1, F.array_append(path, step[0] + shift)).otherwise(merged)
 
     def ids(self, path: Column) -> Column:
         entries = F.filter(path, lambda entry: entry >= self._ID_RANK)

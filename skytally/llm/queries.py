@@ -13,7 +13,7 @@ from skytally.llm.kneser_ney import classify_quality
 from skytally.llm.language_id import identify_languages, learn_languages
 from skytally.llm.lattice_likelihood import score_documents
 from skytally.llm.mixing import plan_mix, weights_in_turn
-from skytally.llm.piece_encoding import decode, encode
+from skytally.llm.piece_encoding import encode
 from skytally.llm.quality_rules import judge_quality
 from skytally.llm.repeats import cut_repeats
 from skytally.llm.simhash import near_duplicate_groups
@@ -55,14 +55,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives back its text."""
-    vocabulary = load_vocabulary()
-    encoded = encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").alias("n_tokens"),
-        decode(F.col("ids"), vocabulary).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    return encode(read_table(spark, data_dir, "documents"), load_vocabulary())
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skytally.llm.execution import Batches, Columns, chunks, map_batches
 
 # Arrow builds a hash table for every call, so it gets this many bytes of text at a time.
-HASHED_BYTES = 8 * 2**20
+HASHED_BYTES = 4 * 2**20
 
 
 def count_distinct_words(texts: DataFrame, split: Callable[[pa.Array], pa.Array]) -> DataFrame:

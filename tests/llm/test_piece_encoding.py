@@ -34,9 +34,11 @@ def test_odd_rows_get_the_ids_of_the_library(spark, vocabulary, library):
     runs = [f"{sign * length}x{sign * length}" for sign in " .-=a" for length in range(1, 40)]
     rows = [*documents([*glued, *tied, *runs, "a▁b <s> <0x41>"]), *odd_documents()]
     found = encode(corpus(spark, rows), vocabulary, common_words=50).collect()
-    assert Counter((row.doc_id, row.text) for row in found) == Counter(row[:2] for row in rows)
-    for row in found:
-        assert row.ids == (None if row.text is None else library.encode(row.text)), row.text
+    expected = Counter(
+        (doc_id, str(None if text is None else library.encode(text)), "▁" not in (text or ""))
+        for doc_id, text, *_ in rows
+    )
+    assert Counter((row.doc_id, str(row.ids), row.round_trip) for row in found) == expected
 
 
 def test_texts_come_back_whole(spark, vocabulary):
