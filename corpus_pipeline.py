@@ -46,9 +46,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of piece `ids` for each row of the mix. A null text has null ids."""
-    encoded = encode(docs, load_vocabulary())
-    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"))
+    """The piece `ids` of each row of the mix, checked by decoding. A null text has null ids."""
+    return encode(docs, load_vocabulary())
 
 
 STAGES = [
