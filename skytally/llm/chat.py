@@ -111,8 +111,8 @@ def _running(
     within = Window.partitionBy(*block).orderBy("turn", "digest")
     earlier = Window.partitionBy("conversation").orderBy("block")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    totals = turns.groupBy(*block).agg(*(total(value).alias(name) for name, value in values.items()))
-    carried = [F.coalesce(total(F.col(name)).over(earlier), F.lit(0)).alias(name) for name in values]
+    totals = turns.groupBy(*block).agg(*(total(values[name]).alias(name) for name in values))
+    carried = [F.nvl(total(F.col(name)).over(earlier), F.lit(0)).alias(name) for name in values]
     joined = turns.join(totals.select(*block, F.struct(*carried).alias("carried")), block)
     running = {
         name: combine(total(value).over(within), F.col("carried")[name])

@@ -47,7 +47,7 @@ class KMeansTree:
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, always going on from the branch whose centre has the largest inner product."""
+        """All leaves, going on from the branch whose centre has the largest inner product."""
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)

@@ -75,7 +75,9 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
     return LanguageModel(table["lang"].to_pylist(), np.log(smoothed))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, penalty: float = 4.0
+) -> DataFrame:
     """One row per input row: the `proportions` of its languages, and the greatest of them.
 
     That language is `lang_pred` and its proportion the `score`. Only the whole `text` decides. A
@@ -164,5 +166,5 @@ def _ngrams(text: bytes, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _word_scores(buckets: np.ndarray, starts: np.ndarray, log_chances: np.ndarray) -> np.ndarray:
     """A row per language. The three lengths tell of the same letters, so they are averaged."""
-    per_letter = sum(log_chances.take(row, axis=0) for row in buckets)
-    return np.add.reduceat(per_letter.T.astype(np.float64, order="C"), starts, axis=1) / len(buckets)
+    per_letter = sum(log_chances.take(row, axis=0) for row in buckets) / len(buckets)
+    return np.add.reduceat(per_letter.T.astype(np.float64, order="C"), starts, axis=1)

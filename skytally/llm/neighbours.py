@@ -63,8 +63,9 @@ def build_index(
 
     rows = map_batches(usable, place, f"{usable.schema.toDDL()}, leaf int")
     rows = stage(rows, "vector-index")
-    leaves, counts = (column.to_numpy() for column in rows.groupBy("leaf").count().toArrow().columns)
-    return TreeIndex(tree, rows, np.bincount(leaves, counts, tree.size).astype(np.int64), dimensions)
+    leaves, counts = map(np.asarray, rows.groupBy("leaf").count().toArrow().columns)
+    leaf_rows = np.bincount(leaves, counts, tree.size).astype(np.int64)
+    return TreeIndex(tree, rows, leaf_rows, dimensions)
 
 
 def calibrate(

@@ -44,7 +44,7 @@ def sum_weights(
     )
 
     def look_up(batches: Batches) -> Iterator[Columns]:
-        """Each text gives one row of hot sums, and a request for each feature that may be sharded."""
+        """A text gives one row of hot sums, and a request per feature that a shard may hold."""
         bloom, hot_keys, *hot_weights = copied.value
         index = pd.Index(hot_keys)
         for chunk in chunks(batches):

@@ -44,7 +44,7 @@ class Vocabulary:
         return is_boundary
 
     def derivations(self) -> dict[str, list[tuple[int, int]]]:
-        """The rank and place of each merge that forms a piece, for the pieces that can be formed."""
+        """For each piece that merging can form, the rank and place of those merges."""
         scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
         rank_of = {score: rank for rank, score in enumerate(scores)}
         ranks = {piece: rank_of[score] for piece, (_, score) in self.pieces.items()}
@@ -73,7 +73,7 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     }
     spans_words = any(" " in piece.lstrip(" ") for piece in pieces)
     if not keeps_text or not model.is_byte(first_byte_id) or spans_words:
-        raise ValueError("the model must keep text as it is, fall back to bytes and split at spaces")
+        raise ValueError("the model must keep text intact, fall back to bytes and split at spaces")
     return Vocabulary(pieces, first_byte_id, all(s.is_integer() for _, s in pieces.values()))
 
 

@@ -14,7 +14,8 @@ DOCUMENTS = pa.schema(
 
 # Every corpus carries these further columns, under names that the operators use themselves.
 CLASHING = (
-    "key words n_words kept size copies node count row spans ids score held_out weight value odd.name"
+    "key words n_words kept size copies node count row spans ids score held_out weight value "
+    "odd.name"
 ).split()
 
 # Made-up texts at the edges of what the operators accept.
@@ -48,7 +49,10 @@ def prose(seed: int, words: int, syllables: str = "ka lo mi ter an su ve ri ob d
 
 
 def documents(
-    texts: Iterable[str | None], first_id: int = 0, lang: str | None = "xx", source: str | None = "a"
+    texts: Iterable[str | None],
+    first_id: int = 0,
+    lang: str | None = "xx",
+    source: str | None = "a",
 ) -> list[tuple]:
     return [(doc_id, text, lang, source) for doc_id, text in enumerate(texts, start=first_id)]
 

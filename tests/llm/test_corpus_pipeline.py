@@ -11,7 +11,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, vo
     clean = [prose(seed, 150) for seed in range(40)]
     # Both are under 400 bytes, but only the passage has over 50 words.
     passage, notice = prose(100, 52), prose(101, 47)
-    assert 250 <= len(notice) < len(passage) < 398
+    assert all(250 <= len(text) < 398 for text in (passage, notice))
     planted = [
         clean[0],
         clean[1].replace("\n", " "),
