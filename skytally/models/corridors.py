@@ -122,10 +122,6 @@ def _footprints(pieces: DataFrame, reach_km: float) -> DataFrame:
     def cell(cube: Column, of_sector: Column) -> Column:
         return cube * COURSE_SECTORS + of_sector.cast("long") % COURSE_SECTORS
 
-    around = F.transform(
-        cubes_near(spot, chord_of(reach_km), edge),
-        lambda cube: F.array(cell(cube, F.floor(sector)), cell(cube, F.floor(sector) + 1)),
-    )
     return (
         pieces.select("track", F.explode("path").alias("point"))
         .where(samples > 0)
@@ -136,13 +132,20 @@ def _footprints(pieces: DataFrame, reach_km: float) -> DataFrame:
             unit_vector(point).alias("to"),
             (course_degrees(origin, point) * COURSE_SECTORS / 360).alias("sector"),
         )
-        .repartition(pieces.sparkSession.sparkContext.defaultParallelism, "track")
+        .repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), "track")
         .withColumn("sample", F.explode(F.sequence(F.lit(1), "samples")))
         .withColumn("spot", between)
+        .withColumn("own", cell(cube_of(spot, edge), F.rint(sector)))
+        .withColumn("cubes", cubes_near(spot, chord_of(reach_km), edge))
+        .withColumn("cube", F.explode("cubes"))
+        .withColumn("side", F.explode(F.lit([0, 1])))
+        .withColumn("cell", cell(F.col("cube"), F.floor(sector) + F.col("side")))
+        .groupBy("track", "cell")
+        .agg(F.bool_or(F.col("cell") == F.col("own")).alias("is_own"))
         .groupBy("track")
         .agg(
-            F.collect_set(cell(cube_of(spot, edge), F.rint(sector))).alias("cells"),
-            F.array_distinct(F.flatten(F.collect_set(F.flatten(around)))).alias("halo"),
+            F.collect_list(F.when(F.col("is_own"), F.col("cell"))).alias("cells"),
+            F.collect_list("cell").alias("halo"),
         )
     )
 
@@ -183,17 +186,18 @@ def _centre_lines(members: DataFrame, pieces: DataFrame, reach_km: float) -> Dat
     lines = _line_through(points.join(guides, "corridor", "left"), station)
     lines = materialize(lines, "centre-lines")
 
-    def foot_on_leg(start: Column, end: Column) -> Column:
-        end = F.coalesce(end, start)
-        lead = squared_chord(spot, start) - squared_chord(spot, end)
-        progress = 0.5 + F.coalesce(F.try_divide(lead, 2 * squared_chord(start, end)), F.lit(0.0))
-        return _towards(start, end, clamp(progress, 0, 1))
-
-    feet = F.zip_with("line", F.slice("line", 2, STATIONS), foot_on_leg)
-    chords = F.transform(F.transform(feet, _on_surface), lambda foot: squared_chord(spot, foot))
+    start, end = F.col("from"), F.col("to")
+    lead = squared_chord(spot, start) - squared_chord(spot, end)
+    progress = 0.5 + F.coalesce(F.try_divide(lead, 2 * squared_chord(start, end)), F.lit(0.0))
+    foot = _on_surface(_towards(start, end, clamp(F.col("progress"), 0, 1)))
     fit = (
         points.join(lines, "corridor")
-        .select("corridor", arc_km(F.sqrt(F.array_min(chords))).alias("km"))
+        .select("*", F.posexplode("line").alias("leg", "from"))
+        .withColumn("to", F.coalesce(F.get("line", F.col("leg") + 1), start))
+        .withColumn("progress", progress)
+        .withColumn("foot", foot)
+        .groupBy("corridor", "track", "point.timestamp")
+        .agg(arc_km(F.sqrt(F.min(squared_chord(spot, F.col("foot"))))).alias("km"))
         .groupBy("corridor")
         .agg(
             F.count("*").alias("points"),

@@ -6,7 +6,7 @@ distance by the step's speed. That guess is often wrong, so it only names a kind
 prediction is the median time that past cases of the same kind needed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import WEEK
@@ -30,6 +30,8 @@ MIN_EXAMPLES = 20
 # A slower step, in metres per second, says little about course and speed.
 _MIN_SPEED = 20
 
+_CASE = ["timestamp", "icao24", "actual"]
+
 
 def predict_time_to_landing(flights: DataFrame) -> DataFrame:
     """The last week's `landing_cases`, with the `prediction` and the `baseline` for each.
@@ -43,8 +45,7 @@ def predict_time_to_landing(flights: DataFrame) -> DataFrame:
     cases = materialize(landing_cases(located).withColumn("area", area), "landing-cases")
     is_example = F.col("timestamp") + F.col("actual") <= cutoff
 
-    kinds = cases.join(F.broadcast(_destinations(cases.where(is_example))), "area", "left")
-    kinds = materialize(_with_kind(kinds), "landing-kinds")
+    kinds = materialize(_with_kind(cases, _destinations(cases.where(is_example))), "landing-kinds")
     examples = kinds.where(is_example).groupBy("kind", "actual").count()
     median = F.percentile("actual", 0.5, F.col("count"))
     baseline = F.lit(examples.agg(median).first()[0] or 0.0)
@@ -93,27 +94,27 @@ def _destinations(examples: DataFrame) -> DataFrame:
         .agg(place)
         .withColumn("rank", rank)
         .where(F.col("rank") <= DESTINATIONS)
-        .groupBy("area")
-        .agg(F.collect_list("place").alias("places"))
+        .drop("rank")
     )
 
 
-def _with_kind(cases: DataFrame) -> DataFrame:
+def _with_kind(cases: DataFrame, destinations: DataFrame) -> DataFrame:
     """A kind is a quarter octave of the guessed time and whether the aim is good, or else -1."""
-    speed = step_speed(F.col("previous"), this_point())
-    behind = course_degrees(here(), F.col("previous"))
-
-    def candidate(place: Column) -> Column:
-        km = distance_km(here(), place)
-        angle = F.abs(F.abs(course_degrees(here(), place) - behind) - 180)
-        # A course may be off by a degree, and by another ten kilometres at the destination.
-        misfit = angle / (1 + F.degrees(10 / (km + 1)))
-        odds = place["cases"] / (1 + misfit**2) ** 2
-        return F.struct(odds.alias("odds"), km.alias("km"), (angle < 9).cast("int").alias("aimed"))
-
-    best = F.col("best")
-    octaves = F.log2(1 + F.try_divide(best["km"] * 1_000, speed) / 300)
-    kind = F.when(speed.between(_MIN_SPEED, MAX_SPEED), 2 * F.floor(4 * octaves) + best["aimed"])
-    return cases.withColumn("best", F.array_max(F.transform("places", candidate))).select(
-        "icao24", "timestamp", "actual", F.coalesce(kind, F.lit(-1)).alias("kind")
+    place, km, angle, speed = map(F.col, ("place", "km", "angle", "speed"))
+    # A course may be off by a degree, and by another ten kilometres at the destination.
+    misfit = angle / (1 + F.degrees(10 / (km + 1)))
+    odds = place["cases"] / (1 + misfit**2) ** 2
+    quarter_octaves = F.floor(4 * F.log2(1 + F.try_divide(km * 1_000, speed) / 300))
+    is_aimed = (angle < 9).cast("int")
+    kind = F.when(speed.between(_MIN_SPEED, MAX_SPEED), 2 * quarter_octaves + is_aimed)
+    best = F.max(F.struct(odds, kind.alias("kind")))["kind"]
+    return (
+        cases.withColumn("speed", step_speed(F.col("previous"), this_point()))
+        .withColumn("behind", course_degrees(here(), F.col("previous")))
+        .repartition(int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_CASE)
+        .join(F.broadcast(destinations), "area", "left")
+        .withColumn("km", distance_km(here(), place))
+        .withColumn("angle", F.abs(F.abs(course_degrees(here(), place) - F.col("behind")) - 180))
+        .groupBy(*_CASE)
+        .agg(F.coalesce(best, F.lit(-1)).alias("kind"))
     )
