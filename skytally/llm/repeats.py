@@ -7,11 +7,13 @@ array shows exactly which of its windows repeat. Three things keep the shards sm
 
 - an anchor that occurs once cannot be part of a repeat, so its text is never shuffled;
 - of equal segments only one is shuffled, with the number of its copies;
-- the segments of a crowded anchor are dealt again by longer anchors, at last by whole windows.
+- a crowded anchor is salted over several shards. Each passes on one of every window that it holds,
+  and those are dealt again by longer anchors, at last by whole windows.
 """
 
 from collections.abc import Iterator, Sequence
 from hashlib import blake2b
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.corpus import keyed, row_key, text_bytes
 from skytally.llm.execution import Batches, Columns, chunks, map_batches, owners, stage
-from skytally.llm.suffix_array import repeated_ranges
+from skytally.llm.suffix_array import Shard
 from skytally.sources.scratch import lookup_table
 
 # How many windows are hashed, and how many are sorted, at a time.
@@ -31,6 +33,7 @@ _SHARD_WINDOWS = 2**16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _SEGMENT_TYPE = "struct<anchor: bigint, recurs: boolean, digest: binary, start: int, end: int>"
+_RANGE_TYPE = "struct<digest: binary, from: int, to: int, text: binary>"
 
 
 def repeated_spans(documents: DataFrame, min_bytes: int = 400, crowd: int = 128) -> DataFrame:
@@ -123,15 +126,23 @@ def _repeated_ranges(
     distinct = suspects.groupBy("anchor", "digest").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "end")).alias("place")
     )
-    distinct = stage(distinct.select("anchor", "digest", "copies", "place.*"), "repeat-distinct")
-    is_crowded = (F.col("count") > crowd) & F.lit(bool(longer))
-    crowded = lookup_table(distinct.groupBy("anchor").count().where(is_crowded), "repeat-crowded")
-
-    found = _sort_shards(_fetch(texts, distinct.join(crowded, "anchor", "left_anti")), window)
-    if not crowded.isEmpty():
-        again = stage(_fetch(texts, distinct.join(crowded, "anchor", "left_semi")), "repeat-again")
-        found = found.union(_repeated_ranges(again, window, longer, crowd))
-    found = stage(found.toDF("digest", "from", "to"), "repeat-found")
+    parts = F.ceil(F.count("*") / crowd).alias("parts")
+    distinct = distinct.select("anchor", "digest", "copies", "place.*")
+    if longer:
+        crowded = lookup_table(distinct.groupBy("anchor").agg(parts).where("parts > 1"), "crowded")
+        distinct = distinct.join(crowded, "anchor", "left")
+    salt = F.pmod(F.xxhash64("digest"), "parts") if longer else F.lit(None).cast("long")
+    sorted_out = _sort_shards(_fetch(texts, distinct.withColumn("salt", salt)), window)
+    sorted_out = stage(sorted_out, "repeat-found")
+
+    found = sorted_out.where("text IS NULL").select("digest", "from", "to")
+    passed_on = sorted_out.where("text IS NOT NULL").select(
+        F.struct("digest", "from").alias("key"), "text", F.lit(1).cast("long").alias("copies")
+    )
+    if longer and not passed_on.isEmpty():
+        across = _repeated_ranges(passed_on, window, longer, crowd)
+        offset = F.col("key.from")
+        found = found.union(across.select("key.digest", offset + across.start, offset + across.end))
     return suspects.join(found, "digest").select(
         "key",
         (F.col("start") + F.col("from")).alias("start"),
@@ -193,43 +204,48 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _fetch(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments as texts of their own, with their digests as keys."""
-    place = F.struct("anchor", "digest", "copies", "start", "end")
+    """The segments with their `text`."""
+    carried = ("anchor", "salt", "digest", "copies")
+    place = F.struct(*carried, "start", "end")
     wanted = segments.groupBy("key").agg(F.collect_list(place).alias("wanted"))
 
     def cut(segment: Column) -> Column:
         text = _slice(F.col("text"), segment["start"], segment["end"]).alias("text")
-        named = [segment[name].alias(name) for name in ("anchor", "copies")]
-        return F.struct(segment["digest"].alias("key"), text, *named)
+        return F.struct(*(segment[name].alias(name) for name in carried), text)
 
     return texts.join(wanted, "key").select(F.inline(F.transform("wanted", cut)))
 
 
 def _sort_shards(segments: DataFrame, window: int) -> DataFrame:
-    """Sort the suffixes of a few whole anchors at a time. Two copies stand for any number."""
+    """Sort the suffixes of a few anchors at a time. Two copies of a segment stand for any number.
+
+    A row without `text` is a repeated range of a segment. One with `text` is a range to pass on.
+    """
 
-    def search(shard: dict[bytes, tuple[bytes, int]]) -> Columns:
-        keys = list(shard)
-        texts = [text for text, _ in shard.values()]
-        twins = [text for text, copies in shard.values() if copies > 1]
-        segment, start, end = repeated_ranges(texts + twins, window)
-        own = segment < len(keys)
-        return {"key": [keys[at] for at in segment[own]], "start": start[own], "end": end[own]}
+    def search(rows: list[tuple]) -> Iterator[Columns]:
+        _, salts, digests, copies, texts = zip(*rows)
+        shard = Shard([*texts, *(text for text, n in zip(texts, copies) if n > 1)], window)
+        repeats = [(at, start, end) for at, start, end in zip(*shard.repeated()) if at < len(rows)]
+        yield {"range": [(digests[at], start, end, None) for at, start, end in repeats]}
+        if salted := {at for at, salt in enumerate(salts) if salt is not None}:
+            firsts = [(at, start, end) for at, start, end in zip(*shard.distinct()) if at in salted]
+            yield {"range": [(digests[at], i, j, texts[at][i:j]) for at, i, j in firsts]}
 
     def sort(batches: Batches) -> Iterator[Columns]:
-        shard, windows, last_anchor = {}, 0, None
-        for batch in batches:
-            for anchor, key, text, copies in zip(*batch.to_pydict().values()):
-                if windows >= _SHARD_WINDOWS and anchor != last_anchor:
-                    yield search(shard)
-                    shard, windows = {}, 0
-                shard[key], last_anchor = (text, copies), anchor
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        shard, windows = [], 0
+        for _, group in groupby(rows, key=lambda row: row[:2]):
+            for *place, copies, text in group:
+                shard.append((*place, copies, text))
                 windows += (len(text) - window + 1) * min(copies, 2)
+            if windows >= _SHARD_WINDOWS:
+                yield from search(shard)
+                shard, windows = [], 0
         if shard:
-            yield search(shard)
+            yield from search(shard)
 
-    dealt = segments.select("anchor", "key", "text", "copies").repartition("anchor")
-    return map_batches(dealt.sortWithinPartitions("anchor"), sort, "key binary, start int, end int")
+    dealt = segments.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
+    return map_batches(dealt, sort, f"range {_RANGE_TYPE}").select("range.*")
 
 
 def _between(text: Column, spans: Column) -> Column:

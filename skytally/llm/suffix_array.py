@@ -14,23 +14,37 @@ _STOP = b"\x00\x01"
 _PAIRS_AT_ONCE = 1024
 
 
-def repeated_ranges(segments: Sequence[bytes], depth: int) -> tuple[np.ndarray, ...]:
-    """Find the strings of `depth` bytes that occur twice within the segments.
+class Shard:
+    """The strings of `depth` bytes within some segments, grouped by their suffix array.
 
-    Gives the segment, the start and the end of each stretch that such strings cover in a row.
+    Both methods give the segment, the start and the end of each stretch that a run of strings covers.
     """
-    lengths = np.array([len(segment) for segment in segments])
-    offsets = np.cumsum(lengths + len(_STOP)) - lengths - len(_STOP)
-    text = np.frombuffer(_STOP.join([*segments, bytes(depth)]), np.uint8)
-
-    order = sort_suffixes(text, offsets, offsets + lengths - depth, depth)
-    equals_next = np.flatnonzero(common_prefixes(text, order, depth) == depth)
-    is_repeated = np.zeros(len(text), bool)
-    is_repeated[order[equals_next]] = is_repeated[order[equals_next + 1]] = True
-
-    first, beyond = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-    segment = np.searchsorted(offsets, first, side="right") - 1
-    return segment, first - offsets[segment], beyond - 1 + depth - offsets[segment]
+
+    def __init__(self, segments: Sequence[bytes], depth: int):
+        lengths = np.array([len(segment) for segment in segments])
+        text = np.frombuffer(_STOP.join([*segments, bytes(depth)]), np.uint8)
+        self._depth, self._size = depth, len(text)
+        self._offsets = np.cumsum(lengths + len(_STOP)) - lengths - len(_STOP)
+        self._order = sort_suffixes(text, self._offsets, self._offsets + lengths - depth, depth)
+        self._equals_next = common_prefixes(text, self._order, depth) == depth
+
+    def repeated(self) -> tuple[np.ndarray, ...]:
+        """The strings that occur twice."""
+        has_equal = np.append(self._equals_next, False) | np.append(False, self._equals_next)
+        return self._stretches(self._order[has_equal])
+
+    def distinct(self) -> tuple[np.ndarray, ...]:
+        """The first occurrence of every string."""
+        groups = np.flatnonzero(np.append(True, ~self._equals_next))
+        return self._stretches(np.minimum.reduceat(self._order, groups))
+
+    def _stretches(self, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        is_start = np.zeros(self._size, bool)
+        is_start[starts] = True
+        first, beyond = np.flatnonzero(np.diff(is_start, prepend=False)).reshape(-1, 2).T
+        segment = np.searchsorted(self._offsets, first, side="right") - 1
+        offsets = self._offsets[segment]
+        return segment, first - offsets, beyond - 1 + self._depth - offsets
 
 
 def sort_suffixes(text: np.ndarray, first: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
