@@ -41,8 +41,8 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, crowd: int = 128)
 
     A window of `min_bytes` bytes of UTF-8 is repeated if it also starts anywhere else, in the same
     text or another. Every occurrence counts, overlapping ones too. Spans are maximal, ordered, and
-    run from `start` up to `end`. `crowd`, the most distinct segments that an anchor may bring to
-    one shard, does not change the result.
+    run from `start` up to `end`. `crowd`, about the most segments that an anchor brings to one
+    shard, does not change the result.
 
     Null, empty and short texts have no window. Texts of any length are read whole, and no window
     crosses from one to the next. Repeated rows are copies of each other.
@@ -63,7 +63,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, crowd: int = 128)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-    return stage(spans, "repeat-spans")
+    return lookup_table(spans, "repeat-spans")
 
 
 def cut_repeats(documents: DataFrame, min_bytes: int = 400, crowd: int = 128) -> DataFrame:
@@ -119,20 +119,16 @@ def _repeated_ranges(
     anchor_length, *longer = anchor_lengths
     segments = stage(_segments(texts, window, anchor_length), "repeat-segments")
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
-    shared = segments.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
-    suspects = segments.join(stage(shared, "repeat-anchors"), "anchor", "left_semi")
-    suspects = stage(suspects, "repeat-suspects")
+    parts = F.ceil(F.count("*") / crowd) if longer else F.lit(1)
+    shared = segments.groupBy("anchor").agg(occurrences, parts.alias("parts"))
+    shared = lookup_table(shared.where("occurrences > 1").drop("occurrences"), "repeat-anchors")
+    suspects = stage(segments.join(shared, "anchor"), "repeat-suspects")
 
-    distinct = suspects.groupBy("anchor", "digest").agg(
+    salt = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("digest"), "parts")).alias("salt")
+    distinct = suspects.groupBy("anchor", salt, "digest").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "end")).alias("place")
     )
-    parts = F.ceil(F.count("*") / crowd).alias("parts")
-    distinct = distinct.select("anchor", "digest", "copies", "place.*")
-    if longer:
-        crowded = lookup_table(distinct.groupBy("anchor").agg(parts).where("parts > 1"), "crowded")
-        distinct = distinct.join(crowded, "anchor", "left")
-    salt = F.pmod(F.xxhash64("digest"), "parts") if longer else F.lit(None).cast("long")
-    sorted_out = _sort_shards(_fetch(texts, distinct.withColumn("salt", salt)), window)
+    sorted_out = _sort_shards(_fetch(texts, distinct.select("*", "place.*")), window)
     sorted_out = stage(sorted_out, "repeat-found")
 
     found = sorted_out.where("text IS NULL").select("digest", "from", "to")

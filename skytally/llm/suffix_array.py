@@ -17,7 +17,7 @@ _PAIRS_AT_ONCE = 1024
 class Shard:
     """The strings of `depth` bytes within some segments, grouped by their suffix array.
 
-    Both methods give the segment, the start and the end of each stretch that a run of strings covers.
+    Both methods give the segment, start and end of each stretch that a run of strings covers.
     """
 
     def __init__(self, segments: Sequence[bytes], depth: int):
@@ -48,7 +48,7 @@ class Shard:
 
 
 def sort_suffixes(text: np.ndarray, first: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
-    """The suffixes that start in the ranges `first` to `last`, ordered by their first `depth` bytes.
+    """The suffixes that start in the ranges `first` to `last`, ordered by `depth` bytes.
 
     Only suffixes that are smaller than their successor are compared. The others take their order
     from their successors, so each range is extended to the next suffix of the first kind.
