@@ -38,6 +38,8 @@ class ObservationTable:
         self._spark = folder.spark
         self._folder = folder
         folder.create()
+        if not all(entry.startswith("write=") for entry in folder.names()):
+            raise ValueError(f"{folder.path} holds something other than an observations table")
         self._spark.sql(f"DROP TABLE IF EXISTS {name}_files")
         self._spark.sql(
             f"CREATE TABLE {name}_files ({FLIGHTS.toDDL()}) "
