@@ -231,7 +231,9 @@ def _sort_shards(segments: DataFrame, window: int) -> DataFrame:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         shard, windows = [], 0
         for _, group in groupby(rows, key=lambda row: row[:2]):
-            for *place, copies, text in group:
+            # Repeated rows of a document each deliver its segments, and `copies` counts them all.
+            by_digest = {row[2]: row for row in group}
+            for *place, copies, text in by_digest.values():
                 shard.append((*place, copies, text))
                 windows += (len(text) - window + 1) * min(copies, 2)
             if windows >= _SHARD_WINDOWS:
