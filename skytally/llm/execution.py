@@ -62,10 +62,15 @@ def map_batches(
 
 
 def chunks(batches: Batches, column: str = "text", size: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold about `size` bytes of a column."""
+    """Cut batches into runs of whole rows that hold about `size` bytes of a column.
+
+    A column of numbers is taken to give each row's bytes itself.
+    """
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1))
+        values = batch[column]
+        lengths = values if pa.types.is_integer(values.type) else pc.binary_length(values)
+        ends = np.cumsum(lengths.fill_null(0).to_numpy())
+        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -86,6 +91,7 @@ def most_frequent(table: DataFrame, key: str, limit: int) -> Column:
     bins = table.where(level > 0).groupBy(level).count().collect()
     for last, rows in sorted(bins, reverse=True):
         if rows > limit:
-            return (level > last) | ((level == last) & (F.pmod(F.xxhash64(key), F.lit(rows)) < limit))
+            is_drawn = F.pmod(F.xxhash64(key), F.lit(rows)) < limit
+            return (level > last) | ((level == last) & is_drawn)
         limit -= rows
     return level > 0

@@ -30,7 +30,7 @@ def encode(
     through a shuffle, where none of them is hot; the result is the same either way.
 
     A null text has null ids and an empty one has none. Repeated rows each get their ids. Unknown
-    characters become bytes. Tied merges go to the left, and tied unigram paths to the smaller ids.
+    characters become bytes. Tied merges go to the left, and tied unigram paths end longest.
     Texts are encoded whole. An unbroken run of letters, signs or spaces gets a boundary between
     pieces every `longest_run` bytes, because the fold's work grows with its square.
     """
@@ -123,15 +123,15 @@ def _rare_words(texts: DataFrame, splitter: _Splitter, common: Broadcast) -> Dat
 
 
 def _compressed(texts: DataFrame) -> DataFrame:
-    """Texts must be shuffled to meet their rare words, and Spark's own codec hardly shrinks prose."""
+    """Texts are shuffled to meet their rare words, and Spark's own codec hardly shrinks prose."""
 
     def compress(batches: Batches) -> Iterator[Columns]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for chunk in chunks(batches):
             packed = [text and squeeze(text) for text in chunk["text"].to_pylist()]
-            yield {"key": chunk["key"], "text": packed}
+            yield {"key": chunk["key"], "text": packed, "n_bytes": pc.binary_length(chunk["text"])}
 
-    return map_batches(texts, compress, f"key {KEY_TYPE}, text binary")
+    return map_batches(texts, compress, f"key {KEY_TYPE}, text binary, n_bytes int")
 
 
 def _assemble(
@@ -142,7 +142,7 @@ def _assemble(
     def assemble(batches: Batches) -> Iterator[Columns]:
         common_ids = common.value["ids"].combine_chunks()
         expand = zstandard.ZstdDecompressor().decompress
-        for chunk in chunks(batches, size=HASHED_BYTES // 2):
+        for chunk in chunks(batches, "n_bytes", HASHED_BYTES):
             texts = [packed and expand(packed) for packed in chunk["text"].to_pylist()]
             texts = pa.array(texts, pa.binary())
             words = splitter.split(texts)

@@ -1,9 +1,13 @@
 """Segment words into pieces with a relational lattice.
 
-A word's substrings are joined to the table of pieces, the edges are grouped by word, and a Viterbi
-fold keeps the least path to every place. What makes a path the least depends on the kind of model.
+A word's substrings are joined to the table of pieces, and the edges are grouped by word. A Viterbi
+fold keeps the best edge into every place, and a second fold follows these back from the word's end.
+What makes an edge the best depends on the kind of model.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +22,11 @@ _WORDS_PER_TASK = 40_000
 # A word's edges arrive together, so grouping them in order is cheaper than hashing them.
 _GROUP_IN_ORDER = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
+# Spark copies a fold's state at every step, so an edge is kept as a single number, its link: the
+# start, then a field for the model's own use, then the id. A character without a piece has no id.
+_FIELD_BITS = 22
+_NO_ID = 2**_FIELD_BITS - 1
+
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids` to rows with distinct, non-empty `word`s. The edges are never shuffled."""
@@ -34,44 +43,45 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", word.substr(start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
-        .where(F.col("step").isNotNull() | (end - start == 1))
+        .where(F.col("id").isNotNull() | (end - start == 1))
         .groupBy(*words.columns)
-        .agg(F.collect_list(F.struct("end", "start", "step")).alias("edges"))
+        .agg(F.collect_list(F.struct("end", "start", *pieces.columns[1:])).alias("edges"))
     )
-    ids = _viterbi(word, F.sort_array("edges"), paths, vocabulary.first_byte_id)
+    solved = lattice.withColumn("links", paths.best_links(F.sort_array("edges")))
+    ids = _follow_back(F.col("links"), word, vocabulary.first_byte_id)
     with session_settings(spark, _GROUP_IN_ORDER):
-        return stage(lattice.select(*words.columns, ids.alias("ids")), "piece-lexicon")
+        return stage(solved.select(*words.columns, ids.alias("ids")), "piece-lexicon")
 
 
-def _viterbi(
-    word: Column, edges: Column, paths: "_LikelyPaths | _MergePaths", first_byte_id: int
-) -> Column:
-    """The fold keeps the `best` path to each finished place, and the `leading` one to the next.
+def _link(edge: Column, own: Column) -> Column:
+    fields = F.shiftleft(edge["start"].cast("long"), _FIELD_BITS) + own
+    return F.shiftleft(fields, _FIELD_BITS) + F.coalesce(edge["id"], F.lit(_NO_ID))
 
-    Edges come by end and then by start, so that of a single character finishes its place.
-    """
-    no_path = F.when(F.lit(False), paths.empty())
 
-    def progress(best: Column, leading: Column) -> Column:
-        return F.struct(best.alias("best"), leading.alias("leading"))
+def _follow_back(links: Column, word: Column, first_byte_id: int) -> Column:
+    """The ids on the path that ends with the last of `links`, which has one for every place."""
 
-    def as_bytes(edge: Column) -> Column:
-        digits = F.regexp_extract_all(F.hex(word.substr(edge["end"], F.lit(1))), F.lit(".."), 0)
-        return F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id)
+    def start_of(link: Column) -> Column:
+        return F.shiftright(link, 2 * _FIELD_BITS).cast("int")
 
-    def relax(so_far: Column, edge: Column) -> Column:
-        best, start = so_far["best"], edge["start"]
-        step = F.coalesce(edge["step"], paths.unknown_step(as_bytes(edge)))
-        leading = F.least(paths.extend(best[start], step, start), so_far["leading"])
-        finished = progress(F.array_append(best, leading), no_path)
-        return F.when(edge["end"] == start + 1, finished).otherwise(progress(best, leading))
+    def step_back(path: Column, place: Column) -> Column:
+        longer = F.array_prepend(path, links[place])
+        return F.when(start_of(path[0]) == place, longer).otherwise(path)
 
-    origin = progress(F.array(paths.empty()), no_path)
-    return F.aggregate(edges, origin, relax, lambda done: paths.ids(F.element_at(done["best"], -1)))
+    def ids_of(link: Column) -> Column:
+        character = word.substr(start_of(link) + 1, F.lit(1))
+        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+        as_bytes = F.transform(digits, lambda two: F.conv(two, 16, 10).cast("int") + first_byte_id)
+        piece_id = link.bitwiseAND(_NO_ID).cast("int")
+        return F.when(piece_id == _NO_ID, as_bytes).otherwise(F.array(piece_id))
+
+    backwards = F.sequence(F.length(word), F.lit(1))
+    path = F.aggregate(backwards, F.array(F.element_at(links, -1)), step_back)
+    return F.flatten(F.transform(path, ids_of))
 
 
 class _LikelyPaths:
-    """In a unigram model, a path is its negative log probability and then its ids."""
+    """In a unigram model, the best edge ends the path of least negative log probability."""
 
     # What an unknown character costs beyond the least likely piece.
     _UNKNOWN_PENALTY = 10.0
@@ -80,63 +90,73 @@ class _LikelyPaths:
         self._pieces = vocabulary.pieces
 
     def piece_table(self) -> pa.Table:
-        steps = [(-score, [piece_id]) for piece_id, score in self._pieces.values()]
-        step_type = pa.struct({"cost": pa.float64(), "ids": pa.list_(pa.int32())})
-        return pa.table({"piece": list(self._pieces), "step": pa.array(steps, step_type)})
-
-    def unknown_step(self, ids: Column) -> Column:
-        cost = self._UNKNOWN_PENALTY - min(score for _, score in self._pieces.values())
-        return self._path(F.lit(cost), ids)
+        ids, scores = zip(*self._pieces.values())
+        return pa.table({"piece": list(self._pieces), "id": ids, "score": scores})
 
-    def empty(self) -> Column:
-        return self._path(F.lit(0.0), F.array().cast("array<int>"))
+    def best_links(self, edges: Column) -> Column:
+        unknown = min(score for _, score in self._pieces.values()) - self._UNKNOWN_PENALTY
 
-    def extend(self, path: Column, step: Column, start: Column) -> Column:
-        return self._path(path["cost"] + step["cost"], F.concat(path["ids"], step["ids"]))
+        def arrival(cost: Column, link: Column) -> Column:
+            return F.struct(cost.alias("cost"), link.cast("long").alias("link"))
 
-    def ids(self, path: Column) -> Column:
-        return path["ids"]
+        def relax(best: Column, edge: Column) -> Column:
+            cost = best[edge["start"]]["cost"] - F.coalesce(edge["score"], F.lit(unknown))
+            better = F.least(arrival(cost, _link(edge, F.lit(0))), F.get(best, edge["end"]))
+            return F.array_append(F.slice(best, 1, edge["end"]), better)
 
-    @staticmethod
-    def _path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+        return F.aggregate(edges, F.array(arrival(F.lit(0.0), F.lit(0))), relax)["link"]
 
 
 class _MergePaths:
-    """A byte-pair encoding always takes the best merge that is left, the leftmost on a tie.
+    """In a byte-pair encoding, the best edge is the longest that the order of merges allows.
 
-    Its result is thus the path whose merges, sorted by rank and place, come first in dictionary
-    order. That order survives adding the same edge to two paths, which is all that Viterbi needs.
-    A path is one sorted array of numbers, each a rank, a place and a payload from the high bits
-    down. The ids ride along as payloads under a rank that is worse than that of any merge.
+    Scores only rank the merges, so adding them up would give ids that the model never saw together.
+    A piece forms if its left part still stands when its turn comes. The best edge into the place
+    where the two parts meet shows that: it must be the left part, or have grown out of it by a
+    later merge. Pieces are therefore numbered depth first as `node`s under their right parts, late
+    merges first, which turns the test into a range of nodes.
     """
 
-    _RANK, _PLACE, _BYTE = 2**40, 2**24, 2**22
-    _ID_RANK = 2**62
-
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
 
     def piece_table(self) -> pa.Table:
-        derivations = self._vocabulary.derivations()
-        steps = [
-            [rank * self._RANK + place * self._PLACE for rank, place in merges]
-            + [self._ID_RANK + self._vocabulary.pieces[piece][0]]
-            for piece, merges in derivations.items()
-        ]
-        return pa.table({"piece": list(derivations), "step": steps})
-
-    def unknown_step(self, ids: Column) -> Column:
-        return F.transform(ids, lambda byte_id, at: at * self._BYTE + byte_id + self._ID_RANK)
-
-    def empty(self) -> Column:
-        return F.array().cast("array<long>")
-
-    def extend(self, path: Column, step: Column, start: Column) -> Column:
-        shift = start.cast("long") * self._PLACE
-        merged = F.sort_array(F.concat(path, F.transform(step, lambda entry: entry + shift)))
-        return F.when(F.size(step) == 1, F.array_append(path, step[0] + shift)).otherwise(merged)
-
-    def ids(self, path: Column) -> Column:
-        entries = F.filter(path, lambda entry: entry >= self._ID_RANK)
-        return F.transform(entries, lambda entry: (entry % self._BYTE).cast("int"))
+        pieces, merges = self._vocabulary.pieces, self._vocabulary.last_merges()
+
+        def score(piece: str) -> float:
+            return pieces[piece][1]
+
+        grown_from = defaultdict(list)
+        for piece in sorted(merges, key=score):
+            grown_from[merges[piece][1]].append(piece)
+        nodes, branch_starts = {}, defaultdict(list)
+
+        def number(piece: str) -> None:
+            nodes[piece] = len(nodes) + 1
+            for grown in grown_from[piece]:
+                branch_starts[piece].append(len(nodes) + 1)
+                number(grown)
+            branch_starts[piece].append(len(nodes) + 1)
+
+        for character in sorted(set("".join(pieces))):
+            number(character)
+
+        def row(piece: str) -> dict:
+            fields = {"piece": piece, "id": pieces.get(piece, [None])[0], "node": nodes[piece]}
+            if piece not in merges:
+                return fields | dict.fromkeys(("left", "first", "last"))
+            left = merges[piece][0]
+            beyond = branch_starts[left][bisect_left(grown_from[left], score(piece), key=score)]
+            return fields | {"left": len(left), "first": nodes[left], "last": beyond - 1}
+
+        return pa.Table.from_pylist([row(piece) for piece in nodes])
+
+    def best_links(self, edges: Column) -> Column:
+        def relax(best: Column, edge: Column) -> Column:
+            meeting = best[(edge["start"] + edge["left"]).cast("int")]
+            node = F.shiftright(meeting, _FIELD_BITS).bitwiseAND(_NO_ID)
+            forms = edge["left"].isNull() | node.between(edge["first"], edge["last"])
+            reached = F.array_append(best, _link(edge, F.coalesce(edge["node"], F.lit(0))))
+            return F.when((F.size(best) == edge["end"]) & forms, reached).otherwise(best)
+
+        return F.aggregate(edges, F.array(F.lit(0).cast("long")), relax)

@@ -43,13 +43,21 @@ class Vocabulary:
             is_boundary[pair] = False
         return is_boundary
 
-    def derivations(self) -> dict[str, list[tuple[int, int]]]:
-        """For each piece that merging can form, the rank and place of those merges."""
-        scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
-        rank_of = {score: rank for rank, score in enumerate(scores)}
-        ranks = {piece: rank_of[score] for piece, (_, score) in self.pieces.items()}
-        derived = {piece: _derive(piece, ranks) for piece in self.pieces}
-        return {piece: steps for piece, steps in derived.items() if len(steps) == len(piece) - 1}
+    def last_merges(self) -> dict[str, tuple[str, str]]:
+        """For each piece that merging its characters can form, the two parts that meet last."""
+        merged = {piece: self._last_merge(piece) for piece in self.pieces if len(piece) > 1}
+        return {piece: parts for piece, parts in merged.items() if parts}
+
+    def _last_merge(self, piece: str) -> tuple[str, str] | None:
+        parts = list(piece)
+        while len(parts) > 2:
+            joined = enumerate(map("".join, pairwise(parts)))
+            options = [(-self.pieces[pair][1], at) for at, pair in joined if pair in self.pieces]
+            if not options:
+                return None
+            _, at = min(options)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts[0], parts[1]
 
 
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
@@ -75,16 +83,3 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     if not keeps_text or not model.is_byte(first_byte_id) or spans_words:
         raise ValueError("the model must keep text intact, fall back to bytes and split at spaces")
     return Vocabulary(pieces, first_byte_id, all(s.is_integer() for _, s in pieces.values()))
-
-
-def _derive(piece: str, ranks: dict[str, int]) -> list[tuple[int, int]]:
-    bounds, steps = list(range(len(piece) + 1)), []
-    while options := [
-        (ranks[piece[start:end]], start, middle)
-        for start, middle, end in zip(bounds, bounds[1:], bounds[2:])
-        if piece[start:end] in ranks
-    ]:
-        rank, start, middle = min(options)
-        steps.append((rank, start))
-        bounds.remove(middle)
-    return steps
