@@ -1,11 +1,11 @@
 """Every job and operator as a function of `(spark, data_dir)` that returns a DataFrame.
 
-`data_dir` holds `flights.parquet`, `snapshots.parquet`, `flight_changes.parquet` and
-`flight_docs.parquet`, each a file or a folder. It is only read: a job that writes runs against
-a fresh store in the scratch folder, and its result is read back from there.
+`data_dir` holds `flights.parquet`, `snapshots.parquet`, `flight_changes.parquet`,
+`flight_docs.parquet` and `relay_flights.parquet`, each a file or a folder. It is only read: a job
+that writes runs against a fresh store in the scratch folder, and its result is read from there.
 
 Where SQL can state a result, a constant named after the function does so in DuckDB's dialect,
-over views named after those four files. The tests hold each function to it.
+over views named after those files. The tests hold each function to it.
 """
 
 import importlib

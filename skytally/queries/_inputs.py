@@ -23,6 +23,10 @@ def flights(spark: SparkSession, data_dir: str, streaming: bool = False) -> Data
     return read(spark, table_path(data_dir, "flights"), schemas.FLIGHTS)
 
 
+def relay_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_files(spark, table_path(data_dir, "relay_flights"), schemas.RELAY_FLIGHTS)
+
+
 def snapshots(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     return read_snapshots(spark, table_path(data_dir, "snapshots"), streaming=streaming)
 

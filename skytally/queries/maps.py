@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.models.corridors import air_corridors
 from skytally.models.regions import describe_regions, fit_regions
-from skytally.operators import maps, proximity, simplify, sites
+from skytally.operators import maps, networks, proximity, simplify, sites
 from skytally.plans.dashboard import publish_density_grid
-from skytally.queries._inputs import flights
+from skytally.queries._inputs import flights, relay_flights
 from skytally.queries._sql import ON_GLOBE, kilometres, points_where
 from skytally.sources.scratch import scratch_folder
 
@@ -25,6 +25,31 @@ WHERE {ON_GLOBE} GROUP BY ALL
 """
 
 
+def relay_coverage_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where and how often the second receiver network sees traffic that the first misses."""
+    return networks.coverage_gain(flights(spark, data_dir), relay_flights(spark, data_dir))
+
+
+RELAY_COVERAGE_GAIN_SQL = f"""
+WITH seen AS (
+    SELECT longitude, latitude, timestamp, false AS relayed FROM flights
+    UNION ALL SELECT longitude, latitude, timestamp, true FROM relay_flights),
+cells AS (
+    SELECT floor(longitude / 2)::INT AS cell_x, floor(latitude / 2)::INT AS cell_y,
+           count(*) FILTER (NOT relayed) AS own_observations,
+           count(*) FILTER (relayed) AS relay_observations,
+           count(DISTINCT hour) AS hours,
+           count(DISTINCT hour) FILTER (NOT relayed) AS own_hours,
+           count(DISTINCT hour) FILTER (relayed) AS relay_hours
+    FROM (SELECT *, floor(timestamp / 3600) AS hour FROM seen)
+    WHERE hour IS NOT NULL AND {ON_GLOBE} GROUP BY ALL)
+SELECT cell_x, cell_y, own_observations, relay_observations, hours - relay_hours AS own_only_hours,
+       own_hours + relay_hours - hours AS shared_hours, hours - own_hours AS relay_only_hours,
+       (hours - own_hours) / hours AS gain
+FROM cells
+"""
+
+
 def map_replay_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the map: each aircraft's last known position every ten minutes."""
     return maps.replay_frames(flights(spark, data_dir))

@@ -34,6 +34,9 @@ FLIGHTS = _schema(
     timestamp=LongType(),
 )
 
+# The same, from a second receiver network that numbers its rows.
+RELAY_FLIGHTS = StructType([StructField("id", LongType()), *FLIGHTS[1:]])
+
 # What was observed, as opposed to the key that it is stored under.
 OBSERVED_COLUMNS = tuple(name for name in FLIGHTS.names if name != "id")
 

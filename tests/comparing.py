@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from skytally.queries import Query
 
-TABLES = ("flights", "snapshots", "flight_changes", "flight_docs")
+TABLES = ("flights", "snapshots", "flight_changes", "flight_docs", "relay_flights")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 

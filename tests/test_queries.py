@@ -13,9 +13,10 @@ from tests.comparing_queries import QUERIES, checks_under_way
 SQL = {name: sql_of(query) for name, query in QUERIES.items() if sql_of(query)}
 
 # The messy tables are observations and change records. Broken JSON has tests of its own.
+_OTHER_TABLES = "FROM (snapshots|flight_docs|relay_flights)"
 CASES = [
     *((name, "sample") for name in SQL),
-    *((name, "messy") for name in SQL if not re.search("FROM (snapshots|flight_docs)", SQL[name])),
+    *((name, "messy") for name in SQL if not re.search(_OTHER_TABLES, SQL[name])),
     *((name, "empty") for name in QUERIES),
 ]
 
@@ -27,6 +28,7 @@ def folders(small_dir, messy_dir, tmp_path_factory):
     land(empty / "snapshots.parquet", [], schemas.SNAPSHOTS)
     land(empty / "flight_changes.parquet", [], schemas.CHANGES)
     land(empty / "flight_docs.parquet", [], schemas.DUMP_LINES)
+    land(empty / "relay_flights.parquet", [], schemas.RELAY_FLIGHTS)
     return {"sample": small_dir, "messy": messy_dir, "empty": str(empty)}
 
 

@@ -198,3 +198,14 @@ def test_an_address_is_shared_only_by_real_callsigns_in_one_poll(report):
     rows = [at(time, icao24=own, callsign=name)[0] for time, name in sent for own in ("x", "y")]
     rows += at(600, icao24="y", callsign="C")
     assert_same_rows(report("shared_addresses", rows), [("y", 2, 1, 2)])
+
+
+def test_the_relay_gains_hours_and_not_rows(report, tmp_path):
+    near, far = {"longitude": -0.5, "latitude": 2.0}, {"longitude": 180.0, "latitude": -90.0}
+    own = at(0, **near) + at(HOUR, 2, **near) + at(None, **far)
+    relayed = at(HOUR - 1, 5, **near) + at(2 * HOUR, **near) + at(3 * HOUR, **near) + at(0, **far)
+    relayed += at(0, latitude=math.nan) + at(0, longitude=180.5) + at(0, latitude=None)
+    numbered = [row | {"id": number} for number, row in enumerate(relayed)]
+    land(tmp_path / "relay_flights.parquet", numbered, schemas.RELAY_FLIGHTS)
+    expected = [(-1, 1, 3, 7, 1, 1, 2, 0.5), (90, -45, 0, 1, 0, 0, 1, 1.0)]
+    assert_same_rows(report("relay_coverage_gain", own), expected)
