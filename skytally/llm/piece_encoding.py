@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.corpus import KEY_TYPE, keyed, with_doc_id
 from skytally.llm.execution import Batches, Columns, chunks, map_batches, most_frequent, stage
-from skytally.llm.piece_lattice import encode_words
+from skytally.llm.piece_lattice import SafeCuts, encode_words
 from skytally.llm.vocabulary import SPACE_MARK, Vocabulary
 from skytally.llm.word_counts import HASHED_BYTES, count_distinct_words
 
@@ -31,8 +31,9 @@ def encode(
 
     A null text has null ids and an empty one has none. Repeated rows each get their ids. Unknown
     characters become bytes. Tied merges go to the left, and tied unigram paths end longest.
-    Texts are encoded whole. An unbroken run of letters, signs or spaces gets a boundary between
-    pieces every `longest_run` bytes, because the fold's work grows with its square.
+    Texts are encoded whole. The fold's work grows with the square of a word's length, so an
+    unbroken run of letters, signs or spaces enters it in parts of about `longest_run` bytes. These
+    are cut between pieces, which leaves the ids as they are.
     """
     splitter = _Splitter(vocabulary, longest_run)
     texts = keyed(documents, F.make_valid_utf8("text").cast("binary").alias("text"))
@@ -83,6 +84,7 @@ class _Splitter:
 
     def __init__(self, vocabulary: Vocabulary, longest_run: int):
         self._is_boundary = vocabulary.boundaries().ravel()
+        self._safe_cuts = SafeCuts(vocabulary)
         self._longest_run = longest_run
 
     def split(self, texts: pa.Array) -> pa.ListArray:
@@ -96,10 +98,8 @@ class _Splitter:
 
         cuts = np.flatnonzero(is_cut)
         for run in np.flatnonzero(np.diff(cuts) > self._longest_run):
-            for at in range(cuts[run], cuts[run + 1], self._longest_run):
-                while joined[at] & 0xC0 == 0x80:
-                    at -= 1
-                is_cut[at] = True
+            word = joined[cuts[run] : cuts[run + 1]].tobytes().decode()
+            is_cut[cuts[run] + self._safe_cuts.offsets(word, self._longest_run)] = True
 
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]

@@ -6,8 +6,11 @@ What makes an edge the best depends on the kind of model.
 """
 
 from bisect import bisect_left
-from collections import defaultdict
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +30,14 @@ _GROUP_IN_ORDER = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 _FIELD_BITS = 22
 _NO_ID = 2**_FIELD_BITS - 1
 
+# The edges into one place, longest first: their lengths, and their rows of the piece table if any.
+_Edges = Iterable[tuple[int, dict | None]]
+
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids` to rows with distinct, non-empty `word`s. The edges are never shuffled."""
     spark = words.sparkSession
-    paths = _MergePaths(vocabulary) if vocabulary.merges else _LikelyPaths(vocabulary)
+    paths = _paths(vocabulary)
     pieces = spark.createDataFrame(paths.piece_table())
     tasks = max(spark.sparkContext.defaultParallelism, words.count() // _WORDS_PER_TASK)
     longest = max(map(len, vocabulary.pieces))
@@ -53,6 +59,45 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return stage(solved.select(*words.columns, ids.alias("ids")), "piece-lexicon")
 
 
+class SafeCuts:
+    """Finds where a word that is too long for one group of edges can be cut without effect.
+
+    Between two places of the best path, the best path is the same whatever lies around them. So
+    the fold's recurrence is walked once along the word, with one back pointer kept for each place.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        paths = _paths(vocabulary)
+        self._table, self._best_edge = paths.piece_table(), paths.edge_chooser()
+        self._longest = max(map(len, vocabulary.pieces))
+
+    @cached_property
+    def _rows(self) -> dict[str, dict]:
+        return {row["piece"]: row for row in self._table.to_pylist()}
+
+    def offsets(self, word: str, spacing: int) -> np.ndarray:
+        """Offsets into the word's bytes at which a piece starts, about `spacing` apart."""
+        rows, lengths, recent = self._rows, bytearray(1), deque([0], self._longest)
+        for end in range(1, len(word) + 1):
+            found = ((n, rows.get(word[end - n : end])) for n in range(len(recent), 0, -1))
+            length, state = self._best_edge(((n, row) for n, row in found if row or n == 1), recent)
+            lengths.append(length)
+            recent.append(state)
+
+        end, offset = len(word), len(word.encode())
+        cuts = [offset]
+        while end:
+            offset -= len(word[end - lengths[end] : end].encode())
+            end -= lengths[end]
+            if cuts[-1] - offset >= spacing:
+                cuts.append(offset)
+        return np.array(cuts)
+
+
+def _paths(vocabulary: Vocabulary) -> "_MergePaths | _LikelyPaths":
+    return _MergePaths(vocabulary) if vocabulary.merges else _LikelyPaths(vocabulary)
+
+
 def _link(edge: Column, own: Column) -> Column:
     fields = F.shiftleft(edge["start"].cast("long"), _FIELD_BITS) + own
     return F.shiftleft(fields, _FIELD_BITS) + F.coalesce(edge["id"], F.lit(_NO_ID))
@@ -88,24 +133,33 @@ class _LikelyPaths:
 
     def __init__(self, vocabulary: Vocabulary):
         self._pieces = vocabulary.pieces
+        self._unknown = min(score for _, score in self._pieces.values()) - self._UNKNOWN_PENALTY
 
     def piece_table(self) -> pa.Table:
         ids, scores = zip(*self._pieces.values())
         return pa.table({"piece": list(self._pieces), "id": ids, "score": scores})
 
     def best_links(self, edges: Column) -> Column:
-        unknown = min(score for _, score in self._pieces.values()) - self._UNKNOWN_PENALTY
-
         def arrival(cost: Column, link: Column) -> Column:
             return F.struct(cost.alias("cost"), link.cast("long").alias("link"))
 
         def relax(best: Column, edge: Column) -> Column:
-            cost = best[edge["start"]]["cost"] - F.coalesce(edge["score"], F.lit(unknown))
+            cost = best[edge["start"]]["cost"] - F.coalesce(edge["score"], F.lit(self._unknown))
             better = F.least(arrival(cost, _link(edge, F.lit(0))), F.get(best, edge["end"]))
             return F.array_append(F.slice(best, 1, edge["end"]), better)
 
         return F.aggregate(edges, F.array(arrival(F.lit(0.0), F.lit(0))), relax)["link"]
 
+    def edge_chooser(self) -> Callable:
+        """One step of `best_links`, from the costs of the latest places to a length and a cost."""
+        unknown = self._unknown
+
+        def choose(edges: _Edges, costs: Sequence[float]) -> tuple[int, float]:
+            arrivals = ((n, costs[-n] - (row["score"] if row else unknown)) for n, row in edges)
+            return min(arrivals, key=lambda arrival: arrival[1])
+
+        return choose
+
 
 class _MergePaths:
     """In a byte-pair encoding, the best edge is the longest that the order of merges allows.
@@ -160,3 +214,15 @@ class _MergePaths:
             return F.when((F.size(best) == edge["end"]) & forms, reached).otherwise(best)
 
         return F.aggregate(edges, F.array(F.lit(0).cast("long")), relax)
+
+    def edge_chooser(self) -> Callable:
+        """One step of `best_links`, from the nodes of the latest places to a length and a node."""
+
+        def choose(edges: _Edges, nodes: Sequence[int]) -> tuple[int, int]:
+            return next(
+                (n, row["node"] if row else 0)
+                for n, row in edges
+                if n == 1 or row["first"] <= nodes[row["left"] - n] <= row["last"]
+            )
+
+        return choose

@@ -41,6 +41,17 @@ def test_odd_rows_get_the_ids_of_the_library(spark, vocabulary, library):
     assert Counter((row.doc_id, str(row.ids), row.round_trip) for row in found) == expected
 
 
+@pytest.mark.parametrize("longest_run", [7, 256])
+def test_long_runs_get_the_ids_of_the_library(spark, vocabulary, library, longest_run):
+    rng = random.Random(1)
+    # Made-up runs in which a piece could cross every place.
+    drawn = ["".join(rng.choices(letters, k=3_000)) for letters in ("acgt", "etao", "онаст", "-=")]
+    even = [f"x{unit * count}" for unit in (" ", "-", "a", "ab", "—") for count in (257, 1_001)]
+    texts = [*drawn, *even, "the" * 30_000]
+    found = encode(corpus(spark, documents(texts)), vocabulary, longest_run=longest_run)
+    assert [row.ids for row in found.orderBy("doc_id").collect()] == library.encode(texts)
+
+
 def test_texts_come_back_whole(spark, vocabulary):
     rows = [*documents(["ab" * 100_000, " " * 5_000, "  led by spaces "]), *odd_documents()]
     encoded = encode(corpus(spark, rows), vocabulary)
@@ -65,5 +76,17 @@ def test_a_unigram_model_takes_the_likeliest_path(spark):
     assert found == {"abc": [300, 304], "abcab": [300, 304, 303], "abéc": [303, 0xC3, 0xA9, 302]}
 
 
+def test_cutting_a_run_leaves_the_likeliest_path_as_it_is(spark):
+    # A made-up model with tied paths, and made-up runs over its letters.
+    scores = {"a": -2.0, "b": -2.0, "aa": -4.0, "ab": -2.5, "ba": -1.5, "bb": -5.0, "aba": -3.0}
+    pieces = {piece: (300 + at, score) for at, (piece, score) in enumerate(scores.items())}
+    model, rng = Vocabulary(pieces, first_byte_id=0, merges=False), random.Random(2)
+    texts = ["".join(rng.choices("ab", k=300)) for _ in range(10)]
+    words = spark.createDataFrame([(f" {text}",) for text in texts], "word string")
+    uncut = dict(encode_words(words, model).collect())
+    found = encode(corpus(spark, documents(texts)), model, longest_run=8).orderBy("doc_id")
+    assert [row.ids for row in found.collect()] == [uncut[f" {text}"] for text in texts]
+
+
 def test_an_empty_table_has_no_ids(no_documents, vocabulary):
     assert encode(no_documents, vocabulary).collect() == []
