@@ -23,10 +23,19 @@ _ROUNDING = 1e-9
 
 
 def weights_in_turn(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Deal the weights of `cycle` to the sources in code point order, with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return documents.select("source").distinct().withColumn("weight", weight)
+    """Deal the weights of `cycle` to the sources in code point order, with the null source last.
+
+    Sources may be as many as web hosts, so they are numbered within ranges, and only the sizes of
+    the ranges meet in one task.
+    """
+    order = F.asc_nulls_last("source")
+    ranged = documents.select("source").distinct().repartitionByRange(order)
+    ranged = stage(ranged.withColumn("range", F.spark_partition_id()), "mix-ranges")
+    earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy("range").count().select("range", earlier.alias("earlier"))
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    weight = F.lit([float(weight) for weight in cycle])[(place % len(cycle)).cast("int")]
+    return ranged.join(F.broadcast(offsets), "range").select("source", weight.alias("weight"))
 
 
 def plan_mix(

@@ -1,11 +1,13 @@
 import random
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import numpy as np
 import pytest
 
 from skytally.llm import queries
 from skytally.llm.mixing import fly, mix_sources, plan_mix, weights_in_turn
+from skytally.session import session_settings
 from tests.llm.building import corpus, documents, odd_documents, prose, words_of
 
 ROWS = [
@@ -59,6 +61,14 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
     assert {row.source: row.target for row in plan} == pytest.approx(expected)
 
 
+def test_weights_go_round_in_code_point_order_across_ranges(spark):
+    sources = [*sorted([*(f"host{n}" for n in range(500)), "", "Z", "é", "\uffee", "🛫"]), None]
+    rows = corpus(spark, [(1, "word", "xx", source) for source in sources[::-1] * 2])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dealt = weights_in_turn(rows, (3, 1, 2, 7, 5)).collect()
+    assert Counter(map(tuple, dealt)) == Counter(zip(sources, cycle((3, 1, 2, 7, 5))))
+
+
 def test_every_row_is_planned_once(plan):
     expected = Counter((doc_id, len(words_of(text))) for doc_id, text, *_ in ROWS)
     assert Counter((row.doc_id, row.size) for row in plan) == expected
