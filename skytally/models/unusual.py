@@ -26,7 +26,11 @@ AREA_DEGREES = 2
 AREAS_ACROSS_REGION = 8
 
 COURSE_SECTORS = 12
-SPEED_BANDS = 10
+
+# Speeds are alike if their bands are equal or adjacent, so none is odd for lying just past an edge.
+# Each band is a tenth wider than the one below, and the lowest takes all up to so many m/s.
+BAND_GROWTH = 1.1
+LOWEST_BAND = 20
 
 # The share from which a kind of step is ordinary, and the greatest surprise that a step can cause.
 ORDINARY_SHARE = 0.2
@@ -42,7 +46,10 @@ _FLIGHT = ["icao24", "run_start"]
 
 
 def unusual_flights(flights: DataFrame) -> DataFrame:
-    """One row per airborne stretch, with the mean surprise of its course, speed, turns and places.
+    """One row per airborne stretch, with the surprise of its course, speed, turns and places.
+
+    Each is the mean over the steps, except that the oddest turn counts in full: one turn back makes
+    a flight unusual, however long it flies straight before and after.
 
     `score` is the root of their squares' sum, so one clear departure outweighs several slight ones.
     It is lowered for flights of few steps, and null without a usable step. Of the flown and the
@@ -55,13 +62,14 @@ def unusual_flights(flights: DataFrame) -> DataFrame:
         own = F.when(F.col("trait") == trait, F.col("steps"))
         return F.coalesce(F.try_divide(F.sum(own * F.col("bits")), F.sum(own)), F.lit(0.0))
 
-    means = {
+    oddest_turn = F.max(F.when(F.col("trait") == "turn", F.col("bits")).otherwise(0.0))
+    parts = {
         "course_surprise": mean_bits("course"),
         "speed_surprise": F.greatest(mean_bits("flown"), mean_bits("reported")),
-        "turn_surprise": mean_bits("turn"),
+        "turn_surprise": oddest_turn,
         "place_surprise": mean_bits("place"),
     }
-    surprises = _surprises(steps).groupBy(*_FLIGHT).agg(*(m.alias(n) for n, m in means.items()))
+    surprises = _surprises(steps).groupBy(*_FLIGHT).agg(*(p.alias(n) for n, p in parts.items()))
     confidence = F.col("steps") / (F.col("steps") + PRIOR_STEPS)
     return (
         steps.groupBy(*_FLIGHT)
@@ -71,7 +79,7 @@ def unusual_flights(flights: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_usable")).alias("jumps"),
         )
         .join(surprises, _FLIGHT, "left")
-        .withColumn("score", F.sqrt(sum(F.col(name) ** 2 for name in means)) * confidence)
+        .withColumn("score", F.sqrt(sum(F.col(name) ** 2 for name in parts)) * confidence)
         .withColumnRenamed("run_start", "first_seen")
     )
 
@@ -88,19 +96,21 @@ def _steps(flights: DataFrame) -> DataFrame:
     flies_on = ~following["on_ground"] & (step_speed(this_point(), following) <= MAX_SPEED)
 
     def band(value: Column) -> Column:
-        return F.when(value.between(0, MAX_SPEED), F.floor(value * SPEED_BANDS / MAX_SPEED))
+        number = F.floor(F.log(BAND_GROWTH, F.greatest(value, F.lit(LOWEST_BAND))))
+        return F.when(value.between(0, MAX_SPEED), number)
 
     def cell(degrees: int) -> Column:
         x, y = (cell_index(F.col(axis), degrees) for axis in ("longitude", "latitude"))
         return 1_000 * x + y
 
+    # Kinds that differ by one are alike. Those that have no such neighbours are numbered in twos.
     traits = {
         # Sectors are centred on north and its multiples, so that "due east" is not split in two.
-        "course": F.rint(course * COURSE_SECTORS / 360) % COURSE_SECTORS,
+        "course": 2 * (F.rint(course * COURSE_SECTORS / 360) % COURSE_SECTORS),
         "flown": band(speed),
         "reported": band(F.col("velocity")),
-        "turn": F.when(flies_on, F.floor(F.log2(1 + turn / 15))),
-        "place": cell(AREA_DEGREES),
+        "turn": F.when(flies_on, 2 * F.floor(F.log2(1 + turn / 15))),
+        "place": 2 * cell(AREA_DEGREES),
     }
     entries = [part for name, kind in traits.items() for part in (F.lit(name), kind.cast("int"))]
     starts = airborne_pieces(linked).selectExpr("icao24", "first_seen AS timestamp", "run_start")
@@ -137,11 +147,10 @@ def _surprises(steps: DataFrame) -> DataFrame:
     ordinary = F.when(is_place, AREAS_ACROSS_REGION**-2).otherwise(ORDINARY_SHARE)
     rows = rows.withColumn("share", ordinary)
     for part in ([], ["region"], ["area"]):
-        usual = counts.groupBy(*part, "trait", "kind").agg(F.sum("steps").alias("alike"))
-        usual = usual.withColumn("all", F.sum("alike").over(Window.partitionBy(*part, "trait")))
-        own = [*_FLIGHT, *part, "trait"]
-        alike = F.col("alike") - F.sum("steps").over(Window.partitionBy(*own, "kind"))
-        others = F.col("all") - F.sum("steps").over(Window.partitionBy(*own))
+        usual = counts.groupBy(*part, "trait", "kind").agg(F.sum("steps").alias("steps"))
+        usual = usual.withColumns(_tallies(*part)).drop("steps")
+        own = _tallies(*_FLIGHT, *part)
+        alike, others = F.col("alike") - own["alike"], F.col("all") - own["all"]
         refined = (alike + WIDER_STEPS * F.col("share")) / (others + WIDER_STEPS)
         applies = ~is_place | F.lit(part == ["region"])
         rows = (
@@ -150,3 +159,10 @@ def _surprises(steps: DataFrame) -> DataFrame:
             .drop("alike", "all")
         )
     return rows.withColumn("bits", clamp(F.log2(ordinary / F.col("share")), 0, MAX_BITS))
+
+
+def _tallies(*group: str) -> dict[str, Column]:
+    """A group's steps that are `alike` to a row's in its trait, and `all` that have the trait."""
+    same_trait = Window.partitionBy(*group, "trait")
+    alike = F.sum("steps").over(same_trait.orderBy("kind").rangeBetween(-1, 1))
+    return {"alike": alike, "all": F.sum("steps").over(same_trait)}

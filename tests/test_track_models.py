@@ -120,6 +120,20 @@ def test_the_flights_that_break_the_pattern_score_highest(spark):
     assert (jumping.steps, jumping.jumps, jumping.score) == (0, 10, None)
 
 
+def test_one_turn_back_is_odd_and_a_slightly_different_speed_is_not(spark):
+    start, end = (0.5, 1), (10.5, 1)
+    there, back = airway("return", 1, start, end), airway("return", 1, end, start)
+    speeds = [177.0, 183.0, 189.0, 195.0, 201.0, 207.0]
+    rows = [
+        *(row | {"velocity": 192.0} for row in airway("east", 30, start, end) + there),
+        *(row | {"velocity": 192.0} for row in airway("west", 30, end, start)),
+        *(row | {"velocity": 192.0, "timestamp": row["timestamp"] + 6_000} for row in back[1:]),
+        *(row | {"velocity": speed} for speed in speeds for row in airway(speed, 1, start, end)),
+    ]
+    scores = {row.icao24: row.score for row in unusual_flights(frame(spark, rows)).collect()}
+    assert scores.pop("return-0") > 4 and max(scores.values()) < 0.5
+
+
 def test_every_flight_is_scored(spark):
     flights = frame(spark, messy_flights())
     located = flights.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
