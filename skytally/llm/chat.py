@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.execution import stage
+from skytally.sources.scratch import lookup_table
 
 _HASHES = ["high", "low"]
 
@@ -35,30 +36,28 @@ def format_chats(
     mark. A conversation is one row, `part` 0, unless it has more than `part_turns` turns. Then it
     goes on in further parts, so that no task has to hold all of it. No text is shortened.
 
-    A null role is written as the template's `missing_role`, and a null text as empty.
+    Turns are numbered and compared by their digests, so the texts are shuffled only to meet in
+    their part. A null role is written as the template's `missing_role`, and a null text as empty.
     """
-    kept = stage(_maximal(turns, part_turns), "chat-kept")
-    ordered = _in_order(_digested(turns).join(kept, "conversation"), part_turns)
-    role = F.coalesce("role", F.lit(template.missing_role))
-    head = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
-    body = F.concat(F.coalesce("text", F.lit("")), F.lit(template.after_text))
-    written = F.concat(head, body)
-    end = F.sum(F.length(written)).over(Window.partitionBy("conversation", "part").orderBy("place"))
-    span = F.struct((end - F.length(body)).alias("start"), end.alias("end"))
+    prefixes = _prefixes(turns, part_turns)
+    part = F.floor((F.col("place") - 1) / part_turns).alias("part")
+    identity = F.struct("conversation", "turn", "digest").alias("identity")
+    later = prefixes.select(identity, part).where("part > 0")
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "digest", "role", "text")
     parts = (
-        ordered.withColumn("part", F.floor((F.col("place") - 1) / part_turns))
-        .withColumn("span", F.when(F.col("role").isin(*template.learned_roles), span))
-        .groupBy("conversation", "part", "n_copies")
-        .agg(F.sort_array(F.collect_list(F.struct("place", written.alias("text"), "span"))))
-        .toDF("conversation", "part", "n_copies", "turns")
+        _digested(turns)
+        .withColumn("identity", identity)
+        .join(lookup_table(later, "chat-later-turns"), "identity", "left")
+        .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
+        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
     )
-    return parts.select(
+    kept = _maximal(prefixes).withColumn("part", F.explode(F.sequence(F.lit(0), part)))
+    return parts.join(stage(kept, "chat-kept"), ["conversation", "part"]).select(
         "conversation.conv_id",
         "part",
         F.size("turns").alias("n_turns"),
         "n_copies",
-        F.concat_ws("", "turns.text").alias("text"),
-        F.array_compact("turns.span").alias("loss_spans"),
+        *_rendered(F.col("turns"), template),
     )
 
 
@@ -69,24 +68,57 @@ def maximal_conversations(turns: DataFrame, block_turns: int = 1024) -> DataFram
     that tie by a hash of their content; only the order matters and not the numbers. A repeated row
     counts once. Null differs from empty, and the rows without an id are one conversation.
     """
-    return _maximal(turns, block_turns).select("conversation.conv_id", "n_copies")
+    return _maximal(_prefixes(turns, block_turns)).select("conversation.conv_id", "n_copies")
 
 
-def _maximal(turns: DataFrame, block_turns: int) -> DataFrame:
+def _rendered(turns: Column, template: ChatTemplate) -> tuple[Column, Column]:
+    """The `text` and the `loss_spans` of an ordered array of turns."""
+
+    def head(turn: Column) -> Column:
+        role = F.coalesce(turn["role"], F.lit(template.missing_role))
+        return F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
+
+    def body(turn: Column) -> Column:
+        return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(template.after_text))
+
+    def progress(end: Column, spans: Column) -> Column:
+        return F.struct(end.alias("end"), spans.alias("spans"))
+
+    def advance(done: Column, turn: Column) -> Column:
+        start = done["end"] + F.length(head(turn))
+        end = start + F.length(body(turn))
+        longer = F.array_append(done["spans"], F.struct(start.alias("start"), end.alias("end")))
+        is_learned = turn["role"].isin(*template.learned_roles)
+        return progress(end, F.when(is_learned, longer).otherwise(done["spans"]))
+
+    text = F.concat_ws("", F.transform(turns, lambda turn: F.concat(head(turn), body(turn))))
+    no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    spans = F.aggregate(turns, progress(F.lit(0).cast("long"), no_spans), advance)["spans"]
+    return text.alias("text"), spans.alias("loss_spans")
+
+
+def _prefixes(turns: DataFrame, block_turns: int) -> DataFrame:
     """A prefix's hash, 128 bits, is that of the prefix before it xor that of its last turn."""
     ordered = stage(_in_order(_digested(turns).drop("role", "text"), block_turns), "chat-turns")
-    own = {name: F.xxhash64(F.lit(name), "place", "digest") for name in _HASHES}
-    prefixes = stage(_running(ordered, own, F.bit_xor, Column.bitwiseXOR), "chat-prefixes")
+    own = {name: _turn_hash(name) for name in _HASHES}
+    return stage(_running(ordered, own, F.bit_xor, Column.bitwiseXOR), "chat-prefixes")
+
 
-    last = [F.max_by(name, "place").alias(name) for name in _HASHES]
-    whole = prefixes.groupBy("conversation").agg(*last).groupBy(*_HASHES)
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """Each `conversation` that stays, with its `n_copies` and the `place` of its last turn."""
+    last = [F.max_by(name, "place").alias(name) for name in (*_HASHES, "place")]
+    whole = prefixes.groupBy("conversation").agg(*last).groupBy(*_HASHES, "place")
     first = F.struct(F.min("conversation.conv_id").alias("conv_id")).alias("conversation")
-    before = [F.col(name).bitwiseXOR(own[name]).alias(name) for name in _HASHES]
+    before = [F.col(name).bitwiseXOR(_turn_hash(name)).alias(name) for name in _HASHES]
     continued = prefixes.where("place > 1").select(*before).distinct()
     distinct = whole.agg(first, F.count("*").alias("n_copies"))
     return distinct.join(continued, _HASHES, "left_anti").drop(*_HASHES)
 
 
+def _turn_hash(name: str) -> Column:
+    return F.xxhash64(F.lit(name), "place", "digest")
+
+
 def _digested(turns: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2(F.to_json(F.struct("role", "text")), 256)).substr(1, 16)
     conversation = F.struct("conv_id").alias("conversation")

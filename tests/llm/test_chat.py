@@ -56,6 +56,14 @@ def test_a_long_conversation_goes_on_in_parts(spark):
     assert parts[2].text[parts[2].loss_spans[0].start :].startswith("turn 21")
 
 
+def test_parts_hold_tied_unnumbered_and_repeated_turns_once(spark):
+    rows = [(1, (0, 7, None)[at % 3], "assistant", f"turn {at}") for at in range(23)]
+    (whole,) = format_chats(log(spark, rows)).collect()
+    parts = format_chats(log(spark, rows * 3), part_turns=5).orderBy("part").collect()
+    assert [row.n_turns for row in parts] == [5, 5, 5, 5, 3]
+    assert "".join(row.text for row in parts) == whole.text
+
+
 def test_an_empty_log_gives_no_text(spark):
     assert format_chats(log(spark, [])).collect() == []
 
