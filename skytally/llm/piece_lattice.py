@@ -7,7 +7,7 @@ What makes an edge the best depends on the kind of model.
 
 from bisect import bisect_left
 from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -31,7 +31,7 @@ _FIELD_BITS = 22
 _NO_ID = 2**_FIELD_BITS - 1
 
 # The edges into one place, longest first: their lengths, and their rows of the piece table if any.
-_Edges = Iterable[tuple[int, dict | None]]
+_Edges = list[tuple[int, dict | None]]
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -72,15 +72,24 @@ class SafeCuts:
         self._longest = max(map(len, vocabulary.pieces))
 
     @cached_property
-    def _rows(self) -> dict[str, dict]:
-        return {row["piece"]: row for row in self._table.to_pylist()}
+    def _edges_after(self) -> dict[str, _Edges]:
+        """For every ending of a piece, the edges into the place behind it."""
+        rows = {row["piece"]: row for row in self._table.to_pylist()}
+        endings = {piece[at:] for piece in rows for at in range(len(piece))}
+        edges = {"": []}
+        for ending in sorted(endings, key=len):
+            own = [(len(ending), rows.get(ending))] if ending in rows or len(ending) == 1 else []
+            edges[ending] = own + edges[ending[1:]]
+        return edges
 
     def offsets(self, word: str, spacing: int) -> np.ndarray:
         """Offsets into the word's bytes at which a piece starts, about `spacing` apart."""
-        rows, lengths, recent = self._rows, bytearray(1), deque([0], self._longest)
+        edges_after, lengths, recent = self._edges_after, bytearray(1), deque([0], self._longest)
         for end in range(1, len(word) + 1):
-            found = ((n, rows.get(word[end - n : end])) for n in range(len(recent), 0, -1))
-            length, state = self._best_edge(((n, row) for n, row in found if row or n == 1), recent)
+            edges, start = [(1, None)], end - 1
+            while start >= 0 and (more := edges_after.get(word[start:end])):
+                edges, start = more, start - 1
+            length, state = self._best_edge(edges, recent)
             lengths.append(length)
             recent.append(state)
 
