@@ -3,10 +3,16 @@
 A track is the set of its *cells*, each a cube of the grid and a sector of the compass, and its
 *halo* is the set of cells close to those. Every cell elects a leader: of the tracks whose halo
 holds it, the one that meets the most traffic. A track then follows the strongest of its cells'
-leaders whose halo covers most of it. So a fragment joins the whole tracks of its airway, and a
-track is compared with at most one other per cell, however busy that is.
+leaders whose halo covers most of it. So a fragment joins the whole tracks of its airway, and an
+election compares a track with one other per cell, however busy that is.
+
+The tracks left alone hold further elections among themselves, which gathers the routes that lie
+under busier ones. Any that is still alone is compared with every halo that could cover it, and
+shares a corridor if one does.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +45,12 @@ from skytally.sources.scratch import lookup_table, materialize
 REACH_KM = 50.0
 COURSE_SECTORS = 16
 
-# The share of a track's cells that must lie in its leader's halo.
+# The share of a track's cells that must lie in the halo of another for it to fit that one.
 MIN_OVERLAP = 0.75
 
+# Elections go on while they place over this share of their tracks. The full search takes the rest.
+_ELECTION_YIELD = 0.1
+
 # A centre line has at most this many vertices.
 STATIONS = 9
 
@@ -151,23 +160,108 @@ def _footprints(pieces: DataFrame, reach_km: float) -> DataFrame:
 
 
 def _leaders(pieces: DataFrame, reach_km: float) -> DataFrame:
-    """The `leader` of each track that moves, which may be the track itself."""
+    """The `leader` of each track that moves. Only one that fits no other is left alone."""
     prints = materialize(_footprints(pieces, reach_km), "track-footprints")
-    visits = prints.select("track", F.explode("cells").alias("cell"))
+    visits = _visits(prints)
     traffic = lookup_table(visits.groupBy("cell").count(), "cell-traffic")
     strengths = visits.join(traffic, "cell").groupBy("track").agg(F.sum("count").alias("strength"))
-    ranked = prints.join(strengths, "track").withColumn("rank", F.struct("strength", "track"))
-    votes = ranked.select(F.explode("halo").alias("cell"), "rank").groupBy("cell")
-    elected = lookup_table(votes.agg(F.max("rank").alias("rank")), "cell-leaders")
-    candidates = visits.join(elected, "cell").select("track", "rank").distinct()
-    overlap = F.size(F.array_intersect("cells", "halo")) / F.size("cells")
-    best = F.max(F.when(overlap >= MIN_OVERLAP, F.col("rank")))["track"]
-    return (
-        candidates.join(prints.select("track", "cells"), "track")
-        .join(prints.select(F.col("track").alias("leader"), "halo"), F.expr("leader = rank.track"))
+    tracks = materialize(prints.join(strengths, "track"), "track-strengths")
+
+    lone, voters, placed = tracks, tracks.count(), []
+    while True:
+        elected = _elect(lone)
+        alone = elected.where("members = 1")
+        placed.append(elected.where("members > 1"))
+        lone, left = tracks.join(alone, "track", "semi"), alone.count()
+        if not left or voters - left <= _ELECTION_YIELD * voters:
+            break
+        voters = left
+
+    leaders = reduce(DataFrame.union, placed, alone).select("track", "leader")
+    if not left:
+        return leaders
+    moves = _settle(_links(lone.join(alone, "track"), tracks.join(leaders, "track")))
+    return leaders.join(moves, "leader", "left").select(
+        "track", F.coalesce("target", "leader").alias("leader")
+    )
+
+
+def _visits(tracks: DataFrame) -> DataFrame:
+    return tracks.select("track", F.explode("cells").alias("cell"))
+
+
+def _fits() -> Column:
+    return F.size(F.array_intersect("cells", "halo")) / F.size("cells") >= MIN_OVERLAP
+
+
+def _elect(tracks: DataFrame) -> DataFrame:
+    """Each track's `leader` among `tracks`, which may be itself, and how many `members` it has."""
+    votes = tracks.select(F.explode("halo").alias("cell"), "strength", "track").groupBy("cell")
+    strongest = F.max(F.struct("strength", "track")).alias("rank")
+    elected = lookup_table(votes.agg(strongest), "cell-leaders")
+    candidates = _visits(tracks).join(elected, "cell").select("track", "rank").distinct()
+    best = F.max(F.when(_fits(), F.col("rank")))["track"]
+    leaders = materialize(
+        candidates.join(tracks.select("track", "cells"), "track")
+        .join(tracks.select(F.col("track").alias("leader"), "halo"), F.expr("leader = rank.track"))
         .groupBy("track")
-        .agg(F.coalesce(best, "track").alias("leader"))
+        .agg(F.coalesce(best, "track").alias("leader")),
+        "track-leaders",
     )
+    sizes = leaders.groupBy("leader").agg(F.count("*").alias("members"))
+    return materialize(leaders.join(sizes, "leader"), "track-election")
+
+
+def _links(lone: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The `leader` of each lone track that fits another, and as `target` the leader of that one.
+
+    A track that leads is preferred, and then the strongest. A halo that covers a track misses few
+    of its cells, so looking up one more than that, the rarest first, finds every such halo.
+    """
+    rank = F.struct(F.expr("track = leader").alias("leads"), "strength", "track", "leader")
+    # Two tracks stand for all with the same halo, since one of them may be the lone track itself.
+    ends = F.max(rank).alias("best"), F.min(rank).alias("spare")
+    halos = materialize(tracks.groupBy(F.sort_array("halo").alias("halo")).agg(*ends), "halos")
+    holders = halos.select(F.explode("halo").alias("cell"), F.col("best.track").alias("holder"))
+
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"]
+    may_miss = (F.count("*") - F.ceil(MIN_OVERLAP * F.count("*"))).cast("int")
+    candidates = (
+        _visits(lone)
+        .join(lookup_table(holders.groupBy("cell").count(), "cell-halos"), "cell")
+        .groupBy("track")
+        .agg(F.slice(by_rarity, 1, may_miss + 1).alias("cells"))
+        .transform(_visits)
+        .join(holders, "cell")
+        .select("track", "holder")
+        .distinct()
+    )
+    return (
+        candidates.join(lone.select("track", "leader", "cells"), "track")
+        .join(halos, F.expr("holder = best.track"))
+        .withColumn("other", F.expr("if(holder = track, spare, best)"))
+        .where(F.expr("other.track != track") & _fits())
+        .groupBy("leader")
+        .agg(F.max("other")["leader"].alias("target"))
+    )
+
+
+def _settle(links: DataFrame) -> DataFrame:
+    """Follow the links from each `leader` to a `target` that stays where it is.
+
+    A leader stays if its target and one of its followers have lesser numbers. That follower keeps
+    it company, and every circle of links has such a leader.
+    """
+    links = materialize(links, "corridor-links")
+    rising, falling = links.where("leader < target"), links.where("leader > target")
+    followed = rising.select(F.col("target").alias("leader"))
+    links = rising.union(falling.join(followed, "leader", "anti"))
+    while True:
+        onward = links.select(F.col("leader").alias("target"), F.col("target").alias("beyond"))
+        hops = materialize(links.join(onward, "target", "left"), "corridor-links")
+        links = hops.select("leader", F.coalesce("beyond", "target").alias("target"))
+        if hops.where("beyond IS NOT NULL").isEmpty():
+            return links
 
 
 def _centre_lines(members: DataFrame, pieces: DataFrame, reach_km: float) -> DataFrame:

@@ -2,11 +2,20 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from skytally.models.corridors import air_corridors, track_pieces
+from skytally.models.corridors import (
+    MIN_OVERLAP,
+    REACH_KM,
+    _footprints,
+    _leaders,
+    _settle,
+    air_corridors,
+    track_pieces,
+)
 from skytally.models.unusual import unusual_flights
 from skytally.operators.journeys import flight_legs
 from tests.building import MIDNIGHT, flight, frame
@@ -75,6 +84,34 @@ def test_the_halves_of_a_cut_track_join_the_whole_tracks(spark):
     assert lone.kind == "lone" and lone.length_km > 1_500
 
 
+def test_a_route_under_two_busier_airways_stays_together(spark):
+    rows = [
+        *airway("inbound", 10, (-15, 0), (5, 0), seconds_per_step=1_200),
+        *airway("outbound", 10, (5, 0), (25, 0), seconds_per_step=1_200),
+        *airway("between", 3, (0, 0), (10, 0)),
+    ]
+    found = sorted((row.kind, row.tracks) for row in air_corridors(frame(spark, rows)).collect())
+    assert found == [("shared", 3), ("shared", 10), ("shared", 10)]
+
+
+def test_no_lone_track_of_the_sample_fits_another(spark, medium_dir):
+    pieces = track_pieces(spark.read.parquet(f"{medium_dir}/flights.parquet"))
+    leaders = dict(_leaders(pieces, REACH_KM).collect())
+    prints, members = _footprints(pieces, REACH_KM).collect(), Counter(leaders.values())
+    halos = {row.track: set(row.halo) for row in prints}
+    lone = {row.track: set(row.cells) for row in prints if members[leaders[row.track]] == 1}
+    assert lone and leaders.keys() == halos.keys()
+    for track, cells in lone.items():
+        covered = max(len(cells & halo) for other, halo in halos.items() if other != track)
+        assert covered < MIN_OVERLAP * len(cells)
+
+
+def test_chains_and_circles_of_fitting_tracks_end_in_one_corridor(spark):
+    circle, chain = [(1, 2), (2, 3), (3, 1), (4, 1)], [(9, 8), (8, 7), (7, 6), (6, 5)]
+    moves = _settle(spark.createDataFrame(circle + chain, "leader long, target long"))
+    assert dict(moves.collect()) == {1: 3, 2: 3, 4: 3, 6: 5, 7: 5, 8: 5, 9: 5}
+
+
 def test_sample_tracks_are_all_placed_near_their_centre_lines(spark, medium_dir):
     flights = spark.read.parquet(f"{medium_dir}/flights.parquet")
     corridors, pieces = air_corridors(flights).collect(), track_pieces(flights).collect()
