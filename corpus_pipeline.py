@@ -31,10 +31,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages of 400 bytes or more, and shorter ones of over 50 words.
 
-    Fifty short words take about 250 bytes, so that is the window searched for. Every row stays,
-    even if none of its text does, and `n_chars` follows the new text.
+    The window searched for has 250 bytes. Where 51 words take less it has 101, the least that they
+    can take. Every row stays, even if none of its text does, and `n_chars` follows the new text.
     """
-    shortened = remove_spans(docs, repeated_spans(docs, min_bytes=250), spare=(50, 399))
+    spans = repeated_spans(docs, min_bytes=250, min_words=51)
+    shortened = remove_spans(docs, spans, spare=(50, 399))
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.corpus import keyed, row_key, text_bytes
+from skytally.llm.corpus import KEY_TYPE, keyed, row_key, text_bytes
 from skytally.llm.execution import Batches, Columns, chunks, map_batches, owners, stage
 from skytally.llm.suffix_array import Shard
 from skytally.sources.scratch import lookup_table
@@ -32,11 +32,15 @@ _SHARD_WINDOWS = 2**16
 # An odd multiplier with well-mixed bits: 2 to the 64th, divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+_IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
+
 _SEGMENT_TYPE = "struct<anchor: bigint, recurs: boolean, digest: binary, start: int, end: int>"
 _RANGE_TYPE = "struct<digest: binary, from: int, to: int, text: binary>"
 
 
-def repeated_spans(documents: DataFrame, min_bytes: int = 400, crowd: int = 128) -> DataFrame:
+def repeated_spans(
+    documents: DataFrame, min_bytes: int = 400, crowd: int = 128, min_words: int | None = None
+) -> DataFrame:
     """For each `key` that has any, the `spans` of bytes that repeated windows cover.
 
     A window of `min_bytes` bytes of UTF-8 is repeated if it also starts anywhere else, in the same
@@ -44,14 +48,21 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, crowd: int = 128)
     run from `start` up to `end`. `crowd`, about the most segments that an anchor brings to one
     shard, does not change the result.
 
+    With `min_words`, the spans also cover every shorter repeat of so many words. The least window
+    that can hold them is searched for too, wherever they fit into fewer than `min_bytes` bytes.
+
     Null, empty and short texts have no window. Texts of any length are read whole, and no window
     crosses from one to the next. Repeated rows are copies of each other.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     texts = keyed(documents, text_bytes(), F.lit(1).cast("long").alias("copies"))
-    anchor_lengths = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 16, min_bytes})
-    ranges = _repeated_ranges(texts, min_bytes, anchor_lengths, crowd).distinct()
+    ranges = _repeated_ranges(texts, min_bytes, _anchor_lengths(min_bytes), crowd)
+    if min_words is not None:
+        ranges = _with_short_repeats(ranges, texts, min_words, min_bytes - 1, crowd)
+    ranges = ranges.distinct()
 
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -112,6 +123,52 @@ def remove_spans(
     return joined.select(row.alias("row")).select("row.*")
 
 
+def _anchor_lengths(window: int) -> list[int]:
+    return sorted({max(1, window // 4), window - window // 16, window})
+
+
+def _with_short_repeats(
+    ranges: DataFrame, texts: DataFrame, words: int, size: int, crowd: int
+) -> DataFrame:
+    """Add ranges that cover the repeats with at least `words` words in at most `size` bytes.
+
+    Every occurrence of one lies within a dense stretch, so no other text needs to be searched.
+    """
+
+    def find(batches: Batches) -> Iterator[Columns]:
+        for chunk in chunks(batches):
+            found = [_dense_stretches(text, words, size) for text in chunk["text"].to_pylist()]
+            rows = chunk.select(["key", "copies"]).take(owners(map(len, found)))
+            stretches = [stretch for own in found for stretch in own]
+            yield {"owner": rows["key"], "copies": rows["copies"], "stretch": stretches}
+
+    schema = f"owner {KEY_TYPE}, copies long, stretch struct<from: int, text: binary>"
+    dense = stage(map_batches(texts, find, schema), "repeat-dense").select(
+        F.struct("owner", "stretch.from").alias("key"), "stretch.text", "copies"
+    )
+    if dense.isEmpty():
+        return ranges
+    window, offset = 2 * words - 1, F.col("key.from")
+    short = _repeated_ranges(dense, window, _anchor_lengths(window), crowd)
+    return ranges.union(short.select("key.owner", offset + short.start, offset + short.end))
+
+
+def _dense_stretches(text: bytes, words: int, size: int) -> list[tuple[int, bytes]]:
+    """The start and bytes of each stretch that strings of `size` bytes with `words` words cover."""
+    in_word = _IS_WORD_BYTE.take(np.frombuffer(b" " + text + b" ", np.uint8))
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    # A string may hold as little as one byte of its first word and of its last.
+    beyond = starts[words - 1 :] + 1
+    first = ends[: len(beyond)] - 1
+    fits = beyond - first <= size
+    if not fits.any():
+        return []
+    lows, highs = np.maximum(beyond[fits] - size, 0), first[fits] + size
+    apart = lows[1:] > highs[:-1]
+    bounds = zip(lows[np.append(True, apart)].tolist(), highs[np.append(apart, True)].tolist())
+    return [(low, text[low:high]) for low, high in bounds]
+
+
 def _repeated_ranges(
     texts: DataFrame, window: int, anchor_lengths: Sequence[int], crowd: int
 ) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -43,6 +44,28 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, vo
     assert Counter(map(tuple, decoded)) == Counter((row.doc_id, row.text) for row in results[3])
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark, tmp_path):
+    rng = random.Random(0)
+
+    def words(count, letters):
+        return " ".join("".join(rng.choices("abcdefgh", k=letters)) for _ in range(count))
+
+    # Made-up passages, from the fewest bytes that 51 words can take up to 250.
+    cut = [words(51, 1), words(70, 2), *(f"{words(1, n)} {words(50, 3)}" for n in (49, 50))]
+    assert list(map(len, cut)) == [101, 209, 249, 250]
+    texts, expected = [None, ""], [None, ""]
+    for passage in [*cut, words(50, 1), words(50, 3)]:
+        for mark in "12":
+            before, after = prose(len(texts), 70) + mark, mark + prose(100 + len(texts), 70)
+            texts.append(before + passage + after)
+            expected.append(before + after if passage in cut else texts[-1])
+    twice, once = words(51, 2), words(400, 1)
+    rows = documents([*texts, f"{twice}|{twice}", once]) + documents([words(51, 1)], 100) * 2
+
+    found = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, rows), str(tmp_path))
+    assert [row.text for row in found.orderBy("doc_id").collect()] == [*expected, "|", once, "", ""]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path, no_documents):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
