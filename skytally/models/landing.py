@@ -20,9 +20,8 @@ from skytally.operators.tracks import (
 )
 from skytally.sources.scratch import lookup_table, materialize
 
-# The map has 37 * 19 areas of this size, and each remembers its commonest destinations.
+# The map has 37 * 19 areas of this size, and each remembers all its destinations.
 AREA_DEGREES = 10
-DESTINATIONS = 48
 
 # A kind of case with fewer examples than this gets the baseline.
 MIN_EXAMPLES = 20
@@ -88,14 +87,8 @@ def _destinations(examples: DataFrame) -> DataFrame:
     axes = {axis: F.col("landing")[axis] for axis in ("latitude", "longitude")}
     means = (F.round(F.avg(value), 3).alias(axis) for axis, value in axes.items())
     place = F.struct(F.count("*").alias("cases"), *means).alias("place")
-    rank = F.row_number().over(Window.partitionBy("area").orderBy(F.desc("place")))
-    return (
-        examples.groupBy("area", *map(cell_index, axes.values()))
-        .agg(place)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= DESTINATIONS)
-        .drop("rank")
-    )
+    places = examples.groupBy("area", *map(cell_index, axes.values())).agg(place)
+    return lookup_table(places.select("area", "place"), "landing-destinations")
 
 
 def _with_kind(cases: DataFrame, destinations: DataFrame) -> DataFrame:
@@ -112,7 +105,7 @@ def _with_kind(cases: DataFrame, destinations: DataFrame) -> DataFrame:
         cases.withColumn("speed", step_speed(F.col("previous"), this_point()))
         .withColumn("behind", course_degrees(here(), F.col("previous")))
         .repartition(int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_CASE)
-        .join(F.broadcast(destinations), "area", "left")
+        .join(destinations, "area", "left")
         .withColumn("km", distance_km(here(), place))
         .withColumn("angle", F.abs(F.abs(course_degrees(here(), place) - F.col("behind")) - 180))
         .groupBy(*_CASE)

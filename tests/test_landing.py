@@ -60,3 +60,13 @@ def test_known_routes_are_predicted_without_looking_ahead(spark):
     assert np.mean([abs(row.baseline - row.actual) for row in usual]) > 900
     eastbound = {row.timestamp: row.prediction for row in found if row.icao24 == "east"}
     assert all(row.prediction == eastbound[row.timestamp] for row in found if row.icao24 == "early")
+
+
+def test_a_rare_destination_counts_among_many_busier_ones(spark):
+    rows = [row for day in (*range(-30, -10), 0) for row in trip("rare", day, 4, 0, 1)]
+    # Made-up flights that wait over the same area for long, and each land at a far place.
+    for number in range(60):
+        *waiting, landing = trip(f"busy-{number}", -20, 70, 0, 0)
+        rows += [*waiting, landing | {"longitude": number + 0.5, "latitude": -70.5}]
+    found = predict_time_to_landing(frame(spark, rows)).orderBy("actual").collect()
+    assert [row.prediction for row in found] == [row.actual for row in found] == [600, 1_200, 1_800]
