@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skytally.llm.piece_encoding import decode
 from tests.llm.building import corpus, documents, odd_documents, prose
+from tests.measuring import movements
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, vocabulary):
@@ -69,3 +70,12 @@ def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark, tmp
 def test_an_empty_corpus_runs_through(spark, tmp_path, no_documents):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_search_for_near_duplicates_does_not_broadcast_its_probes(spark, tmp_path):
+    docs = corpus(spark, documents([prose(seed, 20) for seed in range(1_000)]))
+    with movements() as moved:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert kept.count() == 1_000
+    assert moved.rows("broadcast", "node", "fixed") == []
+    assert max(moved.rows("shuffle", "node", "fixed")) > 30_000
