@@ -8,6 +8,7 @@ from skytally.llm import queries
 from skytally.llm.components import connected_components
 from skytally.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups
 from tests.llm.building import corpus, documents, lower_ascii, odd_documents, prose, words_of
+from tests.measuring import movements
 
 ROWS = [
     *documents([prose(1, 3000) + f" ending {number}" for number in range(30)]),
@@ -88,3 +89,12 @@ def test_a_long_chain_is_one_component(spark):
 @pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
 def test_an_empty_table_has_no_groups(no_documents, operator):
     assert operator(no_documents).collect() == []
+
+
+def test_no_table_with_a_row_per_document_is_broadcast(spark):
+    rows = documents([prose(seed, 20) for seed in range(300)])
+    with movements() as moved:
+        groups = near_duplicate_groups(corpus(spark, rows))
+        moved.run(groups)
+    assert Counter(map(tuple, groups.collect())) == expected_rows(rows)
+    assert max(moved.rows("broadcast"), default=0) < len(rows)
