@@ -6,7 +6,7 @@ distance by the step's speed. That guess is often wrong, so it only names a kind
 prediction is the median time that past cases of the same kind needed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import WEEK
@@ -29,6 +29,12 @@ MIN_EXAMPLES = 20
 # A slower step, in metres per second, says little about course and speed.
 _MIN_SPEED = 20
 
+# So many of an area's busiest destinations are weighed first. No result depends on the number.
+_WEIGHED_FIRST = 16
+
+# Odds that are worked out again reach this share of their value, however they are rounded.
+_ROUNDING = 1 - 1e-9
+
 _CASE = ["timestamp", "icao24", "actual"]
 
 
@@ -88,26 +94,43 @@ def _destinations(examples: DataFrame) -> DataFrame:
     means = (F.round(F.avg(value), 3).alias(axis) for axis, value in axes.items())
     place = F.struct(F.count("*").alias("cases"), *means).alias("place")
     places = examples.groupBy("area", *map(cell_index, axes.values())).agg(place)
-    return lookup_table(places.select("area", "place"), "landing-destinations")
+    busiest_first = F.sort_array(F.collect_list("place"), asc=False).alias("places")
+    return lookup_table(places.groupBy("area").agg(busiest_first), "landing-destinations")
 
 
 def _with_kind(cases: DataFrame, destinations: DataFrame) -> DataFrame:
-    """A kind is a quarter octave of the guessed time and whether the aim is good, or else -1."""
-    place, km, angle, speed = map(F.col, ("place", "km", "angle", "speed"))
+    """A kind is a quarter octave of the guessed time and whether the aim is good, or else -1.
+
+    The busiest places set a `bar` for the odds, and the others raise it to the best. A place's odds
+    never exceed its traffic, so those with less than the bar are skipped. Only that one number per
+    case is kept, and only the places that reach it in the end are sorted.
+    """
+    place, km, angle, speed, bar = map(F.col, ("place", "km", "angle", "speed", "bar"))
     # A course may be off by a degree, and by another ten kilometres at the destination.
     misfit = angle / (1 + F.degrees(10 / (km + 1)))
     odds = place["cases"] / (1 + misfit**2) ** 2
     quarter_octaves = F.floor(4 * F.log2(1 + F.try_divide(km * 1_000, speed) / 300))
     is_aimed = (angle < 9).cast("int")
-    kind = F.when(speed.between(_MIN_SPEED, MAX_SPEED), 2 * quarter_octaves + is_aimed)
-    best = F.max(F.struct(odds, kind.alias("kind")))["kind"]
-    return (
+    best = F.max(F.struct(odds, (2 * quarter_octaves + is_aimed).alias("kind")))["kind"]
+    places = F.when(speed.between(_MIN_SPEED, MAX_SPEED), F.col("places"))
+
+    def contenders(steps: DataFrame, among: Column) -> DataFrame:
+        off_course = F.abs(F.abs(course_degrees(here(), place) - F.col("behind")) - 180)
+        return (
+            steps.join(destinations, "area", "left")
+            .withColumn("place", F.explode_outer(among))
+            .where(bar.isNull() | (place["cases"] >= bar))
+            .withColumns({"km": distance_km(here(), place), "angle": off_course})
+            .where(bar.isNull() | (odds >= bar))
+        )
+
+    step = [*_CASE, "area", "latitude", "longitude", "speed", "behind"]
+    steps = (
         cases.withColumn("speed", step_speed(F.col("previous"), this_point()))
         .withColumn("behind", course_degrees(here(), F.col("previous")))
         .repartition(int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_CASE)
-        .join(destinations, "area", "left")
-        .withColumn("km", distance_km(here(), place))
-        .withColumn("angle", F.abs(F.abs(course_degrees(here(), place) - F.col("behind")) - 180))
-        .groupBy(*_CASE)
-        .agg(F.coalesce(best, F.lit(-1)).alias("kind"))
+        .withColumn("bar", F.lit(None).cast("double"))
     )
+    for among in (F.slice(places, 1, _WEIGHED_FIRST), places):
+        steps = contenders(steps, among).groupBy(*step).agg((_ROUNDING * F.max(odds)).alias("bar"))
+    return contenders(steps, places).groupBy(*_CASE).agg(F.coalesce(best, F.lit(-1)).alias("kind"))

@@ -1,11 +1,15 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from skytally.functions.geo import on_globe
 from skytally.models.landing import landing_cases, predict_time_to_landing
+from skytally.session import session_settings
+from skytally.sources import scratch
 from tests.building import MIDNIGHT, flight, frame
 from tests.comparing import assert_same_rows
+from tests.measuring import movements
 from tests.messy_data import messy_flights
 
 DAY = 86_400
@@ -70,3 +74,17 @@ def test_a_rare_destination_counts_among_many_busier_ones(spark):
         rows += [*waiting, landing | {"longitude": number + 0.5, "latitude": -70.5}]
     found = predict_time_to_landing(frame(spark, rows)).orderBy("actual").collect()
     assert [row.prediction for row in found] == [row.actual for row in found] == [600, 1_200, 1_800]
+
+
+@pytest.mark.parametrize("broadcast_rows", [scratch.BROADCAST_ROWS, 0])
+def test_cases_are_not_sorted_or_shuffled_once_per_destination(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", broadcast_rows)
+    rows = trip("recent", 0, 8, 1, 0)
+    # Made-up flights that cross the same area, and each land at a place of their own.
+    for number in range(100):
+        *airborne, landing = trip(f"past-{number}", -20, 8, 1, 0)
+        rows += [*airborne, landing | {"longitude": number + 20.5, "latitude": 30.5}]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with movements() as moved:
+            assert predict_time_to_landing(frame(spark, rows)).count() == 7
+    assert max(moved.rows("sort") + moved.rows("shuffle")) <= 2 * len(rows)
