@@ -24,6 +24,7 @@ from skytally.functions.geo import (
     cube_of,
     cubes_near,
     distance_km,
+    here,
     on_globe,
     place_of,
     squared_chord,
@@ -63,10 +64,13 @@ def air_corridors(flights: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
     one cube that never move, such as single points. `near_share` is the share of its points within
     `reach_km` of the centre line, and `width_km` spans about 95% of them.
     """
-    pieces = materialize(track_pieces(flights), "track-pieces")
+    pieces = _stage(track_pieces(flights), "track-pieces")
     spot = F.xxhash64(cube_of(unit_vector(F.col("start")), _edge(reach_km)))
-    members = materialize(
-        pieces.join(_leaders(pieces, reach_km), "track", "left").withColumns(
+    path = F.transform("path", lambda point: point.dropFields("came_from"))
+    ends = {name: F.col(name).dropFields("came_from") for name in ("start", "end")}
+    bare = pieces.withColumns({"path": path, **ends})
+    members = _stage(
+        bare.join(_leaders(pieces, reach_km), "track", "left").withColumns(
             {"corridor": F.coalesce("leader", spot), "moves": F.col("leader").isNotNull()}
         ),
         "corridor-members",
@@ -89,7 +93,7 @@ def air_corridors(flights: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
     )
     is_line = F.size("line") > 1
     shape = F.when(is_line, "LINESTRING").otherwise("POINT")
-    return traffic.join(_centre_lines(members, pieces, reach_km), "corridor").select(
+    return traffic.join(_centre_lines(members, reach_km), "corridor").select(
         F.format_string("%016x", "corridor").alias("corridor"),
         "kind",
         "tracks",
@@ -121,58 +125,85 @@ def _edge(reach_km: float) -> float:
     return 2.01 * chord_of(reach_km)
 
 
-def _footprints(pieces: DataFrame, reach_km: float) -> DataFrame:
-    """The `cells` and the `halo` of each track that moves. The grid bounds their sizes."""
-    point, origin = F.col("point"), F.col("point.came_from")
-    samples = F.ceil(distance_km(origin, point) / reach_km)
-    between = _towards(F.col("from"), F.col("to"), (F.col("sample") - 0.5) / F.col("samples"))
-    spot, sector, edge = F.col("spot"), F.col("sector"), _edge(reach_km)
+def _stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Lists of points and cells recur along an airway, so they repay a stronger compression."""
+    return materialize(rows, purpose, compression="zstd")
+
+
+def _only(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is among the chosen. They stay where they are unless those are many."""
+    return rows.join(lookup_table(chosen.select(key).distinct(), f"chosen-{key}s"), key, "semi")
 
-    def cell(cube: Column, of_sector: Column) -> Column:
-        return cube * COURSE_SECTORS + of_sector.cast("long") % COURSE_SECTORS
 
+def _cell(cube: Column, sector: Column) -> Column:
+    return cube * COURSE_SECTORS + sector.cast("long") % COURSE_SECTORS
+
+
+def _steps(pieces: DataFrame) -> DataFrame:
+    """The `origin` and the `target` of each step that moves."""
+    steps = pieces.select("track", F.inline("path")).select(
+        "track",
+        F.struct("came_from.latitude", "came_from.longitude").alias("origin"),
+        here().alias("target"),
+    )
+    return steps.where(distance_km(F.col("origin"), F.col("target")) > 0)
+
+
+def _samples(steps: DataFrame, reach_km: float) -> DataFrame:
+    """Each `spot` along the steps, at most `reach_km` apart, with its `sector` and `own` cell."""
+    origin, target = F.col("origin"), F.col("target")
+    between = _towards(F.col("from"), F.col("to"), (F.col("sample") - 0.5) / F.col("samples"))
     return (
-        pieces.select("track", F.explode("path").alias("point"))
-        .where(samples > 0)
-        .select(
+        steps.select(
             "track",
-            samples.alias("samples"),
+            F.ceil(distance_km(origin, target) / reach_km).alias("samples"),
             unit_vector(origin).alias("from"),
-            unit_vector(point).alias("to"),
-            (course_degrees(origin, point) * COURSE_SECTORS / 360).alias("sector"),
+            unit_vector(target).alias("to"),
+            (course_degrees(origin, target) * COURSE_SECTORS / 360).alias("sector"),
         )
-        .repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), "track")
         .withColumn("sample", F.explode(F.sequence(F.lit(1), "samples")))
         .withColumn("spot", between)
-        .withColumn("own", cell(cube_of(spot, edge), F.rint(sector)))
-        .withColumn("cubes", cubes_near(spot, chord_of(reach_km), edge))
+        .withColumn("own", _cell(cube_of(F.col("spot"), _edge(reach_km)), F.rint("sector")))
+    )
+
+
+def _footprints(pieces: DataFrame, reach_km: float) -> DataFrame:
+    """The sorted `cells` and `halo` of each track that moves. The grid bounds their sizes."""
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        _samples(_steps(pieces).repartition(partitions, "track"), reach_km)
+        .withColumn("cubes", cubes_near(F.col("spot"), chord_of(reach_km), _edge(reach_km)))
         .withColumn("cube", F.explode("cubes"))
         .withColumn("side", F.explode(F.lit([0, 1])))
-        .withColumn("cell", cell(F.col("cube"), F.floor(sector) + F.col("side")))
+        .withColumn("cell", _cell(F.col("cube"), F.floor("sector") + F.col("side")))
         .groupBy("track", "cell")
         .agg(F.bool_or(F.col("cell") == F.col("own")).alias("is_own"))
         .groupBy("track")
         .agg(
-            F.collect_list(F.when(F.col("is_own"), F.col("cell"))).alias("cells"),
-            F.collect_list("cell").alias("halo"),
+            F.sort_array(F.collect_list(F.when(F.col("is_own"), F.col("cell")))).alias("cells"),
+            F.sort_array(F.collect_list("cell")).alias("halo"),
         )
     )
 
 
 def _leaders(pieces: DataFrame, reach_km: float) -> DataFrame:
     """The `leader` of each track that moves. Only one that fits no other is left alone."""
-    prints = materialize(_footprints(pieces, reach_km), "track-footprints")
-    visits = _visits(prints)
+    # Strengths need the cells alone. With those found first, the far larger halos get theirs in
+    # the task that makes them, and are written once.
+    cells = _samples(_steps(pieces), reach_km).groupBy("track")
+    visits = _visits(_stage(cells.agg(F.collect_set("own").alias("cells")), "track-cells"))
     traffic = lookup_table(visits.groupBy("cell").count(), "cell-traffic")
     strengths = visits.join(traffic, "cell").groupBy("track").agg(F.sum("count").alias("strength"))
-    tracks = materialize(prints.join(strengths, "track"), "track-strengths")
+    prints = _footprints(pieces, reach_km).join(strengths.hint("shuffle_hash"), "track")
+    tracks = _stage(prints, "track-footprints")
 
     lone, voters, placed = tracks, tracks.count(), []
     while True:
         elected = _elect(lone)
         alone = elected.where("members = 1")
         placed.append(elected.where("members > 1"))
-        lone, left = tracks.join(alone, "track", "semi"), alone.count()
+        lone = _stage(_only(lone, alone, "track"), "lone-tracks")
+        left = lone.count()
         if not left or voters - left <= _ELECTION_YIELD * voters:
             break
         voters = left
@@ -180,7 +211,7 @@ def _leaders(pieces: DataFrame, reach_km: float) -> DataFrame:
     leaders = reduce(DataFrame.union, placed, alone).select("track", "leader")
     if not left:
         return leaders
-    moves = _settle(_links(lone.join(alone, "track"), tracks.join(leaders, "track")))
+    moves = _settle(_links(lone, tracks, leaders))
     return leaders.join(moves, "leader", "left").select(
         "track", F.coalesce("target", "leader").alias("leader")
     )
@@ -196,49 +227,59 @@ def _fits() -> Column:
 
 def _elect(tracks: DataFrame) -> DataFrame:
     """Each track's `leader` among `tracks`, which may be itself, and how many `members` it has."""
-    votes = tracks.select(F.explode("halo").alias("cell"), "strength", "track").groupBy("cell")
-    strongest = F.max(F.struct("strength", "track")).alias("rank")
-    elected = lookup_table(votes.agg(strongest), "cell-leaders")
+    # One number orders by strength and then track. For a struct, Spark would sort all the votes.
+    order = F.col("strength").cast("decimal(38, 0)") * 2**32 * 2**32 + F.col("track")
+    votes = tracks.withColumn("order", order).withColumn("cell", F.explode("halo")).groupBy("cell")
+    rank = F.struct(F.max("strength").alias("strength"), F.max_by("track", "order").alias("track"))
+    visited = _visits(tracks).select("cell").distinct()
+    elected = lookup_table(votes.agg(rank.alias("rank")).join(visited, "cell"), "cell-leaders")
+    winners = _only(tracks, elected.select("rank.track"), "track")
+    halos = winners.select(F.col("track").alias("leader"), "halo")
     candidates = _visits(tracks).join(elected, "cell").select("track", "rank").distinct()
-    best = F.max(F.when(_fits(), F.col("rank")))["track"]
+    # The lists take far more memory than disk. They are never broadcast, and are dropped before
+    # the candidates are sorted by track.
     leaders = materialize(
-        candidates.join(tracks.select("track", "cells"), "track")
-        .join(tracks.select(F.col("track").alias("leader"), "halo"), F.expr("leader = rank.track"))
+        candidates.join(tracks.select("track", "cells").hint("merge"), "track")
+        .join(halos.hint("merge"), F.expr("leader = rank.track"))
+        .select("track", F.when(_fits(), F.col("rank")).alias("fitting"))
         .groupBy("track")
-        .agg(F.coalesce(best, "track").alias("leader")),
+        .agg(F.coalesce(F.max("fitting")["track"], "track").alias("leader")),
         "track-leaders",
     )
     sizes = leaders.groupBy("leader").agg(F.count("*").alias("members"))
     return materialize(leaders.join(sizes, "leader"), "track-election")
 
 
-def _links(lone: DataFrame, tracks: DataFrame) -> DataFrame:
+def _links(lone: DataFrame, tracks: DataFrame, leaders: DataFrame) -> DataFrame:
     """The `leader` of each lone track that fits another, and as `target` the leader of that one.
 
     A track that leads is preferred, and then the strongest. A halo that covers a track misses few
-    of its cells, so looking up one more than that, the rarest first, finds every such halo.
+    of its cells, so looking up one more than that, the rarest first, finds every such halo. No
+    other halo is shuffled.
     """
-    rank = F.struct(F.expr("track = leader").alias("leads"), "strength", "track", "leader")
-    # Two tracks stand for all with the same halo, since one of them may be the lone track itself.
-    ends = F.max(rank).alias("best"), F.min(rank).alias("spare")
-    halos = materialize(tracks.groupBy(F.sort_array("halo").alias("halo")).agg(*ends), "halos")
-    holders = halos.select(F.explode("halo").alias("cell"), F.col("best.track").alias("holder"))
-
+    reached = tracks.select("track", F.explode("halo").alias("cell"))
+    rarity = _only(reached, _visits(lone), "cell").groupBy("cell").count()
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"]
     may_miss = (F.count("*") - F.ceil(MIN_OVERLAP * F.count("*"))).cast("int")
-    candidates = (
+    probes = lookup_table(
         _visits(lone)
-        .join(lookup_table(holders.groupBy("cell").count(), "cell-halos"), "cell")
+        .join(lookup_table(rarity, "cell-halos"), "cell")
         .groupBy("track")
         .agg(F.slice(by_rarity, 1, may_miss + 1).alias("cells"))
-        .transform(_visits)
-        .join(holders, "cell")
-        .select("track", "holder")
-        .distinct()
+        .transform(_visits),
+        "rarest-cells",
     )
+
+    near = _only(tracks, _only(reached, probes, "cell"), "track").join(leaders, "track")
+    rank = F.struct(F.expr("track = leader").alias("leads"), "strength", "track", "leader")
+    # Two tracks stand for all with the same halo, since one of them may be the lone track itself.
+    ends = F.max(rank).alias("best"), F.min(rank).alias("spare")
+    halos = _stage(near.groupBy("halo").agg(*ends), "halos")
+    holders = halos.select(F.explode("halo").alias("cell"), F.col("best.track").alias("holder"))
+    candidates = holders.join(probes, "cell").select("track", "holder").distinct()
     return (
-        candidates.join(lone.select("track", "leader", "cells"), "track")
-        .join(halos, F.expr("holder = best.track"))
+        candidates.join(lone.select("track", "cells").join(leaders, "track"), "track")
+        .join(halos.hint("merge"), F.expr("holder = best.track"))
         .withColumn("other", F.expr("if(holder = track, spare, best)"))
         .where(F.expr("other.track != track") & _fits())
         .groupBy("leader")
@@ -264,21 +305,22 @@ def _settle(links: DataFrame) -> DataFrame:
             return links
 
 
-def _centre_lines(members: DataFrame, pieces: DataFrame, reach_km: float) -> DataFrame:
+def _centre_lines(members: DataFrame, reach_km: float) -> DataFrame:
     """Space stations along the leader's flight, and move each to the mean of the points near it."""
     elapsed = F.try_divide(
         F.col("point.timestamp") - F.col("start.timestamp"),
         F.col("end.timestamp") - F.col("start.timestamp"),
     )
     by_time = F.rint(elapsed * (STATIONS - 1))
-    guides = _line_through(_points(pieces.withColumn("corridor", F.col("track"))), by_time)
+    leading = _only(members.withColumn("corridor", F.col("track")), members, "corridor")
+    guides = lookup_table(_line_through(_points(leading), by_time), "guide-lines")
     points, spot = _points(members), F.col("spot")
     gaps = F.zip_with(
         "line", "stations", lambda at, name: F.struct(squared_chord(spot, at), name.alias("name"))
     )
     station = F.when(F.expr("track = corridor"), by_time).otherwise(F.array_min(gaps)["name"])
     lines = _line_through(points.join(guides, "corridor", "left"), station)
-    lines = materialize(lines, "centre-lines")
+    lines = lookup_table(lines, "centre-lines")
 
     start, end = F.col("from"), F.col("to")
     lead = squared_chord(spot, start) - squared_chord(spot, end)

@@ -18,8 +18,10 @@ from skytally.models.corridors import (
 )
 from skytally.models.unusual import unusual_flights
 from skytally.operators.journeys import flight_legs
+from skytally.session import session_settings
 from tests.building import MIDNIGHT, flight, frame
 from tests.comparing import assert_same_rows, great_circle_km
+from tests.measuring import movements
 from tests.messy_data import messy_flights
 
 
@@ -94,6 +96,17 @@ def test_a_route_under_two_busier_airways_stays_together(spark):
     assert found == [("shared", 3), ("shared", 10), ("shared", 10)]
 
 
+def test_the_halos_of_an_airway_s_followers_are_never_moved(spark):
+    rows = [*airway("east", 200, (0, 0), (10, 0)), *airway("alone", 1, (50, 5), (50, -5))]
+    pieces = track_pieces(frame(spark, rows))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with movements() as moved:
+            leaders = _leaders(pieces, REACH_KM).collect()
+    assert sorted(Counter(row.leader for row in leaders).values()) == [1, 200]
+    assert sum(moved.rows("shuffle", "halo") + moved.rows("broadcast", "halo")) < 50
+    assert moved.rows("sort", "cell", "strength") == moved.rows("sort", "cells", "halo") == []
+
+
 def test_no_lone_track_of_the_sample_fits_another(spark, medium_dir):
     pieces = track_pieces(spark.read.parquet(f"{medium_dir}/flights.parquet"))
     leaders = dict(_leaders(pieces, REACH_KM).collect())
