@@ -12,6 +12,7 @@ from skytally.functions.numbers import floor_to
 from skytally.operators.changes import deciding_records, document_versions
 from skytally.operators.copies import collapse_copies
 from skytally.operators.dumps import latest_documents, parse_lines
+from skytally.operators.sieving import sieve
 from skytally.schemas import OBSERVED_COLUMNS
 from skytally.sources.daily import DailyFolders, rows_per_day
 from skytally.sources.scratch import lookup_table, materialize, scratch_scope
@@ -62,7 +63,8 @@ def apply_changes(store: Store, changes: DataFrame) -> MergeReport:
 
     A record that leaves its row as it is does nothing. Neither does one that was merged before or
     has been overtaken, so a log can be applied again even after its rows were rolled up.
-    Subscribers of the table receive every inserted and every replacing row once.
+    Subscribers of the table receive every inserted and every replacing row once. Only the stored
+    rows that the log may name are joined with it, so a long log does not shuffle the table by id.
     """
     stored, label = store.flights.read_partitioned(), f"merge-{uuid.uuid4().hex}"
     is_stored, deleted = F.col("day").isNotNull(), F.col("deleted")
@@ -70,8 +72,8 @@ def apply_changes(store: Store, changes: DataFrame) -> MergeReport:
         deciding = lookup_table(unmerged_records(store, deciding_records(changes)), "deciding")
         if deciding.isEmpty():
             return MergeReport(0, 0, 0)
-        hits = stored.join(deciding, "id", "left_semi")
-        hits = hits.select("id", "day", F.struct(*OBSERVED_COLUMNS).alias("stored"))
+        suspects, untouched = sieve(stored, deciding, "id")
+        hits = suspects.select("id", "day", F.struct(*OBSERVED_COLUMNS).alias("stored"))
         is_altered = ~F.col("stored").eqNullSafe(F.struct(*OBSERVED_COLUMNS))
         effective = deciding.join(hits, "id", "left").where(
             F.when(deleted, is_stored).otherwise(is_altered)
@@ -83,7 +85,8 @@ def apply_changes(store: Store, changes: DataFrame) -> MergeReport:
             F.count_if(deleted),
             F.collect_set("day"),
         ).first()
-        kept = stored.where(F.col("day").isin(days)).join(effective.select("id"), "id", "left_anti")
+        spared = suspects.join(effective.select("id"), "id", "left_anti")
+        kept = untouched.unionByName(spared).where(F.col("day").isin(days))
         store.merged_records.append(deciding, label)
         store.flights.rewrite(label, days, new=effective.where(~deleted), kept=kept)
     report = MergeReport(*counts)

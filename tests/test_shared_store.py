@@ -12,11 +12,14 @@ from skytally.plans.maintenance import apply_changes
 from skytally.plans.retention import expired_totals, roll_up_expired
 from skytally.plans.upkeep import maintain_store
 from skytally.schemas import CHANGES, SNAPSHOTS
+from skytally.session import session_settings
+from skytally.sources import scratch
 from skytally.streaming import live
 from skytally.streaming.running import UNTIL_CAUGHT_UP, wait_for
 from skytally.streaming.traffic import AircraftSessions
 from tests.building import MIDNIGHT, as_tuples, change, crash_at, flight, frame, response, vector
 from tests.comparing import assert_same_rows
+from tests.measuring import movements
 
 DAY = 86_400
 OLD_HOUR, NEW_HOUR = "2023-12-22 00:00:00", "2024-01-01 00:00:00"
@@ -152,3 +155,20 @@ def test_a_late_row_reads_back_only_what_it_can_affect(spark, store):
 @pytest.mark.parametrize(("cap", "rows"), [(2, 2), (NO_CAP, 3)])
 def test_the_cap_on_entries_can_be_set_or_lifted(spark, store, cap, rows):
     assert collect_responses(store, polls(spark, 3), cap=cap).rows_inserted == rows
+
+
+def test_a_log_too_long_to_broadcast_does_not_shuffle_the_table_by_id(spark, store, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 50)
+    rows, inserted = [*(flight() for _ in range(5_000)), flight(id=None)], flight()
+    removed, same, wrong, rest = rows[:30], rows[30:60], rows[60:90], rows[90:]
+    corrected = [row | {"velocity": 1.0} for row in wrong]
+    pairs = [*((row, None) for row in removed), *zip(same + wrong, same + corrected)]
+    records = [change(number, *pair) for number, pair in enumerate([*pairs, (None, inserted)])]
+    store.flights.append(frame(spark, rows))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with movements() as moved:
+            report = apply_changes(store, log(spark, *records))
+    assert (report.inserted, report.replaced, report.deleted) == (1, 30, 30)
+    assert_same_rows(store.flights.read(), as_tuples([*same, *corrected, *rest, inserted]))
+    # The rewritten day is gathered once.
+    assert len(rest) < sum(moved.rows("shuffle")) < 1.5 * len(rows)
