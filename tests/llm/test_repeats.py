@@ -30,6 +30,32 @@ def cut_by_brute_force(texts, window):
         yield spans, bytes(byte for byte, mark in zip(text, covered) if not mark)
 
 
+def passages_by_brute_force(texts):
+    """How many passages of over 50 words each text has, and their bytes.
+
+    They consist of repeats of 250 bytes, and of 101 bytes wherever 249 bytes hold 51 words.
+    """
+    dense = []
+    for place, text in enumerate(texts):
+        marks = bytearray(len(text))
+        for start in range(len(text)):
+            if len(text[start : start + 249].split()) > 50:
+                marks[start : start + 249] = b"x" * 249
+        dense += [(place, *match.span()) for match in re.finditer(b"x+", marks)]
+    stretches = [texts[place][start:end] for place, start, end in dense]
+    whole = [(place, 0, len(text)) for place, text in enumerate(texts)]
+    cuts = [*cut_by_brute_force(texts, 250), *cut_by_brute_force(stretches, 101)]
+
+    covered = [bytearray(len(text)) for text in texts]
+    for (place, offset, _), (spans, _) in zip(whole + dense, cuts):
+        for start, end in spans:
+            covered[place][offset + start : offset + end] = b"x" * (end - start)
+    for text, marks in zip(texts, covered):
+        runs = [text[slice(*match.span())] for match in re.finditer(b"x+", marks)]
+        sizes = [len(run) for run in runs if len(run.split()) > 50]
+        yield len(sizes), sum(sizes)
+
+
 def assert_cut_as_by_brute_force(spark, rows, window, **options):
     texts = [(text or "").encode() for _, text, *_ in rows]
     cuts = zip(rows, texts, cut_by_brute_force(texts, window))
@@ -85,13 +111,40 @@ def test_crowded_anchors_lose_no_repeat(spark):
 def test_sample_documents_are_cut_as_by_brute_force(spark, small_dir):
     rows = queries.read_table(spark, small_dir, "documents").collect()
     texts = [row.text.encode() for row in rows]
+    cuts = zip(rows, texts, cut_by_brute_force(texts, 400), passages_by_brute_force(texts))
     expected = {
         (row.doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for row, text, (spans, kept) in zip(rows, texts, cut_by_brute_force(texts, 400))
+        + passages
+        for row, text, (spans, kept), passages in cuts
     }
     assert set(map(tuple, queries.repeated_passages(spark, small_dir).collect())) == expected
 
 
+def test_repeats_of_over_fifty_words_are_reported_even_if_too_short_to_cut(spark, tmp_path):
+    rng = random.Random(0)
+
+    def words(count, letters, alphabet="abcdefgh"):
+        return " ".join("".join(rng.choices(alphabet, k=letters)) for _ in range(count))
+
+    # Made-up passages, from the fewest bytes that 51 words can take up to those that are cut.
+    padded = [f"{words(1, letters)} {words(50, 3)}" for letters in (49, 50, 199, 200)]
+    reported = [words(51, 1), words(60, 2, "àéîõü"), *padded]
+    assert [len(passage.encode()) for passage in reported] == [101, 299, 249, 250, 399, 400]
+    twice = words(51, 2)
+    texts = [None, "", words(400, 1), f"{twice}|{twice}"]
+    expected = [(0, 0, 0), (0, 0, 0), (0, 0, 0), (0, 2, 2 * len(twice))]
+    for passage in [*reported, words(50, 1), words(50, 6), words(50, 9)]:
+        size = len(passage.encode())
+        removed = size if size >= 400 else 0
+        for mark in "12":
+            texts.append(mark.join([prose(len(texts), 70), passage, prose(100 + len(texts), 70)]))
+            expected.append((removed, 1, size) if passage in reported else (removed, 0, 0))
+    corpus(spark, documents(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_removed, row.n_passages, row.n_passage_bytes) for row in found] == expected
+
+
 def test_a_character_that_is_cut_goes_whole(spark):
     # The bytes of é and è start alike, so the repeat ends in the middle of each.
     rows = corpus(spark, documents(["1 shared part é1", "2 shared part è2", None, "", "alone"]))
